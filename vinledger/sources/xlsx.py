@@ -1,0 +1,179 @@
+"""The per-file part of the workbook jobs: cell values out of, and rows into, an XLSX container."""
+
+import io
+import math
+import posixpath
+import re
+import zipfile
+from collections.abc import Collection, Iterable, Iterator
+from datetime import datetime, timedelta
+from decimal import Decimal
+from xml.etree import ElementTree
+from xml.sax.saxutils import quoteattr
+
+# The day that date serials count from, by default and in workbooks flagged `date1904`.
+EPOCH = datetime(1899, 12, 30)
+_EPOCH_1904 = datetime(1904, 1, 1)
+
+# XML cannot hold most control characters, so workbooks spell them `_x001B_`.
+_SPELLED = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
+_NEEDS_SPELLING = re.compile(
+    rf"[\x00-\x08\x0b\x0c\x0e-\x1f{chr(0xFFFE)}{chr(0xFFFF)}]|_(?=x[0-9a-fA-F]{{4}})"
+)
+
+# The fixed parts of a one-sheet workbook, from the Office Open XML standard. Style 1 is a date.
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_PARTS = {
+    "[Content_Types].xml": (
+        f'<Types xmlns="{_PACKAGE}/content-types">'
+        '<Default Extension="rels"'
+        ' ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{_TYPE}.sheet.main+xml"/>'
+        f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_TYPE}.worksheet+xml"/>'
+        f'<Override PartName="/xl/styles.xml" ContentType="{_TYPE}.styles+xml"/></Types>'
+    ),
+    "_rels/.rels": (
+        f'<Relationships xmlns="{_PACKAGE}/relationships">'
+        f'<Relationship Id="rId1" Type="{_OFFICE}/officeDocument" Target="xl/workbook.xml"/>'
+        "</Relationships>"
+    ),
+    "xl/workbook.xml": (
+        f'<workbook xmlns="{_MAIN}" xmlns:r="{_OFFICE}">'
+        '<sheets><sheet name={sheet} sheetId="1" r:id="rId1"/></sheets></workbook>'
+    ),
+    "xl/_rels/workbook.xml.rels": (
+        f'<Relationships xmlns="{_PACKAGE}/relationships">'
+        f'<Relationship Id="rId1" Type="{_OFFICE}/worksheet" Target="worksheets/sheet1.xml"/>'
+        f'<Relationship Id="rId2" Type="{_OFFICE}/styles" Target="styles.xml"/></Relationships>'
+    ),
+    "xl/styles.xml": (
+        f'<styleSheet xmlns="{_MAIN}">'
+        '<numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd hh:mm:ss"/></numFmts>'
+        '<fonts><font><sz val="11"/></font></fonts>'
+        '<fills><fill><patternFill patternType="none"/></fill></fills>'
+        "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
+        '<cellXfs><xf/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs></styleSheet>'
+    ),
+}
+
+
+def read_rows(
+    content: bytes, date_columns: Collection[str] = ()
+) -> Iterator[tuple[int, dict[int, str]]]:
+    """Stream the first sheet's rows that store a value, as row number and text by column number.
+
+    Error cells are empty text. Numbers under a header named in `date_columns` are read as dates.
+    Raises, possibly after some rows, if `content` is not a whole workbook.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        sheet, shared, epoch = _open_workbook(archive)
+        row_number, dates, column_numbers = 0, set(), {}
+        for row in _elements(archive, sheet, "row"):
+            row_number = int(row.get("r", row_number + 1))
+            namespace = row.tag.removesuffix("row")
+            cells, column = {}, 0
+            for cell in row:
+                letters = cell.get("r", "").rstrip("0123456789")
+                if letters not in column_numbers:
+                    column_numbers[letters] = _column_number(letters)
+                column = column_numbers[letters] or column + 1
+                text = _cell_text(cell, namespace, shared, epoch if column in dates else None)
+                if text is not None:
+                    cells[column] = text
+            if row_number == 1:
+                dates = {column for column, name in cells.items() if name in date_columns}
+            if cells:
+                yield row_number, cells
+
+
+def write_rows(sheet: str, rows: Iterable[str], comment: bytes = b"") -> bytes:
+    """A one-sheet workbook from rows that are each a run of `<c>` elements."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.comment = comment
+        for name, part in _PARTS.items():
+            archive.writestr(name, part.format(sheet=quoteattr(sheet)))
+        body = archive.open("xl/worksheets/sheet1.xml", "w")
+        with io.TextIOWrapper(body, "utf-8", newline="") as text:
+            text.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
+            for number, cells in enumerate(rows, 1):
+                spelled = _NEEDS_SPELLING.sub(lambda found: f"_x{ord(found[0]):04X}_", cells)
+                text.write(f'<row r="{number}">{spelled}</row>')
+            text.write("</sheetData></worksheet>")
+    return content.getvalue()
+
+
+def _open_workbook(archive: zipfile.ZipFile) -> tuple[str, list[str], datetime]:
+    """The part that holds the first sheet in tab order, the shared texts and the date epoch."""
+    main = _relations(archive, "")["officeDocument"]
+    workbook, related = ElementTree.fromstring(archive.read(main)), _relations(archive, main)
+    first_tab = workbook.find("{*}sheets/{*}sheet")
+    (sheet_id,) = (value for name, value in first_tab.items() if name.endswith("}id"))
+    items = _elements(archive, related["sharedStrings"], "si") if "sharedStrings" in related else ()
+    shared = [_rich_text(item, item.tag.removesuffix("si")) for item in items]
+    flags = {options.get("date1904") for options in workbook.findall("{*}workbookPr")}
+    return related[sheet_id], shared, _EPOCH_1904 if flags & {"1", "true"} else EPOCH
+
+
+def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The parts that `part` points to, under both their id and their kind."""
+    folder, name = posixpath.split(part)
+    listing = archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
+    targets = {}
+    for relation in ElementTree.fromstring(listing):
+        target = posixpath.normpath(posixpath.join(folder, relation.get("Target"))).lstrip("/")
+        targets[relation.get("Id")] = targets[posixpath.basename(relation.get("Type"))] = target
+    return targets
+
+
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    suffix = "}" + tag
+    with archive.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.endswith(suffix):
+                yield element
+                element.clear()
+
+
+def _column_number(letters: str) -> int:
+    return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters[::-1]))
+
+
+def _rich_text(item: ElementTree.Element, namespace: str) -> str:
+    """The text of all runs; phonetic hints are left out."""
+    runs = [item, *item.findall(namespace + "r")]
+    return _unspell("".join([run.findtext(namespace + "t", "") for run in runs]))
+
+
+def _unspell(text: str) -> str:
+    return _SPELLED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
+
+
+def _cell_text(
+    cell: ElementTree.Element, namespace: str, shared: list[str], epoch: datetime | None
+) -> str | None:
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        item = cell.find(namespace + "is")
+        return None if item is None else _rich_text(item, namespace)
+    stored = cell.findtext(namespace + "v")
+    if not stored:
+        return stored if kind == "str" else None
+    if kind == "n":
+        return _number_text(float(stored), epoch)
+    if kind == "s":
+        return shared[int(stored)]
+    if kind == "b":
+        return "1" if stored in ("1", "true") else "0"
+    return "" if kind == "e" else _unspell(stored)
+
+
+def _number_text(number: float, epoch: datetime | None) -> str:
+    """The date that many days after `epoch` if there is one, else the shortest plain decimal."""
+    if epoch and (datetime.min - epoch).days <= number < (datetime.max - epoch).days + 0.99999:
+        return (epoch + timedelta(seconds=math.floor(number * 86400 + 0.5))).isoformat(" ")
+    text = repr(number)
+    return format(Decimal(text), "f") if "e" in text else text.removesuffix(".0")
