@@ -50,6 +50,15 @@ def reconcile(raw: Mapping[str, DataFrame], preset: Preset, by: Sequence[str] =
     return link_sources(clean_sources(raw, preset, by), by, census)
 
 
+def stored_sources(
+    raw: Mapping[str, DataFrame], preset: Preset, columns: Iterable[str] = ()
+) -> Tables:
+    """The clean sources in scratch tables: keys, revenue factors and the further `columns`."""
+    needed = dict.fromkeys(["product_id", "id_web", "sku", *REVENUE_FACTORS, *columns])
+    clean = clean_sources(raw, preset)
+    return materialize_all({name: rows.select_available(df, needed) for name, df in clean.items()})
+
+
 def orphan_links(bridge: Bridge) -> DataFrame:
     """The links that do not resolve, flagged `missing_in_erp` and `missing_in_web`."""
     flags = {"missing_left": "missing_in_erp", "missing_right": "missing_in_web"}
@@ -128,14 +137,10 @@ def run_summary(tally: Tally, tables: Mapping[str, DataFrame]) -> Column:
 
 
 def summary_tables(
-    clean: Mapping[str, DataFrame], preset: Preset, columns: Iterable[str] = ()
+    raw: Mapping[str, DataFrame], preset: Preset, columns: Iterable[str] = ()
 ) -> Tables:
-    """The tables that `run_summary` reads, and 'orphan_links', for runs that keep no stages.
-
-    Of the clean sources' columns they have the keys, the revenue factors and `columns`.
-    """
-    needed = dict.fromkeys(["product_id", "id_web", "sku", *REVENUE_FACTORS, *columns])
-    clean = materialize_all({name: rows.select_available(df, needed) for name, df in clean.items()})
+    """The tables that `run_summary` reads, and 'orphan_links', on top of `stored_sources`."""
+    clean = stored_sources(raw, preset, columns)
     bridge = link_sources(clean)
     consolidated = materialize(bridge.joined())
     return {

@@ -14,7 +14,7 @@ from vinledger.operators import profiling
 from vinledger.operators.rows import is_non_negative
 from vinledger.operators.tally import Tally
 from vinledger.plans import catalog, profiles
-from vinledger.plans.cleaning import clean_sources, product_rows
+from vinledger.plans.cleaning import product_rows
 from vinledger.plans.presets import FIRST_SEEN
 from vinledger.runtime import Tables, in_parallel, materialize
 from vinledger.schemas import ERP_VALUES, POSITION
@@ -34,8 +34,7 @@ SCORED_COLUMNS = (*PRODUCT_COLUMNS, "revenue", "z_score", "above_z", "above_fenc
 def run(spark: SparkSession, sources: SourcePaths, output_dir: str) -> DataFrame:
     """Run the job and return the scored products."""
     raw = with_optional_columns(read_sources(spark, sources))
-    clean = clean_sources(raw, FIRST_SEEN)
-    tables = catalog.summary_tables(clean, FIRST_SEEN, [*PRODUCT_COLUMNS, POSITION])
+    tables = catalog.summary_tables(raw, FIRST_SEEN, [*PRODUCT_COLUMNS, POSITION])
     scored = tables["scores"].select(*SCORED_COLUMNS)
     reports, exports = files.join(output_dir, "reports"), files.join(output_dir, "exports")
     in_parallel(

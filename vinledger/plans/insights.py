@@ -16,7 +16,6 @@ from vinledger.operators.ordering import rank_rows
 from vinledger.operators.rows import union_labelled
 from vinledger.operators.tally import Tally, side_by_side
 from vinledger.plans import catalog
-from vinledger.plans.cleaning import clean_sources
 from vinledger.plans.presets import PRESETS, RANKED, Preset
 from vinledger.runtime import in_parallel, materialize
 
@@ -36,7 +35,7 @@ def summaries_by_preset(raw: Raw) -> DataFrame:
 
     def summary(raw: Raw, preset: Preset) -> DataFrame:
         tally = Tally()
-        tables = catalog.summary_tables(clean_sources(raw, preset), preset)
+        tables = catalog.summary_tables(raw, preset)
         return tally.select(catalog.run_summary(tally, tables).alias("summary")).select("summary.*")
 
     return _for_each_preset(raw, summary)

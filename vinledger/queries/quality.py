@@ -9,7 +9,6 @@ from vinledger.operators import profiling, quality
 from vinledger.operators.rows import is_non_negative, select_available, union_labelled
 from vinledger.operators.tally import Tally
 from vinledger.plans import audit, catalog, gated_stages, profiles, ranked_job
-from vinledger.plans.cleaning import clean_sources
 from vinledger.plans.presets import RANKED
 from vinledger.queries.inputs import export, exports, output_folder
 from vinledger.runtime import Tables, materialize, materialize_all
@@ -85,9 +84,7 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that survive cleaning with a negative price, stock or sales figure."""
-    needed = "product_id", "id_web", "sku", "price", "stock_quantity", "total_sales"
-    cleaned = clean_sources(exports(spark, data_dir), RANKED)
-    clean = materialize_all({name: select_available(df, needed) for name, df in cleaned.items()})
+    clean = catalog.stored_sources(exports(spark, data_dir), RANKED, ["stock_quantity"])
     consolidated = catalog.link_sources(clean).joined()
     return profiling.count_violations(
         {
