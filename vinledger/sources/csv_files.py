@@ -11,10 +11,12 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A file with line breaks inside its fields is read by one task, so files are kept moderate.
 RECORDS_PER_FILE = 1_000_000
 
-# Spark's defaults trim values, escape with a backslash and rewrite line breaks inside fields.
+# Spark's defaults would trim values, escape with a backslash, and alter line breaks and NUL
+# characters inside quoted fields.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

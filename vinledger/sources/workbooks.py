@@ -30,7 +30,12 @@ _DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_path` and `file_bytes` of the workbooks at `path`: a file, folder or pattern."""
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
-    return found.select(F.col("path").alias("file_path"), F.col("content").alias("file_bytes"))
+    # A scan passes over files of length zero, but a manifest must not.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
+    address = F.regexp_replace("uri", "^([^/]+)///", "$1/").alias("file_path")
+    empty = listed.select(address).subtract(found.select("_metadata.file_path"))
+    filled = found.select("_metadata.file_path", F.col("content").alias("file_bytes"))
+    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")))
 
 
 def scan_workbooks(
