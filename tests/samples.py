@@ -1,6 +1,8 @@
 """Small data folders that the tests build. Every value in them, damaged ones too, is made up."""
 
+import io
 import random
+import zipfile
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -145,3 +147,45 @@ def _hostile_sources(chance: random.Random, products: int) -> dict[str, list[dic
     for records in sources.values():
         chance.shuffle(records)
     return sources
+
+
+def workbook(rows_xml: str, shared: Sequence[str] = (), options: str = "") -> bytes:
+    """A workbook whose first tab holds `rows_xml` but is stored after a second, empty one."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+    def relations(*targets: tuple[str, str]) -> str:
+        listed = "".join(
+            f'<Relationship Id="rId{n}" Type="{office}/{kind}" Target="{target}"/>'
+            for n, (kind, target) in enumerate(targets, 1)
+        )
+        return f"<Relationships>{listed}</Relationships>"
+
+    tabs = '<sheets><sheet name="Data" r:id="rId2"/><sheet name="Notes" r:id="rId1"/></sheets>'
+    parts = {
+        "_rels/.rels": relations(("officeDocument", "xl/workbook.xml")),
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}">{options}{tabs}</workbook>',
+        "xl/_rels/workbook.xml.rels": relations(
+            ("worksheet", "notes.xml"), ("worksheet", "/xl/data.xml"), ("sharedStrings", "texts.xml")
+        ),
+        "xl/notes.xml": f"<worksheet {main}><sheetData/></worksheet>",
+        "xl/data.xml": f"<worksheet {main}><sheetData>{rows_xml}</sheetData></worksheet>",
+        "xl/texts.xml": f"<sst {main}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>",
+    }
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, xml in parts.items():
+            archive.writestr(name, xml)
+    return content.getvalue()
+
+
+def text_row(*texts: str) -> str:
+    cells = "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts)
+    return f"<row>{cells}</row>"
+
+
+def source_workbook(source: str, records: Sequence[Mapping]) -> bytes:
+    """A source's records as a workbook with its required columns."""
+    columns = REQUIRED_COLUMNS[source]
+    filled = ({**_DEFAULTS[source], **record} for record in records)
+    return workbook(text_row(*columns) + "".join(text_row(*map(r.get, columns)) for r in filled))

@@ -122,6 +122,11 @@ def total_revenue() -> Column:
     return F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue")
 
 
+def segment_totals(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of products and their revenue, per segment."""
+    return scored.groupBy(*by, "segment").agg(F.count("*").alias("products"), total_revenue())
+
+
 def run_summary(tally: Tally, tables: Mapping[str, DataFrame]) -> Column:
     """The seven figures with which a run closes, as a struct to select from `tally`."""
     scored, segment = tables["scores"], F.col("segment")
