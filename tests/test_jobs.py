@@ -271,3 +271,12 @@ def test_the_command_line_lists_and_runs_entry_points(spark, tmp_path, out, caps
     folder = samples.write_exports(tmp_path / "in", samples.catalogue([4]))
     assert cli.main(["query", "clean_links", "--data", folder, "--save", str(out)]) == 0
     assert rows(spark.read.parquet(str(out))) == [(1, "W1")]
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, deliver, out):
+    notes = out / "exports/premium/tasting-notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError, match="exports/premium"):
+        first_seen_job.run(spark, deliver(samples.catalogue(PRICES)), str(out))
+    assert notes.read_text() == "keep me"

@@ -120,12 +120,13 @@ def test_a_continuous_job_takes_in_files_as_they_come(spark, tmp_path, arrive_in
 
 def test_a_merge_table_compacts_without_changing_its_rows(spark, tmp_path):
     schema = StructType.fromDDL("key long, value long")
-    table = MergeTable(spark, str(tmp_path), schema, latest_load_wins(["key"]), max_changes=2)
+    table = MergeTable(spark, str(tmp_path), schema, latest_load_wins(["key"]))
     expected = {}
     assert rows(table.read()) == []
-    for load in range(7):
+    for load in range(1, 8):
         changes = {load: load, load // 2: load}
         table.merge(spark.createDataFrame(changes.items(), schema))
         expected |= changes
         assert rows(table.read()) == sorted(expected.items())
-        assert len({Path(file).parent for file in table.read().inputFiles()}) == load % 3 + 1
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == load.bit_count()
+    assert [int(folder[-1]) for folder in table.superseded_folders()] == [1, 2, 3, 5]

@@ -2,7 +2,8 @@
 
 Each cast is guarded by a pattern, because Spark's own are both too generous ('12d' and 'NaN' are
 doubles, '2021' is a timestamp) and too strict ('7.0' is no integer). None depends on ANSI mode or
-on the session's time zone.
+on the session's time zone. The usual spelling is tested first and cast directly; only the other
+cells pay for stripping and range checks.
 """
 
 import math
@@ -10,9 +11,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vinledger.functions.text import strip_text
+from vinledger.functions.text import WHITE_SPACE
 
 _SHORT_INTEGER = r"^-?[0-9]{1,18}\z"
+_SHORT_DECIMAL = r"^-?[0-9]{1,18}+(?:\.[0-9]++)?\z"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 _DAY_FIRST = r"([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})"
@@ -22,19 +24,24 @@ def _padded(pattern: str) -> str:
     return rf"(?U)^\s*+{pattern}\s*+\z"
 
 
+def _unpadded(cell: Column) -> Column:
+    return F.btrim(cell, F.lit(WHITE_SPACE))
+
+
 def to_double(cell: Column) -> Column:
     """A finite number in decimal or scientific notation."""
-    value = strip_text(cell).try_cast("double")
-    return F.when(cell.rlike(_padded(_NUMBER)) & (F.abs(value) < math.inf), value)
+    value = _unpadded(cell).try_cast("double")
+    is_finite = cell.rlike(_padded(_NUMBER)) & (F.abs(value) < math.inf)
+    return F.when(cell.rlike(_SHORT_DECIMAL), cell.try_cast("double")).when(is_finite, value)
 
 
 def to_long(cell: Column) -> Column:
     """A number rounded half away from zero, exact over the whole 64-bit range.
 
-    Plain digits take the short way. Other spellings go through a decimal, as a double would lose
-    digits above 2^53; the double only keeps extreme exponents away from decimal arithmetic.
+    Fractions and exponents go through a decimal, as a double would lose digits above 2^53; the
+    double only keeps extreme exponents away from decimal arithmetic.
     """
-    text = strip_text(cell)
+    text = _unpadded(cell)
     magnitude = F.abs(text.try_cast("double"))
     return (
         F.when(cell.rlike(_SHORT_INTEGER), cell.try_cast("long"))
@@ -46,7 +53,8 @@ def to_long(cell: Column) -> Column:
 
 def to_timestamp_lenient(cell: Column) -> Column:
     """A real `yyyy-MM-dd` date with an optional `HH:mm:ss`, as a timestamp without zone."""
-    return F.when(cell.rlike(_padded(_TIMESTAMP)), strip_text(cell).try_cast("timestamp_ntz"))
+    text = F.when(cell.rlike(rf"^{_TIMESTAMP}\z"), cell)
+    return text.when(cell.rlike(_padded(_TIMESTAMP)), _unpadded(cell)).try_cast("timestamp_ntz")
 
 
 def to_timestamp_day_first(cell: Column) -> Column:

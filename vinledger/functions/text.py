@@ -1,6 +1,7 @@
 """Cleaning of text cells, and the facts that can be read from keys and titles."""
 
 from collections.abc import Sequence
+from itertools import chain, product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,23 +13,32 @@ SPACES = "".join(map(chr, [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0
 WHITE_SPACE = SPACES + "".join(map(chr, [*range(0x09, 0x0E), 0x85, 0x2028, 0x2029]))
 
 
+def _without_outer(cell: Column, characters: str) -> Column:
+    """Searching the character set is slow, so cells with visible ASCII at both ends skip it."""
+    last_byte = F.substring(cell.cast("binary"), -1, 1)
+    unpadded = cell.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(unpadded, cell).otherwise(F.btrim(cell, F.lit(characters)))
+
+
 def trim_text(cell: Column) -> Column:
     """Remove outer spaces, no-break ones too; tabs and line breaks stay."""
-    return F.btrim(cell, F.lit(SPACES))
+    return _without_outer(cell, SPACES)
 
 
 def strip_text(cell: Column) -> Column:
     """Remove all outer white space."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    return _without_outer(cell, WHITE_SPACE)
 
 
 def null_tokens(text: Column, tokens: Sequence[str] = (), ignore_case: bool = False) -> Column:
     """Null for empty text and for the placeholders that exports write in place of a value."""
+    if not tokens:
+        return F.nullif(text, F.lit(""))
     if ignore_case:
-        missing = F.lower(text).isin("", *(token.lower() for token in tokens))
-    else:
-        missing = text.isin("", *tokens)
-    return F.when(~missing, text)
+        # Listing a short token's spellings is cheaper than lower-casing every long text.
+        cases = (product(*zip(token.lower(), token.upper())) for token in tokens)
+        tokens = sorted({"".join(letters) for letters in chain.from_iterable(cases)})
+    return F.when((text != "") & ~text.isin(*tokens), text)
 
 
 def plain_key(key: Column) -> Column:

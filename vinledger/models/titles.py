@@ -27,7 +27,7 @@ FOLDS = 5
 _PRICE_PENALTY = 1.0
 _PREMIUM_PENALTY = 1.0
 _ITERATIONS = 25
-_HASH_BITS = range(12, 23)
+_HASH_BITS = range(14, 21)
 
 
 def fold(key: str, folds: int = FOLDS) -> Column:
@@ -45,7 +45,7 @@ def _data_role(known: str, otherwise: str) -> Column:
 
 
 def _word_hasher(rows: int) -> HashingTF:
-    bits = next((bits for bits in _HASH_BITS if 2**bits >= 4 * rows), _HASH_BITS[-1])
+    bits = next((bits for bits in _HASH_BITS if 2**bits >= 2 * rows), _HASH_BITS[-1])
     return HashingTF(inputCol="words", outputCol="features", numFeatures=2**bits)
 
 

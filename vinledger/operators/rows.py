@@ -2,17 +2,33 @@
 
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Cast = Callable[[Column], Column]
 
 
-def apply_schema(df: DataFrame, casts: Mapping[str, Cast]) -> DataFrame:
-    """Type the named columns in place; the others pass through."""
-    return df.withColumns({name: cast(F.col(name)) for name, cast in casts.items()})
+def apply_schema(
+    df: DataFrame, casts: Mapping[str, Cast], required: Sequence[str] = ()
+) -> DataFrame:
+    """Type the named columns in place; the others pass through.
+
+    With `required`, adds the flag `incomplete`: true where one of these is null after typing. As
+    flag and values come from one projection, Spark parses each cell once, in a method of its own.
+    That keeps the generated code below the size at which the JVM stops compiling it.
+    """
+    typed = {name: _typed(df.sparkSession, cast, name) for name, cast in casts.items()}
+    if required:
+        typed["incomplete"] = is_incomplete([typed[name] for name in required])
+    return df.withColumns(typed)
+
+
+@lru_cache(maxsize=256)
+def _typed(session: SparkSession, cast: Cast, column: str) -> Column:
+    """Putting a cast's expression together takes many JVM calls, so a session does it once."""
+    return cast(F.col(column))
 
 
 def with_absent_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -28,21 +44,25 @@ def select_available(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*(name for name in columns if name in present))
 
 
-def is_incomplete(required: Sequence[str]) -> Column:
+def is_incomplete(required: Sequence[Column | str]) -> Column:
     """Whether any required value is null."""
     return reduce(operator.or_, map(F.isnull, required))
 
 
-def flag_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Add the column `incomplete`, true where a required value is null."""
-    return df.withColumn("incomplete", is_incomplete(required))
-
-
 def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Keep the rows that have every required value."""
     return df.where(~is_incomplete(required))
 
 
+def filter_typed(df: DataFrame, condition: Column) -> DataFrame:
+    """`where`, for a condition on cells that have just been typed.
+
+    An ordinary filter is pushed below the casts with a copy of each, so every cell is parsed twice
+    and the scan gains nothing. Emitting each row once or not at all leaves the condition in place.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+
+
 def is_non_negative(columns: Sequence[str]) -> Column:
     """Whether every one of `columns` is at least 0."""
     return reduce(operator.and_, (F.col(name) >= 0 for name in columns))

@@ -24,7 +24,7 @@ PUBLISHED = "publish"
 
 def typed_rows(raw: DataFrame, rules: SourceRules) -> DataFrame:
     """Every raw row with its cells typed, and flagged `incomplete` if a required one is null."""
-    return rows.flag_incomplete(rows.apply_schema(raw, rules.casts), rules.required)
+    return rows.apply_schema(raw, rules.casts, rules.required)
 
 
 def product_rows(raw: DataFrame, rules: SourceRules) -> DataFrame:
@@ -35,7 +35,7 @@ def product_rows(raw: DataFrame, rules: SourceRules) -> DataFrame:
 
 def valid_rows(raw: DataFrame, rules: SourceRules) -> DataFrame:
     """The `product_rows` that have every required value."""
-    return rows.drop_incomplete(product_rows(raw, rules), rules.required).drop("incomplete")
+    return rows.filter_typed(product_rows(raw, rules), ~F.col("incomplete")).drop("incomplete")
 
 
 def preference(rules: SourceRules) -> list[Column]:
@@ -49,12 +49,10 @@ def preference(rules: SourceRules) -> list[Column]:
 def clean_source(raw: DataFrame, rules: SourceRules, by: Sequence[str] = ()) -> DataFrame:
     """One complete, typed row per key, with the `row_no` of the raw row that it came from.
 
-    To validate first, incomplete rows are ranked last rather than filtered out. The result is the
-    same, but a filter would be pushed below the casts and have every cell parsed twice.
+    An incomplete winner loses its key. Validating first just means ranking such rows last.
     """
-    keyed = rows.drop_incomplete(product_rows(raw, rules), [rules.key])
     order = ["incomplete", *preference(rules)] if rules.validate_first else preference(rules)
-    winners = dedup_priority(keyed, [*by, rules.key], order)
+    winners = dedup_priority(product_rows(raw, rules), [*by, rules.key], order)
     return winners.where(~F.col("incomplete")).select(*by, *rules.casts, POSITION)
 
 
@@ -66,30 +64,27 @@ def clean_sources(raw: Mapping[str, DataFrame], preset: Preset, by: Sequence[str
 def rejected_rows(raw: DataFrame, rules: SourceRules) -> DataFrame:
     """The raw rows that cleaning drops, with `reason`, `bad_columns` and `kept_row_no`.
 
-    Only rows that lost to a duplicate are joined, to learn the winner. One placeholder key can
-    hold a large share of them, so that join is salted.
+    Only valid rows are shuffled, to meet their key's winner. One placeholder key can hold a large
+    share of them, so that join is salted.
     """
-    cells = F.struct(*(cast(F.col(name)).alias(name) for name, cast in rules.casts.items()))
-    typed = raw.withColumn("_typed", cells).withColumn("_key", F.col("_typed")[rules.key])
-    missing = {name: F.col("_typed")[name].isNull() for name in rules.required}
-    is_product = F.col("_typed.post_type").eqNullSafe(PRODUCT) if rules.products_only else F.lit(True)
-    is_valid = is_product & ~rows.is_incomplete([f"_typed.{name}" for name in rules.required])
-
-    invalid = typed.where(~is_valid).select(
-        *raw.columns,
+    typed = typed_rows(raw.withColumn("_raw", F.struct("*")), rules)
+    is_product = F.col("post_type").eqNullSafe(PRODUCT) if rules.products_only else F.lit(True)
+    is_valid = is_product & ~F.col("incomplete")
+    bad_columns = names_where({name: is_product & F.isnull(name) for name in rules.required})
+    invalid = rows.filter_typed(typed, ~is_valid).select(
+        "_raw.*",
         F.when(is_product, "incomplete").otherwise("not_product").alias("reason"),
-        F.when(is_product, names_where(missing)).otherwise(text_array()).alias("bad_columns"),
+        bad_columns.alias("bad_columns"),
     )
-    winners = clean_source(raw, rules).select(
-        F.col(rules.key).alias("_key"), F.col(POSITION).alias("kept_row_no")
-    )
-    contenders = typed.where(is_valid).drop("_typed")
-    hot = find_hot_keys(typed, ["_key"])
+
+    contenders = rows.filter_typed(typed, is_valid)
+    winners = clean_source(raw, rules).select(rules.key, F.col(POSITION).alias("kept_row_no"))
+    hot = find_hot_keys(typed, [rules.key])
     beaten = (
-        lookup_join(contenders, winners, ["_key"], "left", spread_by=[POSITION], hot=hot)
+        lookup_join(contenders, winners, [rules.key], "left", spread_by=[POSITION], hot=hot)
         .where(~F.equal_null(POSITION, "kept_row_no"))
         .select(
-            *raw.columns,
+            "_raw.*",
             F.lit("duplicate_key").alias("reason"),
             text_array().alias("bad_columns"),
             "kept_row_no",

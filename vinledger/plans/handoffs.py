@@ -12,7 +12,7 @@ from vinledger.functions.casts import to_double, to_long, to_timestamp_lenient
 from vinledger.operators.joins import find_hot_keys, lookup_join
 from vinledger.operators.rows import apply_schema
 from vinledger.plans import catalog, gated_stages
-from vinledger.runtime import in_parallel, materialize, spread
+from vinledger.runtime import in_parallel, materialize
 from vinledger.sources import csv_files, files
 from vinledger.sources.json_files import write_metrics, write_reports
 
@@ -44,7 +44,7 @@ def from_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest(handoffs: DataFrame, output_dir: str) -> DataFrame:
     """The typed, well-formed records. The others go to `quarantine/`, with file and position."""
-    texts = spread(handoffs.select("file_id", "file_text"), "file_id")
+    texts = handoffs.select("file_id", "file_text")
     records = csv_files.split_records(texts, len(FIELDS)).select(
         "file_id",
         "record_no",

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -14,6 +15,7 @@ from vinledger.sources import files
 
 T = TypeVar("T")
 Tables = dict[str, DataFrame]
+Materialize = Callable[[DataFrame], DataFrame]
 
 # Session settings with their defaults. They change how work is divided, never a result.
 HOT_KEY_ROWS = "spark.vinledger.hotKeyRows"
@@ -53,11 +55,27 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache the table survives the loss of executors, later scans prune its columns, and
     the planner knows its real size when it chooses joins.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "scratch")
+    path = new_folder(df.sparkSession, "scratch")
+    stored = _write_and_read(df, path)
+    system, location = files.locate(df.sparkSession, path)
+    system.deleteOnExit(location)
+    return stored
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
+    """Gives a `materialize` whose tables end with the block, for applications that never end."""
+    root = new_folder(spark, "scratch")
+    try:
+        yield lambda df: _write_and_read(df, files.join(root, uuid.uuid4().hex))
+    finally:
+        system, location = files.locate(spark, root)
+        system.delete(location, True)
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    files.discard_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_all(tables: Mapping[str, DataFrame], only: Iterable[str] | None = None) -> Tables:

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vinledger.sources import files
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A file with line breaks inside its fields is read by one task, so files are kept moderate.
 RECORDS_PER_FILE = 1_000_000
 
+_RECORDS_KEPT_TOGETHER = 1000
+
 # Spark's defaults would trim values, escape with a backslash, and alter line breaks and NUL
 # characters inside quoted fields.
 _DIALECT = {
@@ -43,8 +47,7 @@ def write_csv(
         df = df.orderBy(*order_by)
     if bom:
         df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
-    writer = df.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(folder, mode="overwrite")
+    files.replacing(df, folder).options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
 def read_csv(
@@ -77,15 +80,16 @@ def split_records(texts: DataFrame, width: int) -> DataFrame:
     """
     text = F.regexp_replace("file_text", f"^{BYTE_ORDER_MARK}", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
-
-    def parse(record: Column, number: Column) -> Column:
-        well_formed = record.rlike(rf"^(?:{_FIELD},){{{width - 1}}}+{_FIELD}\z")
-        fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-        values = F.when(well_formed, F.transform(fields, _field_value))
-        return F.struct(number.alias("record_no"), record.alias("record"), values.alias("fields"))
-
-    parsed = texts.select("*", F.inline(F.transform(records, parse)))
-    return parsed.drop("file_text").where(F.col("record_no") > 0)
+    identity, record = texts.drop("file_text").columns, F.col("record")
+    well_formed = record.rlike(rf"^(?:{_FIELD},){{{width - 1}}}+{_FIELD}\z")
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return (
+        texts.select(*identity, F.posexplode(records).alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        # Finding the records is cheap. Parsing them is not, so a long file's are shared out.
+        .repartition(*identity, F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER))
+        .withColumn("fields", F.when(well_formed, F.transform(fields, _field_value)))
+    )
 
 
 def _field_value(field: Column) -> Column:

@@ -1,7 +1,11 @@
 """Folder listings and small marker files, through the file systems that Spark itself uses."""
 
+import re
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_OUTPUT_FILE = re.compile(r"part-.*|_temporary|_COMMITTED|\..*\.crc|.*-[0-9]{8}\.xlsx")
 
 
 def join(folder: str, *names: str) -> str:
@@ -9,38 +13,39 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything lies at `path`, which may be a glob pattern."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return bool(system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted names of the folder's entries that match `pattern`; none if the folder is absent."""
-    system, location = _locate(spark, join(folder, pattern))
+    system, location = locate(spark, join(folder, pattern))
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int | None:
     """Size of a file or of everything in a folder; None if it is absent."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength() if system.exists(location) else None
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(bytearray(content))
@@ -50,7 +55,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """Read one small file; None if it is absent."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -62,12 +67,19 @@ def read_bytes(spark: SparkSession, path: str) -> bytes | None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a name that is still free."""
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def discard_at_exit(spark: SparkSession, scratch_path: str) -> None:
-    """Have a scratch folder that this application has just made removed when it ends."""
-    system, location = _locate(spark, scratch_path)
-    system.deleteOnExit(location)
+def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer whose output takes the place of an earlier one, whole or broken off, in `folder`.
+
+    A folder that holds anything else is refused, so a mistyped path costs nobody their files.
+    """
+    spark = df.sparkSession
+    if exists(spark, folder) and not exists(spark, join(folder, "_SUCCESS")):
+        names = list_names(spark, folder)
+        if is_file(spark, folder) or not all(map(_OUTPUT_FILE.fullmatch, names)):
+            raise FileExistsError(f"{folder} holds something other than an earlier output.")
+    return df.write.mode("overwrite")

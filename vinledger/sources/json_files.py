@@ -16,7 +16,7 @@ _END_MARK = "end of the audit document"
 
 def write_metrics(df: DataFrame, folder: str) -> None:
     """Replace `folder` with one UTF-8 JSON object per row; null figures are written as null."""
-    df.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    files.replacing(df, folder).json(folder, ignoreNullFields=False)
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:

@@ -23,53 +23,62 @@ def latest_load_wins(keys: Sequence[str]) -> Combine:
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A table whose `combine` reduces the rows of all loads, told apart by `load_no`, to one a key.
+    """A table whose `combine` reduces the rows of all loads, marked by `load_no`, to one per key.
 
-    Each load is a folder of its own that counts only once it is marked complete, so a load that
-    breaks off leaves the table as it was. A load writes just its own changes. When `max_changes`
-    of those have piled up, the next one writes the whole table instead, and the folders before it
-    are no longer read. There must be one writer at a time. If `combine` ignores repeated rows, a
-    load can be repeated without harm.
+    Each load is a new folder that counts only once it is marked complete, so a load that breaks
+    off leaves the table as it was. Like the carries of a binary counter, every second load takes
+    in the one before it, every fourth the three before it, and so on. Over `n` loads a row is thus
+    rewritten, and a read has to combine folders, at most log2(n) times.
+
+    There must be one writer at a time. If `combine` ignores repeated rows, so does the table.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     combine: Combine
-    max_changes: int = 8
 
     def read(self) -> DataFrame:
         """The current rows. Filters and semi-joins on key columns are applied before combining."""
-        return self._current(self._live_folders()).select(*self.schema.names)
+        loads = _covering(self._last_load())
+        if not loads:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self._stored(loads)
+        return (self.combine(stored) if len(loads) > 1 else stored).select(*self.schema.names)
 
     def merge(self, rows: DataFrame) -> None:
         """Load `rows` into the table."""
-        live = self._live_folders()
-        number = int(live[-1].partition("-")[0]) + 1 if live else 1
-        rows = rows.select(*self.schema.names, F.lit(number).cast("long").alias(LOAD_NO))
-        whole = not live or len(live) > self.max_changes
-        if whole and live:
-            rows = rows.unionByName(self._stored(live))
-        folder = files.join(self.path, f"{number:012d}-{'whole' if whole else 'changes'}")
-        self.combine(rows).write.parquet(folder, mode="overwrite")
+        load = self._last_load() + 1
+        rows = rows.select(*self.schema.names, F.lit(load).cast("long").alias(LOAD_NO))
+        if taken_in := _covering(load - 1) - _covering(load):
+            rows = rows.unionByName(self._stored(taken_in))
+        folder = self._folder(load)
+        files.replacing(self.combine(rows), folder).parquet(folder)
         files.write_bytes(self.spark, files.join(folder, _COMMITTED), b"")
 
-    def _live_folders(self) -> list[str]:
-        """The last complete folder with the whole table, and the complete ones after it."""
-        live = []
-        for name in reversed(files.list_names(self.spark, self.path, "*-{whole,changes}")):
-            if files.exists(self.spark, files.join(self.path, name, _COMMITTED)):
-                live.insert(0, name)
-                if name.endswith("whole"):
-                    break
-        return live
-
-    def _stored(self, folders: list[str]) -> DataFrame:
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new read needs, for a retention policy to clear in its own time."""
+        last = self._last_load()
+        return [self._folder(n) for n in self._loads() if n < last and n not in _covering(last)]
+
+    def _folder(self, load: int) -> str:
+        return files.join(self.path, f"load-{load:012d}")
+
+    def _loads(self) -> list[int]:
+        names = files.list_names(self.spark, self.path, "load-*")
+        return [int(name.removeprefix("load-")) for name in names]
+
+    def _last_load(self) -> int:
+        for load in reversed(self._loads()):
+            if files.exists(self.spark, files.join(self._folder(load), _COMMITTED)):
+                return load
+        return 0
+
+    def _stored(self, loads: set[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add(LOAD_NO, "long")
-        if not folders:
-            return self.spark.createDataFrame([], schema).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*(files.join(self.path, f) for f in folders))
+        return self.spark.read.schema(schema).parquet(*map(self._folder, sorted(loads)))
+
 
-    def _current(self, folders: list[str]) -> DataFrame:
-        stored = self._stored(folders)
-        return self.combine(stored) if len(folders) > 1 else stored
+def _covering(load: int) -> set[int]:
+    """The loads whose folders together hold the table as it was after `load`."""
+    return {load >> bit << bit for bit in range(load.bit_length())}

@@ -34,17 +34,19 @@ class TableStore:
     def save(self, tables: Mapping[str, DataFrame]) -> Tables:
         """Store the tables side by side, replacing earlier ones, and return them as stored."""
         if self.database:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
+            statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
+            self.spark.sql(statement, [self.database, self.root])
         writes = (partial(self._save, name, df) for name, df in tables.items())
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
     def _save(self, name: str, df: DataFrame) -> DataFrame:
-        writer = df.write.format("parquet").mode("overwrite").option("path", self.path(name))
+        path = self.path(name)
+        writer = files.replacing(df, path).format("parquet").option("path", path)
         if self.database:
             writer.saveAsTable(f"{self.database}.{name}")
         else:
             writer.save()
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 def database_for(root: str) -> str:
@@ -65,8 +67,8 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable)
     writer = df.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
     writer.parquet(path, mode="overwrite")
     for value in stale:
-        nothing = df.drop(column).where(F.lit(False))
-        nothing.write.parquet(files.join(path, f"{column}={value}"), mode="overwrite")
+        folder = files.join(path, f"{column}={value}")
+        files.replacing(df.drop(column).where(F.lit(False)), folder).parquet(folder)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -140,13 +140,11 @@ def write_workbooks(
 ) -> None:
     """Replace `folder` with one-sheet workbooks that hold `df`, in order if taken by file name.
 
-    Spark renders the cells, and each task zips its rows into as many workbooks as they need. The
-    finished bytes go through Spark's text writer, one record per file, so that overwriting and
-    retried tasks behave as for any other output. The line break that this writer appends becomes
-    the archive's comment.
+    Each task packs its rows into as many workbooks as they need. The finished bytes go through
+    Spark's text writer, one record per file, so that reruns and retried tasks behave as for any
+    other output. The line break that this writer appends becomes the archive's comment.
     """
-    names = df.sparkSession.range(1).select(*(F.lit(name).alias(name) for name in df.columns))
-    (header,) = _rendered(names).first()
+    (header,) = xlsx.render_rows(pa.record_batch({name: [name] for name in df.columns}))
 
     def sheetful(rows: Iterator[str]) -> Iterator[str]:
         yield header
@@ -158,13 +156,15 @@ def write_workbooks(
                 return
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch["cells"].to_pylist() for batch in batches)
+        rows = chain.from_iterable(map(xlsx.render_rows, batches))
         for first in rows:
             content = xlsx.write_rows(sheet, sheetful(chain([first], rows)), _TRAILER)
             yield pa.record_batch({"content": [content.removesuffix(_TRAILER)]})
 
-    packed = _rendered(df.orderBy(*order_by) if order_by else df).mapInArrow(pack, "content binary")
-    writer = packed.select(F.col("content").cast("string")).write.mode("overwrite")
+    ordered = df.orderBy(*order_by) if order_by else df
+    # Columns go by position, because `mapInArrow` trips over names with a dot.
+    packed = ordered.toDF(*map(str, range(len(df.columns)))).mapInArrow(pack, "content binary")
+    writer = files.replacing(packed.select(F.col("content").cast("string")), folder)
     writer.option("maxRecordsPerFile", 1).text(folder, "none", lineSep=_TRAILER.decode())
     _name_workbooks(df.sparkSession, folder, sheet, xlsx.write_rows(sheet, [header]))
 
@@ -186,33 +186,3 @@ def _name_workbooks(spark: SparkSession, folder: str, sheet: str, header_only: b
         files.write_bytes(spark, files.join(folder, parts[0]), header_only)
     with ThreadPoolExecutor(_RENAME_THREADS) as pool:
         list(pool.map(rename, range(1, len(parts) + 1), parts))
-
-
-def _rendered(df: DataFrame) -> DataFrame:
-    """Each row as the XML of its cells."""
-    cells = (f"coalesce({_cell_xml(field)}, '<c/>')" for field in df.schema)
-    return df.selectExpr(f"concat({', '.join(cells)}) AS cells")
-
-
-def _cell_xml(field: T.StructField) -> str:
-    """SQL for one column's cell, null if it is empty. Text is never written as a formula."""
-    value = "`{}`".format(field.name.replace("`", "``"))
-    escaped = text = f"string({value})"
-    for character, entity in ("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), (r"\r", "&#13;"):
-        escaped = f"replace({escaped}, '{character}', '{entity}')"
-    opening = '<c t="inlineStr"><is><t xml:space="preserve">'
-    as_text = f"if({text} = '', NULL, concat('{opening}', {escaped}, '</t></is></c>'))"
-    match field.dataType:
-        case T.BooleanType():
-            return f"""concat('<c t="b"><v>', int({value}), '</v></c>')"""
-        case kind if isinstance(kind, _DATE_TYPES):
-            days = f"datediff(date({value}), DATE '{xlsx.EPOCH.date()}')"
-            seconds = f"hour({value}) * 3600 + minute({value}) * 60 + second({value})"
-            return f"""concat('<c s="1"><v>', {days} + ({seconds}) / 86400, '</v></c>')"""
-        case T.IntegralType():
-            fits_a_double = f"{value} BETWEEN {-(2**53)} AND {2**53}"
-        case T.FractionalType():
-            fits_a_double = f"abs({value}) < double('inf')"
-        case _:
-            return as_text
-    return f"if({fits_a_double}, concat('<c><v>', {text}, '</v></c>'), {as_text})"

@@ -11,6 +11,9 @@ from decimal import Decimal
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # The day that date serials count from, by default and in workbooks flagged `date1904`.
 EPOCH = datetime(1899, 12, 30)
 _EPOCH_1904 = datetime(1904, 1, 1)
@@ -89,8 +92,13 @@ def read_rows(
                 yield row_number, cells
 
 
+def render_rows(batch: pa.RecordBatch) -> list[str]:
+    """Each row as the XML of its cells, worked out a column at a time."""
+    return _concat(*(_render(column).fill_null("<c/>") for column in batch.columns)).to_pylist()
+
+
 def write_rows(sheet: str, rows: Iterable[str], comment: bytes = b"") -> bytes:
-    """A one-sheet workbook from rows that are each a run of `<c>` elements."""
+    """A one-sheet workbook from rows as `render_rows` gives them."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         archive.comment = comment
@@ -100,12 +108,36 @@ def write_rows(sheet: str, rows: Iterable[str], comment: bytes = b"") -> bytes:
         with io.TextIOWrapper(body, "utf-8", newline="") as text:
             text.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
             for number, cells in enumerate(rows, 1):
-                spelled = _NEEDS_SPELLING.sub(lambda found: f"_x{ord(found[0]):04X}_", cells)
-                text.write(f'<row r="{number}">{spelled}</row>')
+                text.write(f'<row r="{number}">{_spell(cells)}</row>')
             text.write("</sheetData></worksheet>")
     return content.getvalue()
 
 
+def _concat(*parts: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, "")
+
+
+def _render(column: pa.Array) -> pa.Array:
+    """A column's cells, null where they are empty. Text is never written as a formula."""
+    if pa.types.is_boolean(column.type):
+        return pc.if_else(column, '<c t="b"><v>1</v></c>', '<c t="b"><v>0</v></c>')
+    if pa.types.is_timestamp(column.type) or pa.types.is_date(column.type):
+        local = pc.local_timestamp(column) if pa.types.is_timestamp(column.type) else column
+        seconds = pc.seconds_between(EPOCH, local.cast(pa.timestamp("us")))
+        return _concat('<c s="1"><v>', pc.divide(seconds, 86400.0).cast(pa.string()), "</v></c>")
+    escaped = text = column.cast(pa.string())
+    for character, entity in ("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;"):
+        escaped = pc.replace_substring(escaped, character, entity)
+    as_text = _concat('<c t="inlineStr"><is><t xml:space="preserve">', escaped, "</t></is></c>")
+    if pa.types.is_integer(column.type):
+        fits_a_cell = pc.and_(pc.greater_equal(column, -(2**53)), pc.less_equal(column, 2**53))
+    elif pa.types.is_floating(column.type) or pa.types.is_decimal(column.type):
+        fits_a_cell = pc.is_finite(column)
+    else:
+        return pc.if_else(pc.equal(text, ""), None, as_text)
+    return pc.if_else(fits_a_cell, _concat("<c><v>", text, "</v></c>"), as_text)
+
+
 def _open_workbook(archive: zipfile.ZipFile) -> tuple[str, list[str], datetime]:
     """The part that holds the first sheet in tab order, the shared texts and the date epoch."""
     main = _relations(archive, "")["officeDocument"]
@@ -148,6 +180,12 @@ def _rich_text(item: ElementTree.Element, namespace: str) -> str:
     return _unspell("".join([run.findtext(namespace + "t", "") for run in runs]))
 
 
+def _spell(text: str) -> str:
+    if "_x" not in text and text.replace("\n", "").isprintable():
+        return text
+    return _NEEDS_SPELLING.sub(lambda found: f"_x{ord(found[0]):04X}_", text)
+
+
 def _unspell(text: str) -> str:
     return _SPELLED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 

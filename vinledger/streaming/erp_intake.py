@@ -5,6 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vinledger.operators.rows import filter_typed
 from vinledger.plans.cleaning import typed_rows
 from vinledger.plans.monthly import is_late
 from vinledger.plans.presets import RANKED
@@ -32,8 +33,8 @@ class ErpIntake(StreamJob):
         marked = feed.withColumns({"late": is_late(), "raw_cells": F.struct(*COLUMNS["erp"])})
         typed = typed_rows(marked, RANKED.sources["erp"])
         sides = {
-            "accepted": typed.where(~F.col("incomplete")).drop("raw_cells"),
-            "quarantine": typed.where("incomplete"),
+            "accepted": filter_typed(typed, ~F.col("incomplete")).drop("raw_cells"),
+            "quarantine": filter_typed(typed, F.col("incomplete")),
         }
         for name, rows in sides.items():
             once = rows.drop("incomplete").dropDuplicates([POSITION])

@@ -9,7 +9,9 @@ from vinledger.operators import segmentation
 from vinledger.operators.joins import attach_stats, lookup_join
 from vinledger.plans.cleaning import valid_rows
 from vinledger.plans.presets import RANKED
+from vinledger.runtime import scratch_tables
 from vinledger.schemas import MONTH, POSITION
+from vinledger.sources import files
 from vinledger.streaming.feeds import StreamJob, read_monthly_feed
 
 _SCHEMA = (
@@ -40,12 +42,11 @@ class PremiumAlerts(StreamJob):
         def append(batch: DataFrame, batch_id: int) -> None:
             # A stream-to-table join could not salt a product that floods the feed. A batch that
             # is replayed overwrites its own folder.
-            batch.persist()
-            try:
-                known = lookup_join(batch, segments, ["product_id"], "left", spread_by=[POSITION])
-                known.write.parquet(self._path("alerts", f"batch={batch_id}"), mode="overwrite")
-            finally:
-                batch.unpersist()
+            folder = self._path("alerts", f"batch={batch_id}")
+            with scratch_tables(self.spark) as materialize:
+                new = materialize(batch)
+                known = lookup_join(new, segments, ["product_id"], "left", spread_by=[POSITION])
+                files.replacing(known, folder).parquet(folder)
 
         return self._launch("alerts", alerts.writeStream.foreachBatch(append))
 

@@ -19,7 +19,7 @@ from vinledger.operators.rows import union_all, union_labelled
 from vinledger.plans import catalog, ranked_job
 from vinledger.plans.cleaning import preference, valid_rows
 from vinledger.plans.presets import RANKED
-from vinledger.runtime import Tables, in_parallel, materialize
+from vinledger.runtime import Materialize, Tables, in_parallel, scratch_tables
 from vinledger.schemas import MONTH, SOURCES
 from vinledger.sources.exports import SourcePaths
 from vinledger.sources.merge_table import MergeTable, latest_load_wins
@@ -43,18 +43,22 @@ class MonthlyReconciliation(StreamJob):
     def start(self, sources: SourcePaths) -> Self:
         """Start reading the three feeds."""
         feeds = {
-            name: valid_rows(read_monthly_feed(self.spark, name, path, self.pace), RANKED.sources[name])
-            for name, path in sources.items()
+            name: valid_rows(read_monthly_feed(self.spark, name, sources[name], self.pace), rules)
+            for name, rules in RANKED.sources.items()
         }
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            with scratch_tables(self.spark) as materialize:
+                self._update(materialize(batch), materialize)
+
         writer = union_labelled(feeds, "source_name").writeStream
-        return self._launch("revenue", writer.foreachBatch(lambda df, _: self._take_in(df)))
+        return self._launch("revenue", writer.foreachBatch(take_in))
 
     def revenue(self) -> DataFrame:
         """One row per month and product that currently joins and has a usable revenue."""
         return self._revenue().read().where(~F.col("deleted")).drop("deleted")
 
-    def _take_in(self, batch: DataFrame) -> None:
-        rows = materialize(batch)
+    def _update(self, rows: DataFrame, materialize: Materialize) -> None:
         arrived = {name: rows.where(F.col("source_name") == name) for name in SOURCES}
         tables = {name: self._winners(name) for name in SOURCES}
         months, *_ = in_parallel(
@@ -64,7 +68,8 @@ class MonthlyReconciliation(StreamJob):
         )
         winners = {name: t.read().where(F.col(MONTH).isin(months)) for name, t in tables.items()}
         concerned = materialize(_concerned_products(arrived, winners["link"]))
-        changes = concerned.join(_revenue_of(concerned, winners), _PRODUCT, "left")
+        links = materialize(winners["link"].join(concerned, _PRODUCT, "left_semi"))
+        changes = concerned.join(_revenue_of(links, winners), _PRODUCT, "left")
         self._revenue().merge(changes.withColumn("deleted", F.isnull("revenue")))
 
     def _winners(self, source: str) -> MergeTable:
@@ -85,12 +90,11 @@ def _concerned_products(arrived: Tables, links: DataFrame) -> DataFrame:
     return union_all(df.select(*_PRODUCT) for df in named).distinct()
 
 
-def _revenue_of(products: DataFrame, winners: Tables) -> DataFrame:
-    """The revenue rows of some products. Winners that they don't need are dropped at the scan."""
-    links = materialize(winners["link"].join(products, _PRODUCT, "left_semi"))
+def _revenue_of(links: DataFrame, winners: Tables) -> DataFrame:
+    """The revenue rows of some links. Winners that they don't need are dropped at the scan."""
     skus = links.select(MONTH, F.col("id_web").alias("sku")).distinct()
     needed = {
-        "erp": winners["erp"].join(products, _PRODUCT, "left_semi"),
+        "erp": winners["erp"].join(links, _PRODUCT, "left_semi"),
         "web": winners["web"].join(skus, [MONTH, "sku"], "left_semi"),
         "link": links,
     }
