@@ -157,7 +157,7 @@ def audited_outcome(erp: list[dict], web: list[dict], link: list[dict]) -> tuple
     if links.keys() - prices.keys():
         return "erp_orphans", None, None, None
     rate = Decimal(100 * len(set(links.values()) - listings.keys())) / max(len(links), 1)
-    merged = [(prices[product], listings[sku][1]) for product, sku in links.items() if sku in listings]
+    merged = [(prices[key], listings[sku][1]) for key, sku in links.items() if sku in listings]
     z_scores = sample_z_scores([price for price, _ in merged])
     failures = {
         "web_orphans": rate.quantize(Decimal("0.01"), ROUND_HALF_UP) > 5,

@@ -51,7 +51,7 @@ _DATES = (
 )
 
 
-def write_table(folder: Path, source: str, records: Sequence[Mapping], kind: str = "export") -> None:
+def write_table(folder: Path, source: str, records: Sequence[Mapping], kind: str) -> None:
     """Store a source's records, numbered in the order given unless they bring their `row_no`."""
     monthly = kind == "monthly"
     cells = dict.fromkeys((REQUIRED_COLUMNS if monthly else COLUMNS)[source], pa.string())
@@ -71,7 +71,9 @@ def catalogue(prices: Sequence[object]) -> dict[str, list[dict]]:
     }
 
 
-def write_exports(folder: Path, sources: Mapping[str, Sequence[Mapping]], kind: str = "export") -> str:
+def write_exports(
+    folder: Path, sources: Mapping[str, Sequence[Mapping]], kind: str = "export"
+) -> str:
     for source, records in sources.items():
         write_table(folder, source, records, kind)
     return str(folder)
@@ -111,7 +113,8 @@ def _hostile_sources(chance: random.Random, products: int) -> dict[str, list[dic
 
     def product_id(number: int) -> str | None:
         key = number + (2**53 if number % 17 == 0 else -5)
-        return damaged(chance.choice([key, key, f"{key}.0", f"{key}.4", f"{key}0e-1"]), _BAD_NUMBERS)
+        spellings = [key, key, f"{key}.0", f"{key}.4", f"{key}0e-1"]
+        return damaged(chance.choice(spellings), _BAD_NUMBERS)
 
     def sku(number: int) -> str:
         return "gift-box" if number % 3 == 0 else f"0{number * 7:04d}"
@@ -143,7 +146,8 @@ def _hostile_sources(chance: random.Random, products: int) -> dict[str, list[dic
         typed = chance.choice([*[sku(number)] * 12, sku(number)[1:], sku(number).upper() + ".0"])
         sources["erp"].append({"product_id": product_id(number), **erp})
         sources["web"] += [dict(web) for _ in range(chance.choice([1, 1, 1, 2]))]
-        sources["link"].append({"product_id": product_id(number), "id_web": damaged(typed, _BAD_TEXTS)})
+        link = {"product_id": product_id(number), "id_web": damaged(typed, _BAD_TEXTS)}
+        sources["link"].append(link)
     for records in sources.values():
         chance.shuffle(records)
     return sources
@@ -166,7 +170,9 @@ def workbook(rows_xml: str, shared: Sequence[str] = (), options: str = "") -> by
         "_rels/.rels": relations(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}">{options}{tabs}</workbook>',
         "xl/_rels/workbook.xml.rels": relations(
-            ("worksheet", "notes.xml"), ("worksheet", "/xl/data.xml"), ("sharedStrings", "texts.xml")
+            ("worksheet", "notes.xml"),
+            ("worksheet", "/xl/data.xml"),
+            ("sharedStrings", "texts.xml"),
         ),
         "xl/notes.xml": f"<worksheet {main}><sheetData/></worksheet>",
         "xl/data.xml": f"<worksheet {main}><sheetData>{rows_xml}</sheetData></worksheet>",

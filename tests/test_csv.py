@@ -18,7 +18,11 @@ from vinledger.sources import csv_files
 BOM = csv_files.BYTE_ORDER_MARK
 HEADER = ",".join(handoffs.FIELDS)
 FILES = {
-    "good.csv": f'{BOM}{HEADER}\r\n\r\n1,10,1,"",007,"a,""b""\r\nc",2,2021-01-01\r\n2,20,x,, s\\,5" tall,1,',
+    "good.csv": (
+        f"{BOM}{HEADER}\r\n\r\n"
+        '1,10,1,"",007,"a,""b""\r\nc",2,2021-01-01\r\n'
+        '2,20,x,, s\\,5" tall,1,'
+    ),
     "cut.csv": f'{HEADER}\n3,-1,1,a,b,c,1,\n4,1,1,a,b\n5,2,1,a,b,c,1,,\n6,1,1,a,b,c,1,"2021',
     "header.csv": HEADER,
     "empty.csv": "",
@@ -95,7 +99,11 @@ def test_reading_the_supplied_handoffs(spark, test_data, supplied):
 def test_replaying_the_supplied_handoffs(spark, test_data, supplied):
     expected = []
     for file, records in supplied.items():
-        usable = [(r[0], r[4], r[1], r[6], r[1] * r[6]) for r in records if None not in (r[1], r[6])]
+        usable = [
+            (product, sku, price, sales, price * sales)
+            for product, price, _, _, sku, _, sales, _ in records
+            if None not in (price, sales)
+        ]
         z_scores = by_hand.sample_z_scores([row[2] for row in usable])
         passed = None not in z_scores and all(row[-1] >= 0 for row in usable)
         for row, z in zip(usable, z_scores):
@@ -125,4 +133,5 @@ def test_files_are_ordered_marked_and_replaced(spark, tmp_path, as_if_large, mon
         assert len(contents) > size // 7 and all(content.startswith(header) for content in contents)
         written = [int(record["id"]) for record in _written_records(tmp_path, "utf-8-sig")]
         assert written == list(reversed(range(size)))
-        assert set(rows(csv_files.byte_order_marks(spark, str(tmp_path)), "file_has_bom")) == {(bom,)}
+        marks = csv_files.byte_order_marks(spark, str(tmp_path))
+        assert set(rows(marks, "file_has_bom")) == {(bom,)}

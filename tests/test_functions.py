@@ -14,7 +14,8 @@ from tests.samples import NO_BREAK
 from vinledger.functions import casts, lists, scores, text
 
 NOT_NUMBERS = [None, "", " ", "12,5", "12d", "1f", "NaN", "inf", "Infinity", "0x10", "1_0", "9 €"]
-NOT_NUMBERS += [".", "+", "1e", "e1", "1 2", "--1", "\N{ARABIC-INDIC DIGIT THREE}", "\x011", "1e999"]
+NOT_NUMBERS += [".", "+", "1e", "e1", "1 2", "--1", "\x011", "1e999"]
+NOT_NUMBERS += ["\N{ARABIC-INDIC DIGIT THREE}"]
 
 
 def evaluate(spark, function, cells, kind="string"):

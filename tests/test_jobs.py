@@ -55,7 +55,10 @@ def _snapshot(folder):
 
 
 def _months(**prices_by_month):
-    months = [samples.in_month(samples.catalogue(p), int(m[1:])) for m, p in prices_by_month.items()]
+    months = [
+        samples.in_month(samples.catalogue(prices), int(name.removeprefix("m")))
+        for name, prices in prices_by_month.items()
+    ]
     return {source: [row for month in months for row in month[source]] for source in SOURCES}
 
 
@@ -90,7 +93,9 @@ def test_the_recommended_job_reports_exports_and_replaces(spark, deliver, out):
 def test_a_failed_gate_stops_the_recommended_job_before_export(spark, deliver, out, monkeypatch):
     clean = ranked_job.clean_sources
     monkeypatch.setattr(
-        ranked_job, "clean_sources", lambda *given: {n: df.union(df) for n, df in clean(*given).items()}
+        ranked_job,
+        "clean_sources",
+        lambda *given: {name: df.union(df) for name, df in clean(*given).items()},
     )
     with pytest.raises(GateFailed) as failure:
         ranked_job.run(spark, deliver(samples.catalogue(PRICES)), str(out))
@@ -142,7 +147,8 @@ def test_staging_tables_are_replaced_from_another_session(spark, tmp_path, out):
 
 
 def test_the_audited_job_publishes_only_when_every_gate_passes(spark, deliver, out):
-    run = gated_job.run(spark, deliver(samples.catalogue(PRICES)), str(out), expected={"ca_total": 1})
+    sources = deliver(samples.catalogue(PRICES))
+    run = gated_job.run(spark, sources, str(out), expected={"ca_total": 1})
     assert {status for (status,) in rows(run.stage_status(), "status")} == {"passed"}
     assert _csv_column(out / "exports/premium", "sku") == ["W10"]
     assert len(_csv_column(out / "exports/revenue", "shipping_class")) == 10
@@ -158,7 +164,8 @@ def test_the_audited_job_publishes_only_when_every_gate_passes(spark, deliver, o
     with pytest.raises(gated_job.RunStopped) as stopped:
         gated_job.run(spark, deliver(samples.catalogue([-1, 5])), str(out))
     statuses = [row[2:] for row in rows(stopped.value.run.stage_status())]
-    assert statuses == [("passed", [])] * 4 + [("failed", ["negative_revenue"])] + [("skipped", [])] * 2
+    assert statuses[:4] == [("passed", [])] * 4
+    assert statuses[4:] == [("failed", ["negative_revenue"]), ("skipped", []), ("skipped", [])]
     assert _snapshot(out / "exports") == published
     (second_audit,) = set((out / "audit").iterdir()) - {audit_dir}
     assert (second_audit / "ca_metrics").exists() and not (second_audit / "zscore_metrics").exists()
@@ -239,7 +246,8 @@ def test_master_loads_can_break_repeat_and_come_in_any_order(spark, deliver, tmp
     master.load_base(base)
     before = rows(master.read())
     with pytest.raises(Exception, match="made-up failure"):
-        master.load_months(january.withColumn("price", F.raise_error("made-up failure").cast("string")))
+        failure = F.raise_error("made-up failure").cast("string")
+        master.load_months(january.withColumn("price", failure))
     assert rows(master.read()) == before
     master.load_months(january)
     master.load_months(january)

@@ -24,7 +24,8 @@ def _lowest_cost(prices, tiers):
     cost = np.full((len(levels) + 1,) * 2, np.inf)
     for first in range(len(levels)):
         offsets, counts = levels[first:] - levels[first], weights[first:]
-        spread = np.cumsum(counts * offsets**2) - np.cumsum(counts * offsets) ** 2 / np.cumsum(counts)
+        sums, squares = np.cumsum(counts * offsets), np.cumsum(counts * offsets**2)
+        spread = squares - sums**2 / np.cumsum(counts)
         cost[first, first + 1 :] = spread
     best = cost[0]
     for _ in range(tiers - 1):
@@ -74,7 +75,8 @@ def _assert_labels_and_split(found, column, label_sql, data_dir):
 
 def test_titles_predict_prices_far_better_than_the_median(spark, data_dir, tmp_path):
     found = learning.estimate_missing_prices(spark, data_dir, str(tmp_path)).collect()
-    train, test = _assert_labels_and_split(found, "known_price", "min(nullif(unit_price, 0))", data_dir)
+    lowest_price = "min(nullif(unit_price, 0))"
+    train, test = _assert_labels_and_split(found, "known_price", lowest_price, data_dir)
     known = np.log([row.known_price for row in test])
     error = np.abs(np.log([row.predicted_price for row in test]) - known).mean()
     baseline = np.abs(np.log(np.median([row.known_price for row in train])) - known).mean()
@@ -87,7 +89,8 @@ def test_titles_predict_prices_far_better_than_the_median(spark, data_dir, tmp_p
 
 def test_titles_rank_premium_listings_first(spark, data_dir, tmp_path):
     found = learning.predict_premium_listings(spark, data_dir, str(tmp_path)).collect()
-    _, test = _assert_labels_and_split(found, "known_premium", "bool_or(segment = 'PREMIUM')", data_dir)
+    any_premium = "bool_or(segment = 'PREMIUM')"
+    _, test = _assert_labels_and_split(found, "known_premium", any_premium, data_dir)
     premium = np.array([row.premium_score for row in test if row.known_premium])
     ordinary = np.array([row.premium_score for row in test if not row.known_premium])
     area = (np.sign(premium[:, None] - ordinary[None, :]).mean() + 1) / 2

@@ -18,7 +18,8 @@ from vinledger.queries.inputs import export, exports
 
 @pytest.fixture
 def plan(capsys, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 999})
 
     def explain(df):
         df.explain()

@@ -18,7 +18,7 @@ def outcome(spark, tmp_path):
     """One column of the products that meet a condition, for ranked, first-seen and gated."""
 
     def run(sources, column, where="true"):
-        raw = exports(spark, samples.write_exports(tmp_path, {**samples.catalogue([10]), **sources}))
+        raw = exports(spark, samples.write_exports(tmp_path, samples.catalogue([10]) | sources))
         results = (catalog.scored_products(raw, p, [column]).where(where) for p in PRESETS)
         return [[value for (value,) in rows(result, column)] for result in results]
 
@@ -105,7 +105,8 @@ def test_quarantined_rows_keep_their_raw_cells(spark, tmp_path):
     folder = samples.write_exports(tmp_path / "in", sources)
     cleaning.quarantine_rejected_rows(spark, folder, str(tmp_path / "out"))
     stored = spark.read.parquet(str(tmp_path / "out/quarantine/erp"))
-    assert rows(stored, "row_no", "product_id", "price", "reason", "bad_columns", "kept_row_no") == [
+    columns = "row_no", "product_id", "price", "reason", "bad_columns", "kept_row_no"
+    assert rows(stored, *columns) == [
         (1, "1", "12,50", "incomplete", ["price"], None),
         (3, " 2.0", "8", "duplicate_key", [], 2),
     ]

@@ -75,7 +75,7 @@ def test_a_key_seen_three_times_is_one_repeated_key_and_two_surplus_rows(runs):
 
 
 @pytest.mark.parametrize(("links", "rate", "passed"), [(20, 5.0, True), (19, 5.26, False)])
-def test_the_orphan_rate_counts_keys_and_tolerates_five_percent(spark, tmp_path, links, rate, passed):
+def test_the_orphan_rate_counts_keys_and_allows_five_percent(spark, tmp_path, links, rate, passed):
     sources = samples.catalogue([10] * links)
     sources["link"][0]["id_web"] = sources["link"][1]["id_web"] = "delisted"
     folder = samples.write_exports(tmp_path / "in", sources)
@@ -122,7 +122,7 @@ def test_frequent_keys_are_found_with_close_counts(spark, folder):
 
 
 def test_frequent_values_survive_the_merging_of_many_sketches(spark):
-    key = F.expr("CASE WHEN id % 1000 < 3 THEN '' WHEN id % 1000 < 5 THEN 'rare' ELSE string(id) END")
+    key = F.expr("if(id % 1000 < 3, '', if(id % 1000 < 5, 'rare', string(id)))")
     df = spark.range(0, 2_000_000, numPartitions=300).select(key.alias("key"))
     ((_, value, count, cells),) = profiling.frequent_values(df, ["key"], 0.0025).collect()
     assert (value, cells) == ("", 2_000_000) and abs(count - 6000) <= 1000

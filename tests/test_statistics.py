@@ -31,7 +31,8 @@ def slice_values(request, configure):
 
 def test_quartiles_per_group_are_exact(spark, slice_values):
     values = [(name, value) for name, series in SERIES.items() for value in [*series, None]]
-    found = statistics.quartiles(spark.createDataFrame(values, "name string, x double"), "x", ["name"])
+    df = spark.createDataFrame(values, "name string, x double")
+    found = statistics.quartiles(df, "x", ["name"])
     assert {name: (q1, q3) for name, q1, q3 in found.collect()} == {
         name: pytest.approx(tuple(np.quantile(series, [0.25, 0.75])), rel=1e-15)
         for name, series in SERIES.items()
@@ -63,7 +64,8 @@ def test_peeling_equals_repeating_the_rule(spark, prices):
 
 
 def _assert_peeled(spark, folder):
-    _, products = run_sql(f"SELECT product_id, unit_price FROM ({pricing_sql.PRODUCT_REVENUE})", folder)
+    prices = f"SELECT product_id, unit_price FROM ({pricing_sql.PRODUCT_REVENUE})"
+    _, products = run_sql(prices, folder)
     tiers = by_hand.peeled_tiers([price for _, price in products])
     assert max(tiers.values())[0] > 1
     expected = [(*product, *tiers.get(product[1], (None, None))) for product in products]
@@ -87,7 +89,8 @@ def test_approximate_segments_differ_only_in_their_quartiles(spark, test_data):
     prices = np.array([row.unit_price for row in found if row.unit_price > 0])
     ((q1, q3, fence),) = {(row.q1, row.q3, row.upper_fence) for row in found}
     for value, share in (q1, 0.25), (q3, 0.75):
-        assert (prices < value).mean() <= share + 0.001 and (prices <= value).mean() >= share - 0.001
+        assert (prices < value).mean() <= share + 0.001
+        assert (prices <= value).mean() >= share - 0.001
     assert fence == pytest.approx(q3 + 1.5 * (q3 - q1))
     assert all((r.segment == "PREMIUM") == (r.z_score > 2 and r.unit_price > fence) for r in found)
 

@@ -130,3 +130,10 @@ def test_a_merge_table_compacts_without_changing_its_rows(spark, tmp_path):
         assert rows(table.read()) == sorted(expected.items())
         assert len({Path(file).parent for file in table.read().inputFiles()}) == load.bit_count()
     assert [int(folder[-1]) for folder in table.superseded_folders()] == [1, 2, 3, 5]
+
+
+@pytest.mark.parametrize("base_prices", [[], [10, 10]], ids=["no deviation", "zero deviation"])
+def test_no_alerts_without_a_deviation(spark, tmp_path, base_prices):
+    samples.write_exports(tmp_path, samples.in_month(samples.catalogue([500]), 1), "monthly")
+    folder = samples.write_exports(tmp_path, samples.catalogue(base_prices))
+    assert streams.stream_premium_alerts(spark, folder).isEmpty()

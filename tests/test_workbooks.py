@@ -73,7 +73,8 @@ def test_columns_are_found_by_exact_name_and_rows_keep_their_number(spark):
     [("", "2022-06-03 16:12:17"), ('<workbookPr date1904="1"/>', "2026-06-04 16:12:17")],
 )
 def test_day_serials_become_dates_only_in_date_columns(spark, options, expected):
-    content = workbook(text_row("day", "x") + f"<row>{'<c><v>44715.67519676</v></c>' * 2}</row>", options=options)
+    serial = "<c><v>44715.67519676</v></c>"
+    content = workbook(text_row("day", "x") + f"<row>{serial}{serial}</row>", options=options)
     found = workbooks.sheet_rows(_scan(spark, content, "day", "x"))
     assert rows(found, "day", "x") == [(expected, "44715.67519676")]
 
@@ -120,7 +121,8 @@ def test_every_type_survives_writing_and_reading(spark, tmp_path):
     with zipfile.ZipFile(path) as archive:
         assert archive.testzip() is None and archive.comment == path.read_bytes()[-1:]
         parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-    assert [tab.get("name") for tab in parts["xl/workbook.xml"].findall(".//{*}sheet")] == ["report"]
+    (tab,) = parts["xl/workbook.xml"].findall(".//{*}sheet")
+    assert tab.get("name") == "report"
     id_cells = [row[0] for row in parts["xl/worksheets/sheet1.xml"].findall(".//{*}row")]
     assert [cell.get("t") for cell in id_cells[1:]] == ["inlineStr", None, None, "inlineStr"]
 
@@ -129,7 +131,8 @@ def test_full_sheets_roll_over_in_order_and_a_rerun_replaces_them(spark, tmp_pat
     for size in (300, 5, 0):
         df = spark.range(size).repartition(5)
         workbooks.write_workbooks(df, str(tmp_path), "ids", ["id"], max_rows=3)
-        scanned = workbooks.scan_workbooks(workbooks.read_workbook_files(spark, str(tmp_path)), ["id"])
+        written = workbooks.read_workbook_files(spark, str(tmp_path))
+        scanned = workbooks.scan_workbooks(written, ["id"])
         assert [int(row[-1]) for row in rows(workbooks.sheet_rows(scanned))] == list(range(size))
         summaries = rows(workbooks.file_summaries(scanned), "row_count", "column_names")
         assert summaries and all(count <= 3 and names == ["id"] for count, names in summaries)
@@ -217,9 +220,13 @@ def test_the_manifest_of_the_supplied_workbooks(spark, folder, supplied):
 
 def test_pooling_the_supplied_workbooks(spark, folder, supplied, tmp_path):
     usable = [file for file in supplied if file["status"] == "ok"]
-    pools = [[r for f in usable if f["source_name"] == s for r in f["rows"].values()] for s in SOURCES]
+    pools = (
+        [row for file in usable if file["source_name"] == source for row in file["rows"].values()]
+        for source in SOURCES
+    )
     prices, listings, links = by_hand.clean(*pools, audited=False)
-    joined = [(p, s, prices[p], *listings[s]) for p, s in links.items() if p in prices and s in listings]
+    valid = {key: sku for key, sku in links.items() if key in prices and sku in listings}
+    joined = [(key, sku, prices[key], *listings[sku]) for key, sku in valid.items()]
     priced = [(p, sku, title, x, n, x * n) for p, sku, x, title, n in joined if min(x, n) >= 0]
     positive = [row[3] for row in priced if row[3] > 0]
     mean, deviation = statistics.mean(positive), statistics.pstdev(positive)
@@ -242,7 +249,8 @@ def test_running_each_supplied_upload(spark, folder, current):
         elif any(file["status"] != "ok" for file in files.values()):
             outcome, *figures = "bad_file", None, None, None
         else:
-            outcome, *figures = by_hand.audited_outcome(*(files[s]["rows"].values() for s in SOURCES))
+            sources = (files[source]["rows"].values() for source in SOURCES)
+            outcome, *figures = by_hand.audited_outcome(*sources)
         expected.append((upload, outcome, missing, *figures))
     assert_same_rows(jobs.run_gated_job_per_upload(spark, folder).collect(), expected)
 

@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     def job(name: str, purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose)
         for source in SOURCES:
-            command.add_argument(f"--{source}", required=True, help="Parquet or .xlsx path, or glob")
+            command.add_argument(f"--{source}", required=True, help="Parquet or .xlsx path or glob")
         command.add_argument("--output", required=True, help="folder for tables and exports")
         return command
 

@@ -98,7 +98,8 @@ def _candidates(listings: DataFrame, unlinked: DataFrame) -> DataFrame:
         "scene", "owner.product_id", "posted", "slot", "shelf", F.lit(1).alias("anchor")
     )
     hidden = listings.where(fold <= _DELISTED_FOLD).select("owner.*", "fold")
-    seekers = union_labelled({"live": unlinked, "rehearsal": union_all([unlinked, hidden])}, "scene")
+    rehearsed = union_all([unlinked, hidden])
+    seekers = union_labelled({"live": unlinked, "rehearsal": rehearsed}, "scene")
     on_sale = seekers.where(F.col("onsale_web") != 0)
     predictions = materialize(_predict_slots(union_all([anchors, on_sale])))
     free = shop.where(F.col("free") == 1).drop("fold")

@@ -25,7 +25,8 @@ def learn_tiers(df: DataFrame, column: str, tiers: int = 4) -> DataFrame:
     lowest, weight, level = (bins[name].to_numpy() for name in ("lowest", "weight", "level"))
     starts = _best_starts(weight, level.round(12), min(tiers, len(bins)))
     means = np.add.reduceat(weight * level, starts) / np.add.reduceat(weight, starts)
-    tier = sum(((F.col(column) >= price).cast("int") for price in lowest[starts].tolist()), F.lit(0))
+    reached = ((F.col(column) >= border).cast("int") for border in lowest[starts].tolist())
+    tier = sum(reached, F.lit(0))
     tier_prices = F.lit(np.exp(means).tolist()).cast("array<double>")
     return df.withColumns({"tier": tier, "tier_price": F.element_at(tier_prices, tier)})
 

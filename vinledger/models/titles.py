@@ -2,10 +2,9 @@
 
 A title names producer, area, grade, vintage and bottle size, and each of these scales the price. So
 both models here are linear in the title's words. Words are hashed, which needs no vocabulary and
-bounds the models' size, and a ridge penalty keeps words that were seen only once from counting much.
+bounds the models' size, and a ridge penalty keeps rare words from counting for much.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression

@@ -60,7 +60,7 @@ def lookup_join(
     on = list(on)
     if hot.hashes:
         # Equal keys must hash alike on both sides, whatever their types.
-        lookup = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
+        lookup = lookup.withColumns({k: F.col(k).cast(facts.schema[k].dataType) for k in on})
         ways = F.when(F.xxhash64(*on).isin(*hot.hashes), hot.ways).otherwise(1)
         facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

@@ -9,7 +9,9 @@ from vinledger.functions.text import plain_key
 _MAX_PIECES = 256
 
 
-def match_reformatted(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
+def match_reformatted(
+    left: DataFrame, left_key: str, right: DataFrame, right_key: str
+) -> DataFrame:
     """The pairs of rows whose keys have the same non-empty `plain_key`."""
     plain_left = left.withColumn("_plain", plain_key(F.col(left_key))).where(F.col("_plain") != "")
     plain_right = right.withColumn("_plain", plain_key(F.col(right_key)))

@@ -120,7 +120,7 @@ def peel_tiers(df: DataFrame, column: str, rule: PremiumRule) -> DataFrame:
         remaining = counts.where(F.col("value") < cut)
         stats = _histogram_stats(remaining, size, lowest, rule)
         taken = split_segments(label(attach_stats(remaining, stats), "value", rule))["premium"]
-        cut, mean, deviation = taken.agg(*map(F.min, ["value", "mean_price", "stddev_price"])).first()
+        cut, mean, deviation = taken.groupBy().min("value", "mean_price", "stddev_price").first()
         if cut is None:
             break
         number += 1

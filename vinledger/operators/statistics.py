@@ -57,7 +57,7 @@ def histogram_quartiles(counts: DataFrame, size: int, by: Sequence[str] = ()) ->
         counts = attach_stats(counts, _brackets(counts, slices, by), by, spread_by=["value"])
         values = {q: F.least(F.greatest("value", f"{q}_low"), f"{q}_high") for q in QUARTILES}
     return counts.groupBy(*by).agg(
-        *(F.percentile(values[q], share, F.col("weight")).alias(q) for q, share in QUARTILES.items())
+        *(F.percentile(values[q], p, F.col("weight")).alias(q) for q, p in QUARTILES.items())
     )
 
 

@@ -9,7 +9,16 @@ from vinledger.operators.rows import union_all
 
 
 def side_by_side(frames: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """Put the columns of aggregates with one row per group next to each other, without a join."""
+    """Put the columns of aggregates with one row per group next to each other, without a join.
+
+    Single rows become scalar subqueries, which Spark plans one by one, runs at the same time and
+    skips if nothing selects them.
+    """
+    frames = list(frames)
+    if not by:
+        rows = {f"_{n}": df.select(F.struct("*")).scalar() for n, df in enumerate(frames)}
+        one_row = frames[0].sparkSession.range(1, numPartitions=1)
+        return one_row.withColumns(rows).select(*(f"{name}.*" for name in rows))
     stacked = union_all(frames)
     figures = [name for name in stacked.columns if name not in by]
     return stacked.groupBy(*by).agg(*(F.expr(f"max(`{name}`) AS `{name}`") for name in figures))

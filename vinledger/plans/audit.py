@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinledger.operators.dedup import dedup_priority
-from vinledger.plans.gated_stages import MAX_WEB_ORPHAN_PERCENT
-from vinledger.runtime import in_parallel
+from vinledger.plans.gated_stages import MAX_WEB_ORPHAN_PERCENT, audit_figures
+from vinledger.runtime import in_parallel, materialize
 from vinledger.sources import files
 from vinledger.sources.csv_files import write_csv
 from vinledger.sources.json_files import json_number, object_members, write_metrics
@@ -98,14 +98,19 @@ def summary_document() -> list[Column]:
     return [F.col("comparison"), actual.alias("actual")]
 
 
-def export_dashboard(compared: DataFrame, exports_dir: str) -> None:
-    """Write one run's `expected_vs_actual` as a CSV dashboard and as a JSON summary."""
+def export_dashboard(
+    measured: DataFrame, exports_dir: str, expected: Mapping[str, float] = EXPECTED
+) -> DataFrame:
+    """Write a measured run's dashboard as CSV and as a JSON summary, and return its lines."""
+    figures = audit_figures(measured, DASHBOARD.values())
+    compared = materialize(expected_vs_actual(figures, expected))
     lines, summary = compared.select(F.inline("comparison")), compared.select(*summary_document())
     in_parallel(
         compared.sparkSession,
         lambda: write_csv(lines, files.join(exports_dir, "dashboard")),
         lambda: write_metrics(summary, files.join(exports_dir, "summary")),
     )
+    return lines
 
 
 def replay_gates(figures: DataFrame) -> DataFrame:

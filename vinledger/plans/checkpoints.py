@@ -58,4 +58,6 @@ class StageCheckpoints:
         return files.join(self.root, "receipts", f"{stage}.json")
 
     def _sizes(self, outputs: Iterable[str]) -> dict[str, int | None]:
-        return {path: files.stored_bytes(self.spark, files.join(self.root, path)) for path in outputs}
+        return {
+            path: files.stored_bytes(self.spark, files.join(self.root, path)) for path in outputs
+        }

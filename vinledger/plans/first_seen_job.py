@@ -70,7 +70,7 @@ def _findings(tally: Tally, raw: Mapping[str, DataFrame], tables: Tables) -> Col
     erp, web = tables["erp_clean"], tables["web_clean"]
     unusable = ~is_non_negative(catalog.REVENUE_FACTORS)
     return F.struct(
-        *(tally.count(df, incomplete).alias(f"{name}_incomplete_rows") for name, df in typed.items()),
+        *(tally.count(typed[name], incomplete).alias(f"{name}_incomplete_rows") for name in typed),
         tally.count(typed["web"]).alias("web_product_rows"),
         profiling.surplus_row_count(tally, typed["web"], ["sku"]).alias("web_product_surplus_rows"),
         tally.count(tables["link_clean"]).alias("link_clean_rows"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vinledger.operators import quality
 from vinledger.operators.rows import union_all
+from vinledger.operators.tally import side_by_side
 from vinledger.plans import audit, gated_stages
 from vinledger.plans.checkpoints import StageCheckpoints
 from vinledger.plans.gated_stages import STAGES, Stage
@@ -106,12 +107,12 @@ class GatedRun:
 
     def _publish(self, expected: Mapping[str, float]) -> list[str]:
         exports = files.join(self.output_dir, "exports")
-        figures = union_all(map(gated_stages.audit_figures, self._figures.values()))
+        measured = side_by_side(figures.drop("checks") for figures in self._figures.values())
         consolidation = files.join(exports, "consolidation")
         in_parallel(
             self.spark,
             partial(write_workbooks, self.tables["merged"], consolidation, "consolidation"),
-            lambda: audit.export_dashboard(audit.expected_vs_actual(figures, expected), exports),
+            partial(audit.export_dashboard, measured, exports, expected),
             *(
                 partial(write_csv, self.tables[name], files.join(exports, name))
                 for name in ("revenue", "premium", "ordinary")

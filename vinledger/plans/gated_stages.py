@@ -250,16 +250,18 @@ def audit_reports(measured: DataFrame, by: Sequence[str] = ()) -> Tables:
     return {record: measured.select(*by, f"{stage}.{record}.*") for record, stage in records}
 
 
-def audit_figures(measured: DataFrame) -> DataFrame:
-    """The numeric figures in the result of `measure`: `stage_name`, `metric`, `metric_value`."""
+def audit_figures(measured: DataFrame, wanted: Iterable[tuple[str, str]]) -> DataFrame:
+    """Fields of a run's audit records, as rows of `stage_name`, `metric` and `metric_value`."""
+    stages = audit_records(measured)
     entries = (
-        f"('{record}', '{field.name}', double({stage}.{record}.{field.name}) AS value)"
-        for record, stage in audit_records(measured).items()
-        for field in measured.schema[stage].dataType[record].dataType
-        if field.dataType.simpleString() in ("bigint", "double")
+        F.struct(
+            F.lit(record).alias("stage_name"),
+            F.lit(metric).alias("metric"),
+            F.col(f"{stages[record]}.{record}.{metric}").cast("double").alias("metric_value"),
+        )
+        for record, metric in wanted
     )
-    listing = f"inline(array({', '.join(entries)})) AS (stage_name, metric, metric_value)"
-    return measured.selectExpr(listing)
+    return measured.select(F.inline(F.array(*entries)))
 
 
 def _struct(fields: Mapping[str, Column]) -> Column:

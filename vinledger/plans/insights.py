@@ -61,7 +61,8 @@ def preset_disagreements(raw: Raw) -> DataFrame:
 
     def results(raw: Raw, preset: Preset) -> DataFrame:
         scored = catalog.scored_products(raw, preset, ["total_sales", "revenue"])
-        return scored.select("product_id", F.col("total_sales").cast("double"), "revenue", "segment")
+        quantity = F.col("total_sales").cast("double")
+        return scored.select("product_id", quantity, "revenue", "segment")
 
     def differs(column: str) -> Column:
         return F.min(column) != F.max(column)
@@ -164,4 +165,5 @@ def threshold_sensitivity(
 
 def approx_segments(priced: DataFrame, rank_error: float) -> DataFrame:
     """The recommended labels, with quartiles that are off by at most `rank_error` of the rows."""
-    return segmentation.segment(priced, "price", replace(RANKED.premium_rule, rank_error=rank_error))
+    rule = replace(RANKED.premium_rule, rank_error=rank_error)
+    return segmentation.segment(priced, "price", rule)

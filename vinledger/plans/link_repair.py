@@ -53,7 +53,8 @@ def identity_groups(links: DataFrame) -> DataFrame:
     """
     pairs = materialize(links.select("product_id", "id_web").distinct())
     anchor = F.min("product_id").alias("anchor")
-    edges = materialize(with_group_totals(pairs, ["id_web"], [anchor], ["product_id"]).drop("id_web"))
+    anchored = with_group_totals(pairs, ["id_web"], [anchor], ["product_id"])
+    edges = materialize(anchored.drop("id_web"))
     components = connected_components(edges, "product_id", "anchor")
     # Each sku is counted once, with its lowest product.
     own_skus = F.count_if(F.col("product_id") == F.col("anchor")).alias("own_skus")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vinledger.functions.lists import names_where
 from vinledger.operators import periods, quality
-from vinledger.operators.rows import union_all, union_labelled
+from vinledger.operators.rows import union_all
 from vinledger.operators.tally import Tally
 from vinledger.plans import catalog, ranked_job
 from vinledger.plans.cleaning import clean_source
@@ -77,7 +77,9 @@ def backfill(
     in_parallel(spark, partial(store, "quality", report), partial(quality.enforce, report))
     scored = tables["scores"].select(*SCORED_COLUMNS).hint("rebalance", MONTH)
     summary = figures.select(MONTH, "summary.*")
-    return in_parallel(spark, partial(store, "scores", scored), partial(store, "summary", summary))[0]
+    writes = partial(store, "scores", scored), partial(store, "summary", summary)
+    stored_scores, _ = in_parallel(spark, *writes)
+    return stored_scores
 
 
 def clean_erp_months(erp_monthly: DataFrame) -> DataFrame:
@@ -144,10 +146,8 @@ def segment_migration(raw: Raw) -> DataFrame:
 
 def late_corrections(raw: Raw) -> DataFrame:
     """Where a month's results from all rows differ from those published at its cutoff."""
-    editions = {
-        name: union_labelled({"published": df.where(~is_late()), "final": df}, "edition")
-        for name, df in raw.items()
-    }
+    counts_in = names_where({"published": ~is_late(), "final": F.lit(True)})
+    editions = {name: df.withColumn("edition", F.explode(counts_in)) for name, df in raw.items()}
     facts = ["sku", "price", "total_sales"]
     scored = catalog.scored_products(editions, RANKED, [*facts, "revenue"], ["edition", MONTH])
     result = F.struct(F.struct(*facts).alias("facts"), "revenue", "segment")

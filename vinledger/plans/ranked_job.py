@@ -41,7 +41,7 @@ Keep = Callable[[Tables], Tables]
 def run(
     spark: SparkSession, sources: SourcePaths, output_dir: str, database: str | None = None
 ) -> Tables:
-    """Run the job and return its stored tables by name; 'scores' is the main result.
+    """Run the job and return its stored tables by name, and both segments as 'scores'.
 
     Raises `MissingSources` before any work and `GateFailed` before any export. With `database`,
     the tables are registered in the catalog too.
@@ -109,7 +109,8 @@ def build_tables(raw: Mapping[str, DataFrame], keep: Keep, by: Sequence[str] = (
     )
     with_stats = attach_stats(revenue, tables["price_stats"], by, spread_by=["product_id"])
     scored = segmentation.label(with_stats, "unit_price", rule).select(*by, *SCORED_COLUMNS)
-    return tables | keep({"scores": scored, **segmentation.split_segments(scored)})
+    segments = keep(segmentation.split_segments(scored))
+    return {**tables, **segments, "scores": scored}
 
 
 def revenue_rows(consolidated: DataFrame, by: Sequence[str] = ()) -> DataFrame:

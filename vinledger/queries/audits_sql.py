@@ -16,7 +16,8 @@ AUDIT_FIGURES = using(
     FROM members WHERE json_type(figure) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
     """,
     counted="""
-    FROM audit_records WHERE CASE WHEN json_valid(json_text) THEN json_type(json_text) = 'OBJECT' END
+    FROM audit_records
+    WHERE CASE WHEN json_valid(json_text) THEN json_type(json_text) = 'OBJECT' END
     QUALIFY row_number() OVER (
         PARTITION BY shop_id, run_month, stage_name ORDER BY attempt DESC, record_id DESC
     ) = 1
@@ -57,7 +58,8 @@ AUDIT_GATE_REPLAY = using(
     gates=f"""
     SELECT shop_id, run_month,
            count(*) FILTER (stage_name = 'input_manifest' AND metric_value > 0
-                            AND metric IN ('erp.xlsx', 'web.xlsx', 'liaison.xlsx')) = 3 AS inputs_ok,
+                            AND metric IN ('erp.xlsx', 'web.xlsx', 'liaison.xlsx'))
+               = 3 AS inputs_ok,
            {_figure("join_coherence", "bad_join_erp")} = 0 AS erp_links_ok,
            {_figure("join_coherence", "pct_bad_web")} <= 5 AS web_links_ok,
            {_figure("zscore_metrics", "premium_count")}

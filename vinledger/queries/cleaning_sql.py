@@ -28,7 +28,8 @@ def _without_nan(cell: str) -> str:
 
 
 def _without_placeholders(cell: str) -> str:
-    return f"CASE WHEN {stripped(cell)} NOT IN ('', 'nan', 'None', '<NA>') THEN {stripped(cell)} END"
+    text = stripped(cell)
+    return f"CASE WHEN {text} NOT IN ('', 'nan', 'None', '<NA>') THEN {text} END"
 
 
 def _first(rows: str, key: str, order: str = "row_no") -> str:
@@ -59,7 +60,9 @@ def typed_web(table: str) -> str:
 
 def typed_links(table: str, id_web: str = f"nullif({trimmed('id_web')}, '')") -> str:
     """A link table with its cells typed."""
-    return f"SELECT * REPLACE ({integer('product_id')} AS product_id, {id_web} AS id_web) FROM {table}"
+    return f"""
+    SELECT * REPLACE ({integer("product_id")} AS product_id, {id_web} AS id_web) FROM {table}
+    """
 
 
 def valid_erp(table: str) -> str:
@@ -81,7 +84,8 @@ def _rejected(source: str, rows: str, required: tuple[str, ...], order: str, wan
     SELECT '{source}' AS source_name, row_no,
            CASE WHEN NOT wanted THEN 'not_product' WHEN NOT valid THEN 'incomplete'
                 ELSE 'duplicate_key' END AS reason,
-           {names_where(**{name: f"wanted AND {name} IS NULL" for name in required})} AS bad_columns,
+           {names_where(**{name: f"wanted AND {name} IS NULL" for name in required})}
+               AS bad_columns,
            CASE WHEN valid THEN first(row_no) OVER rivals END AS kept_row_no
     FROM (SELECT *, {wanted} AS wanted, wanted AND {_filled(*required)} AS valid FROM ({rows}))
     WINDOW rivals AS (PARTITION BY valid, {required[0]} ORDER BY {order})

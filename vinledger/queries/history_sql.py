@@ -8,7 +8,7 @@ _VALUES = ", ".join(ERP_VALUES)
 
 
 def _beside_previous(rows: str, calendar: str) -> str:
-    """Each month of `calendar` but the first, with the product's row in it and in the one before."""
+    """Each month of `calendar` but the first, with a product's row in it and the month before."""
     return using(
         """
         SELECT export_month, product_id, old, new
@@ -73,7 +73,8 @@ MONTHLY_CATALOG_CHANGES = f"""
 SELECT export_month, product_id,
        CASE WHEN old.price IS NULL THEN 'added' WHEN new.price IS NULL THEN 'removed'
             ELSE 'changed' END AS change_kind,
-       {names_where(**{name: f"old.{name} <> new.{name}" for name in ERP_VALUES})} AS changed_columns,
+       {names_where(**{name: f"old.{name} <> new.{name}" for name in ERP_VALUES})}
+           AS changed_columns,
        old.price AS old_price, new.price AS new_price
 FROM ({_beside_previous(cleaning_sql.CLEAN_ERP_BY_MONTH, "erp_monthly")})
 WHERE change_kind <> 'changed' OR len(changed_columns) > 0

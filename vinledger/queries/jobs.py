@@ -45,7 +45,7 @@ def run_gated_job_enforced(
 def resume_gated_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stop the audited job after its merge and start it again; returns what was stored or reused."""
+    """Stop the audited job after its merge and start it again; returns what it has stored."""
     sources, folder = source_paths(data_dir), output_folder(spark, output_dir)
     gated_job.run(spark, sources, folder, enforce=False, stop_after="merge")
     run = gated_job.run(spark, sources, folder, enforce=False)

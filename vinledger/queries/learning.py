@@ -14,7 +14,8 @@ from vinledger.sources.json_files import write_metrics
 
 
 def _report(accuracy: DataFrame, output_dir: str | None) -> None:
-    write_metrics(accuracy, files.join(output_folder(accuracy.sparkSession, output_dir), "accuracy"))
+    folder = output_folder(accuracy.sparkSession, output_dir)
+    write_metrics(accuracy, files.join(folder, "accuracy"))
 
 
 def _listings_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +43,7 @@ def estimate_missing_prices(
 def predict_premium_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How likely each listing is premium, so that unmatched ones can be mended in order of worth."""
+    """How likely each listing is premium, so that the dearest unmatched ones are mended first."""
     web, priced = _listings_and_prices(spark, data_dir)
     predictions = materialize(titles.score_premium(web, catalog.score(materialize(priced), RANKED)))
     _report(titles.premium_accuracy(predictions), output_dir)
@@ -53,7 +54,8 @@ def forecast_monthly_units(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each sku's expected units in the latest month, learnt from the months before it."""
-    predicted = materialize(forecast.forecast_latest_month(export(spark, data_dir, "web", "monthly")))
+    web_monthly = export(spark, data_dir, "web", "monthly")
+    predicted = materialize(forecast.forecast_latest_month(web_monthly))
     _report(forecast.forecast_errors(predicted), output_dir)
     return predicted
 
@@ -62,6 +64,7 @@ def match_unlinked_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A likely shop listing, with its confidence, for ERP products that have no link at all."""
-    proposals, accuracy = link_matching.propose_links(clean_sources(exports(spark, data_dir), RANKED))
+    clean = clean_sources(exports(spark, data_dir), RANKED)
+    proposals, accuracy = link_matching.propose_links(clean)
     _report(accuracy, output_dir)
     return proposals

@@ -88,9 +88,10 @@ def unmatched_catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     bridge = catalog.reconcile(exports(spark, data_dir), RANKED)
     reason = F.when(F.col("linked"), "broken_link").otherwise("no_link").alias("reason")
     product_id = F.col("product_id").cast("string").alias("key_text")
+    sku = F.col("sku").alias("key_text")
     sides = {
         "erp": bridge.unmatched_left().select(product_id, reason, "price"),
-        "web": bridge.unmatched_right().select(F.col("sku").alias("key_text"), reason, "total_sales"),
+        "web": bridge.unmatched_right().select(sku, reason, "total_sales"),
     }
     return union_labelled(sides, "side")
 

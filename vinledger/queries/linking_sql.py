@@ -44,7 +44,8 @@ ORPHAN_KEYS = using(
 
 LINK_COVERAGE = using(
     """
-    SELECT *, ((20000 * bad_join_web + link_rows) // greatest(2 * link_rows, 1)) / 100 AS pct_bad_web,
+    SELECT *,
+           ((20000 * bad_join_web + link_rows) // greatest(2 * link_rows, 1)) / 100 AS pct_bad_web,
            bad_join_erp = 0 AS erp_passed, pct_bad_web <= 5 AS web_passed
     FROM (
         SELECT (SELECT count(*) FROM links) AS link_rows,
@@ -104,7 +105,7 @@ DUPLICATE_LISTINGS = using(
 LINK_IDENTITY_GROUPS = f"""
 WITH RECURSIVE pairs AS (SELECT DISTINCT product_id, id_web FROM ({CLEAN_LINKS_BY_MONTH})),
 spokes AS (SELECT product_id, min(product_id) OVER (PARTITION BY id_web) AS hub FROM pairs),
-steps AS (SELECT product_id AS here, hub AS there FROM spokes UNION SELECT hub, product_id FROM spokes),
+steps(here, there) AS (SELECT product_id, hub FROM spokes UNION SELECT hub, product_id FROM spokes),
 reached(product_id, origin) AS (
     SELECT hub, hub FROM spokes
     UNION

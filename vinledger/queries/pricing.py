@@ -42,7 +42,8 @@ def product_revenue(spark: SparkSession, data_dir: str, output_dir: str | None =
 def premium_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premium wines and what each has earned, dearest first, without running a whole job."""
     scored = ranked_job.scored_products(exports(spark, data_dir))
-    return segmentation.split_segments(scored)["premium"].orderBy(F.desc("unit_price"), "product_id")
+    premium = segmentation.split_segments(scored)["premium"]
+    return premium.orderBy(F.desc("unit_price"), "product_id")
 
 
 def revenue_by_product_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ PRICE_STATISTICS = stacked(
 )
 
 SEGMENT_COUNTS = f"""
-SELECT count(*) FILTER (above_z) AS above_z_count, count(*) FILTER (above_fence) AS above_fence_count,
+SELECT count(*) FILTER (above_z) AS above_z_count,
+       count(*) FILTER (above_fence) AS above_fence_count,
        count(*) FILTER (segment = 'PREMIUM') AS premium_count,
        count(*) FILTER (segment = 'ORDINAIRE') AS ordinary_count, count(*) AS total_count
 FROM ({FIRST_SEEN_SCORES})

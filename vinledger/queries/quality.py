@@ -128,14 +128,11 @@ def stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     measured = materialize(_measure_audited_job(spark, data_dir))
     audit_dir = files.join(output_folder(spark, output_dir), "audit")
     write_reports(gated_stages.audit_reports(measured), audit_dir)
-    wanted = [f"{record}.{metric}" for record, names in MAIN_FIGURES.items() for metric in names]
-    figures = gated_stages.audit_figures(measured)
-    return figures.where(F.concat_ws(".", "stage_name", "metric").isin(wanted))
+    wanted = ((record, metric) for record, metrics in MAIN_FIGURES.items() for metric in metrics)
+    return gated_stages.audit_figures(measured, wanted)
 
 
 def gated_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audited job's seven headline figures beside the expected ones, also as CSV and JSON."""
-    figures = gated_stages.audit_figures(_measure_audited_job(spark, data_dir))
-    compared = materialize(audit.expected_vs_actual(figures))
-    audit.export_dashboard(compared, output_folder(spark, output_dir))
-    return compared.select(F.inline("comparison"))
+    measured = _measure_audited_job(spark, data_dir)
+    return audit.export_dashboard(measured, output_folder(spark, output_dir))

@@ -36,7 +36,8 @@ DELIVERY_METRICS = stacked(
 
 PREMIUM_ALERTS = using(
     f"""
-    SELECT DISTINCT row_no, export_month, product_id, price, arrivals.z_score, segment AS base_segment
+    SELECT DISTINCT row_no, export_month, product_id, price, arrivals.z_score,
+           segment AS base_segment
     FROM arrivals LEFT JOIN base USING (product_id)
     WHERE {exceeds("arrivals.z_score", "2")}
       AND {exceeds("price", "SELECT max(upper_fence) FROM base")}

@@ -29,7 +29,7 @@ _DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_path` and `file_bytes` of the workbooks at `path`: a file, folder or pattern."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
+    found = spark.read.load(path, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]")
     # A scan passes over files of length zero, but a manifest must not.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
     address = F.regexp_replace("uri", "^([^/]+)///", "$1/").alias("file_path")

@@ -28,7 +28,8 @@ class PremiumAlerts(StreamJob):
 
         Rows are scored before copies are dropped, so the job's state holds alerts only.
         """
-        figures = (F.max(name).alias(name) for name in ("mean_price", "stddev_price", "upper_fence"))
+        needed = "mean_price", "stddev_price", "upper_fence"
+        figures = (F.max(name).alias(name) for name in needed)
         feed = read_monthly_feed(self.spark, "erp", erp_path, self.pace)
         rows = attach_stats(valid_rows(feed, RANKED.sources["erp"]), scored.agg(*figures))
         labelled = segmentation.label(rows, "price", RANKED.premium_rule)

@@ -24,7 +24,7 @@ class UploadReadiness(StreamJob):
     """Validates each arriving workbook and keeps its upload's state in the table `uploads`."""
 
     def start(self, uploads_path: str) -> Self:
-        """Start reading the uploads. The state per upload is two counts and its last three files."""
+        """Start reading the uploads. Each one's state is two counts and its last three files."""
         listed = uploads.manifest(
             uploads.scan(read_feed(self.spark, uploads_path, _FEED_SCHEMA, self.pace))
         )
