@@ -53,11 +53,9 @@ def test_restarts_and_replayed_batches_change_nothing(spark, tmp_path, arrive_in
         assert_matches_sql(result, CASES[query], folder)
         assert not result.isEmpty()
         # Without its commit entry, the batch that has just been written is run again next time.
-        entries = [*tmp_path.glob(f"out/checkpoints/*/commits/{third}")]
-        assert entries
-        for entry in entries:
-            entry.unlink()
-            entry.with_name(f".{third}.crc").unlink(missing_ok=True)
+        entry = tmp_path / f"out/checkpoint/commits/{third}"
+        entry.unlink()
+        entry.with_name(f".{third}.crc").unlink(missing_ok=True)
 
 
 def test_late_rows_insert_update_and_delete_reconciled_rows(spark, tmp_path, monkeypatch):
@@ -110,8 +108,8 @@ def test_a_continuous_job_takes_in_files_as_they_come(spark, tmp_path, arrive_in
     job = WebWinners(spark, str(tmp_path / "out"), Pace("100 milliseconds", files_per_batch=1))
     job.start(source_paths(folder, "monthly")["web"])
     try:
-        job.queries[0].processAllAvailable()
-        assert job.queries[0].isActive
+        job.query.processAllAvailable()
+        assert job.query.isActive
         assert_matches_sql(job.winners(), CASES[streams.stream_web_winners], folder)
     finally:
         job.stop()

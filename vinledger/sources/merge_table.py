@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from vinledger.operators.dedup import dedup_priority
 from vinledger.sources import files
+from vinledger.sources.tables import read_folders
 
 LOAD_NO = "load_no"
 _COMMITTED = "_COMMITTED"
@@ -30,7 +31,7 @@ class MergeTable:
     in the one before it, every fourth the three before it, and so on. Over `n` loads a row is thus
     rewritten, and a read has to combine folders, at most log2(n) times.
 
-    There must be one writer at a time. If `combine` ignores repeated rows, so does the table.
+    There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -40,15 +41,13 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The current rows. Filters and semi-joins on key columns are applied before combining."""
-        loads = _covering(self._last_load())
-        if not loads:
-            return self.spark.createDataFrame([], self.schema)
+        loads = _covering(self.load_count())
         stored = self._stored(loads)
         return (self.combine(stored) if len(loads) > 1 else stored).select(*self.schema.names)
 
     def merge(self, rows: DataFrame) -> None:
         """Load `rows` into the table."""
-        load = self._last_load() + 1
+        load = self.load_count() + 1
         rows = rows.select(*self.schema.names, F.lit(load).cast("long").alias(LOAD_NO))
         if taken_in := _covering(load - 1) - _covering(load):
             rows = rows.unionByName(self._stored(taken_in))
@@ -56,27 +55,32 @@ class MergeTable:
         files.replacing(self.combine(rows), folder).parquet(folder)
         files.write_bytes(self.spark, files.join(folder, _COMMITTED), b"")
 
+    def load_count(self) -> int:
+        """How many loads are complete."""
+        for load in reversed(self._loads()):
+            if files.exists(self.spark, files.join(self._folder(load), _COMMITTED)):
+                return load
+        return 0
+
     def superseded_folders(self) -> list[str]:
         """The folders that no new read needs, for a retention policy to clear in its own time."""
-        last = self._last_load()
+        last = self.load_count()
         return [self._folder(n) for n in self._loads() if n < last and n not in _covering(last)]
 
     def _folder(self, load: int) -> str:
-        return files.join(self.path, f"load-{load:012d}")
+        return files.join(self.path, _folder_name(load))
 
     def _loads(self) -> list[int]:
         names = files.list_names(self.spark, self.path, "load-*")
         return [int(name.removeprefix("load-")) for name in names]
 
-    def _last_load(self) -> int:
-        for load in reversed(self._loads()):
-            if files.exists(self.spark, files.join(self._folder(load), _COMMITTED)):
-                return load
-        return 0
-
     def _stored(self, loads: set[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add(LOAD_NO, "long")
-        return self.spark.read.schema(schema).parquet(*map(self._folder, sorted(loads)))
+        return read_folders(self.spark, self.path, [*map(_folder_name, loads)], schema)
+
+
+def _folder_name(load: int) -> str:
+    return f"load-{load:012d}"
 
 
 def _covering(load: int) -> set[int]:

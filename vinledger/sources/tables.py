@@ -1,12 +1,13 @@
 """Parquet tables that a job stores by name, and that a rerun replaces in whole or in part."""
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vinledger.runtime import Tables, in_parallel, materialize
 from vinledger.sources import files
@@ -54,6 +55,16 @@ def database_for(root: str) -> str:
     return f"vinledger_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
 
 
+def read_folders(
+    spark: SparkSession, root: str, names: Collection[str], schema: StructType
+) -> DataFrame:
+    """The rows in some sub-folders of a table, possibly none. The others are not even listed."""
+    if not names:
+        return spark.createDataFrame([], schema).where(F.lit(False))
+    reader = spark.read.schema(schema).option("basePath", root)
+    return reader.parquet(*(files.join(root, name) for name in sorted(names)))
+
+
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> DataFrame:
     """Replace the table's partitions for the dates or integers `values`, and no others.
 

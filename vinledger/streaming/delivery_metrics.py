@@ -8,36 +8,33 @@ from pyspark.sql import functions as F
 from vinledger.operators.rows import union_labelled
 from vinledger.plans.monthly import is_late
 from vinledger.plans.presets import RANKED
-from vinledger.schemas import POSITION
+from vinledger.runtime import scratch_tables
+from vinledger.schemas import MONTH, POSITION
 from vinledger.sources.exports import SourcePaths
-from vinledger.sources.merge_table import MergeTable, latest_load_wins
+from vinledger.sources.merge_table import MergeTable
 from vinledger.streaming.feeds import StreamJob, read_monthly_feed
 
-_SCHEMA = (
+_FIGURES = ("row_count", "missing_key_rows", "late_rows")
+_HOURS = (
     "source_name string, window_start timestamp_ntz, row_count long, missing_key_rows long,"
     " late_rows long"
 )
+_ARRIVALS = (
+    "source_name string, row_no long, export_month date, received_at timestamp_ntz,"
+    " missing_key boolean"
+)
 
 
 class DeliveryMetrics(StreamJob):
-    """Counts rows, rows without a key and late rows per source and hour, in the table `hours`."""
+    """Counts rows, rows without a key and late rows per source and hour, in the table `hours`.
+
+    The table `arrivals` remembers which rows have been counted.
+    """
 
     def start(self, sources: SourcePaths) -> Self:
-        """Start reading the feeds. An hour is written again whenever a straggler changes it."""
+        """Start reading the feeds. No hour is ever closed, so stragglers still count."""
         feeds = {source: self._arrivals(source, path) for source, path in sources.items()}
-        hours = (
-            union_labelled(feeds, "source_name")
-            .dropDuplicates(["source_name", POSITION])
-            .groupBy("source_name", F.window("received_at", "1 hour"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if("missing_key").alias("missing_key_rows"),
-                F.count_if("late").alias("late_rows"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-        )
-        table, writer = self._hours(), hours.writeStream.outputMode("update")
-        return self._launch("hours", writer.foreachBatch(lambda df, _: table.merge(df)))
+        return self._launch(union_labelled(feeds, "source_name"), self._take_in)
 
     def hours(self) -> DataFrame:
         """One row per source and clock hour in which a row was received."""
@@ -46,9 +43,27 @@ class DeliveryMetrics(StreamJob):
     def _arrivals(self, source: str, path: str) -> DataFrame:
         rules = RANKED.sources[source]
         key = rules.casts[rules.key](F.col(rules.key))
-        return read_monthly_feed(self.spark, source, path, self.pace).select(
-            POSITION, "received_at", key.isNull().alias("missing_key"), is_late().alias("late")
+        feed = read_monthly_feed(self.spark, source, path, self.pace)
+        return feed.select(POSITION, MONTH, "received_at", key.isNull().alias("missing_key"))
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        # Every batch makes one load, so a replayed batch whose counts are in is not added again.
+        if self._hours().load_count() > batch_id:
+            return
+        arrivals = self._log("arrivals", _ARRIVALS, ["source_name", POSITION])
+        with scratch_tables(self.spark) as materialize:
+            new = arrivals.append(materialize(batch), batch_id)
+        counts = new.groupBy("source_name", F.window("received_at", "1 hour")).agg(
+            F.count("*").alias("row_count"),
+            F.count_if("missing_key").alias("missing_key_rows"),
+            F.count_if(is_late()).alias("late_rows"),
         )
+        self._hours().merge(counts.withColumn("window_start", F.col("window.start")))
 
     def _hours(self) -> MergeTable:
-        return self._table("hours", _SCHEMA, latest_load_wins(["source_name", "window_start"]))
+        return self._table("hours", _HOURS, _add_up)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _FIGURES)
+    return counts.groupBy("source_name", "window_start").agg(*sums)

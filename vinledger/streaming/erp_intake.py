@@ -1,15 +1,17 @@
 """Intake of ERP rows as they arrive."""
 
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinledger.operators.rows import filter_typed
 from vinledger.plans.cleaning import typed_rows
 from vinledger.plans.monthly import is_late
 from vinledger.plans.presets import RANKED
+from vinledger.runtime import in_parallel, scratch_tables
 from vinledger.schemas import COLUMNS, POSITION
+from vinledger.streaming.append_log import AppendLog
 from vinledger.streaming.feeds import StreamJob, read_monthly_feed
 
 _ACCEPTED = (
@@ -24,27 +26,32 @@ class ErpIntake(StreamJob):
     """Types each row once, and appends it to `accepted` or, if incomplete, to `quarantine`."""
 
     def start(self, erp_path: str) -> Self:
-        """Start reading the ERP feed.
-
-        Each table has a query of its own, which gives both the file sink's exactly-once commits.
-        Copies are equal in every column and so land on the same side, where they are dropped.
-        """
+        """Start reading the ERP feed. Copies are equal, so they meet in the same table."""
         feed = read_monthly_feed(self.spark, "erp", erp_path, self.pace)
         marked = feed.withColumns({"late": is_late(), "raw_cells": F.struct(*COLUMNS["erp"])})
         typed = typed_rows(marked, RANKED.sources["erp"])
-        sides = {
-            "accepted": filter_typed(typed, ~F.col("incomplete")).drop("raw_cells"),
-            "quarantine": filter_typed(typed, F.col("incomplete")),
-        }
-        for name, rows in sides.items():
-            once = rows.drop("incomplete").dropDuplicates([POSITION])
-            self._launch(name, once.writeStream.format("parquet").option("path", self._path(name)))
-        return self
+        raw_if_needed = F.when(F.col("incomplete"), F.col("raw_cells"))
+        return self._launch(typed.withColumn("raw_cells", raw_if_needed), self._take_in)
 
     def accepted(self) -> DataFrame:
         """The complete rows so far, typed."""
-        return self._appended("accepted", _ACCEPTED)
+        return self._accepted().read()
 
     def quarantined(self) -> DataFrame:
         """The incomplete rows so far, typed as far as possible and with their `raw_cells`."""
-        return self._appended("quarantine", _QUARANTINED)
+        return self._quarantine().read()
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables(self.spark) as materialize:
+            rows, incomplete = materialize(batch), F.col("incomplete")
+            in_parallel(
+                self.spark,
+                partial(self._accepted().append, rows.where(~incomplete), batch_id),
+                partial(self._quarantine().append, rows.where(incomplete), batch_id),
+            )
+
+    def _accepted(self) -> AppendLog:
+        return self._log("accepted", _ACCEPTED, [POSITION])
+
+    def _quarantine(self) -> AppendLog:
+        return self._log("quarantine", _QUARANTINED, [POSITION])

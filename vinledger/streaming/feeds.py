@@ -5,17 +5,19 @@ on the same output folder. None uses a watermark: rows and their copies count ho
 """
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vinledger.schemas import MONTH, POSITION, REQUIRED_COLUMNS
 from vinledger.sources import files
 from vinledger.sources.exports import with_optional_columns
 from vinledger.sources.merge_table import Combine, MergeTable
+from vinledger.streaming.append_log import AppendLog
 
 # Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -57,28 +59,22 @@ def read_monthly_feed(spark: SparkSession, source: str, path: str, pace: Pace) -
 
 
 class StreamJob:
-    """A streaming job that keeps its tables and checkpoints below `output_dir`."""
+    """A streaming job that keeps its tables and its checkpoint below `output_dir`."""
 
     def __init__(self, spark: SparkSession, output_dir: str, pace: Pace = Pace()):
         self.spark = spark
         self.output_dir = output_dir
         self.pace = pace
-        self.queries: list[StreamingQuery] = []
+        self.query: StreamingQuery | None = None
 
     def wait(self) -> Self:
-        """Block until the job has ended. If one of its queries fails, stop the rest and raise."""
-        try:
-            while running := [query for query in self.queries if not query.awaitTermination(1)]:
-                self.queries = running
-        finally:
-            self.stop()
+        """Block until the started job has ended, and raise if it has failed."""
+        self.query.awaitTermination()
         return self
 
     def stop(self) -> None:
-        """Stop the job; a later start resumes where it was."""
-        for query in self.queries:
-            query.stop()
-        self.queries = []
+        """Stop the started job; a later start resumes where it was."""
+        self.query.stop()
 
     def _path(self, *names: str) -> str:
         return files.join(self.output_dir, *names)
@@ -86,22 +82,24 @@ class StreamJob:
     def _table(self, name: str, schema: str, combine: Combine) -> MergeTable:
         return MergeTable(self.spark, self._path(name), StructType.fromDDL(schema), combine)
 
-    def _appended(self, name: str, schema: str) -> DataFrame:
-        """A table that the job appends to; empty before the first batch."""
-        if not files.exists(self.spark, self._path(name)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(name))
+    def _log(self, name: str, schema: str, keys: list[str]) -> AppendLog:
+        return AppendLog(self.spark, self._path(name), StructType.fromDDL(schema), keys)
 
-    def _launch(self, name: str, writer: DataStreamWriter) -> Self:
+    def _launch(self, stream: DataFrame, take_in: Callable[[DataFrame, int], None]) -> Self:
+        """Start handing each batch of new or updated rows, with its number, to `take_in`."""
         interval, conf = self.pace.interval, self.spark.conf
-        writer = writer.trigger(processingTime=interval, availableNow=None if interval else True)
-        writer = writer.option("checkpointLocation", self._path("checkpoints", name))
+        writer = (
+            stream.writeStream.outputMode("update")
+            .trigger(processingTime=interval, availableNow=None if interval else True)
+            .option("checkpointLocation", self._path("checkpoint"))
+            .foreachBatch(take_in)
+        )
         # A query copies the session's settings when it starts, so these need not stay set.
         borrowed = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
         try:
             for key in borrowed:
                 conf.set(key, _STATE_SETTINGS[key])
-            self.queries.append(writer.start())
+            self.query = writer.start()
         finally:
             for key in borrowed:
                 conf.unset(key)

@@ -11,7 +11,7 @@ from vinledger.plans.cleaning import valid_rows
 from vinledger.plans.presets import RANKED
 from vinledger.runtime import scratch_tables
 from vinledger.schemas import MONTH, POSITION
-from vinledger.sources import files
+from vinledger.streaming.append_log import AppendLog
 from vinledger.streaming.feeds import StreamJob, read_monthly_feed
 
 _SCHEMA = (
@@ -24,33 +24,28 @@ class PremiumAlerts(StreamJob):
     """Appends one alert per premium-priced ERP row to the table `alerts`."""
 
     def start(self, erp_path: str, scored: DataFrame) -> Self:
-        """Start reading the ERP feed, by the statistics of a full run's stored `scored` products.
-
-        Rows are scored before copies are dropped, so the job's state holds alerts only.
-        """
+        """Start reading the ERP feed, with the statistics of a full run's `scored` products."""
         needed = "mean_price", "stddev_price", "upper_fence"
         figures = (F.max(name).alias(name) for name in needed)
         feed = read_monthly_feed(self.spark, "erp", erp_path, self.pace)
         rows = attach_stats(valid_rows(feed, RANKED.sources["erp"]), scored.agg(*figures))
         labelled = segmentation.label(rows, "price", RANKED.premium_rule)
-        alerts = (
-            segmentation.split_segments(labelled)["premium"]
-            .select(POSITION, MONTH, "product_id", "price", "z_score")
-            .dropDuplicates([POSITION])
-        )
+        premium = segmentation.split_segments(labelled)["premium"]
         segments = scored.select("product_id", F.col("segment").alias("base_segment"))
 
-        def append(batch: DataFrame, batch_id: int) -> None:
-            # A stream-to-table join could not salt a product that floods the feed. A batch that
-            # is replayed overwrites its own folder.
-            folder = self._path("alerts", f"batch={batch_id}")
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            # A stream-to-table join could not salt a product that floods the feed.
             with scratch_tables(self.spark) as materialize:
-                new = materialize(batch)
+                new = materialize(batch.distinct())
                 known = lookup_join(new, segments, ["product_id"], "left", spread_by=[POSITION])
-                files.replacing(known, folder).parquet(folder)
+                self._alerts().append(materialize(known), batch_id)
 
-        return self._launch("alerts", alerts.writeStream.foreachBatch(append))
+        columns = POSITION, MONTH, "product_id", "price", "z_score"
+        return self._launch(premium.select(*columns), take_in)
 
     def alerts(self) -> DataFrame:
         """All alerts so far, each with the product's `base_segment` in the full run."""
-        return self._appended("alerts", _SCHEMA).drop("batch")
+        return self._alerts().read()
+
+    def _alerts(self) -> AppendLog:
+        return self._log("alerts", _SCHEMA, [POSITION])

@@ -51,8 +51,7 @@ class MonthlyReconciliation(StreamJob):
             with scratch_tables(self.spark) as materialize:
                 self._update(materialize(batch), materialize)
 
-        writer = union_labelled(feeds, "source_name").writeStream
-        return self._launch("revenue", writer.foreachBatch(take_in))
+        return self._launch(union_labelled(feeds, "source_name"), take_in)
 
     def revenue(self) -> DataFrame:
         """One row per month and product that currently joins and has a usable revenue."""

@@ -44,8 +44,7 @@ class UploadReadiness(StreamJob):
                 {"waiting_for": waiting, "ready": ready, "ready_at": F.when(ready, last_arrival)}
             )
         )
-        table, writer = self._uploads(), state.writeStream.outputMode("update")
-        return self._launch("uploads", writer.foreachBatch(lambda df, _: table.merge(df)))
+        return self._launch(state, lambda batch, _: self._uploads().merge(batch))
 
     def uploads(self) -> DataFrame:
         """One row per upload, with the sources that it is still `waiting_for`."""

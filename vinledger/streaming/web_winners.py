@@ -30,8 +30,7 @@ class WebWinners(StreamJob):
     def start(self, web_path: str) -> Self:
         """Start reading the shop feed."""
         rows = valid_rows(read_monthly_feed(self.spark, "web", web_path, self.pace), _RULES)
-        table = self._winners()
-        return self._launch("winners", rows.writeStream.foreachBatch(lambda df, _: table.merge(df)))
+        return self._launch(rows, lambda batch, _: self._winners().merge(batch))
 
     def winners(self) -> DataFrame:
         """One row per sku."""
