@@ -5,6 +5,7 @@ import random
 import zipfile
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -191,7 +192,7 @@ def text_row(*texts: str) -> str:
 
 
 def source_workbook(source: str, records: Sequence[Mapping]) -> bytes:
-    """A source's records as a workbook with its required columns."""
-    columns = REQUIRED_COLUMNS[source]
+    """A source's records as a workbook, with its required columns and any that they add."""
+    columns = dict.fromkeys(chain(REQUIRED_COLUMNS[source], *records))
     filled = ({**_DEFAULTS[source], **record} for record in records)
     return workbook(text_row(*columns) + "".join(text_row(*map(r.get, columns)) for r in filled))

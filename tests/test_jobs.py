@@ -273,6 +273,37 @@ def test_the_command_line_runs_jobs_on_workbooks(spark, tmp_path, out, capsys):
     assert _csv_column(out / "exports/premium", "sku") == ["W10"]
 
 
+def test_the_audited_job_carries_any_column_of_a_workbook(spark, tmp_path, out):
+    sources = samples.catalogue([1, 2])
+    for listing in sources["web"]:
+        listing |= {"Vol. (cl)": "75", "summary": "dry", "SUMMARY": "ignored"}
+    options = ["--output", str(out), "--expect", "merged_rows=3"]
+    for source, records in sources.items():
+        (tmp_path / f"{source} 1.xlsx").write_bytes(samples.source_workbook(source, records))
+        options += [f"--{source}", str(tmp_path / f"{source}*.xlsx")]
+    assert cli.main(["gated", *options]) == 0
+    assert _workbook_column(spark, out / "exports/consolidation", "Vol. (cl)") == [75, 75]
+    assert _csv_column(out / "exports/ordinary", "summary") == ["dry", "dry"]
+    assert _csv_column(out / "exports/dashboard", "expected")[4] == "3.0"
+
+    (tmp_path / "erp 2.xlsx").write_bytes(b"")
+    with pytest.raises(ValueError, match="erp%202.xlsx"):
+        cli.main(["gated", *options])
+
+
+def test_the_command_line_pools_a_folder_of_workbooks(spark, tmp_path, out):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    for source, records in samples.catalogue(PRICES).items():
+        for branch in (0, 1):
+            content = samples.source_workbook(source, records[branch::2])
+            (folder / f"branch{branch}_{source}.xlsx").write_bytes(content)
+    (folder / "branch2_web.xlsx").write_bytes(b"")
+    assert cli.main(["workbooks", str(folder), "--output", str(out)]) == 0
+    assert read_json(out / "reports/summary")[0]["consolidated_rows"] == 10
+    assert [file["status"] for file in read_json(out / "reports/rejected_files")] == ["unreadable"]
+
+
 def test_the_command_line_lists_and_runs_entry_points(spark, tmp_path, out, capsys):
     assert cli.main(["list"]) == 0
     assert "orphan_links" in capsys.readouterr().out

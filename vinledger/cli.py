@@ -10,13 +10,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.operators.quality import GateFailed
-from vinledger.plans import catalog, first_seen_job, gated_job, monthly, ranked_job
+from vinledger.plans import (
+    audit,
+    catalog,
+    first_seen_job,
+    gated_job,
+    handoffs,
+    monthly,
+    ranked_job,
+    uploads,
+)
 from vinledger.schemas import MONTH, SOURCES
 from vinledger.sources.exports import MissingSources
 
 EXIT_MISSING_SOURCES, EXIT_GATE_FAILED = 3, 4
 
 _QUERY_MODULES = "jobs cleaning linking pricing quality audits transfers history streams learning"
+_FOLDER_JOBS = {
+    "workbooks": "the recommended job on a folder of workbooks that are named after their source",
+    "handoffs": "the audited job's revenue and segmentation for each CSV hand-off in a folder",
+}
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
@@ -64,11 +77,24 @@ def _parser() -> argparse.ArgumentParser:
     gated = job("gated", "the audited job; run it again to resume it")
     gated.add_argument("--report-only", action="store_true", help="record failed gates and go on")
     gated.add_argument("--stop-after", choices=gated_job.STAGE_NAMES, default=gated_job.EXPORT)
+    gated.add_argument(
+        "--expect",
+        type=_expectation,
+        action="append",
+        default=[],
+        metavar="METRIC=VALUE",
+        help="a figure for the dashboard to compare with",
+    )
     backfill = job("backfill", "the recommended job for monthly exports")
     backfill.add_argument(
         "--month", type=lambda text: datetime.strptime(text, "%Y-%m").date(), help="only YYYY-MM"
     )
 
+    for name, purpose in _FOLDER_JOBS.items():
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("folder")
+        command.add_argument("--output", required=True, help="folder for reports and exports")
+
     query = commands.add_parser("query", help="any entry point, on a folder of Parquet tables")
     query.add_argument("name", choices=entry_points(), metavar="name")
     query.add_argument("--data", required=True, help="folder with the input tables")
@@ -78,20 +104,34 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _expectation(text: str) -> tuple[str, float]:
+    metric, _, value = text.partition("=")
+    if metric not in audit.DASHBOARD:
+        raise argparse.ArgumentTypeError(f"the metrics are {', '.join(audit.DASHBOARD)}")
+    return metric, float(value)
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job and return a short overview of its result."""
-    given = spark, {source: getattr(args, source) for source in SOURCES}, args.output
+    sources, output = {source: getattr(args, source, None) for source in SOURCES}, args.output
     match args.command:
         case "gated":
-            run = gated_job.run(*given, enforce=not args.report_only, stop_after=args.stop_after)
+            expected = audit.EXPECTED | dict(args.expect)
+            options = {"expected": expected, "stop_after": args.stop_after}
+            run = gated_job.run(spark, sources, output, enforce=not args.report_only, **options)
             return run.stage_status()
         case "backfill":
-            scored = monthly.backfill(*given, args.month)
+            scored = monthly.backfill(spark, sources, output, args.month)
             return catalog.segment_totals(scored, [MONTH]).orderBy(MONTH, "segment")
         case "ranked":
-            return catalog.segment_totals(ranked_job.run(*given, args.database)["scores"])
+            scored = ranked_job.run(spark, sources, output, args.database)["scores"]
+        case "first-seen":
+            scored = first_seen_job.run(spark, sources, output)
+        case "workbooks":
+            scored = uploads.run_pooled(uploads.from_folder(spark, args.folder), output)["scores"]
         case _:
-            return catalog.segment_totals(first_seen_job.run(*given))
+            scored = handoffs.replay(handoffs.from_folder(spark, args.folder), output)
+    return catalog.segment_totals(scored)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

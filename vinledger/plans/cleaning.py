@@ -53,7 +53,8 @@ def clean_source(raw: DataFrame, rules: SourceRules, by: Sequence[str] = ()) ->
     """
     order = ["incomplete", *preference(rules)] if rules.validate_first else preference(rules)
     winners = dedup_priority(product_rows(raw, rules), [*by, rules.key], order)
-    return winners.where(~F.col("incomplete")).select(*by, *rules.casts, POSITION)
+    clean = winners.where(~F.col("incomplete")).drop("incomplete")
+    return clean if rules.keeps_every_column else clean.select(*by, *rules.casts, POSITION)
 
 
 def clean_sources(raw: Mapping[str, DataFrame], preset: Preset, by: Sequence[str] = ()) -> Tables:

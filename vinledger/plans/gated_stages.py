@@ -20,7 +20,7 @@ from vinledger.plans import catalog
 from vinledger.plans.cleaning import PRODUCT, clean_sources, product_rows
 from vinledger.plans.presets import GATED
 from vinledger.runtime import Tables, materialize_all
-from vinledger.schemas import COLUMNS, KEYS, POSITION, REQUIRED_COLUMNS, SOURCES
+from vinledger.schemas import KEYS, POSITION, REQUIRED_COLUMNS, SOURCES
 
 MAX_WEB_ORPHAN_PERCENT = 5
 
@@ -43,8 +43,8 @@ class Stage:
 
 
 def _raw(tables: Tables, source: str) -> DataFrame:
-    """A source with all of its columns, so that later stages can run past a failed input gate."""
-    return rows.with_absent_columns(tables[source], COLUMNS[source])
+    """A source with its required columns, so that stages can run past a failed input gate."""
+    return rows.with_absent_columns(tables[source], REQUIRED_COLUMNS[source])
 
 
 def _clean(tables: Tables) -> Tables:
@@ -178,9 +178,8 @@ def _inspect_revenue(tally: Tally, tables: Tables) -> Findings:
 
 
 def _build_segmentation(tables: Tables, by: Sequence[str]) -> Tables:
-    revenue = tables["revenue"]
-    scored = segmentation.segment(revenue, "price", GATED.premium_rule, by)
-    return segmentation.split_segments(scored.select(*revenue.columns, "z_score", "segment"))
+    scored = segmentation.segment(tables["revenue"], "price", GATED.premium_rule, by)
+    return segmentation.split_segments(scored.drop("mean_price", "stddev_price", "above_z"))
 
 
 def _inspect_segmentation(tally: Tally, tables: Tables) -> Findings:

@@ -1,6 +1,6 @@
 """Questions to the reconciled catalogue: where revenue comes from, and how firm the labels are."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
@@ -17,23 +17,21 @@ from vinledger.operators.rows import union_labelled
 from vinledger.operators.tally import Tally, side_by_side
 from vinledger.plans import catalog
 from vinledger.plans.presets import PRESETS, RANKED, Preset
-from vinledger.runtime import in_parallel, materialize
+from vinledger.runtime import Tables, in_parallel, materialize
 
 ALL = "ALL"
 
-Raw = Mapping[str, DataFrame]
 
-
-def _for_each_preset(raw: Raw, compute: Callable[[Raw, Preset], DataFrame]) -> DataFrame:
+def _for_each_preset(raw: Tables, compute: Callable[[Tables, Preset], DataFrame]) -> DataFrame:
     """The rows of `compute(raw, preset)` for all presets, which are worked out side by side."""
     results = in_parallel(raw["erp"].sparkSession, *(partial(compute, raw, p) for p in PRESETS))
     return union_labelled({preset.name: df for preset, df in zip(PRESETS, results)}, "preset")
 
 
-def summaries_by_preset(raw: Raw) -> DataFrame:
+def summaries_by_preset(raw: Tables) -> DataFrame:
     """The seven closing figures of each preset."""
 
-    def summary(raw: Raw, preset: Preset) -> DataFrame:
+    def summary(raw: Tables, preset: Preset) -> DataFrame:
         tally = Tally()
         tables = catalog.summary_tables(raw, preset)
         return tally.select(catalog.run_summary(tally, tables).alias("summary")).select("summary.*")
@@ -41,10 +39,10 @@ def summaries_by_preset(raw: Raw) -> DataFrame:
     return _for_each_preset(raw, summary)
 
 
-def price_statistics_by_preset(raw: Raw) -> DataFrame:
+def price_statistics_by_preset(raw: Tables) -> DataFrame:
     """Count, mean, both deviations, quartiles and fences of the prices that each preset uses."""
 
-    def describe(raw: Raw, preset: Preset) -> DataFrame:
+    def describe(raw: Tables, preset: Preset) -> DataFrame:
         prices = preset.premium_rule.population(catalog.priced_products(raw, preset), "price")
         figures = statistics.moments(prices, "price"), statistics.quartiles(prices, "price")
         return side_by_side(figures)
@@ -56,10 +54,10 @@ def price_statistics_by_preset(raw: Raw) -> DataFrame:
     )
 
 
-def preset_disagreements(raw: Raw) -> DataFrame:
+def preset_disagreements(raw: Tables) -> DataFrame:
     """The products whose presence, quantity or segment depends on the preset."""
 
-    def results(raw: Raw, preset: Preset) -> DataFrame:
+    def results(raw: Tables, preset: Preset) -> DataFrame:
         scored = catalog.scored_products(raw, preset, ["total_sales", "revenue"])
         quantity = F.col("total_sales").cast("double")
         return scored.select("product_id", quantity, "revenue", "segment")
@@ -128,7 +126,7 @@ def revenue_concentration(scored: DataFrame) -> DataFrame:
     )
 
 
-def segments_by_vintage(raw: Raw) -> DataFrame:
+def segments_by_vintage(raw: Tables) -> DataFrame:
     """Each product's label among the wines of its own vintage, beside its catalogue-wide one."""
     priced = catalog.with_revenue(catalog.reconcile(raw, RANKED).joined(), RANKED)
     year = vintage(F.col("post_title")).alias("vintage")

@@ -4,7 +4,7 @@ Each `export_month` is a run of its own. All months share one plan whose keys in
 a month is spread over the whole cluster however large it is.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -18,7 +18,7 @@ from vinledger.operators.tally import Tally
 from vinledger.plans import catalog, ranked_job
 from vinledger.plans.cleaning import clean_source
 from vinledger.plans.presets import RANKED
-from vinledger.runtime import in_parallel, materialize, materialize_all
+from vinledger.runtime import Tables, in_parallel, materialize, materialize_all
 from vinledger.schemas import ERP_VALUES, MONTH
 from vinledger.sources import files
 from vinledger.sources.exports import SourcePaths, read_sources, with_optional_columns
@@ -30,8 +30,6 @@ ABSENT = "ABSENT"
 # A month's results are published at 09:00 on its 15th.
 CUTOFF_DAY, CUTOFF_HOUR = 15, 9
 
-Raw = Mapping[str, DataFrame]
-
 
 def is_late() -> Column:
     """Whether a row was received after its month's results were published."""
@@ -39,7 +37,7 @@ def is_late() -> Column:
     return F.col("received_at") > F.make_timestamp_ntz(F.year(MONTH), F.month(MONTH), *clock)
 
 
-def scored_months(raw: Raw, columns: Iterable[str] = ()) -> DataFrame:
+def scored_months(raw: Tables, columns: Iterable[str] = ()) -> DataFrame:
     """Each month's labelled products, with the further `columns`."""
     return catalog.scored_products(raw, RANKED, columns, [MONTH])
 
@@ -112,7 +110,7 @@ def catalog_changes(erp_monthly: DataFrame) -> DataFrame:
     )
 
 
-def revenue_from_counters(raw: Raw) -> DataFrame:
+def revenue_from_counters(raw: Tables) -> DataFrame:
     """Each month's own units and revenue, for products that had the same sku a month before."""
     priced = catalog.with_revenue(catalog.reconcile(raw, RANKED, [MONTH]).joined(), RANKED)
     sold = periods.counter_increments(priced, ["product_id", "sku"], MONTH, "total_sales")
@@ -127,7 +125,7 @@ def revenue_from_counters(raw: Raw) -> DataFrame:
     )
 
 
-def segment_migration(raw: Raw) -> DataFrame:
+def segment_migration(raw: Tables) -> DataFrame:
     """Per month, how many products came from which segment into which."""
     scored = scored_months(raw, ["revenue"])
     months = periods.distinct_periods(scored, MONTH)
@@ -144,7 +142,7 @@ def segment_migration(raw: Raw) -> DataFrame:
     )
 
 
-def late_corrections(raw: Raw) -> DataFrame:
+def late_corrections(raw: Tables) -> DataFrame:
     """Where a month's results from all rows differ from those published at its cutoff."""
     counts_in = names_where({"published": ~is_late(), "final": F.lit(True)})
     editions = {name: df.withColumn("edition", F.explode(counts_in)) for name, df in raw.items()}

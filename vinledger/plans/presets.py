@@ -8,7 +8,7 @@
   to find, and segments by sample z-score alone.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -17,12 +17,15 @@ from vinledger.functions.casts import to_double, to_long, to_timestamp_lenient
 from vinledger.functions.text import null_tokens, strip_text, trim_text
 from vinledger.operators.rows import Cast
 from vinledger.operators.segmentation import PremiumRule
-from vinledger.schemas import COLUMNS, ERP_VALUES, WEB_VALUES
+from vinledger.schemas import ERP_VALUES, WEB_VALUES
 
 
 @dataclass(frozen=True)
 class SourceRules:
-    """How one source is cleaned. `casts` lists the clean table's columns, in order."""
+    """How one source is cleaned.
+
+    `casts` lists the clean table's columns in order, unless it `keeps_every_column` of the export.
+    """
 
     key: str
     casts: Mapping[str, Cast]
@@ -30,6 +33,7 @@ class SourceRules:
     products_only: bool = False
     validate_first: bool = True
     best_seller_wins: bool = False
+    keeps_every_column: bool = False
 
 
 @dataclass(frozen=True)
@@ -42,8 +46,8 @@ class Preset:
     keeps_negatives: bool = False
 
 
-def _unchanged(columns: Iterable[str]) -> dict[str, Cast]:
-    return dict.fromkeys(columns, lambda cell: cell)
+def _unchanged(cell: Column) -> Column:
+    return cell
 
 
 def _trimmed_or_null(cell: Column) -> Column:
@@ -83,7 +87,7 @@ _ERP = SourceRules(
 _WEB = SourceRules(
     key="sku",
     casts={
-        **_unchanged(["sku", *WEB_VALUES]),
+        **dict.fromkeys(["sku", *WEB_VALUES], _unchanged),
         "sku": _trimmed_or_null,
         "post_title": _trimmed_or_null,
         "post_status": trim_text,
@@ -142,12 +146,12 @@ GATED = Preset(
         "web": replace(
             _WEB,
             casts={
-                **_unchanged(COLUMNS["web"]),
                 "sku": _stripped_without_placeholders,
                 "post_title": _stripped_without_placeholders,
                 "post_type": strip_text,
                 "total_sales": to_double,
             },
+            keeps_every_column=True,
         ),
         "link": _with_casts(_LINK, id_web=_stripped_once_validated),
     },

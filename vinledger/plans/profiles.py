@@ -1,7 +1,5 @@
 """What is wrong with the three exports as they are delivered, before anything is cleaned."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +10,11 @@ from vinledger.operators.rows import Cast, apply_schema, union_labelled
 from vinledger.operators.tally import Tally
 from vinledger.plans.cleaning import PRODUCT, product_rows
 from vinledger.plans.presets import FIRST_SEEN, RANKED
+from vinledger.runtime import Tables
 from vinledger.schemas import KEYS, POSITION, SOURCES
 
-Raw = Mapping[str, DataFrame]
-
 
-def missing_values(raw: Raw) -> DataFrame:
+def missing_values(raw: Tables) -> DataFrame:
     """Null cells per column, in each raw source and among the shop's typed product rows."""
     products = product_rows(raw["web"], FIRST_SEEN.sources["web"]).drop("incomplete")
     inputs = {**raw, "web_products": products}
@@ -25,7 +22,7 @@ def missing_values(raw: Raw) -> DataFrame:
     return union_labelled(profiles, "source_name")
 
 
-def duplicates(raw: Raw) -> DataFrame:
+def duplicates(raw: Tables) -> DataFrame:
     """Identical rows and repeated raw keys per source. Only products count as shop keys."""
     keyed_rows = {"web": F.col("post_type") == PRODUCT}
     profiles = {
@@ -37,7 +34,7 @@ def duplicates(raw: Raw) -> DataFrame:
     return union_labelled(profiles, "source_name")
 
 
-def numeric_losses(raw: Raw) -> DataFrame:
+def numeric_losses(raw: Tables) -> DataFrame:
     """The cells that each numeric column loses to the recommended job's casts."""
 
     def as_double(cast: Cast) -> Cast:
@@ -66,7 +63,7 @@ def timestamp_losses(web: DataFrame) -> DataFrame:
     return profiling.coercion_report(web, dates, POSITION, figures)
 
 
-def delivery_checks(raw: Raw) -> DataFrame:
+def delivery_checks(raw: Tables) -> DataFrame:
     """The recommended job's kind of checks, on sources that are typed but have lost no row."""
     erp, web, link = (apply_schema(raw[name], RANKED.sources[name].casts) for name in SOURCES)
     web = apply_schema(web, {"post_type": null_tokens})

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vinledger.functions.lists import names_where
 from vinledger.operators.rows import union_labelled, with_absent_columns
 from vinledger.runtime import Tables, in_parallel, materialize
 from vinledger.schemas import COLUMNS, POSITION, REQUIRED_COLUMNS, SOURCES
@@ -17,6 +18,8 @@ SourcePaths = Mapping[str, str]
 # The shop columns that workbooks store as day serials.
 DATE_COLUMNS = ("post_date", "post_modified", "post_date_gmt", "post_modified_gmt")
 
+_RESERVED_NAMES = (POSITION, "file_path", "sheet_row")
+
 
 class MissingSources(FileNotFoundError):
     """Inputs are absent; `missing` has the path of every one, by source name."""
@@ -79,26 +82,35 @@ def with_optional_columns(raw: Mapping[str, DataFrame]) -> Tables:
 
 
 def _read_workbook_source(spark: SparkSession, source: str, path: str) -> DataFrame:
-    """The source's columns that every workbook has. A file that cannot be read is an error."""
+    """All columns of the workbooks; a required one counts only if every workbook has it.
+
+    A file that cannot be read is an error, since the source would be incomplete without it.
+    """
     found = workbooks.read_workbook_files(spark, path)
-    scanned = materialize(workbooks.scan_workbooks(found, COLUMNS[source], DATE_COLUMNS))
-    problem, *everywhere = (
+    # Spark ignores case in column names, so only a name's first spelling can be kept.
+    spellings = {}
+    for name in workbooks.header_names(found):
+        spellings.setdefault(name.lower(), name)
+    columns = [name for key, name in spellings.items() if key not in _RESERVED_NAMES]
+    scanned = materialize(workbooks.scan_workbooks(found, columns, DATE_COLUMNS))
+    lacks = {name: ~F.array_contains("column_names", name) for name in REQUIRED_COLUMNS[source]}
+    problem, lacking = (
         workbooks.file_summaries(scanned)
         .agg(
             F.min(F.concat("file_path", F.lit(": "), "problem")),
-            *(F.bool_and(F.array_contains("column_names", name)) for name in COLUMNS[source]),
+            names_where({name: F.bool_or(absent) for name, absent in lacks.items()}),
         )
         .first()
     )
     if problem:
         raise ValueError(f"Unreadable workbook {problem}")
-    present = [name for name, found in zip(COLUMNS[source], everywhere) if found]
-    position = F.struct("file_path", "sheet_row").alias(POSITION)
-    return workbooks.sheet_rows(scanned).select(position, *present)
+    rows = workbooks.sheet_rows(scanned).withColumn(POSITION, F.struct("file_path", "sheet_row"))
+    return rows.drop("file_path", "sheet_row", *lacking)
 
 
 def fingerprint(spark: SparkSession, paths: SourcePaths) -> str:
     """A digest of the name, size and modification time of every input file. Reads no content."""
+    check_sources_present(spark, paths)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = union_labelled({name: reader.load(str(path)) for name, path in paths.items()}, "name")
     entry = F.xxhash64("name", "path", "length", "modificationTime")

@@ -4,14 +4,19 @@ A workbook cannot be split, so the file is the unit of parallelism in both direc
 own limit of about a million rows per sheet bounds what a task holds at a time.
 """
 
+import io
+import zipfile
 from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import chain, islice
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vinledger.sources import files, xlsx
 
@@ -25,6 +30,9 @@ _BATCH_ROWS = 10_000
 _RENAME_THREADS = 16
 _TRAILER = b"\n"
 _DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_SUMMARY = pa.struct(
+    {"row_count": pa.int64(), "column_names": pa.list_(pa.string()), "problem": pa.string()}
+)
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -50,71 +58,89 @@ def scan_workbooks(
     exact header name, the leftmost if one repeats, and come as text; absent ones are null.
     """
     identity = workbooks.drop("file_bytes").schema
-    missing = {"", *na_values}
-    row_schema = pa.schema([("sheet_row", pa.int32()), *((name, pa.string()) for name in columns)])
-    summary_type = pa.struct(
-        {"row_count": pa.int64(), "column_names": pa.list_(pa.string()), "problem": pa.string()}
-    )
+    parser = _SheetParser(list(columns), set(date_columns), {"", *na_values})
+    parsed = from_arrow_schema(parser.row_schema.append(pa.field("_summary", _SUMMARY)))
+    return workbooks.mapInArrow(parser.scan, T.StructType([*identity, *parsed]))
 
-    def parse(content: bytes) -> tuple[list[pa.RecordBatch], dict]:
-        rows, header = xlsx.read_rows(content, date_columns), {}
-        for number, cells in islice(rows, 1):
-            if number == 1:
-                header = {column: name for column, name in sorted(cells.items()) if name}
-            else:
-                rows = chain([(number, cells)], rows)
-        places = {name: column for column, name in reversed(header.items())}
-        batches = []
-        while some := list(islice(rows, _BATCH_ROWS)):
-            data = [[number for number, _ in some]]
-            for place in map(places.get, columns):
-                texts = [cells.get(place) for _, cells in some]
-                data.append([None if text in missing else text for text in texts])
-            batches.append(pa.record_batch(data, schema=row_schema))
-        summary = {"row_count": sum(map(len, batches)), "column_names": list(header.values())}
-        return (batches if columns else []), summary
 
-    def scan(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        no_row = pa.RecordBatch.from_pylist([{}], row_schema)
+@dataclass(frozen=True)
+class _SheetParser:
+    """The task's side of `scan_workbooks`: each file's data rows, then one row to sum it up."""
+
+    columns: list[str]
+    date_columns: set[str]
+    missing_texts: set[str]
+
+    @cached_property
+    def row_schema(self) -> pa.Schema:
+        return pa.schema({"sheet_row": pa.int32(), **dict.fromkeys(self.columns, pa.string())})
+
+    def scan(self, incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        no_row = pa.RecordBatch.from_pylist([{}], self.row_schema)
         for batch in incoming:
-            names = batch.drop_columns("file_bytes")
+            identity = batch.drop_columns("file_bytes")
+            names = [*identity.schema.names, *self.row_schema.names, "_summary"]
             parts, owners, summaries = [], [], []
             for index, content in enumerate(batch["file_bytes"]):
-                # Damage can surface as almost any error, and as late as the final checksum, so a
-                # file's rows are held back until it has been read to its end.
-                try:
-                    rows, summary = parse(content.as_py())
-                except MemoryError:
-                    raise
-                except Exception as error:
-                    rows, summary = [], {"problem": f"{type(error).__name__}: {error}"}
+                rows, summary = self._parse_or_explain(content.as_py())
                 count = sum(map(len, rows))
                 parts += [*rows, no_row]
                 owners += [index] * (count + 1)
                 summaries += [None] * count + [summary]
                 if len(owners) >= _BATCH_ROWS or index == len(batch) - 1:
-                    arrays = names.take(owners).columns + pa.concat_batches(parts).columns
-                    arrays.append(pa.array(summaries, summary_type))
-                    yield pa.record_batch(arrays, [*identity.names, *row_schema.names, "summary"])
+                    arrays = identity.take(owners).columns + pa.concat_batches(parts).columns
+                    yield pa.record_batch([*arrays, pa.array(summaries, _SUMMARY)], names)
                     parts, owners, summaries = [], [], []
 
-    schema = T.StructType(list(identity)).add("sheet_row", "integer")
-    for name in columns:
-        schema.add(name, "string")
-    summary = T.StructType().add("row_count", "long")
-    summary.add("column_names", T.ArrayType(T.StringType())).add("problem", "string")
-    return workbooks.mapInArrow(scan, schema.add("summary", summary))
+    def _parse_or_explain(self, content: bytes) -> tuple[list[pa.RecordBatch], dict]:
+        """Damage shows as almost any error, and as late as the checksum at the file's end."""
+        try:
+            return self._parse(content)
+        except MemoryError:
+            raise
+        except Exception as error:
+            return [], {"problem": f"{type(error).__name__}: {error}"}
+
+    def _parse(self, content: bytes) -> tuple[list[pa.RecordBatch], dict]:
+        header, rows = xlsx.read_sheet(content, self.date_columns)
+        places = {name: place for place, name in reversed(header.items())}
+        batches = []
+        for some in batched(rows, _BATCH_ROWS):
+            numbers, cells = zip(*some)
+            texts = (self._column(cells, places.get(name)) for name in self.columns)
+            batches.append(pa.record_batch([numbers, *texts], schema=self.row_schema))
+        summary = {"row_count": sum(map(len, batches)), "column_names": list(header.values())}
+        return (batches if self.columns else []), summary
+
+    def _column(self, rows: Sequence[dict[int, str]], place: int | None) -> pa.Array:
+        if place is None:
+            return pa.nulls(len(rows), pa.string())
+        texts = (cells.get(place) for cells in rows)
+        return pa.array([None if text in self.missing_texts else text for text in texts], "string")
+
+
+def header_names(workbooks: DataFrame) -> list[str]:
+    """Every column name in the readable workbooks, left to right. Reads no data rows."""
+
+    @F.udf(returnType="array<string>", useArrow=False)
+    def header(content: bytes) -> list[str]:
+        is_archive = zipfile.is_zipfile(io.BytesIO(content))
+        return [*xlsx.read_sheet(content)[0].values()] if is_archive else []
+
+    names = workbooks.select(F.posexplode(header("file_bytes")).alias("place", "name"))
+    places = dict(names.groupBy("name").min("place").collect())
+    return sorted(sorted(places), key=places.get)
 
 
 def sheet_rows(scanned: DataFrame) -> DataFrame:
     """The data rows of the readable workbooks, each with its file and `sheet_row` number."""
-    return scanned.where(F.isnotnull("sheet_row")).drop("summary")
+    return scanned.where(F.isnotnull("sheet_row")).drop("_summary")
 
 
 def file_summaries(scanned: DataFrame) -> DataFrame:
     """One row per file: `row_count` and `column_names`, or the `problem` of an unreadable one."""
     identity = scanned.columns[: scanned.columns.index("sheet_row")]
-    return scanned.where(F.isnull("sheet_row")).select(*identity, "summary.*")
+    return scanned.where(F.isnull("sheet_row")).select(*identity, "_summary.*")
 
 
 def read_typed_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -125,7 +151,7 @@ def read_typed_workbooks(spark: SparkSession, path: str, schema: T.StructType) -
         date_columns=[field.name for field in schema if isinstance(field.dataType, _DATE_TYPES)],
         na_values=(),
     )
-    problem = F.concat("file_path", F.lit(": "), "summary.problem")
+    problem = F.concat("file_path", F.lit(": "), "_summary.problem")
     is_row = F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.isnotnull("sheet_row"))
     typed = (scanned[f"`{field.name}`"].cast(field.dataType) for field in schema)
     return scanned.where(is_row).select(*typed, "file_path")

@@ -8,12 +8,17 @@ import zipfile
 from collections.abc import Collection, Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import chain
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A row's texts by column number.
+Cells = dict[int, str]
+Rows = Iterator[tuple[int, Cells]]
+
 # The day that date serials count from, by default and in workbooks flagged `date1904`.
 EPOCH = datetime(1899, 12, 30)
 _EPOCH_1904 = datetime(1904, 1, 1)
@@ -63,33 +68,17 @@ _PARTS = {
 }
 
 
-def read_rows(
-    content: bytes, date_columns: Collection[str] = ()
-) -> Iterator[tuple[int, dict[int, str]]]:
-    """Stream the first sheet's rows that store a value, as row number and text by column number.
+def read_sheet(content: bytes, date_columns: Collection[str] = ()) -> tuple[Cells, Rows]:
+    """The first sheet's header, and a stream of its later rows that store a value, by row number.
 
     Error cells are empty text. Numbers under a header named in `date_columns` are read as dates.
-    Raises, possibly after some rows, if `content` is not a whole workbook.
+    Raises, possibly only after some rows, if `content` is not a whole workbook.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, shared, epoch = _open_workbook(archive)
-        row_number, dates, column_numbers = 0, set(), {}
-        for row in _elements(archive, sheet, "row"):
-            row_number = int(row.get("r", row_number + 1))
-            namespace = row.tag.removesuffix("row")
-            cells, column = {}, 0
-            for cell in row:
-                letters = cell.get("r", "").rstrip("0123456789")
-                if letters not in column_numbers:
-                    column_numbers[letters] = _column_number(letters)
-                column = column_numbers[letters] or column + 1
-                text = _cell_text(cell, namespace, shared, epoch if column in dates else None)
-                if text is not None:
-                    cells[column] = text
-            if row_number == 1:
-                dates = {column for column, name in cells.items() if name in date_columns}
-            if cells:
-                yield row_number, cells
+    rows = _stored_rows(content, date_columns)
+    number, cells = next(rows, (1, {}))
+    if number != 1:
+        return {}, chain([(number, cells)], rows)
+    return {column: name for column, name in sorted(cells.items()) if name}, rows
 
 
 def render_rows(batch: pa.RecordBatch) -> list[str]:
@@ -138,6 +127,28 @@ def _render(column: pa.Array) -> pa.Array:
     return pc.if_else(fits_a_cell, _concat("<c><v>", text, "</v></c>"), as_text)
 
 
+def _stored_rows(content: bytes, date_columns: Collection[str]) -> Rows:
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        sheet, shared, epoch = _open_workbook(archive)
+        row_number, dates, column_numbers = 0, set(), {}
+        for row in _elements(archive, sheet, "row"):
+            row_number = int(row.get("r", row_number + 1))
+            namespace = row.tag.removesuffix("row")
+            cells, column = {}, 0
+            for cell in row:
+                letters = cell.get("r", "").rstrip("0123456789")
+                if letters not in column_numbers:
+                    column_numbers[letters] = _column_number(letters)
+                column = column_numbers[letters] or column + 1
+                text = _cell_text(cell, namespace, shared, epoch if column in dates else None)
+                if text is not None:
+                    cells[column] = text
+            if row_number == 1:
+                dates = {column for column, name in cells.items() if name in date_columns}
+            if cells:
+                yield row_number, cells
+
+
 def _open_workbook(archive: zipfile.ZipFile) -> tuple[str, list[str], datetime]:
     """The part that holds the first sheet in tab order, the shared texts and the date epoch."""
     main = _relations(archive, "")["officeDocument"]
