@@ -124,7 +124,16 @@ def test_every_type_survives_writing_and_reading(spark, tmp_path):
     (tab,) = parts["xl/workbook.xml"].findall(".//{*}sheet")
     assert tab.get("name") == "report"
     id_cells = [row[0] for row in parts["xl/worksheets/sheet1.xml"].findall(".//{*}row")]
-    assert [cell.get("t") for cell in id_cells[1:]] == ["inlineStr", None, None, "inlineStr"]
+    assert [cell.get("t") for cell in id_cells[1:]] == ["inlineStr", "n", "n", "inlineStr"]
+
+
+def test_another_reader_finds_every_cell_of_a_wide_sheet(spark, tmp_path):
+    cells = {f"column{n}": f"text {n}" if n % 7 else None for n in range(60)}
+    df = spark.createDataFrame([cells], ", ".join(f"{name} string" for name in cells))
+    workbooks.write_workbooks(df.coalesce(1), str(tmp_path), "wide")
+    (path,) = tmp_path.glob("*.xlsx")
+    filled = {name: text for name, text in cells.items() if text}
+    assert by_hand.sheet(path.read_bytes()) == (list(cells), {2: filled})
 
 
 def test_full_sheets_roll_over_in_order_and_a_rerun_replaces_them(spark, tmp_path, as_if_large):

@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vinledger.sources import files, xlsx
+from vinledger.sources import files
+from vinledger.sources.xlsx_reader import read_sheet
+from vinledger.sources.xlsx_writer import write_workbook
 
 SHEET_DATA_ROWS = 1_048_575
 
 # Cell texts that stand for a missing value.
 NA_VALUES = ("NA", "N/A", "nan", "NaN", "NULL")
 
-_SHEET_CHARACTERS = 256 * 2**20
+_SHEET_BYTES = 256 * 2**20
+_CELL_MARKUP_BYTES = 64
 _BATCH_ROWS = 10_000
 _RENAME_THREADS = 16
 _TRAILER = b"\n"
@@ -102,7 +105,7 @@ class _SheetParser:
             return [], {"problem": f"{type(error).__name__}: {error}"}
 
     def _parse(self, content: bytes) -> tuple[list[pa.RecordBatch], dict]:
-        header, rows = xlsx.read_sheet(content, self.date_columns)
+        header, rows = read_sheet(content, self.date_columns)
         places = {name: place for place, name in reversed(header.items())}
         batches = []
         for some in batched(rows, _BATCH_ROWS):
@@ -122,10 +125,13 @@ class _SheetParser:
 def header_names(workbooks: DataFrame) -> list[str]:
     """Every column name in the readable workbooks, left to right. Reads no data rows."""
 
-    @F.udf(returnType="array<string>", useArrow=False)
-    def header(content: bytes) -> list[str]:
-        is_archive = zipfile.is_zipfile(io.BytesIO(content))
-        return [*xlsx.read_sheet(content)[0].values()] if is_archive else []
+    @F.arrow_udf("array<string>")
+    def header(contents: pa.Array) -> pa.Array:
+        names = [
+            [*read_sheet(content)[0].values()] if zipfile.is_zipfile(io.BytesIO(content)) else []
+            for content in contents.to_pylist()
+        ]
+        return pa.array(names, pa.list_(pa.string()))
 
     names = workbooks.select(F.posexplode(header("file_bytes")).alias("place", "name"))
     places = dict(names.groupBy("name").min("place").collect())
@@ -170,21 +176,11 @@ def write_workbooks(
     Spark's text writer, one record per file, so that reruns and retried tasks behave as for any
     other output. The line break that this writer appends becomes the archive's comment.
     """
-    (header,) = xlsx.render_rows(pa.record_batch({name: [name] for name in df.columns}))
-
-    def sheetful(rows: Iterator[str]) -> Iterator[str]:
-        yield header
-        characters = 0
-        for cells in islice(rows, min(max_rows, SHEET_DATA_ROWS)):
-            yield cells
-            characters += len(cells)
-            if characters >= _SHEET_CHARACTERS:
-                return
+    header = df.columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(map(xlsx.render_rows, batches))
-        for first in rows:
-            content = xlsx.write_rows(sheet, sheetful(chain([first], rows)), _TRAILER)
+        for rows in _sheetfuls(batches, min(max_rows, SHEET_DATA_ROWS)):
+            content = write_workbook(sheet, header, rows, _TRAILER)
             yield pa.record_batch({"content": [content.removesuffix(_TRAILER)]})
 
     ordered = df.orderBy(*order_by) if order_by else df
@@ -192,7 +188,23 @@ def write_workbooks(
     packed = ordered.toDF(*map(str, range(len(df.columns)))).mapInArrow(pack, "content binary")
     writer = files.replacing(packed.select(F.col("content").cast("string")), folder)
     writer.option("maxRecordsPerFile", 1).text(folder, "none", lineSep=_TRAILER.decode())
-    _name_workbooks(df.sparkSession, folder, sheet, xlsx.write_rows(sheet, [header]))
+    _name_workbooks(df.sparkSession, folder, sheet, write_workbook(sheet, header, []))
+
+
+def _sheetfuls(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Regroup batches into sheets, each full when it has `max_rows` or its XML grows too large."""
+    sheet, rows, size = [], 0, 0
+    for batch in batches:
+        while len(batch):
+            part, batch = batch[: max_rows - rows], batch[max_rows - rows :]
+            sheet.append(part)
+            rows += len(part)
+            size += part.nbytes + _CELL_MARKUP_BYTES * len(part) * part.num_columns
+            if rows == max_rows or size >= _SHEET_BYTES:
+                yield sheet
+                sheet, rows, size = [], 0, 0
+    if sheet:
+        yield sheet
 
 
 def _name_workbooks(spark: SparkSession, folder: str, sheet: str, header_only: bytes) -> None:
