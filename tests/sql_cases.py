@@ -47,11 +47,13 @@ CASES = {
     linking.unmatched_catalog_entries: linking_sql.UNMATCHED_CATALOG_ENTRIES,
     linking.suggest_orphan_repairs: linking_sql.ORPHAN_REPAIRS,
     linking.duplicate_listings: linking_sql.DUPLICATE_LISTINGS,
+    linking.shifted_links: linking_sql.SHIFTED_LINKS,
     linking.link_identity_groups: linking_sql.LINK_IDENTITY_GROUPS,
     pricing.product_revenue: pricing_sql.PRODUCT_REVENUE,
     pricing.premium_products: pricing_sql.PREMIUM_PRODUCTS,
     pricing.revenue_by_product_first_seen: pricing_sql.REVENUE_BY_PRODUCT_FIRST_SEEN,
     pricing.shared_sku_revenue: pricing_sql.SHARED_SKU_REVENUE,
+    pricing.recoverable_prices: pricing_sql.RECOVERABLE_PRICES,
     pricing.revenue_by_segment_and_stock: pricing_sql.REVENUE_BY_SEGMENT_AND_STOCK,
     pricing.revenue_concentration: pricing_sql.REVENUE_CONCENTRATION,
     pricing.price_statistics: pricing_sql.PRICE_STATISTICS,
@@ -66,6 +68,7 @@ CASES = {
     quality.numeric_coercion_report: quality_sql.NUMERIC_COERCION_REPORT,
     quality.timestamp_coercion_report: quality_sql.TIMESTAMP_COERCION_REPORT,
     quality.rule_violation_counts: quality_sql.RULE_VIOLATION_COUNTS,
+    quality.first_seen_findings: quality_sql.FIRST_SEEN_FINDINGS,
     quality.raw_quality_report: quality_sql.RAW_QUALITY_REPORT,
     quality.ranked_quality_report: quality_sql.RANKED_QUALITY_REPORT,
     quality.gated_quality_report: quality_sql.GATED_QUALITY_REPORT,
@@ -83,6 +86,7 @@ CASES = {
     history.backfill_monthly_runs: history_sql.MONTHLY_SCORES,
     history.upsert_erp_master: history_sql.ERP_MASTER,
     history.price_history: history_sql.PRICE_HISTORY,
+    history.price_slips: history_sql.PRICE_SLIPS,
     history.monthly_catalog_changes: history_sql.MONTHLY_CATALOG_CHANGES,
     history.monthly_revenue_from_counters: history_sql.MONTHLY_REVENUE_FROM_COUNTERS,
     history.segment_migration: history_sql.SEGMENT_MIGRATION,

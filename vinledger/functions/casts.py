@@ -16,6 +16,7 @@ from vinledger.functions.text import WHITE_SPACE
 _SHORT_INTEGER = r"^-?[0-9]{1,18}\z"
 _SHORT_DECIMAL = r"^-?[0-9]{1,18}+(?:\.[0-9]++)?\z"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_EURO_AMOUNT = r"([0-9]{1,9}(?:[.,][0-9]{1,2})?)\s*+€?"
 _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 _DAY_FIRST = r"([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})"
 
@@ -35,6 +36,12 @@ def to_double(cell: Column) -> Column:
     return F.when(cell.rlike(_SHORT_DECIMAL), cell.try_cast("double")).when(is_finite, value)
 
 
+def to_euro_amount(cell: Column) -> Column:
+    """An amount as people type it, such as '12,50' or '9 €'. The ambiguous '1,250' is null."""
+    amount = F.regexp_extract(cell, _padded(_EURO_AMOUNT), 1)
+    return F.when(amount != "", F.translate(amount, ",", ".").try_cast("double"))
+
+
 def to_long(cell: Column) -> Column:
     """A number rounded half away from zero, exact over the whole 64-bit range.
 

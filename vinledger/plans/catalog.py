@@ -141,22 +141,28 @@ def run_summary(tally: Tally, tables: Mapping[str, DataFrame]) -> Column:
     )
 
 
-def summary_tables(
+def joined_tables(
     raw: Mapping[str, DataFrame], preset: Preset, columns: Iterable[str] = ()
 ) -> Tables:
-    """The tables that `run_summary` reads, and 'orphan_links', on top of `stored_sources`."""
+    """The `stored_sources` with their valid links, orphan links and consolidated products."""
     clean = stored_sources(raw, preset, columns)
     bridge = link_sources(clean)
-    consolidated = materialize(bridge.joined())
     return {
         **{f"{name}_clean": df for name, df in clean.items()},
         "valid_links": bridge.valid_links(),
         "orphan_links": orphan_links(bridge),
-        "consolidated": consolidated,
-        "scores": score(with_revenue(consolidated, preset), preset),
+        "consolidated": bridge.joined(),
     }
 
 
+def summary_tables(
+    raw: Mapping[str, DataFrame], preset: Preset, columns: Iterable[str] = ()
+) -> Tables:
+    """The `joined_tables` with their 'scores', which is all that `run_summary` reads."""
+    tables = materialize_all(joined_tables(raw, preset, columns), only=["consolidated"])
+    return {**tables, "scores": score(with_revenue(tables["consolidated"], preset), preset)}
+
+
 def export_segments(
     scored: DataFrame, exports_dir: str, order_by: Sequence[Column | str] = (), bom: bool = False
 ) -> list[str]:

@@ -56,15 +56,15 @@ def _report_profiles(raw: Mapping[str, DataFrame], folder: str) -> None:
 def _report_figures(raw: Mapping[str, DataFrame], tables: Tables, folder: str) -> None:
     tally = Tally()
     parts = {
-        "findings": _findings(tally, raw, tables),
+        "findings": findings(tally, raw, tables),
         "summary": catalog.run_summary(tally, tables),
     }
     figures = materialize(tally.select(*(part.alias(name) for name, part in parts.items())))
     write_reports({name: figures.select(f"{name}.*") for name in parts}, folder)
 
 
-def _findings(tally: Tally, raw: Mapping[str, DataFrame], tables: Tables) -> Column:
-    """Incomplete rows, negative values, orphan links and rows that earn no usable revenue."""
+def findings(tally: Tally, raw: Mapping[str, DataFrame], tables: Tables) -> Column:
+    """Incomplete rows, negative values and orphan links, as a struct to select from `tally`."""
     typed = {name: product_rows(df, FIRST_SEEN.sources[name]) for name, df in raw.items()}
     incomplete = F.col("incomplete")
     erp, web = tables["erp_clean"], tables["web_clean"]

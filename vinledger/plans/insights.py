@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions import scores
+from vinledger.functions.casts import to_euro_amount
 from vinledger.functions.text import vintage
 from vinledger.operators import segmentation, statistics
+from vinledger.operators.dedup import dedup_priority
 from vinledger.operators.joins import attach_stats
 from vinledger.operators.ordering import rank_rows
 from vinledger.operators.rows import union_labelled
 from vinledger.operators.tally import Tally, side_by_side
 from vinledger.plans import catalog
+from vinledger.plans.cleaning import valid_rows
 from vinledger.plans.presets import PRESETS, RANKED, Preset
 from vinledger.runtime import Tables, in_parallel, materialize
+from vinledger.schemas import POSITION
 
 ALL = "ALL"
 
@@ -92,6 +96,23 @@ def shared_sku_revenue(priced: DataFrame) -> DataFrame:
     return skus.where(F.col("products") > 1)
 
 
+def recoverable_prices(raw: Tables) -> DataFrame:
+    """The ERP products that are lost only because their price was typed with a comma or a '€'.
+
+    Gives each one's first such row, and the `revenue` that it would add if its link resolves.
+    """
+    rules = RANKED.sources["erp"]
+    forgiving = replace(rules, casts={**rules.casts, "price": to_euro_amount})
+    retyped = raw["erp"].withColumn("raw_price", F.col("price")).where(F.col("price").rlike("[,€]"))
+    recovered = dedup_priority(valid_rows(retyped, forgiving), ["product_id"], [POSITION])
+    bridge = catalog.reconcile(raw, RANKED)
+    lost = materialize(recovered.join(bridge.left, "product_id", "left_anti"))
+    earned = catalog.with_revenue(replace(bridge, left=lost).joined(), RANKED)
+    return lost.select("product_id", POSITION, "raw_price", "price").join(
+        earned.select("product_id", "revenue"), "product_id", "left"
+    )
+
+
 def revenue_breakdown(scored: DataFrame) -> DataFrame:
     """Products, units and revenue by segment and stock status, by segment, and in total."""
     groups = ["segment", "stock_status"]

@@ -1,15 +1,18 @@
-"""Help for whoever maintains the link table: likely typos, double listings and tangled links."""
+"""Help for whoever maintains the link table: typos, double listings, shifted or tangled links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinledger.functions.text import plain_key, title_words
 from vinledger.operators import near_keys
 from vinledger.operators.components import connected_components
+from vinledger.operators.dedup import dedup_priority
 from vinledger.operators.joins import with_group_totals
 from vinledger.operators.linking import orphan_keys
+from vinledger.operators.ordering import rank_rows
 from vinledger.operators.rows import union_labelled
 from vinledger.runtime import materialize
+from vinledger.schemas import MONTH, POSITION
 
 
 def suggest_repairs(links: DataFrame, web: DataFrame) -> DataFrame:
@@ -45,6 +48,33 @@ def duplicate_listings(web: DataFrame) -> DataFrame:
     return grouped.where(F.col("listings") > 1).drop("wording", "total_sales")
 
 
+def shifted_links(links: DataFrame) -> DataFrame:
+    """The runs of monthly links in which each product has taken over its neighbour's sku.
+
+    That is what pasting a column one row off leaves behind; `previous_id_web` is then the right
+    sku. `offset` is -1 if the skus came from the link above and 1 if from the one below. A run is
+    named by its first `run_row_no`, and needs two links, since one alone may be chance.
+    """
+    history = Window.partitionBy("product_id").orderBy(MONTH)
+    with_previous = links.withColumn("previous_id_web", F.lag("id_web").over(history))
+    lines = rank_rows(with_previous, [MONTH, POSITION]).withColumnRenamed("line_no", "line")
+    before = lines.select(MONTH, "line", "previous_id_web").toDF(MONTH, "neighbour", "id_web")
+    taken_over = (
+        lines.where(F.col("id_web") != F.col("previous_id_web"))
+        .withColumn("offset", F.explode(F.lit([-1, 1])))
+        .withColumn("neighbour", F.col("line") + F.col("offset"))
+        .join(before, before.columns)
+    )
+    shifted = dedup_priority(taken_over, ["line"], ["offset"])
+    # Among the shifted links alone, those of one run all move up by the same number of lines.
+    run = F.col("line") - F.col("line_no")
+    runs = materialize(rank_rows(shifted, ["offset", "line"]).withColumn("run", run))
+    extent = [F.min(POSITION).alias("run_row_no"), F.count("*").alias("run_links")]
+    sized = with_group_totals(runs, [MONTH, "offset", "run"], extent, spread_by=["line"])
+    found = "previous_id_web", "offset", "run_row_no", "run_links"
+    return sized.where(F.col("run_links") > 1).select(*links.columns, *found)
+
+
 def identity_groups(links: DataFrame) -> DataFrame:
     """Each product with the group that it reaches through shared skus, over chains of any length.
 

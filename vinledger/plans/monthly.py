@@ -4,22 +4,24 @@ Each `export_month` is a run of its own. All months share one plan whose keys in
 a month is spread over the whole cluster however large it is.
 """
 
+import math
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinledger.functions.lists import names_where
+from vinledger.functions.scores import TOLERANCE
 from vinledger.operators import periods, quality
-from vinledger.operators.rows import union_all
+from vinledger.operators.rows import filter_positive, union_all
 from vinledger.operators.tally import Tally
 from vinledger.plans import catalog, ranked_job
 from vinledger.plans.cleaning import clean_source
 from vinledger.plans.presets import RANKED
 from vinledger.runtime import Tables, in_parallel, materialize, materialize_all
-from vinledger.schemas import ERP_VALUES, MONTH
+from vinledger.schemas import ERP_VALUES, MONTH, POSITION
 from vinledger.sources import files
 from vinledger.sources.exports import SourcePaths, read_sources, with_optional_columns
 from vinledger.sources.tables import replace_partitions
@@ -92,6 +94,24 @@ def price_history(erp_monthly: DataFrame) -> DataFrame:
     return runs.withColumnsRenamed(names)
 
 
+def price_slips(erp_monthly: DataFrame, leeway: float = 1.5) -> DataFrame:
+    """The prices whose decimal point seems to have slipped, with a `suggested_price`.
+
+    Such a price is a power of ten away from the product's median over at least three months, give
+    or take the factor `leeway`. One is enough to shift a month's mean and deviation.
+    """
+    history, price = Window.partitionBy("product_id"), F.col("price")
+    usual = F.when(F.count("*").over(history) >= 3, F.median(price).over(history))
+    distance = F.log10(price) - F.log10("usual_price")
+    places = F.round(distance)
+    return (
+        filter_positive(clean_erp_months(erp_monthly), "price")
+        .select(MONTH, "product_id", POSITION, price, usual.alias("usual_price"))
+        .where((places != 0) & (F.abs(distance - places) <= math.log10(leeway) + TOLERANCE))
+        .withColumn("suggested_price", price / F.pow(10.0, places))
+    )
+
+
 def catalog_changes(erp_monthly: DataFrame) -> DataFrame:
     """The products that each export adds, removes or changes against the export before it."""
     months = periods.distinct_periods(erp_monthly, MONTH)

@@ -40,6 +40,11 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return store.save({"price_history": history})["price_history"]
 
 
+def price_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly prices that are ten or a hundred times off, with what was probably meant."""
+    return monthly.price_slips(export(spark, data_dir, "erp", "monthly"))
+
+
 def monthly_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each monthly ERP export adds, removes or changes."""
     return monthly.catalog_changes(export(spark, data_dir, "erp", "monthly"))

@@ -69,6 +69,14 @@ PRICE_HISTORY = using(
     """,
 )
 
+PRICE_SLIPS = f"""
+SELECT export_month, product_id, row_no, price, median(price) OVER history AS usual_price,
+       price / 10 ** round(log10(price / usual_price)) AS suggested_price
+FROM ({cleaning_sql.CLEAN_ERP_BY_MONTH}) WHERE price > 0 WINDOW history AS (PARTITION BY product_id)
+QUALIFY count(*) OVER history >= 3 AND suggested_price <> price
+    AND round(greatest(suggested_price / usual_price, usual_price / suggested_price), 9) <= 1.5
+"""
+
 MONTHLY_CATALOG_CHANGES = f"""
 SELECT export_month, product_id,
        CASE WHEN old.price IS NULL THEN 'added' WHEN new.price IS NULL THEN 'removed'

@@ -108,6 +108,12 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_repair.duplicate_listings(web)
 
 
+def shifted_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of monthly links that were pasted one row off, with the skus they had before."""
+    raw = export(spark, data_dir, "link", "monthly")
+    return link_repair.shifted_links(clean_source(raw, RANKED.sources["link"], [MONTH]))
+
+
 def link_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of products whose sales histories are entangled by ever having shared a sku."""
     raw = export(spark, data_dir, "link", "monthly")

@@ -102,6 +102,30 @@ DUPLICATE_LISTINGS = using(
     """,
 )
 
+SHIFTED_LINKS = using(
+    """
+    SELECT export_month, product_id, id_web, row_no, previous_id_web, shift AS "offset",
+           min(row_no) OVER together AS run_row_no, count(*) OVER together AS run_links
+    FROM runs WHERE shift NOTNULL WINDOW together AS (PARTITION BY export_month, shift, run)
+    QUALIFY run_links > 1
+    """,
+    links=f"""
+    SELECT *, lag(id_web) OVER (PARTITION BY product_id ORDER BY export_month) AS previous_id_web
+    FROM ({CLEAN_LINKS_BY_MONTH})
+    """,
+    compared="""
+    SELECT *, row_number() OVER sheet AS line,
+           CASE WHEN coalesce(id_web = previous_id_web, true) THEN NULL
+                WHEN id_web = lag(previous_id_web) OVER sheet THEN -1
+                WHEN id_web = lead(previous_id_web) OVER sheet THEN 1 END AS shift
+    FROM links WINDOW sheet AS (PARTITION BY export_month ORDER BY row_no)
+    """,
+    runs="""
+    SELECT *, line - rank() OVER (PARTITION BY export_month, shift ORDER BY line) AS run
+    FROM compared
+    """,
+)
+
 LINK_IDENTITY_GROUPS = f"""
 WITH RECURSIVE pairs AS (SELECT DISTINCT product_id, id_web FROM ({CLEAN_LINKS_BY_MONTH})),
 spokes AS (SELECT product_id, min(product_id) OVER (PARTITION BY id_web) AS hub FROM pairs),

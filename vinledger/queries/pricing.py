@@ -59,6 +59,11 @@ def shared_sku_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.shared_sku_revenue(catalog.with_revenue(consolidated, RANKED))
 
 
+def recoverable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that cleaning drops over a price such as '12,50', and the revenue they hide."""
+    return insights.recoverable_prices(exports(spark, data_dir))
+
+
 def revenue_by_segment_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by price segment and stock status, with subtotals and the grand total."""
     columns = ["stock_status", "total_sales", "revenue"]

@@ -5,9 +5,17 @@ from vinledger.queries.cleaning_sql import (
     FIRST_SEEN_SOURCES,
     GATED_SOURCES,
     RANKED_SOURCES,
+    TYPED_ERP_ROWS,
 )
 from vinledger.queries.linking_sql import CONSOLIDATED_PRODUCTS, JOINED
-from vinledger.queries.sql_fragments import exceeds, fenced_scores, segment, stacked, using
+from vinledger.queries.sql_fragments import (
+    exceeds,
+    fenced_scores,
+    segment,
+    stacked,
+    stripped,
+    using,
+)
 
 PRODUCT_REVENUE = f"""
 SELECT product_id, sku, post_title, price AS unit_price, total_sales AS quantity_sold,
@@ -97,6 +105,27 @@ FROM (
 ) GROUP BY sku HAVING products > 1
 """
 
+RECOVERABLE_PRICES = using(
+    """
+    SELECT lost.*, CASE WHEN total_sales >= 0 THEN price * total_sales END AS revenue
+    FROM lost LEFT JOIN links USING (product_id) LEFT JOIN web ON id_web = sku
+    """,
+    **RANKED_SOURCES,
+    retyped=f"""
+    SELECT typed.*, cells.price AS raw_price, {stripped("cells.price")} AS amount
+    FROM ({TYPED_ERP_ROWS}) typed JOIN erp_export cells USING (row_no)
+    """,
+    lost=r"""
+    SELECT DISTINCT ON (product_id) product_id, row_no, raw_price,
+           replace(regexp_extract(amount, '[0-9.,]+'), ',', '.')::DOUBLE AS price
+    FROM retyped ANTI JOIN erp USING (product_id)
+    WHERE regexp_full_match(amount, '[0-9]{1,9}([.,][0-9]{1,2})?[\s\pZ]*€?')
+      AND product_id NOTNULL AND onsale_web NOTNULL
+      AND stock_quantity NOTNULL AND stock_status NOTNULL
+    ORDER BY row_no
+    """,
+)
+
 REVENUE_BY_SEGMENT_AND_STOCK = using(
     """
     SELECT CASE grouping(segment, stock_status) WHEN 0 THEN 'detail' WHEN 1 THEN 'segment'

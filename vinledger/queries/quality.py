@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vinledger.operators import profiling, quality
 from vinledger.operators.rows import is_non_negative, select_available, union_labelled
 from vinledger.operators.tally import Tally
-from vinledger.plans import audit, catalog, gated_stages, profiles, ranked_job
-from vinledger.plans.presets import RANKED
+from vinledger.plans import audit, catalog, first_seen_job, gated_stages, profiles, ranked_job
+from vinledger.plans.presets import FIRST_SEEN, RANKED
 from vinledger.queries.inputs import export, exports, output_folder
 from vinledger.runtime import Tables, materialize, materialize_all
 from vinledger.schemas import POSITION, REQUIRED_COLUMNS
@@ -96,6 +96,14 @@ def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def first_seen_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults that the classic job would report, in one row, without running its exports."""
+    raw, tally = exports(spark, data_dir), Tally()
+    tables = catalog.joined_tables(raw, FIRST_SEEN, ["stock_quantity"])
+    found = first_seen_job.findings(tally, raw, tables)
+    return tally.select(found.alias("found")).select("found.*")
+
+
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality checks on typed but uncleaned sources, to show what is wrong at delivery."""
     report = profiles.delivery_checks(exports(spark, data_dir))

@@ -107,6 +107,31 @@ RULE_VIOLATION_COUNTS = using(
     **cleaning_sql.RANKED_SOURCES,
 )
 
+_NAN_STATUS = f"lower({stripped('stock_status')}) IN ('', 'nan')"
+_NAN_LINK = f"coalesce(lower({stripped('id_web')}), '') IN ('', 'nan')"
+
+FIRST_SEEN_FINDINGS = using(
+    f"""
+    SELECT {_count("erp_rows", f"incomplete OR {_NAN_STATUS}")} AS erp_incomplete_rows,
+           {_count("products", "incomplete")} AS web_incomplete_rows,
+           {_count("link_rows", f"product_id ISNULL OR {_NAN_LINK}")} AS link_incomplete_rows,
+           {_count("products")} AS web_product_rows,
+           {_count("products")} - {_count("(SELECT DISTINCT sku FROM products)")}
+               AS web_product_surplus_rows,
+           {_count("links")} AS link_clean_rows,
+           {_count("erp", "price < 0")} AS negative_price,
+           {_count("erp", "stock_quantity < 0")} AS negative_stock,
+           {_count("web", "total_sales < 0")} AS negative_sales,
+           {_count("links ANTI JOIN erp USING (product_id)")} AS links_missing_in_erp,
+           {_count("links ANTI JOIN web ON id_web = sku")} AS links_missing_in_web,
+           {_count(JOINED, "price < 0 OR total_sales < 0")} AS unusable_for_revenue
+    """,
+    **cleaning_sql.FIRST_SEEN_SOURCES,
+    erp_rows=cleaning_sql.TYPED_ERP_ROWS,
+    link_rows=cleaning_sql.typed_links("link_export"),
+    products=f"FROM ({cleaning_sql.TYPED_WEB_ROWS}) WHERE post_type = 'product'",
+)
+
 _SEVERITY = "if(check_name = 'erp_price_sign', 'warning', 'error') AS severity"
 _UNLABELLED = _count("scored", "segment NOT IN ('PREMIUM', 'ORDINAIRE')")
 
