@@ -8,6 +8,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# Settings that make small data go the ways of large data: salting, sliced quartiles, many tasks.
+LARGE_DATA_PLANS = {
+    "spark.vinledger.hotKeyRows": 3,
+    "spark.vinledger.quartileSliceValues": 25,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""

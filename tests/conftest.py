@@ -8,6 +8,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from tests.compare import LARGE_DATA_PLANS
+from vinledger.cli import SESSION_SETTINGS
+
 settings.register_profile(
     "spark",
     max_examples=10,
@@ -24,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The zone has daylight saving and a half-hour offset, to expose any result that uses it."""
     folder = tmp_path_factory.mktemp("spark")
     options = {
-        "spark.ui.enabled": "false",
+        **SESSION_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
@@ -69,12 +72,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict], None]) -> None:
-    """Makes small data take the ways of large data: salted joins, sliced quartiles, many tasks."""
-    configure(
-        {
-            "spark.vinledger.hotKeyRows": 3,
-            "spark.vinledger.quartileSliceValues": 25,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    configure(LARGE_DATA_PLANS)

@@ -171,6 +171,16 @@ def test_the_audited_job_publishes_only_when_every_gate_passes(spark, deliver, o
     assert (second_audit / "ca_metrics").exists() and not (second_audit / "zscore_metrics").exists()
 
 
+def test_gates_that_were_only_reported_still_stop_an_enforced_restart(spark, deliver, out):
+    sources = deliver(samples.catalogue([-1, 5]))
+    statuses = rows(gated_job.run(spark, sources, str(out), enforce=False).stage_status())
+    assert statuses[4] == (5, "revenue", "flagged", ["negative_revenue"])
+    assert statuses[6] == (7, "export", "passed", [])
+    with pytest.raises(gated_job.RunStopped) as stopped:
+        gated_job.run(spark, sources, str(out))
+    assert "revenue" in stopped.value.run.reused
+
+
 def test_missing_columns_and_empty_sources_fail_the_first_gate(spark, deliver, tmp_path, out):
     sources = deliver({**samples.catalogue(PRICES), "link": []})
     pq.write_table(pq.read_table(sources["web"]).drop_columns(["post_type", "sku"]), sources["web"])

@@ -1,9 +1,11 @@
 """Every entry point that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import samples
-from tests.compare import assert_matches_sql
+from tests.compare import LARGE_DATA_PLANS, assert_matches_sql
 from tests.sql_cases import CASES
 from vinledger.queries import audits, pricing
 
@@ -16,27 +18,42 @@ ON_SOURCES = [
 
 
 @pytest.fixture(scope="module")
-def hostile_dir(tmp_path_factory):
-    return samples.write_hostile_folder(tmp_path_factory.mktemp("hostile"), seed=1)
+def inputs(spark, data_dir, tmp_path_factory):
+    """A session and a data folder for each kind of tables."""
+    as_if_large = spark.newSession()
+    for key, value in LARGE_DATA_PLANS.items():
+        as_if_large.conf.set(key, value)
+    hostile = samples.write_hostile_folder(tmp_path_factory.mktemp("hostile"), seed=1)
+    empty = tmp_path_factory.mktemp("empty")
+    for kind in ("export", "monthly"):
+        samples.write_exports(empty, samples.catalogue([]), kind)
+    return {
+        "supplied": (spark, data_dir),
+        "hostile": (as_if_large, hostile),
+        "empty": (spark, str(empty)),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    samples.write_exports(folder, samples.catalogue([]), "monthly")
-    return samples.write_exports(folder, samples.catalogue([]))
-
-
-@pytest.mark.parametrize("query", CASES)
-def test_on_the_supplied_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), CASES[query], data_dir)
-
-
-@pytest.mark.parametrize("query", ON_SOURCES)
-def test_on_hostile_tables_with_the_plans_for_large_data(spark, hostile_dir, as_if_large, query):
-    assert_matches_sql(query(spark, hostile_dir), CASES[query], hostile_dir)
-
-
-@pytest.mark.parametrize("query", ON_SOURCES)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), CASES[query], empty_dir)
+def comparisons(request, inputs):
+    """Works ahead on the selected cases, since one small query leaves most cores idle."""
+
+    def compare(tables, query):
+        session, folder = inputs[tables]
+        assert_matches_sql(query(session, folder), CASES[query], folder)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("tables", "query"),
+    [
+        *(("supplied", query) for query in CASES),
+        *((tables, query) for tables in ("hostile", "empty") for query in ON_SOURCES),
+    ],
+)
+def test_spark_and_duckdb_agree(request, comparisons, tables, query):
+    comparisons[request.node.name].result()

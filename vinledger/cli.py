@@ -25,6 +25,12 @@ from vinledger.sources.exports import MissingSources
 
 EXIT_MISSING_SOURCES, EXIT_GATE_FAILED = 3, 4
 
+# Recording a call site for every column expression doubles the time that plans take to build.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _QUERY_MODULES = "jobs cleaning linking pricing quality audits transfers history streams learning"
 _FOLDER_JOBS = {
     "workbooks": "the recommended job on a folder of workbooks that are named after their source",
@@ -50,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in entry_points().items():
             print(f"{name:32}{function.__doc__.splitlines()[0]}")
         return 0
-    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.config(map=SESSION_SETTINGS).getOrCreate()
     try:
         result = _run_query(spark, args) if args.command == "query" else _run_job(spark, args)
     except (MissingSources, GateFailed) as error:

@@ -25,7 +25,7 @@ class HotKeys:
     ways: int = 1
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], ignore_nulls: bool = False) -> HotKeys:
     """Count the rows per key and name the keys that would overload a task.
 
     A hot key holds more than 1 / `MAX_HOT_KEYS` of the rows, which bounds how many there can be.
@@ -34,7 +34,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     task_rows = max(setting(df.sparkSession, HOT_KEY_ROWS), math.ceil(rows / MAX_HOT_KEYS))
     if rows <= task_rows:
         return HotKeys()
-    sizes = df.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
+    keyed = df.dropna(subset=keys) if ignore_nulls else df
+    sizes = keyed.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
     hot = dict(sizes.where(F.col("size") > task_rows).collect())
     return HotKeys(tuple(sorted(hot)), math.ceil(max(hot.values(), default=1) / task_rows))
 

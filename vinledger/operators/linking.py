@@ -14,9 +14,9 @@ from vinledger.operators.joins import HotKeys, find_hot_keys, lookup_join
 class Bridge:
     """Two tables and the links between them.
 
-    `left` and `links` are unique on `left_on`, and `right` is unique on `right_on`. Any number of
-    links may point to the same right row, so that join is the one that guards against hot keys.
-    They are counted in `census`: the links, or a cheaper table that contains them.
+    `left` and `links` are unique on `left_on`, and `right` is unique on `right_on`; no key is
+    null. Any number of links may point to the same right row, so that join guards against hot
+    keys. They are counted in `census`: the links, or a cheaper table that contains them.
     """
 
     left: DataFrame
@@ -28,7 +28,7 @@ class Bridge:
 
     @cached_property
     def _hot(self) -> HotKeys:
-        return find_hot_keys(self.census, self.right_on)
+        return find_hot_keys(self.census, self.right_on, ignore_nulls=True)
 
     def _join_right(self, linked: DataFrame, right: DataFrame, how: str) -> DataFrame:
         return lookup_join(linked, right, self.right_on, how, spread_by=self.left_on, hot=self._hot)

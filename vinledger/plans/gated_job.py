@@ -45,7 +45,8 @@ class GatedRun:
         self._checkpoints = StageCheckpoints(spark, output_dir, inputs, retry_seconds)
         self._store = TableStore(spark, output_dir)
         self._figures: Tables = {}
-        self._failed_checks: dict[str, list[str]] = {}
+        self._stopped_at: str | None = None
+        self._exported = False
 
     def advance(self, stage: Stage, enforce: bool) -> list[str]:
         """Run a stage or take over its finished outputs; returns the checks that stop the run."""
@@ -55,8 +56,10 @@ class GatedRun:
         else:
             self._checkpoints.complete(stage.name, partial(self._compute, stage))
         checks = self._figures[stage.name].select(F.inline("checks"))
-        self._failed_checks[stage.name] = quality.failed_checks(checks) if enforce else []
-        return self._failed_checks[stage.name]
+        failed = quality.failed_checks(checks) if enforce else []
+        if failed:
+            self._stopped_at = stage.name
+        return failed
 
     def export(self, expected: Mapping[str, float]) -> None:
         """Publish the final exports, unless an earlier start has delivered these very ones."""
@@ -64,7 +67,7 @@ class GatedRun:
         checkpoints = replace(self._checkpoints, fingerprint=settings)
         if not checkpoints.finished_outputs(EXPORT):
             checkpoints.complete(EXPORT, partial(self._publish, expected))
-        self._failed_checks[EXPORT] = []
+        self._exported = True
 
     def scored_products(self) -> DataFrame:
         """The premium and the ordinary products together."""
@@ -76,12 +79,20 @@ class GatedRun:
         return union_all(reports).drop("rows_checked")
 
     def stage_status(self) -> DataFrame:
-        """Every stage as 'passed', 'failed' or 'skipped', with the checks that stopped the run."""
+        """Every stage with its failed checks and its status.
+
+        That is 'passed', 'failed', 'skipped', or 'flagged' if failed checks were not enforced.
+        """
+        failures = sorted(self.quality_report().where(~F.col("passed")).collect())
+        reached = {*self._figures, EXPORT} if self._exported else set(self._figures)
         entries = []
         for number, name in enumerate(STAGE_NAMES, 1):
-            failed = self._failed_checks.get(name)
-            status = "skipped" if failed is None else "failed" if failed else "passed"
-            entries.append((number, name, status, failed or []))
+            failed = [check.check_name for check in failures if check.stage_name == name]
+            if failed:
+                status = "failed" if name == self._stopped_at else "flagged"
+            else:
+                status = "passed" if name in reached else "skipped"
+            entries.append((number, name, status, failed))
         columns = {
             "stage_no": pa.int32(),
             "stage_name": pa.string(),

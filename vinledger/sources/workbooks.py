@@ -37,6 +37,12 @@ _SUMMARY = pa.struct(
     {"row_count": pa.int64(), "column_names": pa.list_(pa.string()), "problem": pa.string()}
 )
 
+# The success marker has to wait until the files have their final names.
+_ONE_RECORD_PER_FILE = {
+    "maxRecordsPerFile": 1,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_path` and `file_bytes` of the workbooks at `path`: a file, folder or pattern."""
@@ -187,8 +193,9 @@ def write_workbooks(
     # Columns go by position, because `mapInArrow` trips over names with a dot.
     packed = ordered.toDF(*map(str, range(len(df.columns)))).mapInArrow(pack, "content binary")
     writer = files.replacing(packed.select(F.col("content").cast("string")), folder)
-    writer.option("maxRecordsPerFile", 1).text(folder, "none", lineSep=_TRAILER.decode())
+    writer.options(**_ONE_RECORD_PER_FILE).text(folder, "none", lineSep=_TRAILER.decode())
     _name_workbooks(df.sparkSession, folder, sheet, write_workbook(sheet, header, []))
+    files.write_bytes(df.sparkSession, files.join(folder, "_SUCCESS"), b"")
 
 
 def _sheetfuls(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[list[pa.RecordBatch]]:
