@@ -8,6 +8,10 @@ from vinledger.functions.text import plain_key
 # A key is cut into at most this many pieces. Up to this length each piece is one character.
 _MAX_PIECES = 256
 
+# Signatures up to this measured size are broadcast, which spares the other side its shuffle.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 
 def match_reformatted(
     left: DataFrame, left_key: str, right: DataFrame, right_key: str
@@ -24,12 +28,16 @@ def match_one_edit(left: DataFrame, left_key: str, right: DataFrame, right_key:
     Each side holds a key once. A right key is cut into pieces, and an edit touches only one of
     them, so the text before and after that piece is also how the left key begins and ends. These
     signatures are joined. Right keys that share one differ in that piece alone, so a long common
-    prefix, as in serial numbers, makes no large group.
+    prefix, as in serial numbers, makes no large group. `left` is read twice.
     """
     length = F.length(left_key)
-    wanted = left.withColumn("_length", F.explode(F.sequence(length - 1, length + 1)))
-    offered = right.withColumn("_length", F.length(right_key))
-    pairs = _signatures(wanted, left_key).join(_signatures(offered, right_key), "_signature")
+    lengths = F.explode(F.sequence(length - 1, length + 1))
+    wanted = _signatures(left.withColumn("_length", lengths), left_key)
+    offered = _signatures(right.withColumn("_length", F.length(right_key)), right_key)
+    # Spark would size both sides as they were before each key became dozens of signatures.
+    (size,) = wanted.agg(F.sum(F.octet_length(left_key) + _ROW_OVERHEAD_BYTES)).first()
+    strategy = "broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge"
+    pairs = wanted.hint(strategy).join(offered, "_signature")
     return pairs.where(F.levenshtein(left_key, right_key, 1) == 1).drop("_signature").distinct()
 
 
