@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 LARGE_DATA_PLANS = {
     "spark.vinledger.hotKeyRows": 3,
     "spark.vinledger.quartileSliceValues": 25,
+    "spark.vinledger.broadcastGroups": 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }

@@ -50,6 +50,20 @@ def test_checks_on_one_table_share_a_scan(spark, data_dir, plan):
     assert plan(quality.quality_report(tally, [quality.Gate("erp", checks)])).count("FileScan") == 1
 
 
+def test_figures_that_nothing_selects_are_not_measured(spark, data_dir, plan):
+    raw, tally = exports(spark, data_dir), Tally()
+    counts = {source: tally.count(df) for source, df in raw.items()}
+    assert plan(tally.select(F.explode(F.array(counts["erp"], counts["erp"])))).count("Scan") == 1
+
+
+def test_few_groups_get_their_statistics_without_a_shuffle(spark, data_dir, plan, configure):
+    raw = exports(spark, data_dir, kind="monthly")
+    priced = catalog.priced_products(raw, RANKED, by=["export_month"])
+    assert "hashpartitioning" not in plan(catalog.score(priced, RANKED, ["export_month"]))
+    configure({"spark.vinledger.broadcastGroups": 2})
+    assert "Broadcast" not in plan(catalog.score(priced, RANKED, ["export_month"]))
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,8 +1,7 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows.
 
 Adaptive execution only splits a skewed join whose two sides come straight from a shuffle. Here one
-side is nearly always a deduplication or an aggregate, so hot keys are salted explicitly. Nothing
-is forced to broadcast: Spark does that by itself for a side that it has measured to be small.
+side is nearly always a deduplication or an aggregate, so hot keys are salted explicitly.
 """
 
 import math
@@ -12,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinledger.runtime import HOT_KEY_ROWS, setting
+from vinledger.runtime import BROADCAST_GROUPS, HOT_KEY_ROWS, setting
 
 MAX_HOT_KEYS = 10_000
 
@@ -81,16 +80,19 @@ def attach_stats(
     """Copy each group's one row of `stats` onto the group's rows; null is a group of its own.
 
     Without groups the single row is computed now and inlined as constants, so no join is planned
-    and every later action sees the very same figures.
+    and every later action sees the very same figures. With groups, `stats` should be a stored
+    table: it is counted, and broadcast if it is short, so that no row of `df` is shuffled.
     """
-    if by:
-        return lookup_join(
-            df, stats, by, "left", spread_by=spread_by or df.columns, null_safe=True
+    if not by:
+        (figures,) = stats.collect()
+        return df.withColumns(
+            {field.name: F.lit(figures[field.name]).cast(field.dataType) for field in stats.schema}
         )
-    (figures,) = stats.collect()
-    return df.withColumns(
-        {field.name: F.lit(figures[field.name]).cast(field.dataType) for field in stats.schema}
-    )
+    hot = None
+    if stats.count() <= setting(df.sparkSession, BROADCAST_GROUPS):
+        stats, hot = F.broadcast(stats), HotKeys()
+    spread_by = spread_by or df.columns
+    return lookup_join(df, stats, by, "left", spread_by=spread_by, hot=hot, null_safe=True)
 
 
 def with_group_totals(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinledger.operators.dedup import dedup_priority
-from vinledger.plans.gated_stages import MAX_WEB_ORPHAN_PERCENT, audit_figures
+from vinledger.plans.gated_stages import MAX_WEB_ORPHAN_PERCENT
 from vinledger.runtime import in_parallel, materialize
 from vinledger.sources import files
 from vinledger.sources.csv_files import write_csv
@@ -99,10 +99,9 @@ def summary_document() -> list[Column]:
 
 
 def export_dashboard(
-    measured: DataFrame, exports_dir: str, expected: Mapping[str, float] = EXPECTED
+    figures: DataFrame, exports_dir: str, expected: Mapping[str, float] = EXPECTED
 ) -> DataFrame:
-    """Write a measured run's dashboard as CSV and as a JSON summary, and return its lines."""
-    figures = audit_figures(measured, DASHBOARD.values())
+    """Write one run's dashboard as CSV and as a JSON summary, and return its lines."""
     compared = materialize(expected_vs_actual(figures, expected))
     lines, summary = compared.select(F.inline("comparison")), compared.select(*summary_document())
     in_parallel(

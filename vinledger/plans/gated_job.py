@@ -119,11 +119,12 @@ class GatedRun:
     def _publish(self, expected: Mapping[str, float]) -> list[str]:
         exports = files.join(self.output_dir, "exports")
         measured = side_by_side(figures.drop("checks") for figures in self._figures.values())
+        figures = gated_stages.audit_figures(measured, audit.DASHBOARD.values())
         consolidation = files.join(exports, "consolidation")
         in_parallel(
             self.spark,
             partial(write_workbooks, self.tables["merged"], consolidation, "consolidation"),
-            partial(audit.export_dashboard, measured, exports, expected),
+            partial(audit.export_dashboard, figures, exports, expected),
             *(
                 partial(write_csv, self.tables[name], files.join(exports, name))
                 for name in ("revenue", "premium", "ordinary")

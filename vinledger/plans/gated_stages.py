@@ -24,6 +24,9 @@ from vinledger.schemas import KEYS, POSITION, REQUIRED_COLUMNS, SOURCES
 
 MAX_WEB_ORPHAN_PERCENT = 5
 
+# An audit record's name and that of one of its fields.
+Figure = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -249,18 +252,32 @@ def audit_reports(measured: DataFrame, by: Sequence[str] = ()) -> Tables:
     return {record: measured.select(*by, f"{stage}.{record}.*") for record, stage in records}
 
 
-def audit_figures(measured: DataFrame, wanted: Iterable[tuple[str, str]]) -> DataFrame:
-    """Fields of a run's audit records, as rows of `stage_name`, `metric` and `metric_value`."""
+def audit_figures(measured: DataFrame, wanted: Iterable[Figure]) -> DataFrame:
+    """Figures from the result of `measure`, as rows of `stage_name`, `metric`, `metric_value`."""
     stages = audit_records(measured)
+    values = {(record, name): F.col(stages[record])[record][name] for record, name in wanted}
+    return measured.select(_figure_rows(values))
+
+
+def measure_figures(tables: Tables, wanted: Iterable[Figure]) -> DataFrame:
+    """The same as `audit_figures` of a full `measure`, but without running the other scans."""
+    tally, records = Tally(), {}
+    for stage in STAGES:
+        records |= stage.inspect(tally, tables).records
+    values = {(record, name): records[record][name] for record, name in wanted}
+    return tally.select(_figure_rows(values))
+
+
+def _figure_rows(values: Mapping[Figure, Column]) -> Column:
     entries = (
         F.struct(
             F.lit(record).alias("stage_name"),
-            F.lit(metric).alias("metric"),
-            F.col(f"{stages[record]}.{record}.{metric}").cast("double").alias("metric_value"),
+            F.lit(name).alias("metric"),
+            value.cast("double").alias("metric_value"),
         )
-        for record, metric in wanted
+        for (record, name), value in values.items()
     )
-    return measured.select(F.inline(F.array(*entries)))
+    return F.inline(F.array(*entries))
 
 
 def _struct(fields: Mapping[str, Column]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinledger.functions.casts import to_double, to_long, to_timestamp_lenient
-from vinledger.operators.joins import find_hot_keys, lookup_join
+from vinledger.operators.joins import attach_stats
 from vinledger.operators.rows import apply_schema
 from vinledger.plans import catalog, gated_stages
 from vinledger.runtime import in_parallel, materialize
@@ -67,13 +67,8 @@ def replay(handoffs: DataFrame, output_dir: str) -> DataFrame:
     tables = gated_stages.build_tables({"merged": ingest(handoffs, output_dir)}, stages, by)
     measured = materialize(gated_stages.measure(tables, stages, by))
     verdicts = measured.select(*by, F.array_min("checks.passed").alias("gates_passed"))
-    scored = lookup_join(
-        tables["premium"].unionByName(tables["ordinary"]),
-        verdicts,
-        by,
-        spread_by=["record_no"],
-        hot=find_hot_keys(tables["merged"], by),
-    )
+    segments = tables["premium"].unionByName(tables["ordinary"])
+    scored = attach_stats(segments, verdicts, by, spread_by=["record_no"])
     passed = scored.where("gates_passed").drop("gates_passed")
     records = gated_stages.audit_reports(measured, by)
     in_parallel(

@@ -40,8 +40,8 @@ def _required_cells(spark: SparkSession, data_dir: str) -> Tables:
     }
 
 
-def _measure_audited_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gated_stages.measure(gated_stages.build_tables(_required_cells(spark, data_dir)))
+def _audited_tables(spark: SparkSession, data_dir: str) -> Tables:
+    return gated_stages.build_tables(_required_cells(spark, data_dir))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +127,13 @@ def ranked_quality_report(spark: SparkSession, data_dir: str, enforce: bool = Fa
 
 def gated_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks of the audited job, including those after a failed one."""
-    report = _measure_audited_job(spark, data_dir).select(F.inline("checks"))
+    report = gated_stages.measure(_audited_tables(spark, data_dir)).select(F.inline("checks"))
     return report.select("check_name", "stage_name", "observed", "passed")
 
 
 def stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audited job's main figures. Its full audit records are written as JSON to `audit/`."""
-    measured = materialize(_measure_audited_job(spark, data_dir))
+    measured = materialize(gated_stages.measure(_audited_tables(spark, data_dir)))
     audit_dir = files.join(output_folder(spark, output_dir), "audit")
     write_reports(gated_stages.audit_reports(measured), audit_dir)
     wanted = ((record, metric) for record, metrics in MAIN_FIGURES.items() for metric in metrics)
@@ -142,5 +142,6 @@ def stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def gated_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audited job's seven headline figures beside the expected ones, also as CSV and JSON."""
-    measured = _measure_audited_job(spark, data_dir)
-    return audit.export_dashboard(measured, output_folder(spark, output_dir))
+    tables = _audited_tables(spark, data_dir)
+    figures = gated_stages.measure_figures(tables, audit.DASHBOARD.values())
+    return audit.export_dashboard(figures, output_folder(spark, output_dir))

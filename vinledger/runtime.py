@@ -20,7 +20,8 @@ Materialize = Callable[[DataFrame], DataFrame]
 # Session settings with their defaults. They change how work is divided, never a result.
 HOT_KEY_ROWS = "spark.vinledger.hotKeyRows"
 QUARTILE_SLICE_VALUES = "spark.vinledger.quartileSliceValues"
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, QUARTILE_SLICE_VALUES: 250_000}
+BROADCAST_GROUPS = "spark.vinledger.broadcastGroups"
+_DEFAULTS = {HOT_KEY_ROWS: 100_000, QUARTILE_SLICE_VALUES: 250_000, BROADCAST_GROUPS: 100_000}
 
 
 def setting(spark: SparkSession, name: str) -> int:
