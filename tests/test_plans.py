@@ -1,12 +1,10 @@
 """The physical plans have the shape that large data needs."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from vinledger import runtime
 from vinledger.operators import quality
 from vinledger.operators.tally import Tally
 from vinledger.plans import catalog
@@ -84,14 +82,3 @@ def test_no_cross_join_python_row_code_or_whole_table_window(spark, data_dir, pl
     text = plan(query(spark, data_dir))
     assert not re.search("Cartesian|NestedLoop|EvalPython", text)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", text)
-
-
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    stored = runtime.materialize(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

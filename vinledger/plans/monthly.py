@@ -24,7 +24,7 @@ from vinledger.runtime import Tables, in_parallel, materialize, materialize_all
 from vinledger.schemas import ERP_VALUES, MONTH, POSITION
 from vinledger.sources import files
 from vinledger.sources.exports import SourcePaths, read_sources, with_optional_columns
-from vinledger.sources.tables import replace_partitions
+from vinledger.sources.tables import read_partitions, replace_partitions
 
 SCORED_COLUMNS = (MONTH, *ranked_job.REVENUE_COLUMNS, "z_score", "upper_fence", "segment")
 ABSENT = "ABSENT"
@@ -69,17 +69,15 @@ def backfill(
     )
     months = [month] if month else periods.distinct_periods(figures, MONTH)
 
-    def store(name: str, df: DataFrame) -> DataFrame:
-        table = replace_partitions(df, files.join(output_dir, name), MONTH, months)
-        return table.where(F.col(MONTH).isin(months))
+    def store(name: str, df: DataFrame) -> None:
+        replace_partitions(df, files.join(output_dir, name), MONTH, months)
 
     report = figures.select(MONTH, F.inline("checks"))
     in_parallel(spark, partial(store, "quality", report), partial(quality.enforce, report))
     scored = tables["scores"].select(*SCORED_COLUMNS).hint("rebalance", MONTH)
     summary = figures.select(MONTH, "summary.*")
-    writes = partial(store, "scores", scored), partial(store, "summary", summary)
-    stored_scores, _ = in_parallel(spark, *writes)
-    return stored_scores
+    in_parallel(spark, partial(store, "scores", scored), partial(store, "summary", summary))
+    return read_partitions(spark, files.join(output_dir, "scores"), MONTH, months, scored.schema)
 
 
 def clean_erp_months(erp_monthly: DataFrame) -> DataFrame:

@@ -65,10 +65,20 @@ def read_folders(
     return reader.parquet(*(files.join(root, name) for name in sorted(names)))
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> DataFrame:
+def read_partitions(
+    spark: SparkSession, path: str, column: str, values: Iterable | None, schema: StructType
+) -> DataFrame:
+    """The table's rows for the dates or integers `values`, or for all if that is None."""
+    names = set(files.list_names(spark, path, f"{column}=*"))
+    if values is not None:
+        names &= {f"{column}={value}" for value in values}
+    return read_folders(spark, path, names, schema).select(*schema.names)
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
     """Replace the table's partitions for the dates or integers `values`, and no others.
 
-    A partition for which `df` has no rows any more is emptied. Returns the whole table.
+    A partition for which `df` has no rows any more is emptied.
     """
     spark = df.sparkSession
     stored = set(files.list_names(spark, path))
@@ -80,7 +90,6 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable)
     for value in stale:
         folder = files.join(path, f"{column}={value}")
         files.replacing(df.drop(column).where(F.lit(False)), folder).parquet(folder)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def replace_groups(tables: Mapping[str, DataFrame], root: str, ids: DataFrame) -> None:
@@ -96,9 +105,8 @@ def replace_groups(tables: Mapping[str, DataFrame], root: str, ids: DataFrame) -
     def replace(path: str, df: DataFrame) -> None:
         rows = df.withColumn("id_block", block)
         if files.exists(spark, path):
-            stored = spark.read.schema(rows.schema).parquet(path)
-            others = stored.where(F.col("id_block").isin(blocks)).join(ids, key, "left_anti")
-            rows = rows.unionByName(materialize(others))
+            stored = read_partitions(spark, path, "id_block", blocks, rows.schema)
+            rows = rows.unionByName(materialize(stored.join(ids, key, "left_anti")))
         balanced = rows.hint("rebalance", "id_block").sortWithinPartitions("id_block", key)
         replace_partitions(balanced, path, "id_block", blocks)
 

@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 
 from vinledger.operators.periods import distinct_periods
 from vinledger.schemas import MONTH
-from vinledger.sources import files
-from vinledger.sources.tables import read_folders
+from vinledger.sources.tables import read_partitions
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,4 @@ class AppendLog:
 
     def _stored(self, months: Sequence[date] | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long")
-        names = set(files.list_names(self.spark, self.path, f"{MONTH}=*"))
-        if months is not None:
-            names &= {f"{MONTH}={month}" for month in months}
-        return read_folders(self.spark, self.path, names, schema)
+        return read_partitions(self.spark, self.path, MONTH, months, schema)
