@@ -64,7 +64,7 @@ def test_very_long_fields_and_records_need_no_deep_stack(spark):
 
 
 def test_a_folder_is_read_and_malformed_records_are_quarantined(spark, folder, tmp_path):
-    records = handoffs.ingest(handoffs.from_folder(spark, folder), str(tmp_path / "out"))
+    records = transfers.read_csv_handoffs(spark, folder, str(tmp_path / "out"), loose_files=True)
     assert rows(records, "product_id", "stock_quantity", "stock_status", "sku", "post_title") == [
         (1, 1, None, "007", 'a,"b"\r\nc'),
         (2, None, None, " s\\", '5" tall'),

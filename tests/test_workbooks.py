@@ -99,7 +99,8 @@ def test_no_file_in_a_folder_fails_the_job(spark, tmp_path):
     found = uploads.from_folder(spark, str(tmp_path / "in"))
     listed = rows(uploads.manifest(uploads.scan(found)), "file_id", "status")
     assert [status for _, status in listed] == [status for _, status in files.values()]
-    assert uploads.ingest(found, ["id_web"], str(tmp_path / "out")).count() == 3
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    assert transfers.read_workbooks(spark, *folders, loose_files=True).count() == 3
     assert len(read_json(tmp_path / "out/unreadable_files")) == 5
 
 

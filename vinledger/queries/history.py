@@ -1,5 +1,7 @@
 """The monthly exports: a run for each, a master table, and what changes between them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from vinledger.sources.tables import TableStore
 
 
 def backfill_monthly_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: date | None = None
 ) -> DataFrame:
-    """Run the recommended job for all months at once, and store the results month by month."""
+    """Run the recommended job for all months at once, or for one, and store it month by month."""
     sources = source_paths(data_dir, "monthly")
-    return monthly.backfill(spark, sources, output_folder(spark, output_dir))
+    return monthly.backfill(spark, sources, output_folder(spark, output_dir), month)
 
 
 def upsert_erp_master(

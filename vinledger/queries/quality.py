@@ -1,5 +1,6 @@
 """Profiles of the raw exports, and the gates and figures of the jobs."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,8 +141,13 @@ def stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return gated_stages.audit_figures(measured, wanted)
 
 
-def gated_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gated_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    expected: Mapping[str, float] = audit.EXPECTED,
+) -> DataFrame:
     """The audited job's seven headline figures beside the expected ones, also as CSV and JSON."""
     tables = _audited_tables(spark, data_dir)
     figures = gated_stages.measure_figures(tables, audit.DASHBOARD.values())
-    return audit.export_dashboard(figures, output_folder(spark, output_dir))
+    return audit.export_dashboard(figures, output_folder(spark, output_dir), expected)

@@ -24,13 +24,18 @@ WORKBOOK_COLUMNS = (
 )
 
 
-def read_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loose_files: bool = False
+) -> DataFrame:
     """The rows of all uploaded workbooks as text, each with its file and its row in the sheet.
 
-    Files that cannot be read are listed in `unreadable_files`. For workbooks that lie in a folder,
-    see `plans.uploads.from_folder`.
+    Files that cannot be read are listed in `unreadable_files`. With `loose_files`, `data_dir`
+    holds the workbooks themselves and their paths serve as ids.
     """
-    found = table(spark, data_dir, "workbook_uploads")
+    if loose_files:
+        found = uploads.from_folder(spark, data_dir)
+    else:
+        found = table(spark, data_dir, "workbook_uploads")
     rows = uploads.ingest(found, WORKBOOK_COLUMNS, output_folder(spark, output_dir))
     return rows.select("file_id", "sheet_row", "source_name", *WORKBOOK_COLUMNS)
 
@@ -48,13 +53,16 @@ def workbook_manifest(
 
 
 def read_csv_handoffs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loose_files: bool = False
 ) -> DataFrame:
     """The well-formed records of all hand-off files, typed. Malformed ones go to `quarantine`.
 
-    For CSV files that lie in a folder, see `plans.handoffs.from_folder`.
+    With `loose_files`, `data_dir` holds the CSV files themselves and their paths serve as ids.
     """
-    found = table(spark, data_dir, "csv_handoffs")
+    if loose_files:
+        found = handoffs.from_folder(spark, data_dir)
+    else:
+        found = table(spark, data_dir, "csv_handoffs")
     return handoffs.ingest(found, output_folder(spark, output_dir)).drop("record_no")
 
 

@@ -5,6 +5,7 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The names that an output of this library can leave in its folder before it is complete.
 _OUTPUT_FILE = re.compile(r"part-.*|_temporary|_COMMITTED|\..*\.crc|.*-[0-9]{8}\.xlsx")
 
 

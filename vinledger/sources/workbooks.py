@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from vinledger.sources import files
 from vinledger.sources.xlsx_reader import read_sheet
@@ -66,10 +65,12 @@ def scan_workbooks(
     The other columns of `workbooks` identify the file and are passed on. `columns` are found by
     exact header name, the leftmost if one repeats, and come as text; absent ones are null.
     """
-    identity = workbooks.drop("file_bytes").schema
+    schema = T.StructType([*workbooks.drop("file_bytes").schema]).add("sheet_row", "integer")
+    for name in columns:
+        schema.add(name, "string")
+    summary = T.StructType.fromDDL("row_count long, column_names array<string>, problem string")
     parser = _SheetParser(list(columns), set(date_columns), {"", *na_values})
-    parsed = from_arrow_schema(parser.row_schema.append(pa.field("_summary", _SUMMARY)))
-    return workbooks.mapInArrow(parser.scan, T.StructType([*identity, *parsed]))
+    return workbooks.mapInArrow(parser.scan, schema.add("_summary", summary))
 
 
 @dataclass(frozen=True)
