@@ -35,6 +35,8 @@ def test_only_numbers_are_figures(spark, store):
         "huge": 10**30,
         "erp.xlsx": {"rows": 7},
         "text": "12",
+        'quote " and \\': 3,
+        "ends in:": '{"rows": 1}',
         "flag": True,
         "none": None,
         "list": [1],
@@ -43,9 +45,18 @@ def test_only_numbers_are_figures(spark, store):
     text = ' {"twice": 1, "twice": 2,' + json.dumps(members, indent=2)[1:] + "\n"
     figures = audits.read_audit_records(spark, store([text]))
     expected = {"whole": 12, "Whole": -1500, "huge": 1e30, "erp.xlsx": 7, "twice": 2}
+    expected['quote " and \\'] = 3
     assert rows(figures, "metric", "metric_value") == sorted(expected.items())
 
 
+def test_unusual_but_valid_json_is_readable(spark, store):
+    tiny = "0." + "0" * 60 + "1"
+    text = f'{{"": -0, "a.b": 1E2, "tiny": {tiny}, "erp.xlsx": {{"rows": 1, "rows": 2}}}}'
+    figures = audits.read_audit_records(spark, store([text]))
+    expected = {"": 0, "a.b": 100, "erp.xlsx": 2, "tiny": 1e-61}
+    assert dict(rows(figures, "metric", "metric_value")) == expected
+
+
 def test_the_last_readable_attempt_counts_and_the_rest_is_quarantined(spark, store, tmp_path):
     folder = store(['{"a": 1, "b": 1}', '{"a": 2, "b": null}', *UNREADABLE])
     figures = audits.read_audit_records(spark, folder, str(tmp_path / "out"))

@@ -8,7 +8,7 @@ from tests.compare import rows, run_sql
 from vinledger.plans import catalog
 from vinledger.plans.cleaning import clean_sources
 from vinledger.plans.presets import PRESETS, RANKED
-from vinledger.queries import cleaning, cleaning_sql
+from vinledger.queries import cleaning, cleaning_sql, linking, pricing
 from vinledger.queries.inputs import exports
 from vinledger.schemas import COLUMNS
 
@@ -110,3 +110,12 @@ def test_quarantined_rows_keep_their_raw_cells(spark, tmp_path):
         (1, "1", "12,50", "incomplete", ["price"], None),
         (3, " 2.0", "8", "duplicate_key", [], 2),
     ]
+
+
+def test_sales_too_large_to_add_up_fail_no_report(spark, tmp_path):
+    sources = samples.catalogue([1, 2])
+    for listing in sources["web"]:
+        listing["total_sales"] = str(2**63 - 1)
+    folder = samples.write_exports(tmp_path, sources)
+    assert rows(linking.duplicate_listings(spark, folder), "group_sales") == [(None,)] * 2
+    assert rows(pricing.revenue_by_segment_and_stock(spark, folder), "units_sold") == [(None,)] * 3

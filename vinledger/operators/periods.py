@@ -79,7 +79,7 @@ def counter_increments(df: DataFrame, keys: Sequence[str], month: str, counter:
 
     A counter that fell was reset (`counter_reset`), and has counted from zero since.
     """
-    history = Window.partitionBy(*keys).orderBy(month)
+    history = Window.partitionBy(*keys, F.dayofmonth(month)).orderBy(month)
     follows = F.lag(month).over(history) == F.add_months(month, -1)
     earlier = F.when(follows, F.lag(counter).over(history))
     now, before = F.col(counter), F.col("_earlier")

@@ -14,7 +14,7 @@ from vinledger.plans.gated_stages import MAX_WEB_ORPHAN_PERCENT
 from vinledger.runtime import in_parallel, materialize
 from vinledger.sources import files
 from vinledger.sources.csv_files import write_csv
-from vinledger.sources.json_files import json_number, object_members, write_metrics
+from vinledger.sources.json_files import numeric_members, write_metrics
 
 RUN_KEYS = ("shop_id", "run_month")
 
@@ -41,9 +41,13 @@ EXPECTED = {
 }
 
 
+def _members() -> Column:
+    return numeric_members(F.col("json_text"), nested="rows")
+
+
 def unreadable_records(records: DataFrame) -> DataFrame:
     """The records whose `json_text` is not one complete JSON object."""
-    return records.where(object_members(F.col("json_text")).isNull())
+    return records.where(_members().isNull())
 
 
 def read_figures(records: DataFrame) -> DataFrame:
@@ -53,15 +57,12 @@ def read_figures(records: DataFrame) -> DataFrame:
     stage with no field or no readable record, gives a row whose `metric_value` is null, so that
     no run goes missing.
     """
-    parsed = records.withColumn("members", object_members(F.col("json_text")))
+    parsed = records.withColumn("members", _members())
     order = [F.isnull("members"), F.desc("attempt"), F.desc("record_id")]
     counted = dedup_priority(parsed, [*RUN_KEYS, "stage_name"], order)
     fields = counted.select("*", F.posexplode_outer(F.reverse("members")).alias("place", "member"))
-    name, value = F.col("member.key"), F.col("member.value")
-    number = F.coalesce(
-        json_number(value), json_number(F.try_variant_get(value, "$.rows", "variant"))
-    )
-    is_last_of_its_name = F.array_position(F.reverse("members.key"), name) == F.col("place") + 1
+    name, number = F.col("member.name"), F.col("member.number")
+    is_last_of_its_name = F.array_position(F.reverse("members.name"), name) == F.col("place") + 1
     return fields.select(
         *RUN_KEYS,
         "stage_name",

@@ -119,7 +119,7 @@ def revenue_breakdown(scored: DataFrame) -> DataFrame:
     details = materialize(
         scored.groupBy(*groups).agg(
             F.count("*").alias("products"),
-            F.sum("total_sales").alias("units_sold"),
+            F.sum(F.col("total_sales").cast("decimal(28,0)")).alias("units_sold"),
             F.sum("revenue").alias("revenue"),
         )
     )
@@ -130,8 +130,11 @@ def revenue_breakdown(scored: DataFrame) -> DataFrame:
         "segment": details.groupBy("segment").agg(*sums),
         "total": details.agg(*sums).fillna(0),
     }
-    share = F.try_divide("revenue", details.agg(F.sum("revenue")).scalar())
-    return union_labelled(grains, "grain").fillna(ALL, groups).withColumn("revenue_share", share)
+    final = {
+        "units_sold": F.col("units_sold").try_cast("long"),
+        "revenue_share": F.try_divide("revenue", details.agg(F.sum("revenue")).scalar()),
+    }
+    return union_labelled(grains, "grain").fillna(ALL, groups).withColumns(final)
 
 
 def revenue_concentration(scored: DataFrame) -> DataFrame:

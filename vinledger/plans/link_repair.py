@@ -35,6 +35,7 @@ def duplicate_listings(web: DataFrame) -> DataFrame:
     """The skus whose titles have the same set of words as another's, with their group's totals.
 
     Titles are grouped by the SHA-256 digest of their words, so long ones are never shuffled.
+    Sales that add up to more than 64 bits hold are null.
     """
     wording = F.unhex(F.sha2(F.array_join(title_words(F.col("post_title")), " "), 256))
     listings = materialize(web.select("sku", "total_sales", wording.alias("wording")))
@@ -42,7 +43,7 @@ def duplicate_listings(web: DataFrame) -> DataFrame:
     totals = [
         F.min("sku").alias("group_sku"),
         F.count("*").alias("listings"),
-        F.sum("total_sales").alias("group_sales"),
+        F.try_sum("total_sales").alias("group_sales"),
     ]
     grouped = with_group_totals(worded, ["wording"], totals, spread_by=["sku"])
     return grouped.where(F.col("listings") > 1).drop("wording", "total_sales")

@@ -13,6 +13,9 @@ from vinledger.sources import files
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the audit document"
 
+# The opening quote of a string value that might be taken for a number or an object.
+_MISLEADING_STRING = r':\s*+"(?=[-0-9{\\])'
+
 
 def write_metrics(df: DataFrame, folder: str) -> None:
     """Replace `folder` with one UTF-8 JSON object per row; null figures are written as null."""
@@ -32,23 +35,27 @@ def read_metrics(
     return spark.read.json(path, schema, multiLine=indented)
 
 
-def object_members(text: Column) -> Column:
-    """The `key` and variant `value` of each member, or null unless `text` is one whole object.
+def numeric_members(text: Column, nested: str) -> Column:
+    """Each member's `name` and `number`, in order; null unless `text` is one whole JSON object.
 
-    Spark's parsers stop at the first complete value and ignore what follows it. Parsing the text
-    as the head of a list, with a known second element, shows whether anything did.
+    The number of a member that is an object is that of its own member `nested`. Anything else
+    that is no JSON number, such as the text "12", has none.
     """
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
-    objects = F.from_json(listed, "array<map<string,variant>>", _STRICT)
+    # Values are parsed as text, so a leading space has to tell "12" from 12.
+    tagged = F.regexp_replace(text, _MISLEADING_STRING, ':" ')
+    # Spark stops at the first complete value. A known second element shows if anything follows it.
+    listed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARK}":0}}]'))
+    objects = F.from_json(listed, "array<map<string,string>>", _STRICT)
+
+    def figure(member: Column) -> Column:
+        inner = F.map_entries(F.from_json(member["value"], "map<string,string>"))
+        chosen = F.try_element_at(F.filter(inner, lambda m: m["key"] == nested), F.lit(-1))
+        value = F.when(member["value"].startswith("{"), chosen["value"]).otherwise(member["value"])
+        number = F.when(value.rlike("^[-0-9]"), value.try_cast("double"))
+        return F.struct(member["key"].alias("name"), number.alias("number"))
 
     def members(parsed: Column) -> Column:
         whole = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), _END_MARK)
-        return F.when(whole, F.map_entries(F.get(parsed, 0)))
+        return F.when(whole, F.transform(F.map_entries(F.get(parsed, 0)), figure))
 
     return F.transform(F.array(objects), members)[0]
-
-
-def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number; text such as "12" and booleans are not."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
