@@ -126,3 +126,11 @@ def test_frequent_values_survive_the_merging_of_many_sketches(spark):
     df = spark.range(0, 2_000_000, numPartitions=300).select(key.alias("key"))
     ((_, value, count, cells),) = profiling.frequent_values(df, ["key"], 0.0025).collect()
     assert (value, cells) == ("", 2_000_000) and abs(count - 6000) <= 1000
+
+
+def test_cardinality_survives_the_merging_of_many_sketches(spark):
+    df = spark.range(0, 2_000_000, numPartitions=300).selectExpr("id", "id % 1000 AS few")
+    assert rows(profiling.approx_cardinality(df)) == [
+        ("few", 2_000_000, pytest.approx(1000, rel=0.03)),
+        ("id", 2_000_000, pytest.approx(2_000_000, rel=0.03)),
+    ]

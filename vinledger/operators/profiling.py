@@ -1,20 +1,19 @@
 """What a raw table looks like: its size, gaps, duplicates, unparsable cells and frequent values."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vinledger.functions.lists import text_array
 from vinledger.operators.dedup import top_per_key
-from vinledger.operators.rows import Cast, union_labelled
+from vinledger.operators.rows import Cast, union_all, union_labelled
 from vinledger.operators.tally import Tally
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _HLL_BITS = 14
 
-# Frequency sketches are merged in two steps, through this many groups.
 _SKETCH_GROUPS = 256
 
 
@@ -31,14 +30,6 @@ def table_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(entries, "source_name")
 
 
-def per_column(
-    df: DataFrame, columns: Sequence[str], figures: Callable[[str], Sequence[Column]]
-) -> DataFrame:
-    """One row per `column_name` with the aggregates that `figures` gives for it, in one scan."""
-    entries = (F.struct(F.lit(name).alias("column_name"), *figures(name)) for name in columns)
-    return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-
-
 def missing_profile(df: DataFrame) -> DataFrame:
     """The columns that have nulls, with `missing_count`, `row_count` and `missing_rank`."""
     filled = F.array(*(F.count(df[f"`{name}`"]) for name in df.columns))
@@ -129,10 +120,8 @@ def coercion_report(
     samples = first_lost.groupBy("column_name").agg(
         F.sort_array(F.collect_list(F.struct(position, "raw")))["raw"].alias("examples")
     )
-    # A null cell per column changes no figure and gives an empty table its report rows.
-    names = df.sparkSession.range(1).select(F.explode(text_array(casts)).alias("column_name"))
     counts = (
-        cells.unionByName(names, allowMissingColumns=True)
+        _with_every_column(cells, casts)
         .groupBy("column_name")
         .agg(
             F.count("raw").alias("non_null_count"),
@@ -147,16 +136,20 @@ def coercion_report(
 def approx_cardinality(df: DataFrame) -> DataFrame:
     """Per `column_name`, the exact `non_null_count` and a HyperLogLog `distinct_estimate`."""
 
-    def figures(name: str) -> list[Column]:
+    def entry(name: str) -> Column:
         cell = df[f"`{name}`"]
         # The sketch skips empty text, so it is fed hashes.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(cell), F.xxhash64(cell)), _HLL_BITS)
-        return [
-            F.count(cell).alias("non_null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        ]
+        return F.struct(
+            F.lit(name).alias("column_name"), F.count(cell).alias("cells"), sketch.alias("sketch")
+        )
 
-    return per_column(df, df.columns, figures)
+    groups = _in_sketch_groups(df).agg(F.array(*map(entry, df.columns)).alias("entries"))
+    sketches = _with_every_column(groups.select(F.inline("entries")), df.columns)
+    return sketches.groupBy("column_name").agg(
+        F.coalesce(F.sum("cells"), F.lit(0)).alias("non_null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    )
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -167,13 +160,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> Data
     """
     tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
     cells = df.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
-    sketches = (
-        cells.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
-        .groupBy("column_name", "group")
-        .agg(
-            F.count("*").alias("cells"),
-            F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
-        )
+    sketches = _in_sketch_groups(cells, "column_name").agg(
+        F.count("*").alias("cells"),
+        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     merged = sketches.groupBy("column_name").agg(
@@ -183,3 +172,14 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> Data
         "column_name", F.inline("top").alias("value", "estimated_count"), "non_null_count"
     )
     return values.where(F.col("estimated_count") >= F.col("non_null_count") * share)
+
+
+def _in_sketch_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """A first step in merging sketches, so that no one task receives those of all the others."""
+    return df.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy(*keys, "_group")
+
+
+def _with_every_column(entries: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """An entry of nulls per `column_name` changes no figure, and gives an empty table its rows."""
+    names = F.explode(text_array(columns)).alias("column_name")
+    return union_all([entries, entries.sparkSession.range(1, numPartitions=1).select(names)])
