@@ -1,8 +1,10 @@
 """What the whole jobs store, report and export, and how they stop, rerun and resume."""
 
 import csv
+import re
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -329,3 +331,8 @@ def test_a_folder_with_other_files_is_never_replaced(spark, deliver, out):
     with pytest.raises(FileExistsError, match="exports/premium"):
         first_seen_job.run(spark, deliver(samples.catalogue(PRICES)), str(out))
     assert notes.read_text() == "keep me"
+
+
+def test_the_readme_lists_every_entry_point():
+    readme = Path(cli.__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    assert set(re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE)) == set(cli.entry_points())

@@ -37,7 +37,7 @@ class Bridge:
         """One row per link that resolves on both sides, with the columns of all three tables.
 
         The left join comes first: both of its sides were just deduplicated on its key, so they
-        are partitioned alike, and the wide right table is shuffled only once.
+        are partitioned alike, and the wide right rows take part in only one join.
         """
         return self._join_right(self.left.join(self.links, self.left_on), self.right, "inner")
 
