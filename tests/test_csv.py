@@ -135,3 +135,10 @@ def test_files_are_ordered_marked_and_replaced(spark, tmp_path, as_if_large, mon
         assert written == list(reversed(range(size)))
         marks = csv_files.byte_order_marks(spark, str(tmp_path))
         assert set(rows(marks, "file_has_bom")) == {(bom,)}
+
+
+def test_ordered_files_stay_within_the_numbers_that_sort(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_ORDERED_PARTS", 3)
+    csv_files.write_csv(spark.range(200).repartition(5), str(tmp_path), ["id"])
+    assert len(list(tmp_path.glob("*.csv"))) == 3
+    assert [int(record["id"]) for record in _written_records(tmp_path)] == list(range(200))

@@ -13,6 +13,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A file with line breaks inside its fields is read by one task, so files are kept moderate.
 RECORDS_PER_FILE = 1_000_000
 
+# Part numbers have five digits, so the names of any more partitions would sort out of order.
+MAX_ORDERED_PARTS = 100_000
+
 _RECORDS_KEPT_TOGETHER = 1000
 
 # Spark's defaults would trim values, escape with a backslash, and alter line breaks and NUL
@@ -38,18 +41,26 @@ _RECORD = rf"\G({_FIELD_OR_REST}(?:,{_FIELD_OR_REST})*+)(?:\r?\n|\z)"
 def write_csv(
     df: DataFrame, folder: str, order_by: Sequence[Column | str] = (), bom: bool = False
 ) -> None:
-    """Replace `folder` with UTF-8 files that hold `df`, in order if taken by part number.
+    """Replace `folder` with UTF-8 files that hold `df`, in order if taken by file name.
 
     Every file has the header, and an empty table still gets one file. With `bom`, every file
     begins with the byte-order mark by which spreadsheets recognize UTF-8.
     """
     if order_by:
-        df = df.orderBy(*order_by)
+        df = _sorted_for_files(df, order_by)
     if bom:
         df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
     files.replacing(df, folder).options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
+def _sorted_for_files(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if max(int(initial or 0), int(conf.get("spark.sql.shuffle.partitions"))) <= MAX_ORDERED_PARTS:
+        return df.orderBy(*order_by)
+    return df.repartitionByRange(MAX_ORDERED_PARTS, *order_by).sortWithinPartitions(*order_by)
+
+
 def read_csv(
     spark: SparkSession, path: str | list[str], schema: StructType | str | None = None
 ) -> DataFrame:
