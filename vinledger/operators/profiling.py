@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import starmap
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -30,17 +32,45 @@ def table_manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(entries, "source_name")
 
 
-def missing_profile(df: DataFrame) -> DataFrame:
-    """The columns that have nulls, with `missing_count`, `row_count` and `missing_rank`."""
-    filled = F.array(*(F.count(df[f"`{name}`"]) for name in df.columns))
-    counts = df.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-    columns = counts.select("*", F.posexplode("filled").alias("place", "own"))
-    emptier = F.size(F.filter("filled", lambda other: other < F.col("own")))
-    return columns.where(F.col("own") < F.col("row_count")).select(
-        text_array(df.columns)[F.col("place")].alias("column_name"),
-        (F.col("row_count") - F.col("own")).alias("missing_count"),
-        "row_count",
-        (emptier + 1).alias("missing_rank"),
+class View(NamedTuple):
+    """A way to look at a table: the rows that count, and their cells by name."""
+
+    rows: Column
+    cells: Mapping[str, Column]
+
+    @classmethod
+    def whole(cls, df: DataFrame) -> Self:
+        """All rows and columns of `df`, as they are."""
+        return cls(F.lit(True), {name: F.col(f"`{name}`") for name in df.columns})
+
+
+def missing_profile(df: DataFrame, views: Mapping[str, View]) -> DataFrame:
+    """The columns that have nulls in each view, named by `source_name`, from one scan of `df`.
+
+    Gives their `missing_count`, the view's `row_count` and their `missing_rank` within it.
+    """
+
+    def counts(name: str, view: View) -> Column:
+        filled = (F.count(F.when(view.rows, cell)) for cell in view.cells.values())
+        return F.struct(
+            F.lit(name).alias("source_name"),
+            F.count_if(view.rows).alias("row_count"),
+            F.map_from_arrays(text_array(view.cells), F.array(*filled)).alias("filled"),
+        )
+
+    emptier = F.size(F.map_filter("filled", lambda _, other: other < F.col("own")))
+    return (
+        df.agg(F.array(*starmap(counts, views.items())).alias("views"))
+        .select(F.inline("views"))
+        .select("*", F.explode("filled").alias("column_name", "own"))
+        .where(F.col("own") < F.col("row_count"))
+        .select(
+            "source_name",
+            "column_name",
+            (F.col("row_count") - F.col("own")).alias("missing_count"),
+            "row_count",
+            (emptier + 1).alias("missing_rank"),
+        )
     )
 
 

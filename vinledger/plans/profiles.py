@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from vinledger.functions import casts
 from vinledger.functions.text import null_tokens
 from vinledger.operators import profiling, quality
-from vinledger.operators.rows import Cast, apply_schema, union_labelled
+from vinledger.operators.profiling import View
+from vinledger.operators.rows import Cast, apply_schema, union_all, union_labelled
 from vinledger.operators.tally import Tally
-from vinledger.plans.cleaning import PRODUCT, product_rows
+from vinledger.plans.cleaning import PRODUCT
 from vinledger.plans.presets import FIRST_SEEN, RANKED
 from vinledger.runtime import Tables
 from vinledger.schemas import KEYS, POSITION, SOURCES
@@ -16,10 +17,17 @@ from vinledger.schemas import KEYS, POSITION, SOURCES
 
 def missing_values(raw: Tables) -> DataFrame:
     """Null cells per column, in each raw source and among the shop's typed product rows."""
-    products = product_rows(raw["web"], FIRST_SEEN.sources["web"]).drop("incomplete")
-    inputs = {**raw, "web_products": products}
-    profiles = {name: profiling.missing_profile(df.drop(POSITION)) for name, df in inputs.items()}
-    return union_labelled(profiles, "source_name")
+    whole = {name: View.whole(df.drop(POSITION)) for name, df in raw.items()}
+    typed = {name: cast(F.col(name)) for name, cast in FIRST_SEEN.sources["web"].casts.items()}
+    web = raw["web"].withColumn("_is_product", typed["post_type"] == PRODUCT)
+    products = View(F.col("_is_product"), {**whole["web"].cells, **typed})
+    return union_all(
+        [
+            profiling.missing_profile(raw["erp"], {"erp": whole["erp"]}),
+            profiling.missing_profile(web, {"web": whole["web"], "web_products": products}),
+            profiling.missing_profile(raw["link"], {"link": whole["link"]}),
+        ]
+    )
 
 
 def duplicates(raw: Tables) -> DataFrame:
