@@ -57,6 +57,12 @@ def test_unusual_but_valid_json_is_readable(spark, store):
     assert dict(rows(figures, "metric", "metric_value")) == expected
 
 
+def test_a_record_with_very_many_fields_is_read_whole(spark, store):
+    text = json.dumps({f"field{n}": n for n in range(200_000)})
+    figures = audits.read_audit_records(spark, store([text]))
+    assert rows(figures.groupBy().sum("metric_value")) == [(sum(range(200_000)),)]
+
+
 def test_the_last_readable_attempt_counts_and_the_rest_is_quarantined(spark, store, tmp_path):
     folder = store(['{"a": 1, "b": 1}', '{"a": 2, "b": null}', *UNREADABLE])
     figures = audits.read_audit_records(spark, folder, str(tmp_path / "out"))

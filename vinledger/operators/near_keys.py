@@ -37,22 +37,37 @@ def match_one_edit(left: DataFrame, left_key: str, right: DataFrame, right_key:
     # Spark would size both sides as they were before each key became dozens of signatures.
     (size,) = wanted.agg(F.sum(F.octet_length(left_key) + _ROW_OVERHEAD_BYTES)).first()
     strategy = "broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge"
-    pairs = wanted.hint(strategy).join(offered, "_signature")
-    return pairs.where(F.levenshtein(left_key, right_key, 1) == 1).drop("_signature").distinct()
+    pairs = wanted.hint(strategy).join(offered.drop("_head", "_tail"), "_signature")
+    matches = pairs.where(_one_edit_apart(left_key, right_key))
+    return matches.drop("_signature", "_head", "_tail").distinct()
 
 
 def _signatures(keys: DataFrame, key: str) -> DataFrame:
-    """For each piece of a right key of `_length` characters, a hash of all that is around it."""
+    """For each piece of a right key of `_length` characters, a hash of all that is around it.
+
+    `_head` and `_tail` are the numbers of characters before and after the piece.
+    """
     length, piece = F.col("_length"), F.col("_piece")
     pieces = F.least(length, F.lit(_MAX_PIECES))
 
     def border(index: Column) -> Column:
         return F.floor(index.cast("long") * length / pieces).cast("int")
 
-    around = F.left(key, border(piece)), F.right(key, length - border(piece + 1))
     return (
         keys.where(length > 0)
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .withColumn("_signature", F.xxhash64(length, piece, *around))
+        .withColumns({"_head": border(piece), "_tail": length - border(piece + 1)})
+        .withColumn("_signature", F.xxhash64(length, piece, _around(key)))
         .drop("_length", "_piece")
     )
+
+
+def _around(key: str) -> Column:
+    return F.concat(F.left(key, "_head"), F.right(key, "_tail"))
+
+
+def _one_edit_apart(one: str, other: str) -> Column:
+    """Only the piece goes to `levenshtein`, whose time grows with the square of the length."""
+    head, tail = F.col("_head"), F.col("_tail")
+    pieces = (F.substr(key, head + 1, F.length(key) - head - tail) for key in (one, other))
+    return (_around(one) == _around(other)) & (F.levenshtein(*pieces, 1) == 1)

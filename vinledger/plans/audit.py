@@ -60,14 +60,11 @@ def read_figures(records: DataFrame) -> DataFrame:
     parsed = records.withColumn("members", _members())
     order = [F.isnull("members"), F.desc("attempt"), F.desc("record_id")]
     counted = dedup_priority(parsed, [*RUN_KEYS, "stage_name"], order)
-    fields = counted.select("*", F.posexplode_outer(F.reverse("members")).alias("place", "member"))
-    name, number = F.col("member.name"), F.col("member.number")
-    is_last_of_its_name = F.array_position(F.reverse("members.name"), name) == F.col("place") + 1
-    return fields.select(
+    return counted.select("*", F.inline_outer("members")).select(
         *RUN_KEYS,
         "stage_name",
-        name.alias("metric"),
-        F.when(is_last_of_its_name, number).alias("metric_value"),
+        F.col("name").alias("metric"),
+        F.col("number").alias("metric_value"),
         "attempt",
     )
 

@@ -1,6 +1,6 @@
 """Audit records and reports as JSON."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,10 +36,10 @@ def read_metrics(
 
 
 def numeric_members(text: Column, nested: str) -> Column:
-    """Each member's `name` and `number`, in order; null unless `text` is one whole JSON object.
+    """Each member's `name` and `number`; null unless `text` is one whole JSON object.
 
     The number of a member that is an object is that of its own member `nested`. Anything else
-    that is no JSON number, such as the text "12", has none.
+    that is no JSON number, such as the text "12", has none. Of a repeated name, the last counts.
     """
     # Values are parsed as text, so a leading space has to tell "12" from 12.
     tagged = F.regexp_replace(text, _MISLEADING_STRING, ':" ')
@@ -47,15 +47,30 @@ def numeric_members(text: Column, nested: str) -> Column:
     listed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARK}":0}}]'))
     objects = F.from_json(listed, "array<map<string,string>>", _STRICT)
 
-    def figure(member: Column) -> Column:
-        inner = F.map_entries(F.from_json(member["value"], "map<string,string>"))
-        chosen = F.try_element_at(F.filter(inner, lambda m: m["key"] == nested), F.lit(-1))
-        value = F.when(member["value"].startswith("{"), chosen["value"]).otherwise(member["value"])
-        number = F.when(value.rlike("^[-0-9]"), value.try_cast("double"))
-        return F.struct(member["key"].alias("name"), number.alias("number"))
-
     def members(parsed: Column) -> Column:
         whole = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), _END_MARK)
-        return F.when(whole, F.transform(F.map_entries(F.get(parsed, 0)), figure))
+        figures = F.transform(F.map_entries(F.get(parsed, 0)), lambda m, n: _figure(m, n, nested))
+        return F.when(whole, _once(figures, _last_of_each_name))
+
+    return _once(objects, members)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed a single time however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _figure(member: Column, place: Column, nested: str) -> Column:
+    inner = F.map_entries(F.from_json(member["value"], "map<string,string>"))
+    chosen = F.try_element_at(F.filter(inner, lambda entry: entry["key"] == nested), F.lit(-1))
+    value = F.when(member["value"].startswith("{"), chosen["value"]).otherwise(member["value"])
+    number = F.when(value.rlike("^[-0-9]"), value.try_cast("double"))
+    return F.struct(member["key"].alias("name"), place.alias("place"), number.alias("number"))
+
+
+def _last_of_each_name(figures: Column) -> Column:
+    def ends_of_runs(ordered: Column) -> Column:
+        return F.filter(ordered, lambda m, n: ~m["name"].eqNullSafe(F.get(ordered, n + 1)["name"]))
 
-    return F.transform(F.array(objects), members)[0]
+    all_different = F.size(F.array_distinct(figures["name"])) == F.size(figures)
+    return F.when(all_different, figures).otherwise(_once(F.sort_array(figures), ends_of_runs))
