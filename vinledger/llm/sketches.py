@@ -1,0 +1,17 @@
+"""Sketches keep two bits of each MinHash value (Li and König, "b-Bit Minwise Hashing", 2010).
+
+They are enough to tell a chance meeting in a bucket from a pair that is worth an exact comparison.
+"""
+
+import math
+from itertools import accumulate
+
+# How often independent digits may make a pair that is just alike enough look unlike.
+_SCREENING_LOSS = 1e-6
+
+
+def most_differing_digits(digits: int, min_percent: int) -> int:
+    """In how many of their digits the sketches of sets with this Jaccard similarity may differ."""
+    agree = 1 - (1 - min_percent / 100) * 3 / 4
+    chances = (math.comb(digits, n) * agree**n * (1 - agree) ** (digits - n) for n in range(digits))
+    return digits - sum(so_far <= _SCREENING_LOSS for so_far in accumulate(chances))
