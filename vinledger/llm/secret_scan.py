@@ -11,8 +11,10 @@ import string
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +67,14 @@ class RandomnessModel:
 
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a token that is not empty, per character."""
-        listed = F.lit(",".join(f"{ratio:.3f}" for ratio in self.log_ratios))
-        table = F.split(listed, ",").cast("array<double>")
-        ratios = F.transform(_transitions(token), lambda transition: table[transition])
+        ratios = F.transform(_transitions(token), lambda transition: self._table[transition])
         return total(ratios, "double") / F.length(token)
 
+    @cached_property
+    def _table(self) -> Column:
+        """One literal for the whole array; a list would become an expression per element."""
+        return F.lit(np.array(self.log_ratios, np.float32))
+
 
 def labelled_samples(docs: DataFrame, sample_documents: int = 2000) -> DataFrame:
     """Training rows of `token` and `is_random`, for those who have no labelled ones of their own.
