@@ -52,7 +52,7 @@ class LanguageModel:
     likelihoods: np.ndarray
 
     def mixture(self, text: str | None, penalty: Penalty = Penalty()) -> list[tuple[str, float]]:
-        """The text's languages with their shares, largest first; none if it has no letter."""
+        """The text's languages with their shares of its bytes, largest first; none without a letter."""
         if not (self.languages and text and any(map(str.isalpha, text))):
             return []
         slots, counts = tally(_gram_slots(text))

@@ -24,6 +24,8 @@ _PARTS = r"://([^/?#]*)([^?#]*)"
 _BEFORE, _BEHIND = b"\xfe", b"\xff"
 _HELD_OUT_ONE_IN = 5
 _SCORE_DIGITS = 3
+# URLs are full of serial numbers, so a context must recur often before it outweighs a shorter one.
+_ESCAPES_PER_FOLLOWER = 16
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,12 @@ class MarkovModel:
     def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
         order = np.argsort(grams)
         self._grams, self._counts = grams[order], counts[order]
-        self._contexts, self._followers = tally(self._grams >> 8)
-        self._totals = np.diff(offsets(self._counts)[offsets(self._followers)])
+        self._contexts, followers = tally(self._grams >> 8)
+        self._totals = np.diff(offsets(self._counts)[offsets(followers)])
+        # A context is a shorter gram, whose count tells how much has been pruned behind it.
+        place, known = _find(self._grams, self._contexts)
+        pruned = np.maximum(known * self._counts[place] - self._totals, 0)
+        self._escapes = _ESCAPES_PER_FOLLOWER * followers + pruned
 
     def log_likelihoods(self, grams_by_order: Sequence[np.ndarray]) -> np.ndarray:
         """The log-probability of each byte, given the grams that end in it from shortest up."""
@@ -63,7 +69,7 @@ class MarkovModel:
         for grams in grams_by_order if len(self._grams) else ():
             gram, seen = _find(self._grams, grams)
             context, known = _find(self._contexts, grams >> 8)
-            escapes = self._followers[context]
+            escapes = self._escapes[context]
             mass = seen * self._counts[gram] + escapes * chance
             chance = np.where(known, mass / (self._totals[context] + escapes), chance)
         return np.log(chance)
