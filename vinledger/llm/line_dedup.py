@@ -18,13 +18,13 @@ from vinledger.llm.columns import WORD, let
 from vinledger.llm.line_signatures import LineMatching
 from vinledger.llm.union_find import find_roots
 from vinledger.llm.workspace import workspace
+from vinledger.operators.rows import union_all
 from vinledger.runtime import Materialize, materialize
 
 # A line is known by 128 bits, so that even trillions of different ones don't collide.
 _LINE_KEY = ["key_high", "key_low"]
 _PLACE = ["doc_id", "text_key", "line_no"]
 _BLOCK_LINES = 256
-_PARITY_WORDS = [f"parity_{n}" for n in range(8)]
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -79,14 +79,14 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _removals(lines: DataFrame, matching: LineMatching, store: Materialize) -> DataFrame:
     """The `line_nos` that each document loses."""
     signatures = store(_signatures(lines, matching))
-    members = store(_bucket_members(signatures, matching, store))
-    involved = members.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-    once = signatures.where(F.col("copies") == 1).join(involved, "id", "left_semi")
+    members = store(_bucket_members(signatures, store))
+    once = signatures.where(F.col("copies") == 1).join(_involved(members), "id", "left_semi")
     suspects = signatures.where(F.col("copies") > 1).unionByName(once).select("id", *_LINE_KEY)
     places = store(lines.join(suspects, _LINE_KEY).drop(*_LINE_KEY))
     firsts = store(_first(places, "id", *_PLACE, "line"))
 
-    compared = store(_compare_with_leaders(members, firsts, matching))
+    possible = _possible_members(members, firsts, matching, store)
+    compared = store(_compare_with_leaders(possible, firsts, matching))
     roots = find_roots(compared.where("linked").select("id", "leader"), store)
     followers = _relabel(compared.withColumn("component", F.col("id")), roots)
     more_roots = find_roots(store(_links_among_followers(followers, matching, store)), store)
@@ -117,38 +117,64 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return signatures.withColumn("id", F.monotonically_increasing_id() - precedence)
 
 
-def _bucket_members(signatures: DataFrame, matching: LineMatching, store: Materialize) -> DataFrame:
-    """Each `id` that follows a `leader`, with the `bands` in which it does as bits.
-
-    A line whose sketch is unlike every other in its bucket is there by chance, and is left out.
-    """
-    entries = signatures.select("id", "sketch", F.posexplode("buckets").alias("band", "bucket"))
+def _bucket_members(signatures: DataFrame, store: Materialize) -> DataFrame:
+    """Each `id` that follows a `leader`: in which `bands`, as bits, and whether in `company`."""
+    entries = signatures.select("id", F.posexplode("buckets").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    leaders = signatures.select("id", "sketch").toDF("leader", "leader_sketch")
-    shared = store(buckets.where(F.col("size") > 1).join(leaders, "leader"))
-    followers = store(
-        entries.join(shared, "bucket")
-        .where(F.col("id") != F.col("leader"))
-        .withColumn("blocks", F.ceil(F.col("size") / _BLOCK_LINES))
+    followers = entries.join(store(buckets.where(F.col("size") > 1)), "bucket")
+    return (
+        followers.where(F.col("id") != F.col("leader"))
+        .groupBy("leader", "id")
+        .agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"), (F.max("size") > 2).alias("company"))
     )
-    like_leader = matching.may_link(F.col("sketch"), F.col("leader_sketch"))
-    like_another = [
-        F.col("a.id") != F.col("b.id"),
-        matching.may_link(F.col("a.sketch"), F.col("b.sketch")),
-    ]
-    paired = _join_blocks(followers.where(~like_leader), followers, "bucket", like_another, "semi")
-    kept = followers.where(like_leader).unionByName(paired.drop("block"))
-    return kept.groupBy("leader", "id").agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
+
+
+def _possible_members(
+    members: DataFrame, firsts: DataFrame, matching: LineMatching, store: Materialize
+) -> DataFrame:
+    """The members, less those whose `bitmap` proves them unlike every line of their buckets.
+
+    That spares the exact comparisons among lines that have only a passage in common.
+    """
+    crowds = members.where("company")
+    bitmaps = store(matching.bitmaps(firsts.join(_involved(crowds), "id", "left_semi")))
+    blocks = crowds.groupBy("leader").agg(F.ceil(F.count("*") / _BLOCK_LINES).alias("blocks"))
+    leaders = store(blocks.join(bitmaps.toDF("leader", "leader_bitmap"), "leader"))
+    like_leader = matching.may_link(F.col("bitmap"), F.col("leader_bitmap"))
+    mapped = crowds.join(leaders, "leader").join(bitmaps, "id")
+    mapped = store(mapped.withColumn("like_leader", like_leader).drop("leader_bitmap"))
+    unlike = mapped.where(~F.col("like_leader"))
+    partnered = _join_blocks(unlike, mapped, matching, F.col("a.id") != F.col("b.id"), how="semi")
+    kept = union_all([members.where(~F.col("company")), mapped.where("like_leader"), partnered])
+    return kept.select("leader", "id", "bands", "bitmap")
+
+
+def _involved(members: DataFrame) -> DataFrame:
+    return members.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
 
 
 def _join_blocks(
-    few: DataFrame, many: DataFrame, key: str, conditions: list[Column], how: str = "inner"
+    few: DataFrame,
+    many: DataFrame,
+    matching: LineMatching,
+    wanted: Column,
+    *exact: Column,
+    how: str,
 ) -> DataFrame:
-    """Meet each of `few`, as `a`, with all of `many` that have its key, as `b`, block by block."""
+    """Join the `wanted` pairs of `few`, as `a`, and `many`, as `b`, that may link in a bucket.
+
+    A leader's followers are divided into blocks, and each of the few meets every block.
+    """
     left = few.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     right = many.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    same_block = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in (key, "block")]
-    return left.alias("a").join(right.alias("b"), [*same_block, *conditions], how)
+    cheapest_first = [
+        *(F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("leader", "block")),
+        wanted,
+        F.col("a.bands").bitwiseAND(F.col("b.bands")) != 0,
+        matching.may_link(F.col("a.bitmap"), F.col("b.bitmap")),
+        *exact,
+    ]
+    return left.alias("a").join(right.alias("b"), cheapest_first, how)
 
 
 def _with_sets(pairs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -177,9 +203,9 @@ def _links_among_followers(
     """The pairs of components that two followers in one bucket link.
 
     Two sets differ in the same shingles as their differences from a third do. So the followers are
-    compared by how they differ from their leader, which is a fraction of their shingles. Before
-    that come parity bits: each bit in which two lines differ proves a shingle in which they do.
+    compared by how they differ from their leader, which is a fraction of their shingles.
     """
+    followers = followers.where(F.isnotnull("bitmap"))
     parts = followers.groupBy("leader", "component").count()
     divided = parts.groupBy("leader").agg(
         F.count("*").alias("parts"),
@@ -188,29 +214,17 @@ def _links_among_followers(
     )
     open_lines = followers.join(store(divided.where(F.col("parts") > 1)), "leader")
     added, lost = F.array_except("own_set", "leader_set"), F.array_except("leader_set", "own_set")
-    changed = _with_sets(open_lines, matching).select(
-        *("leader", "id", "bands", "component", "blocks"),
-        (F.col("component") != F.col("largest")).alias("stray"),
-        F.size("own_set").alias("size"),
-        F.concat(added, lost).alias("changes"),
+    rest = store(
+        _with_sets(open_lines, matching).select(
+            *("leader", "id", "bands", "bitmap", "component", "blocks"),
+            (F.col("component") != F.col("largest")).alias("stray"),
+            F.size("own_set").alias("size"),
+            F.concat(added, lost).alias("changes"),
+        )
     )
-    rest = store(changed.withColumns({name: _parity(n) for n, name in enumerate(_PARITY_WORDS)}))
-
-    sizes = F.col("a.size") + F.col("b.size")
-    proven = sum(F.bit_count(F.col(f"a.{n}").bitwiseXOR(F.col(f"b.{n}"))) for n in _PARITY_WORDS)
+    apart = ~F.col("b.stray") | (F.col("a.component") < F.col("b.component"))
     common = F.size(F.array_intersect("a.changes", "b.changes"))
-    linked = [
-        ~F.col("b.stray") | (F.col("a.component") < F.col("b.component")),
-        F.col("a.bands").bitwiseAND(F.col("b.bands")) != 0,
-        matching.is_link(sizes, proven),
-        matching.is_link(sizes, F.size("a.changes") + F.size("b.changes") - 2 * common),
-    ]
-    links = _join_blocks(rest.where("stray"), rest, "leader", linked)
+    unshared = F.size("a.changes") + F.size("b.changes") - 2 * common
+    linked = matching.is_link(F.col("a.size") + F.col("b.size"), unshared)
+    links = _join_blocks(rest.where("stray"), rest, matching, apart, linked, how="inner")
     return links.select("a.component", "b.component").toDF("one", "other").distinct()
-
-
-def _parity(word: int) -> Column:
-    """One word of the bits that the `changes` toggle, each the bit that its hash names."""
-    own = f"pmod(shiftright(shingle, 6), {len(_PARITY_WORDS)}) = {word}"
-    toggled = f"if({own}, bits ^ shiftleft(1L, int(shingle & 63)), bits)"
-    return F.expr(f"aggregate(changes, 0L, (bits, shingle) -> {toggled})")

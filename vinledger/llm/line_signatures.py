@@ -1,18 +1,15 @@
 """Character shingles of lines and their MinHash signatures, in built-in functions alone."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.llm.columns import let
-from vinledger.llm.sketches import most_differing_digits
 
 # In this encoding a shingle is found by its place, without a scan from the start of the line.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
-_SKETCH_DIGITS = 32
-_LOW_BIT_OF_EACH_DIGIT = 0x5555555555555555
+_BITMAP_WORDS = 32
 _CONTENDERS_PER_BIN = 2.5
 
 
@@ -48,15 +45,27 @@ class LineMatching:
         allowed = (100 - self.min_percent) * sizes.cast("long")
         return (100 + self.min_percent) * unshared.cast("long") <= allowed
 
-    def may_link(self, sketch: Column, other: Column) -> Column:
-        """Whether two sketches agree well enough for their lines to be compared."""
-        bits = sketch.bitwiseXOR(other)
-        digits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(_LOW_BIT_OF_EACH_DIGIT)
-        length = min(self.bands * self.band_rows, _SKETCH_DIGITS)
-        return F.bit_count(digits) <= most_differing_digits(length, self.min_percent)
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        """Each line's `id` and `bitmap`: a bit for every shingle, and their number with repeats."""
+        word = F.pmod(F.shiftright("shingle", 6), _BITMAP_WORDS).alias("word")
+        bits = F.bit_or(F.expr("shiftleft(1L, int(shingle & 63))")).alias("bits")
+        words = self._shingle_rows(lines, ["id"]).groupBy("id", word)
+        filled = (F.max(F.when(F.col("word") == n, F.col("bits"))) for n in range(_BITMAP_WORDS))
+        bitmap = F.struct(
+            F.sum("shingles").alias("shingles"), F.array(*map(F.zeroifnull, filled)).alias("words")
+        )
+        by_line = words.agg(bits, F.count("*").alias("shingles")).groupBy("id")
+        return by_line.agg(bitmap.alias("bitmap"))
+
+    def may_link(self, bitmap: Column, other: Column) -> Column:
+        """False only for lines that are not alike: a differing bit proves an unshared shingle."""
+        one, two = bitmap["words"], other["words"]
+        differing = (F.get(one, n).bitwiseXOR(F.get(two, n)) for n in range(_BITMAP_WORDS))
+        proven = sum(map(F.bit_count, differing))
+        return self.is_link(bitmap["shingles"] + other["shingles"], proven)
 
     def signatures(self, lines: DataFrame, keys: list[str]) -> DataFrame:
-        """For each `line`, known by `keys`: its `copies`, a bucket per band, and a `sketch`.
+        """For each `line`, known by `keys`: its `copies`, and its `buckets`, one for each band.
 
         This is one-permutation hashing (Li, Owen and Zhang, 2012). The high bits of a shingle's
         hash name its bin and the others are its rank there. Only the ranks that are low for the
@@ -64,23 +73,23 @@ class LineMatching:
         nearest one that has. Shingles stream through generated code, and are never shuffled.
         """
         bin_bits = max(self.bands * self.band_rows - 1, 1).bit_length()
-        wide, shingle = F.col("wide"), F.col("shingle")
+        shingle = F.col("shingle")
         rank = F.shiftrightunsigned(F.shiftleft(shingle, bin_bits), 32)
         low_for_length = int(_CONTENDERS_PER_BIN * _CHAR_BYTES * 2 ** (bin_bits + 32))
-        contenders = (
-            lines.select(*keys, F.encode("line", _ENCODING).alias("wide"))
-            .withColumn("start", F.explode(self._starts(wide)))
-            .withColumn("shingle", self._shingle(wide, F.col("start")))
-            .where((F.col("start") == 1) | (rank * F.length(wide) < low_for_length))
-        )
+        contends = (F.col("start") == 1) | (rank * F.length("wide") < low_for_length)
+        contenders = self._shingle_rows(lines, keys).where(contends)
         bins = range(self.bands * self.band_rows)
         minima = [F.min(shingle.bitwiseXOR((n << 64 - bin_bits) - 2**63)) for n in bins]
         buckets = [F.xxhash64(F.lit(n), *minima[n :: self.bands]) for n in range(self.bands)]
-        digits = [F.shiftleft(m.bitwiseAND(3), 2 * n) for n, m in enumerate(minima[:_SKETCH_DIGITS])]
         return contenders.groupBy(*keys).agg(
-            F.count_if(F.col("start") == 1).alias("copies"),
-            F.array(*buckets).alias("buckets"),
-            reduce(lambda sketch, digit: sketch.bitwiseOR(digit), digits).alias("sketch"),
+            F.count_if(F.col("start") == 1).alias("copies"), F.array(*buckets).alias("buckets")
+        )
+
+    def _shingle_rows(self, lines: DataFrame, keys: list[str]) -> DataFrame:
+        return (
+            lines.select(*keys, F.encode("line", _ENCODING).alias("wide"))
+            .withColumn("start", F.explode(self._starts(F.col("wide"))))
+            .withColumn("shingle", self._shingle(F.col("wide"), F.col("start")))
         )
 
     def _starts(self, wide: Column) -> Column:

@@ -5,8 +5,10 @@ out flat, so documents with a long common prefix become neighbours. The sort is
 range, which divides even a region with a third of all documents evenly among the tasks.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from vinledger.llm.batches import values
-from vinledger.llm.sketches import most_differing_digits
 from vinledger.llm.word_shingles import Likeness
 
 _DIGIT = np.dtype(">u2")
 _SHINGLES_AT_ONCE = 512
+# How often two sketches may make a pair that is just alike enough look unlike.
+_SCREENING_LOSS = 1e-6
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ def candidate_pairs(signed: DataFrame, likeness: Likeness, forest: Forest) -> Da
     Neighbours share a region, or stand side by side with `min_depth` digits in common. `margin`
     tells by how many digits their sketches agree more than they must.
     """
-    most_differing = most_differing_digits(forest.trees * forest.depth, likeness.min_percent)
+    most_differing = _most_differing_digits(forest.trees * forest.depth, likeness.min_percent)
 
     def pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = []
@@ -124,3 +127,10 @@ def _matrix(equally_long: pa.BinaryArray) -> np.ndarray:
     width = packed.type.byte_width
     data = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * width, packed.offset * width)
     return data.reshape(-1, width)
+
+
+def _most_differing_digits(digits: int, min_percent: int) -> int:
+    """In how many of their digits the sketches of sets with this Jaccard similarity may differ."""
+    agree = 1 - (1 - min_percent / 100) * 3 / 4
+    chances = (math.comb(digits, n) * agree**n * (1 - agree) ** (digits - n) for n in range(digits))
+    return digits - sum(so_far <= _SCREENING_LOSS for so_far in accumulate(chances))

@@ -7,20 +7,26 @@ from pyspark.sql import SparkSession
 
 from vinledger.runtime import Materialize, scratch_tables
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # A stored step no longer needs its shuffle files, so the disks hold one step's and not all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM does not compile longer methods. Spark then generates several shorter ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Materialize]:
     """Gives a function that stores a table in the shared folder until the block ends.
 
-    A stored step survives the loss of executors and no longer needs its shuffle files. Within the
-    block Spark releases those at once, so the disks hold one step's shuffles and not all of them.
+    Unlike a cache, such a table survives the loss of executors and cuts the plan short.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _SETTINGS}
     try:
+        for key, value in _SETTINGS.items():
+            spark.conf.set(key, value)
         with scratch_tables(spark) as store:
             yield store
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
