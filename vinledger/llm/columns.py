@@ -54,7 +54,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def scan(items: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(items), F.lit(1))).cast("int"))
-        return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), items, reach_back)
+        distances = F.transform(passes, lambda n: F.pow(2, n).cast("int"))
+        return F.aggregate(distances, items, reach_back)
 
     return let(values, scan)
 

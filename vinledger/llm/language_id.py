@@ -52,7 +52,7 @@ class LanguageModel:
     likelihoods: np.ndarray
 
     def mixture(self, text: str | None, penalty: Penalty = Penalty()) -> list[tuple[str, float]]:
-        """The text's languages with their shares of its bytes, largest first; none without a letter."""
+        """The languages with their shares of the bytes, largest first; none without a letter."""
         if not (self.languages and text and any(map(str.isalpha, text))):
             return []
         slots, counts = tally(_gram_slots(text))
@@ -85,7 +85,7 @@ def identify_languages(
     """Each row's `doc_id`, main language `lang_pred` and its share `score`, and all `languages`.
 
     Only the text is looked at, and every row alone. Ties go to the first language by name. If the
-    text is null or has no letter, or the model knows no language, it is `UNDETERMINED` with score 0.
+    text is null or has no letter, or the model knows no language, it is `UNDETERMINED`, score 0.
     """
 
     @F.arrow_udf("array<struct<lang: string, share: double>>")
@@ -103,7 +103,7 @@ def identify_languages(
 
 
 def _gram_slots(text: str) -> np.ndarray:
-    """The hashes of all runs of two to four bytes, in lower case and with one space between words."""
+    """The hashes of all runs of two to four bytes, in lower case with one space between words."""
     words = text.lower().encode().translate(_LETTERS_ONLY).split()
     letters = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.uint32)
     grams = [letters]

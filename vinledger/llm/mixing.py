@@ -1,9 +1,9 @@
 """Mixes sources to target weights by balanced sampling.
 
 A source's target over its size is the rate at which its documents are taken. Each is taken for the
-whole part of that rate, and once more with the fraction as its probability. The cube method (Deville
-and Tillé, "Efficient balanced sampling", 2004) turns these probabilities into decisions by random
-steps that change neither the source's expected words nor its expected documents.
+whole part of that rate, and once more with the fraction as its probability. The cube method
+(Deville and Tillé, "Efficient balanced sampling", 2004) turns these probabilities into decisions by
+random steps that change neither the source's expected words nor its expected documents.
 
 The flight runs in blocks, each of which leaves at most two documents undecided. Those are pooled
 and flown again, so no task sees more than a block of any source. The last two are landed on the

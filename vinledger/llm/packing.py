@@ -106,7 +106,7 @@ class _Stock:
         return self.lengths[fitting - 1] if fitting else None
 
     def best_pair(self, room: int) -> tuple[int, ...]:
-        """The two lengths that leave least room. Of equals, the most even: short items fill gaps."""
+        """The two lengths that leave least room; of equals the most even, to save short items."""
         best = ()
         for short in reversed(self.lengths[: bisect_right(self.lengths, room // 2)]):
             long = self.longest(room - short)

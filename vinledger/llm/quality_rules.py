@@ -39,7 +39,7 @@ RATIOS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """The range, ends included, that a count or ratio must keep in texts of `from_words` or more."""
+    """The range, ends included, that a count or ratio must keep from `from_words` words on."""
 
     name: str
     measure: str

@@ -99,8 +99,8 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 2000) -> DataFrame
     ]
     digest = F.sha1(words)
     encoded = F.base64(F.unhex(digest))
-    plain = F.translate(encoded, "+/=", "")
-    keys = [digest, encoded, F.translate(encoded, "+/=", "-_"), plain, F.upper(plain), F.lower(plain)]
+    url_safe, plain = F.translate(encoded, "+/=", "-_"), F.translate(encoded, "+/=", "")
+    keys = [digest, encoded, url_safe, plain, F.upper(plain), F.lower(plain)]
 
     def sample(styles: list[Column], is_random: bool) -> Column:
         token = F.elt(F.pmod(F.xxhash64(words), len(styles)).cast("int") + 1, *styles)

@@ -30,7 +30,8 @@ class Pattern:
 
 def span(start: Column, end: Column, kind: Column, value: Column) -> Column:
     """One span."""
-    return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), value.alias("value"))
+    fields = {"start": start, "end": end, "kind": kind, "value": value}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
 def find_spans(text: Column, patterns: Sequence[Pattern]) -> Column:

@@ -92,7 +92,8 @@ class Encoder:
     def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
         """Words of letters are told apart by their closing tokens, which saves tracking offsets."""
         if all(map(str.isalpha, words)):
-            (found,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            joined = " ".join(words)
+            (found,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
             ids = np.array(found.ids, np.uint32)
             (ends,) = self._ends_word[ids].nonzero()
             if len(ends) == len(words):

@@ -13,7 +13,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Likeness:
-    """Texts are alike if their shingles of `shingle_words` have a Jaccard index of `min_percent`."""
+    """Texts are alike from a Jaccard index of `min_percent` over shingles of `shingle_words`."""
 
     shingle_words: int = 5
     min_percent: int = 75
