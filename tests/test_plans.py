@@ -38,6 +38,14 @@ def test_reconciling_shuffles_the_shop_once_and_reads_only_what_it_needs(spark,
     assert "post_content" not in text and "average_rating" not in text
 
 
+def test_a_hot_sku_costs_the_other_shop_rows_no_second_shuffle(spark, data_dir, plan, configure):
+    configure({"spark.vinledger.hotKeyRows": 50})
+    text = plan(catalog.reconcile(exports(spark, data_dir), RANKED).joined())
+    plain, salted = text.split("\n   +- ")
+    assert plain.count("Exchange") == 4 and plain.count("hashpartitioning(sku") == 1
+    assert "_salt" in salted and "_salt" not in plain and "hashpartitioning(_lookup" not in plain
+
+
 def test_checks_on_one_table_share_a_scan(spark, data_dir, plan):
     erp, tally = export(spark, data_dir, "erp"), Tally()
     checks = {
@@ -78,7 +86,12 @@ def test_few_groups_get_their_statistics_without_a_shuffle(spark, data_dir, plan
         history.monthly_catalog_changes,
     ],
 )
-def test_no_cross_join_python_row_code_or_whole_table_window(spark, data_dir, plan, query):
-    text = plan(query(spark, data_dir))
+def test_no_cross_join_python_row_code_or_whole_table_window(
+    spark, data_dir, plan, query, monkeypatch
+):
+    frame, stored = type(spark.range(0)), []
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: stored.append(df) or write(df)))
+    text = "".join(map(plan, [query(spark, data_dir), *stored]))
     assert not re.search("Cartesian|NestedLoop|EvalPython", text)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", text)

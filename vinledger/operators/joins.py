@@ -54,17 +54,25 @@ def lookup_join(
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The facts of a hot key are spread over
     several tasks by a hash of `spread_by`, columns that tell them apart, and the key's lookup row
     is copied to each of these tasks. The salt depends on the row alone, so retried tasks agree.
-    Hot keys are counted in `facts` unless `hot` gives them; without any this is a plain join.
+    All other keys are joined plainly, and so keep the partitioning that they come with.
+    Hot keys are counted in `facts` unless `hot` gives them.
     """
     hot = find_hot_keys(facts, on) if hot is None else hot
-    on = list(on)
-    if hot.hashes:
-        # Equal keys must hash alike on both sides, whatever their types.
-        lookup = lookup.withColumns({k: F.col(k).cast(facts.schema[k].dataType) for k in on})
-        ways = F.when(F.xxhash64(*on).isin(*hot.hashes), hot.ways).otherwise(1)
-        facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        on.append("_salt")
+    if not hot.hashes:
+        return _join(facts, lookup, on, how, null_safe)
+    # Equal keys must hash alike on both sides, whatever their types.
+    lookup = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
+    is_hot = F.xxhash64(*on).isin(*hot.hashes)
+    salted = facts.where(is_hot).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), hot.ways))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hot.ways - 1)))
+    copied = lookup.where(is_hot).withColumn("_salt", every_salt)
+    plain = _join(facts.where(~is_hot), lookup.where(~is_hot), on, how, null_safe)
+    return plain.union(_join(salted, copied, [*on, "_salt"], how, null_safe))
+
+
+def _join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in on}
     matches = [
         F.equal_null(key, alias) if null_safe else F.col(key) == F.col(alias)
