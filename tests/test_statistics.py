@@ -45,6 +45,28 @@ def test_quartiles_of_a_whole_table_are_exact(spark, slice_values):
     assert tuple(statistics.quartiles(df, "value").first()) == pytest.approx(expected, rel=1e-15)
 
 
+@pytest.mark.parametrize("size", [2, 999, 1000, 1003, 30_002])
+@pytest.mark.parametrize("distinct", [3, 10**9])
+def test_quartiles_within_sketched_brackets_are_exact(spark, size, distinct):
+    df = spark.range(0, size, numPartitions=7).select((F.hash("id") % distinct / 8).alias("x"))
+    values = np.array(df.collect())
+    described = statistics.describe(df, "x").first()
+    assert [described.q1, described.q3] == np.quantile(values, [0.25, 0.75]).tolist()
+    assert described[:3] == pytest.approx((size, values.mean(), values.std()))
+
+
+def test_only_bracketed_values_are_shuffled(spark, monkeypatch):
+    exact, sizes = statistics.histogram_quartiles, []
+
+    def measuring(counts, size):
+        sizes.append(counts.count())
+        return exact(counts, size)
+
+    monkeypatch.setattr(statistics, "histogram_quartiles", measuring)
+    statistics.describe(spark.range(100_000).select(F.sin("id").alias("x")), "x")
+    assert sizes[0] < 3500
+
+
 def test_equal_prices_have_no_deviation_however_they_are_partitioned(spark):
     df = spark.range(0, 1001, numPartitions=13).select(F.lit(0.1).alias("x"))
     assert rows(statistics.moments(df, "x")) == [(1001, 0.1, 0.0, 0.0)]

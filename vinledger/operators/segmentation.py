@@ -57,16 +57,16 @@ def price_stats(df: DataFrame, column: str, rule: PremiumRule, by: Sequence[str]
     """What the rule needs, per group: `mean_price`, `stddev_price` and, for a fence, quartiles."""
     population = rule.population(df, column)
     deviation = "stddev_samp" if rule.sample_deviation else "stddev_pop"
-    stats = statistics.moments(population, column, by).select(
-        *by, F.col("mean").alias("mean_price"), F.col(deviation).alias("stddev_price")
-    )
+    figures = [*by, F.col("mean").alias("mean_price"), F.col(deviation).alias("stddev_price")]
     if rule.fence_factor is None:
-        return stats
+        return statistics.moments(population, column, by).select(*figures)
     if rule.rank_error is None:
-        quartiles = statistics.quartiles(population, column, by)
+        described = statistics.describe(population, column, by)
     else:
-        quartiles = statistics.approx_quartiles(population, column, rule.rank_error, by)
-    return side_by_side([stats, quartiles], by).withColumns(fence_columns(rule.fence_factor))
+        sketched = statistics.approx_quartiles(population, column, rule.rank_error, by)
+        described = side_by_side([statistics.moments(population, column, by), sketched], by)
+    fences = fence_columns(rule.fence_factor)
+    return described.select(*figures, *statistics.QUARTILES).withColumns(fences)
 
 
 def label(df: DataFrame, column: str, rule: PremiumRule) -> DataFrame:

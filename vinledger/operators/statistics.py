@@ -3,37 +3,77 @@
 Spark's exact `percentile` keeps every distinct value of a group in one task's memory. It is only
 given input of a bounded size here:
 
-1. The values are counted into a histogram, which shrinks prices in cents to almost nothing.
-2. A histogram that is still large is cut into value ranges. Their row counts tell which ranges
-   hold a quartile, and all values outside these are clamped to their edges. Clamping moves no
-   value across a quartile, so the result stays exact.
+1. Over a whole table, a sketch brackets each quartile while the moments are measured, and all
+   values outside the brackets are clamped to their edges.
+2. The values are counted into a histogram, which shrinks prices in cents to almost nothing.
+3. A histogram that is still large is cut into value ranges. Their row counts tell which ranges
+   hold a quartile, and the values are clamped to those.
+
+Clamping moves no value across a quartile, so the result stays exact.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinledger.operators.joins import attach_stats
+from vinledger.operators.tally import side_by_side
 from vinledger.runtime import QUARTILE_SLICE_VALUES, materialize, setting
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
+# The sketch errs by at most one such share of the rows. A bracket reaches three to either side.
+_SKETCH_ACCURACY = 500
+
 
 def moments(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """`value_count`, `mean`, `stddev_pop` and `stddev_samp` of the non-null values.
 
     Equal values have a deviation of exactly 0, which merged partial sums would only come near.
     """
+    return df.groupBy(*by).agg(*_moments(column))
+
+
+def _moments(column: str) -> list[Column]:
     count = F.count(column)
     constant = (F.min(column) == F.max(column)) & (count > 1)
-    return df.groupBy(*by).agg(
+    return [
         count.alias("value_count"),
         F.when(constant, F.min(column)).otherwise(F.avg(column)).alias("mean"),
         F.when(constant, 0.0).otherwise(F.stddev_pop(column)).alias("stddev_pop"),
         F.when(constant, 0.0).otherwise(F.stddev_samp(column)).alias("stddev_samp"),
+    ]
+
+
+def describe(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The `moments` and the `quartiles`. A whole table takes two scans, the first right away."""
+    if by:
+        return side_by_side([moments(df, column, by), quartiles(df, column, by)], by)
+    reach = 3 / _SKETCH_ACCURACY
+    shares = [share + side for share in QUARTILES.values() for side in (-reach, reach)]
+    measured = df.agg(
+        *_moments(column),
+        F.approx_count_distinct(column).alias("distinct"),
+        F.percentile_approx(column, shares, _SKETCH_ACCURACY).alias("edges"),
     )
+    (figures,) = measured.collect()
+    value, size = F.col(column), figures.distinct
+    # In a shorter column a bracket may be too narrow for the two values around its quartile.
+    if figures.value_count >= 2 * _SKETCH_ACCURACY:
+        first_low, first_high, last_low, last_high = figures.edges
+        value = (
+            F.when(value < first_low, first_low)
+            .when(value > last_high, last_high)
+            .when((value > first_high) & (value < last_low), first_high)
+            .otherwise(value)
+        )
+        size = min(size, math.ceil(figures.value_count * 16 / _SKETCH_ACCURACY))
+    exact = histogram_quartiles(histogram(df.select(value.alias(column)), column), size)
+    known = measured.drop("distinct", "edges").schema
+    constants = (F.lit(figures[f.name]).cast(f.dataType).alias(f.name) for f in known)
+    return exact.select(*constants, *QUARTILES)
 
 
 def histogram(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
