@@ -11,7 +11,8 @@ import pytest
 
 from tests import by_hand, samples
 from tests.compare import assert_same_rows, read_json, rows, run_sql
-from vinledger.models import price_tiers
+from vinledger.models import link_matching, price_tiers, titles
+from vinledger.models.training import Training
 from vinledger.queries import cleaning_sql, learning, linking_sql, pricing_sql
 from vinledger.schemas import SOURCES
 
@@ -84,6 +85,7 @@ def test_titles_predict_prices_far_better_than_the_median(spark, data_dir, tmp_p
     assert all(0 < row.predicted_price < math.inf for row in found)
     assert {row.data_role for row in found if row.estimated_revenue is not None} == {"unpriced"}
     (report,) = read_json(tmp_path / "accuracy")
+    assert report.pop("converged") and report.pop("iterations") > 0
     assert list(report.values()) == pytest.approx([len(test), error, baseline], rel=1e-3)
 
 
@@ -96,7 +98,23 @@ def test_titles_rank_premium_listings_first(spark, data_dir, tmp_path):
     area = (np.sign(premium[:, None] - ordinary[None, :]).mean() + 1) / 2
     assert area >= 0.95
     assert all(0 <= row.premium_score <= 1 for row in found)
-    assert read_json(tmp_path / "accuracy")[0]["test_auc"] == pytest.approx(area)
+    (report,) = read_json(tmp_path / "accuracy")
+    assert report["test_auc"] == pytest.approx(area) and report["converged"]
+
+
+@pytest.mark.parametrize("size", [10, 100_000])
+def test_any_input_gets_the_same_width_and_an_early_end_is_reported(spark, size, monkeypatch):
+    fit, widths = Training.fit, []
+
+    def measuring(*given):
+        model, outcome = fit(*given)
+        widths.append(model.numFeatures)
+        return model, outcome
+
+    monkeypatch.setattr(Training, "fit", measuring)
+    train = spark.range(size).selectExpr("array(string(id % 7), 'wine') words", "id + 1e0 price")
+    _, outcome = titles.fit_price_model(train, "price", Training(max_iterations=1))
+    assert widths == [2 ** Training().hash_bits] and not outcome.converged
 
 
 def test_prices_of_test_rows_do_not_reach_the_model(spark, tmp_path):
@@ -150,9 +168,13 @@ def test_links_that_are_taken_out_are_proposed_again(spark, data_dir, tmp_path):
             taken = [by_hand.integer(cell) in removed for cell in table["product_id"].to_pylist()]
             table = table.filter(pc.invert(taken))
         pq.write_table(table, tmp_path / f"{source}_export.parquet")
-    proposals = rows(learning.match_unlinked_products(spark, str(tmp_path)), "product_id", "sku")
+    found = learning.match_unlinked_products(spark, str(tmp_path)).collect()
+    proposals = [(row.product_id, row.sku) for row in found if row.status == "proposed"]
 
     links = dict(run_sql(cleaning_sql.CLEAN_LINKS, str(tmp_path))[1])
+    unlinked = [row[:2] for row in run_sql(cleaning_sql.CLEAN_ERP, str(tmp_path))[1]]
+    unlinked = sorted((product, not online) for product, online in unlinked if product not in links)
+    assert sorted((row.product_id, row.status == "offline") for row in found) == unlinked
     products, skus = map(set, zip(*proposals))
     assert len(products) == len(skus) == len(proposals)
     assert not products & links.keys() and not skus & set(links.values())
@@ -160,6 +182,30 @@ def test_links_that_are_taken_out_are_proposed_again(spark, data_dir, tmp_path):
     assert right >= 0.9 * len(products & removed.keys()) and right >= 0.75 * len(removed)
 
 
+def test_a_product_that_is_outbid_gets_its_next_choice(spark):
+    bids = {1: {"a": 0.9}, 2: {"a": 0.8, "b": 0.7}, 3: {"a": 0.8, "b": 0.6, "c": 0.5}}
+    bids[4] = {"a": 0.6}
+    candidates = spark.createDataFrame(
+        [("live", product, *bid) for product in bids for bid in bids[product].items()],
+        ["scene", "product_id", "sku", "confidence"],
+    )
+    matched = link_matching._one_to_one(candidates)
+    assert rows(matched, "product_id", "sku") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_offline_products_can_take_part_and_undated_listings_are_reported(spark, tmp_path):
+    sources = samples.catalogue([10] * 4)
+    for listing, day in zip(sources["web"], ["01", "02", "03", "32"]):
+        listing["post_date"] = f"2024-01-{day}"
+    sources["erp"][1]["onsale_web"], sources["link"] = "0", sources["link"][::2]
+    search = link_matching.Search(include_offline=True, reach=0, min_confidence=0)
+    folder = samples.write_exports(tmp_path, sources)
+    found = learning.match_unlinked_products(spark, folder, folder, search)
+    outcomes = rows(found, "product_id", "sku", "status")
+    assert outcomes == [(2, "W2", "proposed"), (4, None, "no_candidate")]
+    assert [listing["sku"] for listing in read_json(tmp_path / "undated_listings")] == ["W4"]
+
+
 @pytest.mark.parametrize("prices", [[], [10] * 6], ids=["empty", "one price"])
 def test_models_with_nothing_to_learn_from(spark, tmp_path, prices):
     sources = samples.catalogue(prices)

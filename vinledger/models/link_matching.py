@@ -4,13 +4,14 @@ The two systems share no text, but a wine gets its product id and its listing at
 time. So known links are anchors between two orders: a product whose id lies between two anchors
 most likely owns a free listing that was posted between theirs. Counting forward from one anchor,
 backward from the other, and in proportion between them each predicts one listing. A classifier
-weighs these predictions by position and by how well the title explains the ERP price.
+weighs these and their neighbours by position and by how well the title explains the ERP price.
 
 The classifier is trained and tested in a rehearsal: a copy of the catalogue in which some known
 links are hidden. The work is two sorts and some equi-joins; no pairs are enumerated.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 
 from vinledger.functions.casts import to_timestamp_day_first, to_timestamp_lenient
 from vinledger.models import titles
+from vinledger.models.training import Fit, Training
 from vinledger.operators.dedup import dedup_priority
 from vinledger.operators.joins import lookup_join
 from vinledger.operators.ordering import rank_rows
 from vinledger.operators.rows import union_all, union_labelled
 from vinledger.operators.tally import Tally
-from vinledger.runtime import materialize
+from vinledger.runtime import Tables, materialize
 
-MIN_CONFIDENCE = 0.5
+PROPOSED = "proposed"
 
 # The rehearsal hides three of twenty shares of the known links: one to train on, one to test on,
 # and one whose listings are taken away, so that the classifier also meets products without any.
@@ -34,16 +36,57 @@ _FOLDS = 20
 _TRAIN_FOLD, _TEST_FOLD, _DELISTED_FOLD = range(3)
 
 
-def propose_links(clean: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Proposals for the unlinked products that are on sale online, and their tested accuracy.
+@dataclass(frozen=True)
+class Search:
+    """Which products look for a listing, how widely, and how sure a proposal must be.
 
-    No product and no listing is proposed twice, and none that a link already names.
+    Products that are not on sale online seldom have a listing, and look for one only with
+    `include_offline`. Candidates lie up to `reach` free listings to either side of a prediction.
     """
-    listings, seekers = _catalogue(clean)
-    candidates = materialize(_candidates(listings, seekers))
-    chosen = materialize(_one_to_one(_with_confidence(candidates)))
-    rehearsed = F.col("scene") == "rehearsal"
 
+    include_offline: bool = False
+    reach: int = 1
+    min_confidence: float = 0.5
+
+    def takes_part(self) -> Column:
+        """Whether a product looks for a listing."""
+        return F.lit(self.include_offline) | (F.col("onsale_web") != 0)
+
+
+def propose_links(
+    clean: Mapping[str, DataFrame], search: Search = Search(), training: Training = Training()
+) -> Tables:
+    """The unlinked 'products', the 'undated_listings' that no order can place, and the 'accuracy'.
+
+    Every unlinked product has a `status`: 'proposed', with a listing; 'offline'; 'no_candidate', if
+    no free listing is within reach; 'unlikely', if none is likely enough; or 'outbid', if likelier
+    owners took all that are. Without a proposal, `confidence` is that of its likeliest candidate.
+    No listing is proposed twice, and none that a link already names.
+    """
+    listings, unlinked, price_fit = _catalogue(clean, training)
+    dated = listings.where(F.isnotnull("posted"))
+    candidates, fit = _with_confidence(materialize(_candidates(dated, unlinked, search)), training)
+    candidates, likely = materialize(candidates), F.col("confidence") >= search.min_confidence
+    chosen, rehearsed = _one_to_one(candidates.where(likely)), F.col("scene") == "rehearsal"
+
+    best = candidates.where(~rehearsed).groupBy("product_id")
+    best = best.agg(F.max("confidence").alias("best"))
+    listing = "sku", "post_title", "predicted_price", "confidence"
+    status = (
+        F.when(F.isnotnull("sku"), PROPOSED)
+        .when(~search.takes_part(), "offline")
+        .when(F.isnull("best"), "no_candidate")
+        .when(F.col("best") >= search.min_confidence, "outbid")
+        .otherwise("unlikely")
+    )
+    products = (
+        unlinked.join(best, "product_id", "left")
+        .join(chosen.where(~rehearsed).select("product_id", *listing), "product_id", "left")
+        .withColumn("confidence", F.coalesce("confidence", "best", F.lit(0.0)))
+        .select("product_id", "price", *listing, status.alias("status"))
+    )
+
+    undated = listings.where(F.isnull("posted") & F.isnull("fold")).select("sku", "post_title")
     tally, tested = Tally(), chosen.where(rehearsed & (F.col("fold") == _TEST_FOLD))
     hidden, proposed = tally.count(listings, F.col("fold") == _TEST_FOLD), tally.count(tested)
     correct = tally.count(tested, F.col("label") == 1)
@@ -51,13 +94,14 @@ def propose_links(clean: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]
         hidden.alias("hidden_links"),
         F.try_divide(correct, proposed).alias("precision"),
         F.try_divide(correct, hidden).alias("recall"),
-    )
-    columns = "product_id", "price", "sku", "post_title", "predicted_price", "confidence"
-    return chosen.where(~rehearsed).select(*columns), accuracy
+    ).withColumns(fit.columns() | price_fit.columns("price_model_"))
+    return {"products": products, "undated_listings": undated, "accuracy": accuracy}
 
 
-def _catalogue(clean: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The dated listings that are free or have exactly one `owner`, and the unlinked products."""
+def _catalogue(
+    clean: Mapping[str, DataFrame], training: Training
+) -> tuple[DataFrame, DataFrame, Fit]:
+    """The priced listings that are free or have exactly one `owner`, and the unlinked products."""
     erp, links = clean["erp"].select("product_id", "onsale_web", "price"), clean["link"]
     products = materialize(erp.join(links.select("product_id", "id_web"), "product_id", "full"))
     owners = products.where(F.isnotnull("id_web")).groupBy(F.col("id_web").alias("sku"))
@@ -70,15 +114,16 @@ def _catalogue(clean: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
         titles.with_words(clean["web"])
         .select("sku", "post_title", "words", seconds.alias("posted"))
         .join(owners, "sku", "left")
-        .where(F.isnotnull("posted") & (F.isnull("links") | sole_owner))
+        .where(F.isnull("links") | sole_owner)
         .withColumn("fold", F.when(sole_owner, titles.fold("sku", _FOLDS)))
     )
     taught = listings.where((F.col("fold") > _DELISTED_FOLD) & (F.col("owner.price") > 0))
-    priced = titles.fit_price_model(taught, "owner.price")(listings).drop("words", "links")
-    return materialize(priced), products.where(F.isnull("id_web")).drop("id_web")
+    predict, fit = titles.fit_price_model(taught, "owner.price", training)
+    priced = materialize(predict(listings).drop("words", "links"))
+    return priced, products.where(F.isnull("id_web")).drop("id_web"), fit
 
 
-def _candidates(listings: DataFrame, unlinked: DataFrame) -> DataFrame:
+def _candidates(listings: DataFrame, unlinked: DataFrame, search: Search) -> DataFrame:
     """For the live catalogue and the rehearsal, each product with its predicted listings."""
     fold = F.col("fold")
     scenes = {
@@ -100,8 +145,8 @@ def _candidates(listings: DataFrame, unlinked: DataFrame) -> DataFrame:
     hidden = listings.where(fold <= _DELISTED_FOLD).select("owner.*", "fold")
     rehearsed = union_all([unlinked, hidden])
     seekers = union_labelled({"live": unlinked, "rehearsal": rehearsed}, "scene")
-    on_sale = seekers.where(F.col("onsale_web") != 0)
-    predictions = materialize(_predict_slots(union_all([anchors, on_sale])))
+    in_order = union_all([anchors, seekers.where(search.takes_part())])
+    predictions = materialize(_predict_slots(in_order, search.reach))
     free = shop.where(F.col("free") == 1).drop("fold")
     paired = lookup_join(predictions, free, ["scene", "slot"], spread_by=["product_id"])
     return paired.select(
@@ -111,7 +156,7 @@ def _candidates(listings: DataFrame, unlinked: DataFrame) -> DataFrame:
     )
 
 
-def _predict_slots(products: DataFrame) -> DataFrame:
+def _predict_slots(products: DataFrame, reach: int) -> DataFrame:
     """Each product that is no anchor, with the anchors around it and the slots they point to."""
     ordered = rank_rows(products, ["scene", "product_id"], running=["anchor"])
     ordered = materialize(ordered.withColumnRenamed("running_anchor", "gap"))
@@ -127,10 +172,12 @@ def _predict_slots(products: DataFrame) -> DataFrame:
         "backward": after["slot"] + place - after["line_no"] + 1,
         "between": before["slot"] + F.ceil(share * (after["slot"] - before["slot"])),
     }
+    around = (F.sequence(F.col(name) - reach, F.col(name) + reach) for name in slots)
+    nearby = F.array_distinct(F.flatten(F.array_compact(F.array(*around))))
     return (
         lookup_join(seekers.drop("posted", "slot", "shelf"), gaps, gap, spread_by=["product_id"])
         .withColumns({"share": share, **slots})
-        .withColumn("slot", F.explode(F.array_distinct(F.array(*slots))))
+        .withColumn("slot", F.explode(nearby))
     )
 
 
@@ -139,7 +186,8 @@ def _features() -> Column:
     follows, precedes = F.col("shelf") == before["shelf"], F.col("shelf") == after["shelf"] - 1
     forward, backward = F.col("slot") == F.col("forward"), F.col("slot") == F.col("backward")
     elapsed = F.try_divide(F.col("posted") - before["posted"], after["posted"] - before["posted"])
-    flags = follows, precedes, follows & forward, precedes & backward, forward & backward
+    between = F.col("slot") == F.col("between")
+    flags = follows, precedes, follows & forward, precedes & backward, forward & backward, between
     gaps = elapsed - F.col("share"), F.log(F.abs("price")) - F.log("predicted_price")
     return F.array(
         *(flag.eqNullSafe(True).cast("double") for flag in flags),
@@ -147,20 +195,28 @@ def _features() -> Column:
     )
 
 
-def _with_confidence(candidates: DataFrame) -> DataFrame:
+def _with_confidence(candidates: DataFrame, training: Training) -> tuple[DataFrame, Fit]:
     """Add the learnt probability that a candidate is right; 0 if there was nothing to learn."""
     vectors = candidates.withColumn("features", array_to_vector(F.col("features")))
     train = vectors.where(F.col("fold").isin(_TRAIN_FOLD, _DELISTED_FOLD))
     rows, right_share = train.agg(F.count("*"), F.avg("label")).first()
     if right_share in (None, 0, 1):
-        return candidates.withColumn("confidence", F.lit(0.0))
-    model = LogisticRegression(regParam=0.1 / rows, standardization=False, maxIter=20).fit(train)
+        return candidates.withColumn("confidence", F.lit(0.0)), Fit()
+    model, fit = training.fit(LogisticRegression(regParam=0.1 / rows, standardization=False), train)
     confidence = vector_to_array(F.col("probability"))[1].alias("confidence")
-    return model.transform(vectors).select(*candidates.drop("features").columns, confidence)
+    return model.transform(vectors).select(*candidates.drop("features").columns, confidence), fit
 
 
 def _one_to_one(candidates: DataFrame) -> DataFrame:
-    """Each product's likeliest listing, unless another product is likelier to own that."""
-    likely = candidates.where(F.col("confidence") >= MIN_CONFIDENCE)
-    per_product = dedup_priority(likely, ["scene", "product_id"], [F.desc("confidence"), "sku"])
-    return dedup_priority(per_product, ["scene", "sku"], [F.desc("confidence"), "product_id"])
+    """Each listing goes to the likeliest product that asks; the others then ask for their next.
+
+    A product loses a candidate in every round, so there are no more rounds than it has candidates.
+    """
+    product, listing = ["scene", "product_id"], ["scene", "sku"]
+    asked = dedup_priority(candidates, product, [F.desc("confidence"), "sku"])
+    matched = materialize(dedup_priority(asked, listing, [F.desc("confidence"), "product_id"]))
+    waiting = candidates.join(matched, product, "left_anti")
+    left = materialize(
+        lookup_join(waiting, matched.select(*listing), listing, "left_anti", spread_by=product)
+    )
+    return matched if left.isEmpty() else matched.unionByName(_one_to_one(left))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vinledger.functions.scores import PREMIUM
 from vinledger.functions.text import title_words
+from vinledger.models.training import Fit, Training
 from vinledger.runtime import materialize
 
 TRAIN, TEST = "train", "test"
@@ -25,8 +26,6 @@ FOLDS = 5
 # Each penalty weighs as much as this many listings would.
 _PRICE_PENALTY = 1.0
 _PREMIUM_PENALTY = 1.0
-_ITERATIONS = 25
-_HASH_BITS = range(14, 21)
 
 
 def fold(key: str, folds: int = FOLDS) -> Column:
@@ -43,33 +42,38 @@ def _data_role(known: str, otherwise: str) -> Column:
     return F.when(F.isnull(known), otherwise).when(fold("sku") == 0, TEST).otherwise(TRAIN)
 
 
-def _word_hasher(rows: int) -> HashingTF:
-    bits = next((bits for bits in _HASH_BITS if 2**bits >= 2 * rows), _HASH_BITS[-1])
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=2**bits)
+def word_hasher(training: Training) -> HashingTF:
+    """Turns `words` into `features`."""
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=2**training.hash_bits)
 
 
-def fit_price_model(train: DataFrame, price: str) -> Callable[[DataFrame], DataFrame]:
+def fit_price_model(
+    train: DataFrame, price: str, training: Training
+) -> tuple[Callable[[DataFrame], DataFrame], Fit]:
     """Learn positive prices from `words`; returns a function that adds `predicted_price`.
 
     Predictions stay within the prices seen, and are 1 if there was nothing to learn from.
     """
     rows, lowest, highest = train.agg(F.count("*"), F.min(price), F.max(price)).first()
     if lowest == highest:
-        return lambda df: df.withColumn("predicted_price", F.lit(lowest or 1.0))
-    hasher = _word_hasher(rows)
-    model = LinearRegression(
-        regParam=_PRICE_PENALTY / rows, standardization=False, solver="l-bfgs", maxIter=_ITERATIONS
-    ).fit(hasher.transform(train.select("words", F.log(price).alias("label"))))
+        return lambda df: df.withColumn("predicted_price", F.lit(lowest or 1.0)), Fit()
+    hasher = word_hasher(training)
+    model, fit = training.fit(
+        LinearRegression(regParam=_PRICE_PENALTY / rows, standardization=False, solver="l-bfgs"),
+        hasher.transform(train.select("words", F.log(price).alias("label"))),
+    )
     bounded = F.least(F.greatest(F.exp("prediction"), F.lit(lowest)), F.lit(highest))
 
     def predict(df: DataFrame) -> DataFrame:
         predicted = model.transform(hasher.transform(df))
         return predicted.select(*df.columns, bounded.alias("predicted_price"))
 
-    return predict
+    return predict, fit
 
 
-def estimate_prices(web: DataFrame, priced: DataFrame) -> DataFrame:
+def estimate_prices(
+    web: DataFrame, priced: DataFrame, training: Training = Training()
+) -> tuple[DataFrame, Fit]:
     """Every listing with a `predicted_price`, and the unpriced ones with an `estimated_revenue`.
 
     A listing's `known_price` is the lowest positive one among its products in `priced`. A fifth
@@ -82,12 +86,14 @@ def estimate_prices(web: DataFrame, priced: DataFrame) -> DataFrame:
         .join(known, "sku", "left")
         .withColumn("data_role", _data_role("known_price", "unpriced"))
     )
-    predict = fit_price_model(listings.where(F.col("data_role") == TRAIN), "known_price")
+    train = listings.where(F.col("data_role") == TRAIN)
+    predict, fit = fit_price_model(train, "known_price", training)
     sales = F.col("total_sales")
     revenue = F.when(F.isnull("known_price") & (sales >= 0), F.col("predicted_price") * sales)
-    return predict(listings).select(
+    estimates = predict(listings).select(
         "sku", "known_price", "data_role", "predicted_price", revenue.alias("estimated_revenue")
     )
+    return estimates, fit
 
 
 def price_errors(estimates: DataFrame) -> DataFrame:
@@ -105,7 +111,9 @@ def price_errors(estimates: DataFrame) -> DataFrame:
     )
 
 
-def score_premium(web: DataFrame, scored: DataFrame) -> DataFrame:
+def score_premium(
+    web: DataFrame, scored: DataFrame, training: Training = Training()
+) -> tuple[DataFrame, Fit]:
     """Every listing with its `premium_score`, a probability learnt from titles and labels alone.
 
     A listing is `known_premium` if any of its products in `scored` is. A fifth of the labelled
@@ -122,15 +130,15 @@ def score_premium(web: DataFrame, scored: DataFrame) -> DataFrame:
     train = listings.where(F.col("data_role") == TRAIN).select("words", label)
     rows, premium_share = train.agg(F.count("*"), F.avg("label")).first()
     if premium_share in (None, 0, 1):
-        probability = F.lit(premium_share or 0.0)
+        probability, fit = F.lit(premium_share or 0.0), Fit()
     else:
-        hasher = _word_hasher(rows)
-        model = LogisticRegression(
-            regParam=_PREMIUM_PENALTY / rows, standardization=False, maxIter=_ITERATIONS
-        ).fit(hasher.transform(train))
+        hasher = word_hasher(training)
+        regression = LogisticRegression(regParam=_PREMIUM_PENALTY / rows, standardization=False)
+        model, fit = training.fit(regression, hasher.transform(train))
         listings = model.transform(hasher.transform(listings))
         probability = vector_to_array(F.col("probability"))[1]
-    return listings.select("sku", "known_premium", "data_role", probability.alias("premium_score"))
+    score = probability.alias("premium_score")
+    return listings.select("sku", "known_premium", "data_role", score), fit
 
 
 def premium_accuracy(predictions: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.models import forecast, link_matching, price_tiers, titles
+from vinledger.models.link_matching import Search
+from vinledger.models.training import Training
 from vinledger.operators.rows import filter_positive
 from vinledger.plans import catalog
 from vinledger.plans.cleaning import clean_sources
@@ -10,7 +12,7 @@ from vinledger.plans.presets import RANKED
 from vinledger.queries.inputs import export, exports, output_folder
 from vinledger.runtime import materialize
 from vinledger.sources import files
-from vinledger.sources.json_files import write_metrics
+from vinledger.sources.json_files import write_metrics, write_reports
 
 
 def _report(accuracy: DataFrame, output_dir: str | None) -> None:
@@ -32,21 +34,30 @@ def learn_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_missing_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training: Training = Training(),
 ) -> DataFrame:
     """A price learnt from each listing's title, and so the revenue that unpriced listings hide."""
-    estimates = materialize(titles.estimate_prices(*_listings_and_prices(spark, data_dir)))
-    _report(titles.price_errors(estimates), output_dir)
+    estimates, fit = titles.estimate_prices(*_listings_and_prices(spark, data_dir), training)
+    estimates = materialize(estimates)
+    _report(titles.price_errors(estimates).withColumns(fit.columns()), output_dir)
     return estimates
 
 
 def predict_premium_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training: Training = Training(),
 ) -> DataFrame:
     """How likely each listing is premium, so that the dearest unmatched ones are mended first."""
     web, priced = _listings_and_prices(spark, data_dir)
-    predictions = materialize(titles.score_premium(web, catalog.score(materialize(priced), RANKED)))
-    _report(titles.premium_accuracy(predictions), output_dir)
+    scored = catalog.score(materialize(priced), RANKED)
+    predictions, fit = titles.score_premium(web, scored, training)
+    predictions = materialize(predictions)
+    _report(titles.premium_accuracy(predictions).withColumns(fit.columns()), output_dir)
     return predictions
 
 
@@ -61,10 +72,18 @@ def forecast_monthly_units(
 
 
 def match_unlinked_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    search: Search = Search(),
+    training: Training = Training(),
 ) -> DataFrame:
-    """A likely shop listing, with its confidence, for ERP products that have no link at all."""
+    """Every ERP product without a link, with a likely shop listing or the reason why it has none.
+
+    Free listings that cannot be proposed, as their date does not parse, go to `undated_listings`.
+    """
     clean = clean_sources(exports(spark, data_dir), RANKED)
-    proposals, accuracy = link_matching.propose_links(clean)
-    _report(accuracy, output_dir)
-    return proposals
+    found = link_matching.propose_links(clean, search, training)
+    products = found.pop("products")
+    write_reports(found, output_folder(spark, output_dir))
+    return products
