@@ -1,12 +1,13 @@
 """Streaming jobs give the batch result whatever the arrival order, batches, stops and replays."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import samples
@@ -16,7 +17,9 @@ from vinledger.queries import streams
 from vinledger.schemas import SOURCES
 from vinledger.sources.exports import source_paths
 from vinledger.sources.merge_table import MergeTable, latest_load_wins
+from vinledger.streaming.append_log import AppendLog
 from vinledger.streaming.feeds import Pace
+from vinledger.streaming.reconciliation import MonthlyReconciliation
 from vinledger.streaming.web_winners import WebWinners
 
 MONTHLY_STREAMS = [query for query in CASES if query.__module__ == streams.__name__]
@@ -116,18 +119,62 @@ def test_a_continuous_job_takes_in_files_as_they_come(spark, tmp_path, arrive_in
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_merge_table_compacts_without_changing_its_rows(spark, tmp_path):
-    schema = StructType.fromDDL("key long, value long")
-    table = MergeTable(spark, str(tmp_path), schema, latest_load_wins(["key"]))
-    expected = {}
+def test_a_batch_neither_reads_nor_rewrites_another_month(spark, tmp_path):
+    def take_in(month, prices):
+        records = samples.in_month(samples.catalogue(prices), month)
+        staged = samples.write_exports(tmp_path / "staged", records, "monthly")
+        for source, path in source_paths(staged, "monthly").items():
+            _arrive(tmp_path / "in", f"{source}_monthly", pq.read_table(path))
+        streams.stream_monthly_reconciliation(spark, str(tmp_path / "in"), str(tmp_path))
+
+    take_in(1, [5])
+    january = {file: file.read_bytes() for file in tmp_path.glob("*/*=2025-01-01/*/*.parquet")}
+    for file in january:
+        file.write_bytes(b"unreadable, for the test")
+    take_in(2, [7])
+    assert len(january) == 4 and set(tmp_path.glob("*/*=2025-01-01/*/*.parquet")) == january.keys()
+    for file, content in january.items():
+        file.write_bytes(content)
+    assert rows(MonthlyReconciliation(spark, str(tmp_path)).revenue(), "revenue") == [(10,), (14,)]
+
+
+def test_folders_and_tombstones_stay_bounded_over_twenty_loads(spark, tmp_path):
+    schema = StructType.fromDDL("key long, value long, gone boolean")
+    table = MergeTable(spark, str(tmp_path), schema, latest_load_wins(["key"]), tombstone="gone")
     assert rows(table.read()) == []
-    for load in range(1, 8):
-        changes = {load: load, load // 2: load}
-        table.merge(spark.createDataFrame(changes.items(), schema))
-        expected |= changes
-        assert rows(table.read()) == sorted(expected.items())
-        assert len({Path(file).parent for file in table.read().inputFiles()}) == load.bit_count()
-    assert [int(folder[-1]) for folder in table.superseded_folders()] == [1, 2, 3, 5]
+    for load in range(1, 21):
+        changes = f"VALUES (-1, {load}, false), ({load}, 0, false), ({load - 1}, 0, true)"
+        table.merge(spark.sql(changes).toDF(*schema.names).to(schema))
+        assert rows(table.read(), "key", "value") == [(-1, load), (load, 0)]
+        assert len(list(tmp_path.iterdir())) <= 4
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 2
+    assert len(table.superseded_folders()) == 2
+
+
+def test_small_loads_leave_a_large_folder_and_other_writers_files_alone(spark, tmp_path):
+    schema = StructType.fromDDL("id long")
+    MergeTable(spark, str(tmp_path), schema).merge(spark.range(100_000))
+    MergeTable(spark, str(tmp_path), schema).merge(spark.range(1))
+    earlier, table = set(tmp_path.iterdir()), MergeTable(spark, str(tmp_path), schema)
+    for _ in range(3):
+        table.merge(spark.range(1))
+    assert table.read().count() == 100_004 and earlier <= set(tmp_path.iterdir())
+    assert str(min(earlier)) not in table.superseded_folders()
+    assert str(max(earlier)) in table.superseded_folders()
+
+
+def test_a_log_keeps_few_folders_and_reads_only_its_batchs_stretch(spark, tmp_path):
+    def batch(first):
+        month = F.lit(date(2025, 1, 1)).alias("export_month")
+        return spark.range(first, first + 15, numPartitions=1).toDF("row_no").select("*", month)
+
+    log = AppendLog(spark, str(tmp_path), batch(0).schema, ["row_no"])
+    for number in range(20):
+        added = log.append(batch(10 * number), number)
+    assert rows(added, "row_no") == [(n,) for n in range(195, 205)]
+    assert "GreaterThanOrEqual(row_no,190)" in added._jdf.queryExecution().executedPlan().toString()
+    assert rows(log.read(), "row_no") == [(n,) for n in range(205)]
+    assert len(list(tmp_path.glob("export_month=*/*"))) <= 5
 
 
 @pytest.mark.parametrize("base_prices", [[], [10, 10]], ids=["no deviation", "zero deviation"])

@@ -1,17 +1,23 @@
 """A keyed Parquet table that takes upserts, for clusters without a transactional table format."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
+from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vinledger.operators.dedup import dedup_priority
+from vinledger.operators.periods import distinct_periods
+from vinledger.runtime import in_parallel
 from vinledger.sources import files
 from vinledger.sources.tables import read_folders
 
 LOAD_NO = "load_no"
+_LOADS = "loads"
 _COMMITTED = "_COMMITTED"
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -22,67 +28,140 @@ def latest_load_wins(keys: Sequence[str]) -> Combine:
     return lambda rows: dedup_priority(rows, keys, [F.desc(LOAD_NO)])
 
 
+class _Folder(NamedTuple):
+    """Where the loads from `first` to `last` of one partition lie."""
+
+    partition: str
+    first: int
+    last: int
+
+    @property
+    def loads(self) -> str:
+        return f"{self.first:012d}-{self.last:012d}"
+
+    @property
+    def name(self) -> str:
+        return f"{self.partition}{_LOADS}={self.loads}"
+
+
 @dataclass(frozen=True)
 class MergeTable:
     """A table whose `combine` reduces the rows of all loads, marked by `load_no`, to one per key.
 
-    Each load is a new folder that counts only once it is marked complete, so a load that breaks
-    off leaves the table as it was. Like the carries of a binary counter, every second load takes
-    in the one before it, every fourth the three before it, and so on. Over `n` loads a row is thus
-    rewritten, and a read has to combine folders, at most log2(n) times.
+    Each load is a new folder that counts only once it is marked complete, so a load that breaks off
+    leaves the table as it was. A folder is rewritten only when the newer ones have grown to half
+    its bytes. So a small load costs what it brings, and the folders stay logarithmic in number.
+
+    With `period`, a date column that is never null, each period is such a table of its own and no
+    load touches the others. Rows flagged in the column `tombstone` delete their key, and go once
+    nothing older is left. Files are ordered by `sort_by`, so that range filters skip most of them.
 
-    There must be one writer at a time.
+    There must be one writer at a time. It clears the folders that it has written itself one load
+    after they are superseded, which gives readers time to finish.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    combine: Combine
+    combine: Combine = lambda rows: rows
+    period: str | None = None
+    tombstone: str | None = None
+    sort_by: Sequence[str] = ()
+    _written: set[_Folder] = field(default_factory=set, init=False)
 
-    def read(self) -> DataFrame:
+    def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """The current rows. Filters and semi-joins on key columns are applied before combining."""
-        loads = _covering(self.load_count())
-        stored = self._stored(loads)
-        return (self.combine(stored) if len(loads) > 1 else stored).select(*self.schema.names)
+        current = [self._current(partition) for partition in self._partitions(periods)]
+        rows = self._stored([folder for folders in current for folder in folders])
+        if any(len(folders) > 1 for folders in current):
+            rows = self.combine(rows)
+        return self._without_tombstones(rows).select(*self.schema.names)
 
     def merge(self, rows: DataFrame) -> None:
-        """Load `rows` into the table."""
-        load = self.load_count() + 1
-        rows = rows.select(*self.schema.names, F.lit(load).cast("long").alias(LOAD_NO))
-        if taken_in := _covering(load - 1) - _covering(load):
-            rows = rows.unionByName(self._stored(taken_in))
-        folder = self._folder(load)
-        files.replacing(self.combine(rows), folder).parquet(folder)
-        files.write_bytes(self.spark, files.join(folder, _COMMITTED), b"")
+        """Load `rows` into the table. With periods they are read twice, and each commits alone."""
+        partitions = self._partitions(distinct_periods(rows, self.period) if self.period else None)
+        if not partitions:
+            return
+        before = {folder for partition in partitions for folder in self._current(partition)}
+        self._clear({f for f in self._written if f.partition in partitions} - before)
+        load = max((folder.last for folder in before), default=0) + 1
+        added = [_Folder(partition, load, load) for partition in partitions]
+        numbered = rows.select(*self.schema.names, F.lit(load).cast("long").alias(LOAD_NO))
+        self._write(self.combine(numbered), added)
+        in_parallel(self.spark, *(partial(self._compact, partition) for partition in partitions))
 
     def load_count(self) -> int:
-        """How many loads are complete."""
-        for load in reversed(self._loads()):
-            if files.exists(self.spark, files.join(self._folder(load), _COMMITTED)):
-                return load
-        return 0
+        """The number of the last complete load."""
+        current = map(self._current, self._partitions())
+        return max((folder.last for folders in current for folder in folders), default=0)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new read needs, for a retention policy to clear in its own time."""
-        last = self.load_count()
-        return [self._folder(n) for n in self._loads() if n < last and n not in _covering(last)]
-
-    def _folder(self, load: int) -> str:
-        return files.join(self.path, _folder_name(load))
-
-    def _loads(self) -> list[int]:
-        names = files.list_names(self.spark, self.path, "load-*")
-        return [int(name.removeprefix("load-")) for name in names]
-
-    def _stored(self, loads: set[int]) -> DataFrame:
+        superseded = []
+        for partition in self._partitions():
+            if current := self._current(partition):
+                older = (f for f in self._folders(partition) if f.last <= current[0].last)
+                superseded += [self._path(folder) for folder in older if folder not in current]
+        return sorted(superseded)
+
+    def _compact(self, partition: str) -> None:
+        current, taken, newer_bytes = self._current(partition), 0, 0
+        for count, folder in enumerate(current, 1):
+            size = files.stored_bytes(self.spark, self._path(folder))
+            taken = count if 2 * newer_bytes >= size else taken
+            newer_bytes += size
+        if taken > 1:
+            rows = self.combine(self._stored(current[:taken]))
+            rows = self._without_tombstones(rows) if taken == len(current) else rows
+            self._write(rows, [_Folder(partition, current[taken - 1].first, current[0].last)])
+
+    def _write(self, rows: DataFrame, folders: list[_Folder]) -> None:
+        partition_by = [self.period] if self.period else []
+        ordered = rows.orderBy(*partition_by, *self.sort_by) if self.sort_by else rows
+        if self.period:
+            writer = ordered.withColumn(_LOADS, F.lit(folders[0].loads)).write
+            writer = writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+            writer.parquet(self.path, partitionBy=[self.period, _LOADS])
+        else:
+            files.replacing(ordered, self._path(*folders)).parquet(self._path(*folders))
+        for folder in folders:
+            files.write_bytes(self.spark, files.join(self._path(folder), _COMMITTED), b"")
+        self._written.update(folders)
+
+    def _clear(self, own_folders: set[_Folder]) -> None:
+        for folder in own_folders:
+            system, location = files.locate(self.spark, self._path(folder))
+            system.delete(location, True)
+            self._written.remove(folder)
+
+    def _partitions(self, periods: Iterable[date] | None = None) -> list[str]:
+        if not self.period:
+            return [""]
+        if periods is None:
+            names = files.list_names(self.spark, self.path, f"{self.period}=*")
+            return [f"{name}/" for name in names]
+        return [f"{self.period}={period}/" for period in periods]
+
+    def _folders(self, partition: str) -> list[_Folder]:
+        names = files.list_names(self.spark, files.join(self.path, partition), f"{_LOADS}=*")
+        return [_Folder(partition, *map(int, name.partition("=")[2].split("-"))) for name in names]
+
+    def _current(self, partition: str) -> list[_Folder]:
+        """The fewest complete folders that hold all loads, newest first."""
+        current = []
+        for folder in sorted(self._folders(partition), key=lambda f: (-f.last, f.first)):
+            uncovered = not current or folder.last < current[-1].first
+            if uncovered and files.exists(self.spark, files.join(self._path(folder), _COMMITTED)):
+                current.append(folder)
+        return current
+
+    def _path(self, folder: _Folder) -> str:
+        return files.join(self.path, folder.name)
+
+    def _stored(self, folders: Iterable[_Folder]) -> DataFrame:
         schema = StructType(list(self.schema)).add(LOAD_NO, "long")
-        return read_folders(self.spark, self.path, [*map(_folder_name, loads)], schema)
-
-
-def _folder_name(load: int) -> str:
-    return f"load-{load:012d}"
-
+        names = [folder.name for folder in folders]
+        return read_folders(self.spark, self.path, names, schema).select(*schema.names)
 
-def _covering(load: int) -> set[int]:
-    """The loads whose folders together hold the table as it was after `load`."""
-    return {load >> bit << bit for bit in range(load.bit_length())}
+    def _without_tombstones(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(self.tombstone)) if self.tombstone else rows

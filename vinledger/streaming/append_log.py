@@ -2,53 +2,53 @@
 
 Spark's streaming deduplication needs a watermark to forget anything, and sends all copies of a row
 to one task. Here copies within a batch are merged in the map tasks, and the table itself is the
-memory of earlier batches. A copy has its original's month, so only a batch's months are looked at.
+memory of earlier batches. A copy has its original's month and `row_no`, and the files are ordered
+by these, so a batch reads only the stretch of each month that it brings itself.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import operator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vinledger.operators.periods import distinct_periods
-from vinledger.schemas import MONTH
-from vinledger.sources.tables import read_partitions
+from vinledger.runtime import scratch_tables
+from vinledger.schemas import MONTH, POSITION
+from vinledger.sources.merge_table import MergeTable
 
 
-@dataclass(frozen=True)
 class AppendLog:
-    """A Parquet table divided by `export_month` and `batch`. Rows with equal `keys` are copies."""
+    """A Parquet table divided by `export_month`. Rows with equal `keys` are copies."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: list[str]
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+        self._columns, self._keys = schema.names, keys
+        with_batch = StructType(list(schema)).add("batch", "long")
+        self._table = MergeTable(spark, path, with_batch, period=MONTH, sort_by=[POSITION])
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return those of `rows` that no earlier batch has brought.
 
-        `rows` is read more than once. A batch that is replayed replaces its own partitions.
+        `rows` is read more than once. A batch that is replayed adds only what it has not yet.
         """
-        months = distinct_periods(rows, MONTH)
-        new = rows.select(*self.schema.names).distinct()
-        earlier = self._stored(months).where(F.col("batch") < batch_id)
-        # A small batch is broadcast here, so that the month's other rows are not shuffled.
-        known = earlier.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
-        (
-            new.join(known, self.keys, "left_anti")
-            .withColumn("batch", F.lit(batch_id))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=[MONTH, "batch"])
-        )
-        return self._stored(months).where(F.col("batch") == batch_id).select(*self.schema.names)
+        stretches = rows.groupBy(MONTH).agg(F.min(POSITION), F.max(POSITION)).dropna().collect()
+        # A small batch is broadcast here, so that the stretch's other rows are not shuffled.
+        brought = rows.select(*self._keys).distinct()
+        known = self._within(stretches).join(brought, self._keys, "left_semi")
+        new = rows.select(*self._columns).distinct().join(known, self._keys, "left_anti")
+        with scratch_tables(rows.sparkSession) as materialize:
+            self._table.merge(materialize(new.withColumn("batch", F.lit(batch_id).cast("long"))))
+        return self._within(stretches).where(F.col("batch") == batch_id).select(*self._columns)
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return self._stored().select(*self.schema.names)
+        return self._table.read().select(*self._columns)
 
-    def _stored(self, months: Sequence[date] | None = None) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch", "long")
-        return read_partitions(self.spark, self.path, MONTH, months, schema)
+    def _within(self, stretches: list[tuple[date, int, int]]) -> DataFrame:
+        inside = (
+            (F.col(MONTH) == month) & F.col(POSITION).between(first, last)
+            for month, first, last in stretches
+        )
+        months = [month for month, *_ in stretches]
+        return self._table.read(months).where(reduce(operator.or_, inside, F.lit(False)))

@@ -1,5 +1,6 @@
 """Hourly figures on the three incoming feeds."""
 
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from vinledger.runtime import scratch_tables
 from vinledger.schemas import MONTH, POSITION
 from vinledger.sources.exports import SourcePaths
 from vinledger.sources.merge_table import MergeTable
+from vinledger.streaming.append_log import AppendLog
 from vinledger.streaming.feeds import StreamJob, read_monthly_feed
 
 _FIGURES = ("row_count", "missing_key_rows", "late_rows")
@@ -38,7 +40,7 @@ class DeliveryMetrics(StreamJob):
 
     def hours(self) -> DataFrame:
         """One row per source and clock hour in which a row was received."""
-        return self._hours().read()
+        return self._hours.read()
 
     def _arrivals(self, source: str, path: str) -> DataFrame:
         rules = RANKED.sources[source]
@@ -48,18 +50,22 @@ class DeliveryMetrics(StreamJob):
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         # Every batch makes one load, so a replayed batch whose counts are in is not added again.
-        if self._hours().load_count() > batch_id:
+        if self._hours.load_count() > batch_id:
             return
-        arrivals = self._log("arrivals", _ARRIVALS, ["source_name", POSITION])
         with scratch_tables(self.spark) as materialize:
-            new = arrivals.append(materialize(batch), batch_id)
+            new = self._counted.append(materialize(batch), batch_id)
         counts = new.groupBy("source_name", F.window("received_at", "1 hour")).agg(
             F.count("*").alias("row_count"),
             F.count_if("missing_key").alias("missing_key_rows"),
             F.count_if(is_late()).alias("late_rows"),
         )
-        self._hours().merge(counts.withColumn("window_start", F.col("window.start")))
+        self._hours.merge(counts.withColumn("window_start", F.col("window.start")))
 
+    @cached_property
+    def _counted(self) -> AppendLog:
+        return self._log("arrivals", _ARRIVALS, ["source_name", POSITION])
+
+    @cached_property
     def _hours(self) -> MergeTable:
         return self._table("hours", _HOURS, _add_up)
 

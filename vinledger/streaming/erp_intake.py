@@ -1,6 +1,6 @@
 """Intake of ERP rows as they arrive."""
 
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -35,23 +35,25 @@ class ErpIntake(StreamJob):
 
     def accepted(self) -> DataFrame:
         """The complete rows so far, typed."""
-        return self._accepted().read()
+        return self._accepted.read()
 
     def quarantined(self) -> DataFrame:
         """The incomplete rows so far, typed as far as possible and with their `raw_cells`."""
-        return self._quarantine().read()
+        return self._quarantine.read()
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_tables(self.spark) as materialize:
             rows, incomplete = materialize(batch), F.col("incomplete")
             in_parallel(
                 self.spark,
-                partial(self._accepted().append, rows.where(~incomplete), batch_id),
-                partial(self._quarantine().append, rows.where(incomplete), batch_id),
+                partial(self._accepted.append, rows.where(~incomplete), batch_id),
+                partial(self._quarantine.append, rows.where(incomplete), batch_id),
             )
 
+    @cached_property
     def _accepted(self) -> AppendLog:
         return self._log("accepted", _ACCEPTED, [POSITION])
 
+    @cached_property
     def _quarantine(self) -> AppendLog:
         return self._log("quarantine", _QUARANTINED, [POSITION])

@@ -79,8 +79,9 @@ class StreamJob:
     def _path(self, *names: str) -> str:
         return files.join(self.output_dir, *names)
 
-    def _table(self, name: str, schema: str, combine: Combine) -> MergeTable:
-        return MergeTable(self.spark, self._path(name), StructType.fromDDL(schema), combine)
+    def _table(self, name: str, schema: str, combine: Combine, **options) -> MergeTable:
+        columns = StructType.fromDDL(schema)
+        return MergeTable(self.spark, self._path(name), columns, combine, **options)
 
     def _log(self, name: str, schema: str, keys: list[str]) -> AppendLog:
         return AppendLog(self.spark, self._path(name), StructType.fromDDL(schema), keys)

@@ -1,5 +1,6 @@
 """Alerts on incoming ERP prices that the last full run would have called premium."""
 
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -37,15 +38,19 @@ class PremiumAlerts(StreamJob):
             # A stream-to-table join could not salt a product that floods the feed.
             with scratch_tables(self.spark) as materialize:
                 new = materialize(batch.distinct())
-                known = lookup_join(new, segments, ["product_id"], "left", spread_by=[POSITION])
-                self._alerts().append(materialize(known), batch_id)
+                # A small batch is broadcast here, so that the other products are not shuffled.
+                alerted = new.select("product_id").distinct()
+                concerned = segments.join(alerted, "product_id", "left_semi")
+                known = lookup_join(new, concerned, ["product_id"], "left", spread_by=[POSITION])
+                self._alerts.append(materialize(known), batch_id)
 
         columns = POSITION, MONTH, "product_id", "price", "z_score"
         return self._launch(premium.select(*columns), take_in)
 
     def alerts(self) -> DataFrame:
         """All alerts so far, each with the product's `base_segment` in the full run."""
-        return self._alerts().read()
+        return self._alerts.read()
 
+    @cached_property
     def _alerts(self) -> AppendLog:
         return self._log("alerts", _SCHEMA, [POSITION])

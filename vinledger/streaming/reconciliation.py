@@ -2,11 +2,12 @@
 
 A stream-to-stream join can only append, but here a late row can replace a winner and so change or
 withdraw earlier results. Each batch therefore updates a stored table of winners per source, and
-then works out again just the products that its rows concern. Every step gives the same result
+then works out again just the products that its rows concern. All tables are divided by month, and
+a batch neither reads nor rewrites a month that it has no rows of. Every step gives the same result
 when it is repeated, so a batch may break off anywhere.
 """
 
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -55,30 +56,34 @@ class MonthlyReconciliation(StreamJob):
 
     def revenue(self) -> DataFrame:
         """One row per month and product that currently joins and has a usable revenue."""
-        return self._revenue().read().where(~F.col("deleted")).drop("deleted")
+        return self._revenue.read().drop("deleted")
 
     def _update(self, rows: DataFrame, materialize: Materialize) -> None:
         arrived = {name: rows.where(F.col("source_name") == name) for name in SOURCES}
-        tables = {name: self._winners(name) for name in SOURCES}
         months, *_ = in_parallel(
             self.spark,
             partial(distinct_periods, rows, MONTH),
-            *(partial(tables[name].merge, arrived[name]) for name in SOURCES),
+            *(partial(self._winners[name].merge, arrived[name]) for name in SOURCES),
         )
-        winners = {name: t.read().where(F.col(MONTH).isin(months)) for name, t in tables.items()}
+        winners = {name: table.read(months) for name, table in self._winners.items()}
         concerned = materialize(_concerned_products(arrived, winners["link"]))
         links = materialize(winners["link"].join(concerned, _PRODUCT, "left_semi"))
         changes = concerned.join(_revenue_of(links, winners), _PRODUCT, "left")
-        self._revenue().merge(changes.withColumn("deleted", F.isnull("revenue")))
-
-    def _winners(self, source: str) -> MergeTable:
-        rules = RANKED.sources[source]
-        best = partial(dedup_priority, keys=[MONTH, rules.key], order_by=preference(rules))
-        schema = f"export_month date, row_no long, {_WINNER_COLUMNS[source]}"
-        return self._table(f"{source}_winners", schema, best)
-
+        self._revenue.merge(materialize(changes.withColumn("deleted", F.isnull("revenue"))))
+
+    @cached_property
+    def _winners(self) -> dict[str, MergeTable]:
+        tables = {}
+        for source, rules in RANKED.sources.items():
+            best = partial(dedup_priority, keys=[MONTH, rules.key], order_by=preference(rules))
+            schema = f"export_month date, row_no long, {_WINNER_COLUMNS[source]}"
+            tables[source] = self._table(f"{source}_winners", schema, best, period=MONTH)
+        return tables
+
+    @cached_property
     def _revenue(self) -> MergeTable:
-        return self._table("revenue", _REVENUE_SCHEMA, latest_load_wins(_PRODUCT))
+        latest = latest_load_wins(_PRODUCT)
+        return self._table("revenue", _REVENUE_SCHEMA, latest, period=MONTH, tombstone="deleted")
 
 
 def _concerned_products(arrived: Tables, links: DataFrame) -> DataFrame:

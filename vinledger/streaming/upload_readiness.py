@@ -1,5 +1,6 @@
 """Which uploads have their three usable workbooks, as files come in."""
 
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -44,11 +45,12 @@ class UploadReadiness(StreamJob):
                 {"waiting_for": waiting, "ready": ready, "ready_at": F.when(ready, last_arrival)}
             )
         )
-        return self._launch(state, lambda batch, _: self._uploads().merge(batch))
+        return self._launch(state, lambda batch, _: self._uploads.merge(batch))
 
     def uploads(self) -> DataFrame:
         """One row per upload, with the sources that it is still `waiting_for`."""
-        return self._uploads().read()
+        return self._uploads.read()
 
+    @cached_property
     def _uploads(self) -> MergeTable:
         return self._table("uploads", _SCHEMA, latest_load_wins(["upload_id"]))

@@ -1,6 +1,6 @@
 """The current best shop row of every sku."""
 
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -30,12 +30,13 @@ class WebWinners(StreamJob):
     def start(self, web_path: str) -> Self:
         """Start reading the shop feed."""
         rows = valid_rows(read_monthly_feed(self.spark, "web", web_path, self.pace), _RULES)
-        return self._launch(rows, lambda batch, _: self._winners().merge(batch))
+        return self._launch(rows, lambda batch, _: self._winners.merge(batch))
 
     def winners(self) -> DataFrame:
         """One row per sku."""
-        return self._winners().read()
+        return self._winners.read()
 
+    @cached_property
     def _winners(self) -> MergeTable:
         best = partial(dedup_priority, keys=["sku"], order_by=[F.desc(MONTH), *preference(_RULES)])
         return self._table("winners", _SCHEMA, best)
