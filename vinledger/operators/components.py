@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.operators.joins import lookup_join
-from vinledger.runtime import materialize
+from vinledger.runtime import Materialize, materialize, scratch_tables
 
 # A task collapses this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 200
@@ -25,24 +25,27 @@ _BATCHES_AT_ONCE = 200
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each `node` that is not the lowest of its component, with that lowest id as `component`."""
-    graph = _collapse(
-        edges.where(F.col(one) != F.col(other)).select(
-            F.greatest(one, other).cast("long").alias("node"),
-            F.least(one, other).cast("long").alias("parent"),
-        )
+    downward = edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).cast("long").alias("node"),
+        F.least(one, other).cast("long").alias("parent"),
     )
-    while not _is_settled(graph):
-        graph = _collapse(_small_star(materialize(_large_star(graph))))
-    return graph.withColumnRenamed("parent", "component")
+    with scratch_tables(edges.sparkSession) as store:
+        graph = _collapse(downward, store)
+        while not _is_settled(graph):
+            graph = _collapse(_small_star(store(_large_star(graph, store))), store)
+        return materialize(graph.withColumnRenamed("parent", "component"))
 
 
 def _lowest_parents(graph: DataFrame) -> DataFrame:
     return graph.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(graph: DataFrame) -> DataFrame:
-    """Point every edge at its parent's lowest parent."""
-    above = _lowest_parents(graph).withColumnRenamed("node", "parent")
+def _large_star(graph: DataFrame, store: Materialize) -> DataFrame:
+    """Point every edge at its parent's lowest parent.
+
+    With those stored, adaptive execution can split the stars that are too small to be salted.
+    """
+    above = store(_lowest_parents(graph)).withColumnRenamed("node", "parent")
     joined = lookup_join(graph, above, ["parent"], "left", spread_by=["node"])
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
@@ -63,9 +66,9 @@ def _is_settled(graph: DataFrame) -> bool:
     return uses.where(F.col("has_parent") & (F.col("edges") > 1)).count() == 0
 
 
-def _collapse(graph: DataFrame) -> DataFrame:
+def _collapse(graph: DataFrame, store: Materialize) -> DataFrame:
     neighbours = graph.repartitionByRange("node", "parent").sortWithinPartitions("node", "parent")
-    return materialize(neighbours.mapInArrow(_local_stars, "node long, parent long"))
+    return store(neighbours.mapInArrow(_local_stars, "node long, parent long"))
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

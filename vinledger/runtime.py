@@ -100,8 +100,14 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of rows that are costly to parse but lie in only a few files."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores, key)
+    """Share out rows that are costly to parse but too few bytes for a scan to use every core.
+
+    A stream's size is not known beforehand, so it gets the session's number of shuffle partitions.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
+    size = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return df if size >= cores * task_bytes else df.repartition(cores, key)
