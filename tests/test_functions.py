@@ -153,3 +153,18 @@ def test_money_is_added_exactly(spark, amounts, total):
 def test_names_where_lists_true_conditions_alphabetically(spark):
     conditions = {"z": F.lit(True), "a": F.lit(True), "f": F.lit(False), "n": F.lit(None) == 1}
     assert spark.range(1).select(lists.names_where(conditions)).first()[0] == ["a", "z"]
+
+
+def test_further_date_formats_only_add_dates(spark):
+    formats = ["dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm", "yyyy-dd-MM"]
+    expected = {
+        "2024-02-03": datetime(2024, 2, 3),
+        "2024-13-03": datetime(2024, 3, 13),
+        f"{NO_BREAK}03/02/2024 10:00\n": datetime(2024, 2, 3, 10),
+        "02/13/2024 10:00": datetime(2024, 2, 13, 10),
+        "14/03/2021 02:30": datetime(2021, 3, 14, 2, 30),
+    }
+    impossible = "31/02/2024 10:00", "01/01/2024 24:00", "01/01/0000 10:00", "01/01/+99999999 10:00"
+    expected |= dict.fromkeys([None, "", "01/01/2024 10:00 h", *impossible])
+    found = evaluate(spark, lambda cell: casts.to_timestamp_lenient(cell, formats), expected)
+    assert found == expected

@@ -7,6 +7,7 @@ cells pay for stripping and range checks.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ _SHORT_DECIMAL = r"^-?[0-9]{1,18}+(?:\.[0-9]++)?\z"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _EURO_AMOUNT = r"([0-9]{1,9}(?:[.,][0-9]{1,2})?)\s*+€?"
 _TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
+_SIGNED_YEAR = r"(?:\+|(?<![0-9A-Za-z])-)[0-9]{6}"
 _DAY_FIRST = r"([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})"
 
 
@@ -58,10 +60,21 @@ def to_long(cell: Column) -> Column:
     )
 
 
-def to_timestamp_lenient(cell: Column) -> Column:
-    """A real `yyyy-MM-dd` date with an optional `HH:mm:ss`, as a timestamp without zone."""
+def to_timestamp_lenient(cell: Column, formats: Sequence[str] = ()) -> Column:
+    """A real `yyyy-MM-dd` date with an optional `HH:mm:ss`, as a timestamp without zone.
+
+    Any other cell is stripped and read by the first of Spark's datetime `formats` that fits all
+    of it, so a further format never changes a date that was read without it.
+    """
     text = F.when(cell.rlike(rf"^{_TIMESTAMP}\z"), cell)
-    return text.when(cell.rlike(_padded(_TIMESTAMP)), _unpadded(cell)).try_cast("timestamp_ntz")
+    usual = text.when(cell.rlike(_padded(_TIMESTAMP)), _unpadded(cell)).try_cast("timestamp_ntz")
+    return F.coalesce(usual, *(_by_format(_unpadded(cell), pattern) for pattern in formats))
+
+
+def _by_format(text: Column, pattern: str) -> Column:
+    """Only the zoned parser has a lenient form, and even that fails on a year of six digits."""
+    zoned = F.when(~text.rlike(_SIGNED_YEAR), F.try_to_timestamp(text, F.lit(pattern)))
+    return F.when(F.year(zoned).between(1, 9999), F.to_timestamp_ntz(text, F.lit(pattern)))
 
 
 def to_timestamp_day_first(cell: Column) -> Column:
