@@ -6,7 +6,9 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from vinledger.sources.publishing import current_exports
 
 # Settings that make small data go the ways of large data: salting, sliced quartiles, many tasks.
 LARGE_DATA_PLANS = {
@@ -53,6 +55,11 @@ def read_json(folder: Path) -> list[dict]:
     return [json.loads(line) for text in texts for line in text.split("\n") if line]
 
 
+def exported(output_dir: Path, name: str = "") -> Path:
+    """One of the exports that a job has published last."""
+    return Path(current_exports(SparkSession.active(), str(output_dir)), name)
+
+
 def _plain(value: object) -> object:
     """Structs, lists and JSON summaries as nested tuples."""
     if isinstance(value, str) and value.startswith('{"comparison"'):

@@ -137,6 +137,20 @@ def test_files_are_ordered_marked_and_replaced(spark, tmp_path, as_if_large, mon
         assert set(rows(marks, "file_has_bom")) == {(bom,)}
 
 
+@pytest.mark.parametrize("bom", [False, True])
+def test_marks_are_found_in_a_store_that_only_spark_opens(spark, tmp_path, configure, bom):
+    configure({f"fs.viewfs.mounttable.store{int(bom)}.link./in": tmp_path.as_uri()})
+    texts = spark.range(3).select(F.lit("é\r\n").alias("text"))
+    csv_files.write_csv(texts, str(tmp_path / "csv"), bom=bom)
+    marks = csv_files.byte_order_marks(spark, f"viewfs://store{int(bom)}/in/csv")
+    assert set(rows(marks, "file_has_bom")) == {(bom,)}
+
+
+def test_a_mark_is_never_written_inside_quotes(spark, tmp_path):
+    with pytest.raises(ValueError, match="first column"):
+        csv_files.write_csv(spark.range(1).toDF("a,b"), str(tmp_path), bom=True)
+
+
 def test_ordered_files_stay_within_the_numbers_that_sort(spark, tmp_path, as_if_large, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_ORDERED_PARTS", 3)
     csv_files.write_csv(spark.range(200).repartition(5), str(tmp_path), ["id"])

@@ -1,6 +1,7 @@
 """What the whole jobs store, report and export, and how they stop, rerun and resume."""
 
 import csv
+import os
 import re
 from dataclasses import replace
 from datetime import date
@@ -12,12 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import read_json, rows
+from tests.compare import exported, read_json, rows
 from vinledger import cli
+from vinledger.operators.linking import Bridge
 from vinledger.operators.quality import GateFailed
 from vinledger.plans import first_seen_job, gated_job, gated_stages, monthly, ranked_job
+from vinledger.plans.checkpoints import StageCheckpoints
 from vinledger.plans.erp_master import ErpMaster
-from vinledger.queries import quality, transfers
+from vinledger.queries import history, linking, pricing, quality, transfers
 from vinledger.queries.inputs import export
 from vinledger.schemas import SOURCES
 from vinledger.sources import workbooks
@@ -86,10 +89,10 @@ def test_the_recommended_job_reports_exports_and_replaces(spark, deliver, out):
     assert list(read_json(out / "reports/findings")[0].values()) == [1, 0, 0, 2, 1]
     failed = [c["check_name"] for c in read_json(out / "reports/quality") if not c["passed"]]
     assert failed == ["erp_price_sign"]
-    assert _workbook_column(spark, out / "exports/consolidation", "product_id") == [*range(1, 12)]
-    assert _workbook_column(spark, out / "exports/revenue", "unit_price") == PRICES[::-1]
-    assert _csv_column(out / "exports/premium", "product_id") == ["10"]
-    assert _csv_column(out / "exports/ordinary", "product_id") == list("987654321")
+    assert _workbook_column(spark, exported(out, "consolidation"), "product_id") == [*range(1, 12)]
+    assert _workbook_column(spark, exported(out, "revenue"), "unit_price") == PRICES[::-1]
+    assert _csv_column(exported(out, "premium"), "product_id") == ["10"]
+    assert _csv_column(exported(out, "ordinary"), "product_id") == list("987654321")
 
 
 def test_a_failed_gate_stops_the_recommended_job_before_export(spark, deliver, out, monkeypatch):
@@ -106,6 +109,22 @@ def test_a_failed_gate_stops_the_recommended_job_before_export(spark, deliver, o
     with pytest.raises(GateFailed):
         monthly.backfill(spark, deliver(_months(m1=PRICES), "monthly"), str(out))
     assert not (out / "scores").exists()
+    with pytest.raises(GateFailed):
+        quality.ranked_quality_report(spark, str(out.with_name("in")), enforce=True)
+
+
+@pytest.mark.parametrize("job", [ranked_job, first_seen_job, gated_job])
+def test_one_broken_export_leaves_the_earlier_set_whole(spark, deliver, out, monkeypatch, job):
+    def break_down(*_):
+        raise OSError("made-up storage failure")
+
+    options = {"retry_seconds": 0} if job is gated_job else {}
+    job.run(spark, deliver(samples.catalogue(PRICES)), str(out), **options)
+    earlier, published = exported(out), _snapshot(out / "exports")
+    monkeypatch.setattr(job, "write_workbooks", break_down)
+    with pytest.raises(OSError, match="made-up"):
+        job.run(spark, deliver(samples.catalogue([1, 2])), str(out), **options)
+    assert exported(out) == earlier and _snapshot(out / "exports") == published
 
 
 def test_typed_parquet_without_row_numbers_is_read_in_file_order(spark, deliver, out):
@@ -132,9 +151,9 @@ def test_the_classic_job_reports_what_it_finds_and_goes_on(spark, deliver, out):
     assert read_json(out / "reports/summary")[0]["total_revenue"] == 432
     assert sum(source["identical_rows"] for source in read_json(out / "reports/duplicates")) == 1
     assert read_json(out / "reports/missing_values")
-    assert sorted(_workbook_column(spark, out / "exports/consolidation", "price")) == PRICES
-    assert _workbook_column(spark, out / "exports/revenue", "unit_price") == PRICES[::-1]
-    assert {path.read_bytes()[:3] for path in out.glob("exports/*/*.csv")} == {b"\xef\xbb\xbf"}
+    assert sorted(_workbook_column(spark, exported(out, "consolidation"), "price")) == PRICES
+    assert _workbook_column(spark, exported(out, "revenue"), "unit_price") == PRICES[::-1]
+    assert {path.read_bytes()[:3] for path in exported(out).glob("*/*.csv")} == {b"\xef\xbb\xbf"}
 
 
 def test_staging_tables_are_replaced_from_another_session(spark, tmp_path, out):
@@ -152,12 +171,15 @@ def test_the_audited_job_publishes_only_when_every_gate_passes(spark, deliver, o
     sources = deliver(samples.catalogue(PRICES))
     run = gated_job.run(spark, sources, str(out), expected={"ca_total": 1})
     assert {status for (status,) in rows(run.stage_status(), "status")} == {"passed"}
-    assert _csv_column(out / "exports/premium", "sku") == ["W10"]
-    assert len(_csv_column(out / "exports/revenue", "shipping_class")) == 10
-    assert sorted(_workbook_column(spark, out / "exports/consolidation", "price")) == PRICES
-    assert _csv_column(out / "exports/dashboard", "actual") == [*["10.0"] * 5, "432.0", "1.0"]
-    (summary,) = read_json(out / "exports/summary")
+    assert _csv_column(exported(out, "premium"), "sku") == ["W10"]
+    assert len(_csv_column(exported(out, "revenue"), "shipping_class")) == 10
+    assert sorted(_workbook_column(spark, exported(out, "consolidation"), "price")) == PRICES
+    assert _csv_column(exported(out, "dashboard"), "actual") == [*["10.0"] * 5, "432.0", "1.0"]
+    (summary,) = read_json(exported(out, "summary"))
     assert summary["comparison"][5] == {"metric": "ca_total", "expected": 1, "actual": 432}
+    stored = {path.parent.name: pq.read_schema(path) for path in out.glob("tables/*/*.parquet")}
+    wide = {name for name, schema in stored.items() if "post_title" in schema.names}
+    assert wide == {"web_clean", "merged"}
     (audit_dir,) = (out / "audit").iterdir()
     assert read_json(audit_dir / "input_manifest")[0]["liaison.xlsx"]["rows"] == 10
     assert len(read_json(audit_dir / "gates")) == 13
@@ -209,12 +231,36 @@ def test_a_resumed_job_trusts_only_whole_outputs_of_the_same_inputs(spark, deliv
     assert rows(resumed.scored_products(), "price") == [(price,) for price in PRICES]
 
     published = _snapshot(out / "exports")
-    assert len(gated_job.run(spark, sources, str(out)).reused) == 8
+    later = {"revenue", "price_stats", "premium", "ordinary"}
+    assert gated_job.run(spark, sources, str(out)).reused == resumed.reused | later
     assert _snapshot(out / "exports") == published
 
     changed = gated_job.run(spark, deliver(samples.catalogue([1, 2])), str(out))
     assert not changed.reused
-    assert sorted(_csv_column(out / "exports/ordinary", "price")) == ["1.0", "2.0"]
+    assert sorted(_csv_column(exported(out, "ordinary"), "price")) == ["1.0", "2.0"]
+
+
+def test_a_changed_cell_is_noticed_at_equal_size_and_time(spark, deliver, out):
+    sizes = set()
+    for price in (12, 17):
+        sources = deliver(samples.catalogue([10, price, 90]))
+        for path in sources.values():
+            os.utime(path, (0, 0))
+        sizes.add(os.path.getsize(sources["erp"]))
+        run = gated_job.run(spark, sources, str(out), stop_after="cleaning")
+        assert not run.reused and (price,) in rows(run.tables["erp_clean"], "price")
+    assert len(sizes) == 1
+
+
+def test_an_error_that_cannot_heal_is_not_tried_again(spark, out):
+    errors = [FileExistsError("made up")] * 2
+
+    def work():
+        raise errors.pop()
+
+    with pytest.raises(FileExistsError):
+        StageCheckpoints(spark, str(out), "inputs").complete("stage", work)
+    assert errors
 
 
 @pytest.mark.parametrize("breaks", [3, 4])
@@ -282,21 +328,27 @@ def test_the_command_line_runs_jobs_on_workbooks(spark, tmp_path, out, capsys):
     assert cli.main(["gated", *options]) == cli.EXIT_GATE_FAILED
     assert "negative_revenue" in capsys.readouterr().err
     assert cli.main(["ranked", *options]) == 0
-    assert _csv_column(out / "exports/premium", "sku") == ["W10"]
+    assert _csv_column(exported(out, "premium"), "sku") == ["W10"]
 
 
 def test_the_audited_job_carries_any_column_of_a_workbook(spark, tmp_path, out):
     sources = samples.catalogue([1, 2])
-    for listing in sources["web"]:
-        listing |= {"Vol. (cl)": "75", "summary": "dry", "SUMMARY": "ignored"}
+    first, second = sources["web"]
+    first |= {"Vol. (cl)": "75", "Note": "dry", "NOTE": "red", "row_no": "A", "segment": "bio"}
+    second |= {"note": "sweet", "Price": "dear", "Vol. (cl)": "75"}
+    (tmp_path / "web 2.xlsx").write_bytes(samples.source_workbook("web", [second]))
     options = ["--output", str(out), "--expect", "merged_rows=3"]
-    for source, records in sources.items():
+    for source, records in (sources | {"web": [first]}).items():
         (tmp_path / f"{source} 1.xlsx").write_bytes(samples.source_workbook(source, records))
         options += [f"--{source}", str(tmp_path / f"{source}*.xlsx")]
     assert cli.main(["gated", *options]) == 0
-    assert _workbook_column(spark, out / "exports/consolidation", "Vol. (cl)") == [75, 75]
-    assert _csv_column(out / "exports/ordinary", "summary") == ["dry", "dry"]
-    assert _csv_column(out / "exports/dashboard", "expected")[4] == "3.0"
+    assert _workbook_column(spark, exported(out, "consolidation"), "Vol. (cl)") == [75, 75]
+    columns = "sku", "Price_web", "note", "NOTE_2", "row_no_2", "segment_web"
+    assert sorted(zip(*(_csv_column(exported(out, "ordinary"), name) for name in columns))) == [
+        ("W1", "", "dry", "red", "A", "bio"),
+        ("W2", "dear", "sweet", "", "", ""),
+    ]
+    assert _csv_column(exported(out, "dashboard"), "expected")[4] == "3.0"
 
     (tmp_path / "erp 2.xlsx").write_bytes(b"")
     with pytest.raises(ValueError, match="erp%202.xlsx"):
@@ -307,13 +359,59 @@ def test_the_command_line_pools_a_folder_of_workbooks(spark, tmp_path, out):
     folder = tmp_path / "uploads"
     folder.mkdir()
     for source, records in samples.catalogue(PRICES).items():
-        for branch in (0, 1):
-            content = samples.source_workbook(source, records[branch::2])
-            (folder / f"branch{branch}_{source}.xlsx").write_bytes(content)
-    (folder / "branch2_web.xlsx").write_bytes(b"")
+        names = f"lyon_{source}", f"perpignan {source.upper()}2", f"webster-{SOURCES.index(source)}"
+        for branch, name in enumerate(names):
+            content = samples.source_workbook(source, records[branch::3])
+            (folder / f"{name}.xlsx").write_bytes(content)
+    (folder / "nice_web.xlsx").write_bytes(b"")
+    both = samples.source_workbook("erp", [{"product_id": "11", "id_web": "W1"}])
+    (folder / "erp_link.xlsx").write_bytes(both)
     assert cli.main(["workbooks", str(folder), "--output", str(out)]) == 0
     assert read_json(out / "reports/summary")[0]["consolidated_rows"] == 10
-    assert [file["status"] for file in read_json(out / "reports/rejected_files")] == ["unreadable"]
+    rejected = read_json(out / "reports/rejected_files")
+    assert sorted(file["status"] for file in rejected) == ["unknown_source", "unreadable"]
+
+
+def test_csv_sources_are_read_by_their_headers_and_in_order(spark, tmp_path, out):
+    texts = {
+        "erp [1]/a.csv": "product_id,price,onsale_web,stock_quantity,stock_status\n"
+        "1,5,1,1,a\n1,6,1,1,a",
+        "erp [1]/b c.csv": "price,stock_status,stock_quantity,onsale_web,product_id\r\n"
+        "7,a,1,1,2\r\n",
+        "web.csv": "\ufeffsku,post_title,post_status,post_type,total_sales\n"
+        '007,"A\n""B""",,product,2\n',
+        "link.csv": "id_web,product_id\r\n007,1\r\n007,2.0\r\n",
+    }
+    (tmp_path / "erp [1]").mkdir()
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    sources = {source: f"{tmp_path}/{source}.csv" for source in SOURCES}
+    scored = first_seen_job.run(spark, sources | {"erp": f"{tmp_path}/erp*"}, str(out))
+    found = rows(scored, "product_id", "post_title", "revenue")
+    assert found == [(1, 'A\n"B"', 10), (2, 'A\n"B"', 14)]
+
+
+@pytest.mark.parametrize("prices", [[3, -1, 8, 0], []])
+def test_the_revenue_total_is_stored_and_its_rows_exported(spark, tmp_path, out, prices):
+    folder = samples.write_exports(tmp_path, samples.catalogue(prices))
+    pricing.product_revenue(spark, folder, str(out))
+    assert rows(spark.read.parquet(str(out / "tables/total_revenue"))) == [(22 if prices else 0,)]
+    assert _workbook_column(spark, out / "exports/revenue", "revenue") == (prices and [16, 6, 0])
+
+
+def test_a_join_that_loses_rows_fails_the_count_gate(spark, tmp_path, monkeypatch):
+    joined = Bridge.joined
+    monkeypatch.setattr(Bridge, "joined", lambda bridge: joined(bridge).where("product_id > 1"))
+    folder = samples.write_exports(tmp_path, samples.catalogue([1, 2]))
+    with pytest.raises(GateFailed, match="same_count"):
+        linking.consolidate_products(spark, folder)
+
+
+def test_the_price_history_is_stored_and_replaced(spark, tmp_path, out):
+    for months in _months(m1=[1, 9], m2=[2]), _months(m1=[4], m2=[4], m3=[5]):
+        history.price_history(spark, samples.write_exports(tmp_path, months, "monthly"), str(out))
+    stored = spark.read.parquet(str(out / "price_history"))
+    assert sorted(rows(stored, "price", "months_seen")) == [(4, 2), (5, 1)]
 
 
 def test_the_command_line_lists_and_runs_entry_points(spark, tmp_path, out, capsys):
@@ -325,10 +423,10 @@ def test_the_command_line_lists_and_runs_entry_points(spark, tmp_path, out, caps
 
 
 def test_a_folder_with_other_files_is_never_replaced(spark, deliver, out):
-    notes = out / "exports/premium/tasting-notes.txt"
+    notes = out / "reports/summary/tasting-notes.txt"
     notes.parent.mkdir(parents=True)
     notes.write_text("keep me")
-    with pytest.raises(FileExistsError, match="exports/premium"):
+    with pytest.raises(FileExistsError, match="reports/summary"):
         first_seen_job.run(spark, deliver(samples.catalogue(PRICES)), str(out))
     assert notes.read_text() == "keep me"
 

@@ -155,6 +155,22 @@ def test_reading_back_a_damaged_export_fails(spark, tmp_path):
         workbooks.read_typed_workbooks(spark, str(tmp_path), spark.range(0).schema).collect()
 
 
+def test_cells_too_long_for_a_spreadsheet_are_reported_and_kept(spark, tmp_path):
+    texts = ["é" * 32_767, "a" * 40_000, "\N{WINE GLASS}" * 16_384, None]
+    df = spark.createDataFrame(enumerate(texts), "id long, `long.text` string")
+    assert workbooks.write_workbooks(df, str(tmp_path), "sheet", ["id"]) == {"long.text": 2}
+    assert read_json(tmp_path) == [{"long.text": 2}]
+    written = workbooks.read_typed_workbooks(spark, str(tmp_path), df.schema)
+    assert rows(written.drop("file_path")) == rows(df)
+
+
+def test_the_manifest_is_written_as_json(spark, test_data, tmp_path):
+    manifest = transfers.workbook_manifest(spark, str(test_data / "sf0.001"), str(tmp_path))
+    written = read_json(tmp_path / "manifest")
+    assert written
+    assert_same_rows([tuple(file.values()) for file in written], manifest.collect())
+
+
 def test_each_upload_stops_only_itself_and_a_rerun_replaces_it(spark, tmp_path, as_if_large):
     good = samples.catalogue([10] * 9 + [90])
     failing = {

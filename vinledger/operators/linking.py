@@ -47,9 +47,12 @@ class Bridge:
         return self._join_right(known, self.right.select(*self.right_on), "left_semi")
 
     def link_status(self) -> DataFrame:
-        """Every link, with the flags `missing_left` and `missing_right`."""
-        left = self.left.select(*self.left_on, F.lit(False).alias("missing_left"))
-        right = self.right.select(*self.right_on, F.lit(False).alias("missing_right"))
+        """Every link once, with the flags `missing_left` and `missing_right`.
+
+        Unlike `joined`, this holds even if a side repeats a key, so that a gate can notice that.
+        """
+        left = self.left.select(*self.left_on, F.lit(False).alias("missing_left")).distinct()
+        right = self.right.select(*self.right_on, F.lit(False).alias("missing_right")).distinct()
         status = self._join_right(self.links.join(left, self.left_on, "left"), right, "left")
         return status.fillna(True, ["missing_left", "missing_right"])
 

@@ -23,6 +23,8 @@ REVENUE_FACTORS = ("price", "total_sales")
 # What the revenue reports call these two columns.
 REPORT_NAMES = {"price": "unit_price", "total_sales": "quantity_sold"}
 
+_MISSING_FLAGS = {"missing_left": "missing_in_erp", "missing_right": "missing_in_web"}
+
 
 def link_sources(
     clean: Mapping[str, DataFrame], by: Sequence[str] = (), census: DataFrame | None = None
@@ -59,15 +61,26 @@ def stored_sources(
     return materialize_all({name: rows.select_available(df, needed) for name, df in clean.items()})
 
 
+def link_status(bridge: Bridge) -> DataFrame:
+    """Every link, flagged `missing_in_erp` and `missing_in_web`."""
+    return bridge.link_status().withColumnsRenamed(_MISSING_FLAGS)
+
+
+def split_links(status: DataFrame) -> Tables:
+    """The `link_status` as the two tables 'valid_links' and 'orphan_links'."""
+    flags = _MISSING_FLAGS.values()
+    broken = F.greatest(*flags)
+    return {"valid_links": status.where(~broken).drop(*flags), "orphan_links": status.where(broken)}
+
+
 def orphan_links(bridge: Bridge) -> DataFrame:
-    """The links that do not resolve, flagged `missing_in_erp` and `missing_in_web`."""
-    flags = {"missing_left": "missing_in_erp", "missing_right": "missing_in_web"}
-    return bridge.orphan_rows().withColumnsRenamed(flags)
+    """The links that do not resolve, with the flags of `link_status`."""
+    return bridge.orphan_rows().withColumnsRenamed(_MISSING_FLAGS)
 
 
 def orphan_counts(tally: Tally, orphans: DataFrame) -> list[Column]:
     """How many of the `orphan_links` fail on each side, as columns to select from `tally`."""
-    flags = "missing_in_erp", "missing_in_web"
+    flags = _MISSING_FLAGS.values()
     return [tally.count(orphans, F.col(flag)).alias(f"links_{flag}") for flag in flags]
 
 

@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from vinledger.sources import files
@@ -14,6 +15,9 @@ log = logging.getLogger(__name__)
 
 ATTEMPTS = 4
 
+# Errors in a plan or in the output folder, which a second attempt would only meet again.
+_LASTING_ERRORS = (AnalysisException, FileExistsError)
+
 
 @dataclass(frozen=True)
 class StageCheckpoints:
@@ -31,9 +35,8 @@ class StageCheckpoints:
 
     def finished_outputs(self, stage: str) -> list[str] | None:
         """The stage's outputs if it has finished on these inputs and they are still whole."""
-        try:
-            receipt = json.loads(files.read_bytes(self.spark, self._receipt(stage)) or b"")
-        except ValueError:
+        receipt = read_receipt(self.spark, self.root, stage)
+        if not receipt:
             return None
         outputs = receipt["outputs"]
         intact = receipt["inputs"] == self.fingerprint and self._sizes(outputs) == outputs
@@ -41,23 +44,33 @@ class StageCheckpoints:
 
     def complete(self, stage: str, work: Callable[[], Iterable[str]]) -> None:
         """Run `work`, which returns its outputs' paths below the root, up to four times."""
-        files.write_bytes(self.spark, self._receipt(stage), b"")
+        path = _receipt_path(self.root, stage)
+        files.write_bytes(self.spark, path, b"")
         for attempt in range(1, ATTEMPTS + 1):
             try:
                 outputs = work()
                 break
             except Exception as error:
-                if attempt == ATTEMPTS:
+                if attempt == ATTEMPTS or isinstance(error, _LASTING_ERRORS):
                     raise
                 log.warning("Stage %s broke on attempt %d: %s", stage, attempt, error)
                 time.sleep(self.retry_seconds)
         receipt = {"inputs": self.fingerprint, "attempt": attempt, "outputs": self._sizes(outputs)}
-        files.write_bytes(self.spark, self._receipt(stage), json.dumps(receipt).encode())
-
-    def _receipt(self, stage: str) -> str:
-        return files.join(self.root, "receipts", f"{stage}.json")
+        files.write_bytes(self.spark, path, json.dumps(receipt).encode())
 
     def _sizes(self, outputs: Iterable[str]) -> dict[str, int | None]:
         return {
             path: files.stored_bytes(self.spark, files.join(self.root, path)) for path in outputs
         }
+
+
+def read_receipt(spark: SparkSession, root: str, stage: str) -> dict | None:
+    """A finished stage's `inputs`, `attempt` and `outputs`; None if it has not finished."""
+    try:
+        return json.loads(files.read_bytes(spark, _receipt_path(root, stage)) or b"")
+    except ValueError:
+        return None
+
+
+def _receipt_path(root: str, stage: str) -> str:
+    return files.join(root, "receipts", f"{stage}.json")

@@ -1,7 +1,7 @@
 """The classic job: profile, clean by first occurrence, reconcile, score and export.
 
-It reports what it finds under `reports/` but never stops over it, and writes workbooks and
-spreadsheet-friendly CSV under `exports/`. A rerun replaces both.
+It reports what it finds under `reports/` but never stops over it, and publishes workbooks and
+spreadsheet-friendly CSV under `exports/`. A rerun replaces the reports and publishes a new set.
 """
 
 from collections.abc import Mapping
@@ -21,6 +21,7 @@ from vinledger.schemas import ERP_VALUES, POSITION
 from vinledger.sources import files
 from vinledger.sources.exports import SourcePaths, read_sources, with_optional_columns
 from vinledger.sources.json_files import write_reports
+from vinledger.sources.publishing import publish
 from vinledger.sources.workbooks import write_workbooks
 
 PRODUCT_COLUMNS = (
@@ -36,15 +37,16 @@ def run(spark: SparkSession, sources: SourcePaths, output_dir: str) -> DataFrame
     raw = with_optional_columns(read_sources(spark, sources))
     tables = catalog.summary_tables(raw, FIRST_SEEN, [*PRODUCT_COLUMNS, POSITION])
     scored = tables["scores"].select(*SCORED_COLUMNS)
-    reports, exports = files.join(output_dir, "reports"), files.join(output_dir, "exports")
-    in_parallel(
-        spark,
-        partial(_report_profiles, raw, reports),
-        partial(_report_figures, raw, tables, reports),
-        partial(write_workbooks, scored, files.join(exports, "consolidation"), "consolidation"),
-        partial(catalog.export_revenue, catalog.revenue_by_product(tables["scores"]), exports),
-        partial(catalog.export_segments, scored, exports, bom=True),
-    )
+    reports = files.join(output_dir, "reports")
+    with publish(spark, output_dir) as exports:
+        in_parallel(
+            spark,
+            partial(_report_profiles, raw, reports),
+            partial(_report_figures, raw, tables, reports),
+            partial(write_workbooks, scored, files.join(exports, "consolidation"), "consolidation"),
+            partial(catalog.export_revenue, catalog.revenue_by_product(tables["scores"]), exports),
+            partial(catalog.export_segments, scored, exports, bom=True),
+        )
     return scored
 
 

@@ -2,6 +2,7 @@
 
 Below the output folder it keeps `tables/`, `figures/` and `receipts/`, from which a stopped run
 resumes; `audit/<input fingerprint>/`, with a JSON record per stage; and the final `exports/`.
+The wide shop rows are stored twice, clean and merged; later stages store only their figures.
 """
 
 from collections.abc import Mapping
@@ -13,22 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinledger.operators import quality
-from vinledger.operators.rows import union_all
+from vinledger.operators.rows import select_available, union_all
 from vinledger.operators.tally import side_by_side
 from vinledger.plans import audit, gated_stages
-from vinledger.plans.checkpoints import StageCheckpoints
+from vinledger.plans.checkpoints import StageCheckpoints, read_receipt
 from vinledger.plans.gated_stages import STAGES, Stage
 from vinledger.runtime import Tables, in_parallel
 from vinledger.sources import files
 from vinledger.sources.csv_files import write_csv
-from vinledger.sources.exports import SourcePaths, fingerprint, read_sources
+from vinledger.sources.exports import SourcePaths, fingerprint, read_sources, with_distinct_columns
 from vinledger.sources.json_files import write_reports
+from vinledger.sources.publishing import current_exports, publish
 from vinledger.sources.tables import TableStore
 from vinledger.sources.workbooks import write_workbooks
 
 EXPORT = "export"
 STAGE_NAMES = (*(stage.name for stage in STAGES), EXPORT)
 
+# The file by which a set of exports names the inputs that it was made from.
+_INPUTS = "_INPUTS"
+
+# The columns that the stages add to the rows, if only for a while.
+_OWN_COLUMNS = "incomplete revenue mean_price stddev_price z_score above_z segment".split()
+
 
 class GatedRun:
     """One start of the job: the `tables` it has reached, and which of them were `reused`."""
@@ -38,8 +46,8 @@ class GatedRun:
     ):
         self.spark = spark
         self.output_dir = output_dir
-        inputs = fingerprint(spark, sources)
-        self.tables: Tables = read_sources(spark, sources)
+        self.tables: Tables = with_distinct_columns(read_sources(spark, sources), _OWN_COLUMNS)
+        inputs = fingerprint(self.tables)
         self.reused: set[str] = set()
         self.audit_dir = files.join(output_dir, "audit", inputs)
         self._checkpoints = StageCheckpoints(spark, output_dir, inputs, retry_seconds)
@@ -70,8 +78,9 @@ class GatedRun:
         self._exported = True
 
     def scored_products(self) -> DataFrame:
-        """The premium and the ordinary products together."""
-        return self.tables["premium"].unionByName(self.tables["ordinary"])
+        """The premium and the ordinary products together, with every source column."""
+        wide = self._wide_tables()
+        return wide["premium"].unionByName(wide["ordinary"])
 
     def quality_report(self) -> DataFrame:
         """The checks of the stages that ran."""
@@ -109,28 +118,35 @@ class GatedRun:
         return {path.removeprefix("tables/") for path in stored if path.startswith("tables/")}
 
     def _compute(self, stage: Stage) -> list[str]:
-        built = {f"tables/{name}": df for name, df in stage.build(self.tables, ()).items()}
+        columns = stage.stored_columns
+        built = {
+            f"tables/{name}": select_available(df, columns) if columns else df
+            for name, df in stage.build(self.tables, ()).items()
+        }
         self._adopt(self._store.save(built))
         measured = {f"figures/{stage.name}": gated_stages.measure(self.tables, [stage])}
         self._adopt(self._store.save(measured))
         write_reports(gated_stages.audit_reports(self._figures[stage.name]), self.audit_dir)
         return [*built, *measured]
 
+    def _wide_tables(self) -> Tables:
+        """The revenue and the segments with every column of the merged rows."""
+        wide = gated_stages.REVENUE.build(self.tables, ())
+        return wide | gated_stages.segments(wide["revenue"], self.tables["price_stats"])
+
     def _publish(self, expected: Mapping[str, float]) -> list[str]:
-        exports = files.join(self.output_dir, "exports")
         measured = side_by_side(figures.drop("checks") for figures in self._figures.values())
         figures = gated_stages.audit_figures(measured, audit.DASHBOARD.values())
-        consolidation = files.join(exports, "consolidation")
-        in_parallel(
-            self.spark,
-            partial(write_workbooks, self.tables["merged"], consolidation, "consolidation"),
-            partial(audit.export_dashboard, figures, exports, expected),
-            *(
-                partial(write_csv, self.tables[name], files.join(exports, name))
-                for name in ("revenue", "premium", "ordinary")
-            ),
-        )
-        return ["exports"]
+        with publish(self.spark, self.output_dir) as exports:
+            path, merged = partial(files.join, exports), self.tables["merged"]
+            in_parallel(
+                self.spark,
+                partial(write_workbooks, merged, path("consolidation"), "consolidation"),
+                partial(audit.export_dashboard, figures, exports, expected),
+                *(partial(write_csv, df, path(name)) for name, df in self._wide_tables().items()),
+            )
+            files.write_bytes(self.spark, path(_INPUTS), self._checkpoints.fingerprint.encode())
+        return [exports.removeprefix(files.join(self.output_dir, ""))]
 
 
 class RunStopped(quality.GateFailed):
@@ -168,3 +184,14 @@ def run(
     if failed:
         raise RunStopped(failed, job)
     return job
+
+
+def published_audit_dir(spark: SparkSession, output_dir: str) -> str:
+    """The audit folder of the current exports or, if they don't name one, of the last start.
+
+    If nothing tells which that is, the result is a pattern for all audit folders.
+    """
+    exports = current_exports(spark, output_dir)
+    named = exports and files.read_bytes(spark, files.join(exports, _INPUTS))
+    receipt = read_receipt(spark, output_dir, STAGES[0].name) or {"inputs": "*"}
+    return files.join(output_dir, "audit", named.decode() if named else receipt["inputs"])

@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from vinledger.functions import scores
 from vinledger.functions.lists import text_array
-from vinledger.operators import profiling, quality, rows, segmentation, statistics
+from vinledger.operators import profiling, quality, rows, segmentation
+from vinledger.operators.joins import attach_stats
 from vinledger.operators.linking import orphan_keys
 from vinledger.operators.quality import Check, Gate
 from vinledger.operators.tally import Tally
 from vinledger.plans import catalog
-from vinledger.plans.cleaning import PRODUCT, clean_sources, product_rows
+from vinledger.plans.cleaning import PRODUCT, clean_sources
 from vinledger.plans.presets import GATED
-from vinledger.runtime import Tables, materialize_all
+from vinledger.runtime import Tables, materialize, materialize_all
 from vinledger.schemas import KEYS, POSITION, REQUIRED_COLUMNS, SOURCES
 
 MAX_WEB_ORPHAN_PERCENT = 5
 
+_PRICE_STATS = ("mean_price", "stddev_price")
+_FIGURES = ("product_id", "price", "total_sales", "revenue", "z_score", "segment", *_PRICE_STATS)
+
 # An audit record's name and that of one of its fields.
 Figure = tuple[str, str]
 
@@ -38,11 +42,16 @@ class Findings:
 
 @dataclass(frozen=True)
 class Stage:
-    """`build` derives the stage's tables from the earlier ones, and `inspect` measures them."""
+    """`build` derives the stage's tables from the earlier ones, and `inspect` measures them.
+
+    A job stores only the `stored_columns`, if the stage names any. The others follow from the
+    merged rows without a join.
+    """
 
     name: str
     inspect: Callable[[Tally, Tables], Findings]
     build: Callable[[Tables, Sequence[str]], Tables] = lambda tables, by: {}
+    stored_columns: Sequence[str] = ()
 
 
 def _raw(tables: Tables, source: str) -> DataFrame:
@@ -85,15 +94,21 @@ def _build_cleaning(tables: Tables, by: Sequence[str]) -> Tables:
     return {f"{source}_clean": df.drop(POSITION) for source, df in clean.items()}
 
 
-def _inspect_cleaning(tally: Tally, tables: Tables) -> Findings:
-    clean = _clean(tables)
-    erp, web, link = clean.values()
-    nulls, surplus, checks = {}, {}, {}
-    for source, df in clean.items():
+def _inspect_clean_tables(tally: Tally, tables: Tables) -> Findings:
+    nulls, checks = {}, {}
+    for source, df in _clean(tables).items():
         nulls[source] = profiling.null_cell_count(tally, df, GATED.sources[source].required)
-        surplus[source] = profiling.surplus_row_count(tally, df, [KEYS[source]])
         checks[f"{source}_unique"] = quality.check_unique(tally, df, [KEYS[source]])
-    products = product_rows(_raw(tables, "web"), GATED.sources["web"])
+    checks["null_cells"] = quality.check_none(sum(nulls.values()))
+    return Findings(records={"null_cells": nulls}, checks=checks)
+
+
+def _inspect_cleaning(tally: Tally, tables: Tables) -> Findings:
+    clean, found = _clean(tables), _inspect_clean_tables(tally, tables)
+    (erp, web, link), nulls = clean.values(), found.records["null_cells"]
+    surplus = {s: profiling.surplus_row_count(tally, df, [KEYS[s]]) for s, df in clean.items()}
+    raw_web = _raw(tables, "web")
+    is_product = GATED.sources["web"].casts["post_type"](F.col("post_type")) == PRODUCT
     return Findings(
         records={
             "erp_metrics": {
@@ -105,8 +120,8 @@ def _inspect_cleaning(tally: Tally, tables: Tables) -> Findings:
                 "negative_stock": tally.count(erp, F.col("stock_quantity") < 0),
             },
             "web_metrics": {
-                "raw_rows": tally.count(tables["web"]),
-                "products_rows_after_filter": tally.count(products),
+                "raw_rows": tally.count(raw_web),
+                "products_rows_after_filter": tally.count(raw_web, is_product),
                 "clean_rows_after_dedup": tally.count(web),
                 "duplicates_remaining": surplus["web"],
                 "sku_null_or_empty": quality.check_not_null(tally, web, ["sku"]).observed,
@@ -119,7 +134,7 @@ def _inspect_cleaning(tally: Tally, tables: Tables) -> Findings:
                 "null_keys": nulls["link"],
             },
         },
-        checks={**checks, "null_cells": quality.check_none(sum(nulls.values()))},
+        checks=found.checks,
     )
 
 
@@ -180,15 +195,21 @@ def _inspect_revenue(tally: Tally, tables: Tables) -> Findings:
     )
 
 
+def segments(revenue: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> Tables:
+    """The 'premium' and the 'ordinary' rows by stored price statistics."""
+    scored = segmentation.label(attach_stats(revenue, stats, by), "price", GATED.premium_rule)
+    return segmentation.split_segments(scored.drop(*_PRICE_STATS, "above_z"))
+
+
 def _build_segmentation(tables: Tables, by: Sequence[str]) -> Tables:
-    scored = segmentation.segment(tables["revenue"], "price", GATED.premium_rule, by)
-    return segmentation.split_segments(scored.drop("mean_price", "stddev_price", "above_z"))
+    revenue = tables["revenue"]
+    stats = materialize(segmentation.price_stats(revenue, "price", GATED.premium_rule, by))
+    return {"price_stats": stats, **segments(revenue, stats, by)}
 
 
 def _inspect_segmentation(tally: Tally, tables: Tables) -> Findings:
     revenue, premium, ordinary = tables["revenue"], tables["premium"], tables["ordinary"]
-    prices = statistics.moments(revenue, "price", tally.by)
-    mean, deviation = (tally.value(prices, F.max(name)) for name in ("mean", "stddev_samp"))
+    mean, deviation = (tally.value(tables["price_stats"], F.max(name)) for name in _PRICE_STATS)
     return Findings(
         records={
             "zscore_metrics": {
@@ -210,10 +231,13 @@ INPUTS = Stage("inputs", _inspect_inputs)
 CLEANING = Stage("cleaning", _inspect_cleaning, _build_cleaning)
 COHERENCE = Stage("coherence", _inspect_coherence)
 MERGE = Stage("merge", _inspect_merge, _build_merge)
-REVENUE = Stage("revenue", _inspect_revenue, _build_revenue)
-SEGMENTATION = Stage("segmentation", _inspect_segmentation, _build_segmentation)
+REVENUE = Stage("revenue", _inspect_revenue, _build_revenue, _FIGURES)
+SEGMENTATION = Stage("segmentation", _inspect_segmentation, _build_segmentation, _FIGURES)
 STAGES = (INPUTS, CLEANING, COHERENCE, MERGE, REVENUE, SEGMENTATION)
 
+# The cleaning stage's checks alone, for clean tables that were made elsewhere.
+HANDED_OVER = Stage(CLEANING.name, _inspect_clean_tables)
+
 # The tables that take a shuffle to make and are read more than once.
 _WORTH_STORING = ("erp_clean", "web_clean", "link_clean", "merged")
 

@@ -1,7 +1,8 @@
 """The recommended job: stage, clean, reconcile, score, check and export.
 
 Below the output folder it keeps `tables/` (every stage, by name), `reports/` (JSON) and `exports/`
-(workbooks and CSV). A rerun replaces all three. Nothing is exported unless every gate has passed.
+(workbooks and CSV). A rerun replaces the first two and publishes a new set of exports, but only
+if every gate has passed.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +23,7 @@ from vinledger.schemas import ERP_VALUES, KEYS, SOURCES, WEB_VALUES
 from vinledger.sources import files
 from vinledger.sources.exports import SourcePaths, read_sources, with_optional_columns
 from vinledger.sources.json_files import write_reports
+from vinledger.sources.publishing import publish
 from vinledger.sources.tables import TableStore
 from vinledger.sources.workbooks import write_workbooks
 
@@ -33,7 +35,7 @@ SCORED_COLUMNS = (
 )
 
 # The job's tables that take a shuffle to make and are read more than once.
-WORTH_STORING = ("erp_clean", "web_clean", "link_clean", "valid_links", "revenue", "price_stats")
+WORTH_STORING = ("erp_clean", "web_clean", "link_clean", "link_status", "revenue", "price_stats")
 
 Keep = Callable[[Tables], Tables]
 
@@ -71,13 +73,13 @@ def run_on(raw: Mapping[str, DataFrame], output_dir: str, database: str | None =
     write_reports(reports, files.join(output_dir, "reports"))
     quality.enforce(reports["quality"])
 
-    exports = files.join(output_dir, "exports")
-    in_parallel(
-        spark,
-        partial(export_consolidated, tables["consolidated"], exports),
-        partial(catalog.export_revenue, tables["revenue"], exports),
-        partial(export_segments, tables["scores"], exports),
-    )
+    with publish(spark, output_dir) as exports:
+        in_parallel(
+            spark,
+            partial(export_consolidated, tables["consolidated"], exports),
+            partial(catalog.export_revenue, tables["revenue"], exports),
+            partial(export_segments, tables["scores"], exports),
+        )
     return tables
 
 
@@ -91,14 +93,11 @@ def build_tables(raw: Mapping[str, DataFrame], keep: Keep, by: Sequence[str] = (
     cleaned = clean_sources(raw, RANKED, by)
     tables = keep({f"{name}_clean": df for name, df in cleaned.items()})
     bridge = catalog.link_sources({name: tables[f"{name}_clean"] for name in SOURCES}, by)
-    tables |= keep(
-        {
-            "valid_links": bridge.valid_links(),
-            "orphan_links": catalog.orphan_links(bridge),
-            "consolidated": bridge.joined().select(*by, *CONSOLIDATED_COLUMNS),
-        }
-    )
-    tables |= keep({"revenue": revenue_rows(tables["consolidated"], by)})
+    # The products are joined apart from the links' status, so that a gate can compare the two.
+    consolidated = bridge.joined().select(*by, *CONSOLIDATED_COLUMNS)
+    tables |= keep({"link_status": catalog.link_status(bridge), "consolidated": consolidated})
+    links = catalog.split_links(tables["link_status"])
+    tables |= keep({**links, "revenue": revenue_rows(tables["consolidated"], by)})
 
     revenue, rule = tables["revenue"], RANKED.premium_rule
     tables |= keep(

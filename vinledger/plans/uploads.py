@@ -17,7 +17,7 @@ from vinledger.runtime import Tables, in_parallel, materialize, materialize_all,
 from vinledger.schemas import COLUMNS, POSITION, REQUIRED_COLUMNS, SOURCES
 from vinledger.sources import files, workbooks
 from vinledger.sources.exports import DATE_COLUMNS
-from vinledger.sources.json_files import write_metrics
+from vinledger.sources.json_files import write_metrics, write_reports
 from vinledger.sources.tables import replace_groups
 
 OK = "ok"
@@ -25,6 +25,9 @@ COMPLETED = "completed"
 
 _ALL_COLUMNS = tuple(dict.fromkeys(name for source in SOURCES for name in COLUMNS[source]))
 
+# The words by which a file's name tells its source.
+_NAMES = {"erp": ["erp"], "web": ["web"], "link": ["link", "links", "liaison"]}
+
 # How an upload's outcome names a failed check, where that is not the check's own name.
 _OUTCOMES = {
     "web_orphan_rate": "web_orphans",
@@ -36,14 +39,27 @@ _OUTCOMES = {
 def from_folder(spark: SparkSession, path: str) -> DataFrame:
     """Workbook files as the rows of one upload, for `scan` and `run_pooled`.
 
-    The path serves as `file_id`, and the source is the one that the file's name mentions.
+    The path serves as `file_id`. The source is the one that a whole word of the file's name names.
+    If it names none or several, it is the only one of them whose required columns the file has,
+    and failing that null.
     """
-    name = F.lower(F.substring_index("file_path", "/", -1))
-    source = F.regexp_extract(F.replace(name, F.lit("liaison"), F.lit("link")), "erp|web|link", 0)
-    return workbooks.read_workbook_files(spark, path).select(
+    name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit(" ")))
+    words = F.split(F.lower(F.regexp_replace(name, r"(?<=\p{Ll})(?=\p{Lu})", " ")), r"\P{L}+")
+    named = names_where({s: F.arrays_overlap(words, text_array(_NAMES[s])) for s in SOURCES})
+    found = workbooks.read_workbook_files(spark, path).withColumn("named", named)
+    clear = F.size("named") == 1
+    found = found.withColumn("header", workbooks.header_names(F.when(~clear, F.col("file_bytes"))))
+    lacking = {s: F.array_except(text_array(REQUIRED_COLUMNS[s]), "header") for s in SOURCES}
+    fitting = names_where({source: F.size(absent) == 0 for source, absent in lacking.items()})
+    choices = (
+        F.when(clear, F.col("named"))
+        .when(F.size("named") == 0, fitting)
+        .otherwise(F.array_intersect("named", fitting))
+    )
+    return found.select(
         F.col("file_path").alias("file_id"),
         F.lit(1).cast("long").alias("upload_id"),
-        source.alias("source_name"),
+        F.when(F.size(choices) == 1, F.get(choices, 0)).alias("source_name"),
         "file_bytes",
     )
 
@@ -54,10 +70,18 @@ def scan(uploads: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 
 def ingest(uploads: DataFrame, columns: Sequence[str], output_dir: str) -> DataFrame:
-    """The rows of all readable workbooks. The other files are listed in `unreadable_files`."""
+    """The rows of all readable workbooks.
+
+    The other files are listed in `unreadable_files`, and those of no known source, whose rows are
+    kept, in `unidentified_files`.
+    """
     scanned = materialize(scan(uploads, columns))
-    unreadable = workbooks.file_summaries(scanned).where(F.isnotnull("problem"))
-    write_metrics(unreadable, files.join(output_dir, "unreadable_files"))
+    listed, readable = workbooks.file_summaries(scanned), F.isnull("problem")
+    doubtful = {
+        "unreadable_files": listed.where(~readable),
+        "unidentified_files": listed.where(readable & F.isnull("source_name")),
+    }
+    write_reports(doubtful, output_dir)
     return workbooks.sheet_rows(scanned)
 
 
@@ -70,6 +94,7 @@ def manifest(scanned: DataFrame) -> DataFrame:
     missing = F.array_except(required, "column_names")
     status = (
         F.when(F.isnotnull("problem"), "unreadable")
+        .when(F.isnull("source_name"), "unknown_source")
         .when(F.col("row_count") == 0, "empty")
         .when(F.size(missing) > 0, "missing_columns")
         .otherwise(OK)

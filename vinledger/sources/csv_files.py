@@ -1,7 +1,11 @@
 """CSV as spreadsheets and other tools write it: a header, commas, and doubled quotes."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,6 +53,8 @@ def write_csv(
     if order_by:
         df = _sorted_for_files(df, order_by)
     if bom:
+        if re.search(r'[",\r\n]', df.columns[0]):
+            raise ValueError("With a byte-order mark, the first column's name must need no quotes.")
         df = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
     files.replacing(df, folder).options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
@@ -62,17 +68,57 @@ def _sorted_for_files(df: DataFrame, order_by: Sequence[Column | str]) -> DataFr
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, **options
 ) -> DataFrame:
     """Read well-formed files against `schema`, or as text by their header. Empty is null."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema)
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.options(**options).csv(path, schema)
+
+
+def read_csv_layouts(spark: SparkSession, path: str, **options) -> list[DataFrame]:
+    """Read files that may differ in their columns and line ends, as one text table per header."""
+    lines = spark.read.options(**options).text(path, lineSep="\n")
+    numbered = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("place")
+    )
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    layouts = sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+
+    def read(header: str, addresses: list[str]) -> DataFrame:
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address)) for address in addresses]
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        return read_csv(spark, literal if len(layouts) > 1 else path, lineSep=line_end, **options)
+
+    return [read(*layout) for layout in layouts]
 
 
 def byte_order_marks(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Each `file_path` at `path`, with `file_has_bom`."""
-    marked = F.substring("content", 1, 3) == F.lit(BYTE_ORDER_MARK.encode())
-    found = spark.read.format("binaryFile").load(path)
-    return found.select("_metadata.file_path", marked.alias("file_has_bom"))
+    """Each `file_path` that `write_csv` has written at `path`, with `file_has_bom`.
+
+    Executors read just the first bytes. Where only Spark can open the files, their lines are
+    measured instead: its reader skips the mark, so the lines then fall short of the file's size.
+    """
+
+    @F.arrow_udf("boolean")
+    def begins_with_mark(addresses: pa.Array) -> pa.Array:
+        return pa.array(map(_begins_with_mark, addresses.to_pylist()), pa.bool_())
+
+    listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    try:
+        for (address,) in listed.take(1):
+            _begins_with_mark(address)
+    except (OSError, pa.ArrowException):
+        lines = spark.read.text(path, lineSep="\n")
+        short = F.max("_metadata.file_size") > F.sum(F.octet_length("value") + 1)
+        return lines.groupBy(F.col("_metadata.file_path")).agg(short.alias("file_has_bom"))
+    return listed.withColumn("file_has_bom", begins_with_mark("file_path"))
+
+
+def _begins_with_mark(address: str) -> bool:
+    system, location = FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
+    mark = BYTE_ORDER_MARK.encode()
+    with system.open_input_file(location) as file:
+        return file.read(len(mark)) == mark
 
 
 def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:

@@ -1,17 +1,17 @@
-"""The three raw exports as job input: Parquet tables or XLSX workbooks."""
+"""The three raw exports as job input: Parquet tables, XLSX workbooks or CSV files."""
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinledger.functions.lists import names_where
-from vinledger.operators.rows import union_labelled, with_absent_columns
+from vinledger.operators.rows import union_all, union_labelled, with_absent_columns
 from vinledger.runtime import Tables, in_parallel, materialize
 from vinledger.schemas import COLUMNS, POSITION, REQUIRED_COLUMNS, SOURCES
-from vinledger.sources import files, workbooks
+from vinledger.sources import csv_files, files, workbooks
 
 SourcePaths = Mapping[str, str]
 
@@ -56,11 +56,14 @@ def read_sources(spark: SparkSession, paths: SourcePaths) -> Tables:
 def read_source(spark: SparkSession, source: str, path: str) -> DataFrame:
     """A source's cells as text, with a `row_no` that sorts the rows as they were exported.
 
-    A path or pattern that ends in `.xlsx` is read as workbooks, any other as Parquet. Where the
-    data brings no `row_no`, it is made from the file's name and the row's place in it.
+    A path or pattern that ends in `.xlsx` is read as workbooks. One that ends in `.csv`, or a
+    folder of such files, is read as CSV, and any other as Parquet. Where the data brings no
+    `row_no`, it is made from the file's name and the row's place in it.
     """
     if str(path).lower().endswith(".xlsx"):
         return _read_workbook_source(spark, source, str(path))
+    if str(path).lower().endswith(".csv") or files.exists(spark, files.join(path, "*.csv")):
+        return _read_csv_source(spark, source, str(path))
     df = spark.read.parquet(str(path))
     types = dict(df.dtypes)
     changes = {
@@ -81,18 +84,50 @@ def with_optional_columns(raw: Mapping[str, DataFrame]) -> Tables:
     }
 
 
+def with_distinct_columns(raw: Mapping[str, DataFrame], reserved: Iterable[str] = ()) -> Tables:
+    """The sources, fit to be joined with all their columns.
+
+    An extra column that has a reserved name, or one of another source's, gets its source as suffix.
+    """
+    taken = {*reserved, *(name for names in COLUMNS.values() for name in names)}
+
+    def distinct(source: str, df: DataFrame) -> DataFrame:
+        clashes, present = taken - set(COLUMNS[source]), {name.lower() for name in df.columns}
+
+        def suffixed(name: str) -> str:
+            return suffixed(f"{name}_{source}") if name.lower() in present | taken else name
+
+        names = (suffixed(name) if name.lower() in clashes else name for name in df.columns)
+        return df.toDF(*names)
+
+    return {source: distinct(source, df) for source, df in raw.items()}
+
+
+def _read_csv_source(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """All columns of the files; a required one counts only if every file has it."""
+
+    def with_position(df: DataFrame) -> DataFrame:
+        if POSITION in df.columns:
+            return df.withColumn(POSITION, F.col(POSITION).cast("long"))
+        place = F.monotonically_increasing_id().alias("place")
+        return df.withColumn(POSITION, F.struct("_metadata.file_path", place))
+
+    layouts = csv_files.read_csv_layouts(spark, path) or [spark.range(0).toDF(POSITION)]
+    lacking = {name for df in layouts for name in set(REQUIRED_COLUMNS[source]) - set(df.columns)}
+    return materialize(union_all(map(with_position, layouts)).drop(*lacking))
+
+
 def _read_workbook_source(spark: SparkSession, source: str, path: str) -> DataFrame:
     """All columns of the workbooks; a required one counts only if every workbook has it.
 
     A file that cannot be read is an error, since the source would be incomplete without it.
     """
     found = workbooks.read_workbook_files(spark, path)
-    # Spark ignores case in column names, so only a name's first spelling can be kept.
-    spellings = {}
-    for name in workbooks.header_names(found):
-        spellings.setdefault(name.lower(), name)
-    columns = [name for key, name in spellings.items() if key not in _RESERVED_NAMES]
-    scanned = materialize(workbooks.scan_workbooks(found, columns, DATE_COLUMNS))
+    labelling = workbooks.Labelling(preferred=COLUMNS[source], reserved=_RESERVED_NAMES)
+    columns = labelling.columns(found)
+    scanned = materialize(
+        workbooks.scan_workbooks(found, columns, DATE_COLUMNS, find_columns=labelling.find)
+    )
     lacks = {name: ~F.array_contains("column_names", name) for name in REQUIRED_COLUMNS[source]}
     problem, lacking = (
         workbooks.file_summaries(scanned)
@@ -108,11 +143,16 @@ def _read_workbook_source(spark: SparkSession, source: str, path: str) -> DataFr
     return rows.drop("file_path", "sheet_row", *lacking)
 
 
-def fingerprint(spark: SparkSession, paths: SourcePaths) -> str:
-    """A digest of the name, size and modification time of every input file. Reads no content."""
-    check_sources_present(spark, paths)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = union_labelled({name: reader.load(str(path)) for name, path in paths.items()}, "name")
-    entry = F.xxhash64("name", "path", "length", "modificationTime")
-    figures = listing.agg(F.count("*"), F.sum("length"), F.bit_xor(entry)).first()
-    return hashlib.sha256(repr(tuple(figures)).encode()).hexdigest()[:16]
+def fingerprint(tables: Mapping[str, DataFrame]) -> str:
+    """A digest of the tables' columns and of every cell, whatever the order of their rows."""
+
+    def row_hashes(df: DataFrame) -> DataFrame:
+        cells = df.toDF(*map(str, range(len(df.columns))))
+        # The hash passes over nulls, so their places are hashed too.
+        row = F.xxhash64(*cells.columns, *map(F.isnull, cells.columns))
+        return cells.select(row.cast("decimal(20)").alias("row"))
+
+    hashes = union_labelled({name: row_hashes(df) for name, df in tables.items()}, "name")
+    sums = sorted(map(tuple, hashes.groupBy("name").agg(F.count("*"), F.sum("row")).collect()))
+    columns = sorted((name, df.dtypes) for name, df in tables.items())
+    return hashlib.sha256(repr((columns, sums)).encode()).hexdigest()[:16]

@@ -6,7 +6,14 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # The names that an output of this library can leave in its folder before it is complete.
-_OUTPUT_FILE = re.compile(r"part-.*|_temporary|_COMMITTED|\..*\.crc|.*-[0-9]{8}\.xlsx")
+_OUTPUT_FILE = re.compile(r"part-.*|_temporary|_COMMITTED|_.*\.json|\..*\.crc|.*-[0-9]{8}\.xlsx")
+
+# Options with which a reader takes a local file as it is now. Hadoop would refuse one that no
+# longer matches the checksum that was written beside it.
+EVEN_IF_EDITED = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def join(folder: str, *names: str) -> str:

@@ -4,16 +4,16 @@ A workbook cannot be split, so the file is the unit of parallelism in both direc
 own limit of about a million rows per sheet bounds what a task holds at a time.
 """
 
-import io
-import zipfile
-from collections.abc import Collection, Iterator, Sequence
+import json
+import logging
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain, count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,14 @@ from vinledger.sources import files
 from vinledger.sources.xlsx_reader import read_sheet
 from vinledger.sources.xlsx_writer import write_workbook
 
+log = logging.getLogger(__name__)
+
 SHEET_DATA_ROWS = 1_048_575
+CELL_CHARACTERS = 32_767
+OVERLONG_CELLS = "_overlong_cells.json"
+
+# Finds the places of some columns in a header, which has a name for each of its places.
+FindColumns = Callable[[dict[int, str], Sequence[str]], list[int | None]]
 
 # Cell texts that stand for a missing value.
 NA_VALUES = ("NA", "N/A", "nan", "NaN", "NULL")
@@ -43,9 +50,9 @@ _ONE_RECORD_PER_FILE = {
 }
 
 
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
+def read_workbook_files(spark: SparkSession, path: str, **options) -> DataFrame:
     """The `file_path` and `file_bytes` of the workbooks at `path`: a file, folder or pattern."""
-    found = spark.read.load(path, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]")
+    found = spark.read.load(path, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]", **options)
     # A scan passes over files of length zero, but a manifest must not.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
     address = F.regexp_replace("uri", "^([^/]+)///", "$1/").alias("file_path")
@@ -54,22 +61,64 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")))
 
 
+def find_exactly(header: dict[int, str], columns: Sequence[str]) -> list[int | None]:
+    """Each column by its exact name, the leftmost if that repeats."""
+    places = {name: place for place, name in reversed(header.items())}
+    return [places.get(name) for name in columns]
+
+
+@dataclass(frozen=True)
+class Labelling:
+    """Gives every header cell a column, although Spark's column names ignore case.
+
+    Names in different files that differ only in case are one column. Within a file, a name that is
+    `reserved` or already used gets the suffix `_2`, `_3` and so on; `preferred` spellings go first.
+    """
+
+    preferred: Collection[str] = ()
+    reserved: Collection[str] = ()
+
+    def columns(self, workbooks: DataFrame) -> list[str]:
+        """The columns of all readable workbooks, left to right. Reads no data rows."""
+        layouts = workbooks.select(header_names(F.col("file_bytes"))).dropna().distinct().collect()
+        labels = (self._labels(dict(enumerate(names))).items() for (names,) in layouts)
+        spellings = {}
+        for _, label in sorted(chain.from_iterable(labels)):
+            if label in self.preferred or label.lower() not in spellings:
+                spellings[label.lower()] = label
+        return list(spellings.values())
+
+    def find(self, header: dict[int, str], columns: Sequence[str]) -> list[int | None]:
+        """The places of the `columns` in one file."""
+        places = {label.lower(): place for place, label in self._labels(header).items()}
+        return [places.get(name.lower()) for name in columns]
+
+    def _labels(self, header: dict[int, str]) -> dict[int, str]:
+        labels, taken = {}, set(self.reserved)
+        for place, name in sorted(header.items(), key=lambda cell: cell[1] not in self.preferred):
+            choices = chain([name], (f"{name}_{number}" for number in count(2)))
+            labels[place] = next(label for label in choices if label.lower() not in taken)
+            taken.add(labels[place].lower())
+        return labels
+
+
 def scan_workbooks(
     workbooks: DataFrame,
     columns: Sequence[str] = (),
     date_columns: Collection[str] = (),
     na_values: Collection[str] = NA_VALUES,
+    find_columns: FindColumns = find_exactly,
 ) -> DataFrame:
     """Parse each workbook in `file_bytes` once, for both `sheet_rows` and `file_summaries`.
 
-    The other columns of `workbooks` identify the file and are passed on. `columns` are found by
-    exact header name, the leftmost if one repeats, and come as text; absent ones are null.
+    The other columns of `workbooks` identify the file and are passed on. The `columns` come as
+    text, and are null in a file that lacks them.
     """
     schema = T.StructType([*workbooks.drop("file_bytes").schema]).add("sheet_row", "integer")
     for name in columns:
         schema.add(name, "string")
     summary = T.StructType.fromDDL("row_count long, column_names array<string>, problem string")
-    parser = _SheetParser(list(columns), set(date_columns), {"", *na_values})
+    parser = _SheetParser(list(columns), set(date_columns), {"", *na_values}, find_columns)
     return workbooks.mapInArrow(parser.scan, schema.add("_summary", summary))
 
 
@@ -80,6 +129,7 @@ class _SheetParser:
     columns: list[str]
     date_columns: set[str]
     missing_texts: set[str]
+    find_columns: FindColumns
 
     @cached_property
     def row_schema(self) -> pa.Schema:
@@ -93,10 +143,10 @@ class _SheetParser:
             parts, owners, summaries = [], [], []
             for index, content in enumerate(batch["file_bytes"]):
                 rows, summary = self._parse_or_explain(content.as_py())
-                count = sum(map(len, rows))
+                size = sum(map(len, rows))
                 parts += [*rows, no_row]
-                owners += [index] * (count + 1)
-                summaries += [None] * count + [summary]
+                owners += [index] * (size + 1)
+                summaries += [None] * size + [summary]
                 if len(owners) >= _BATCH_ROWS or index == len(batch) - 1:
                     arrays = identity.take(owners).columns + pa.concat_batches(parts).columns
                     yield pa.record_batch([*arrays, pa.array(summaries, _SUMMARY)], names)
@@ -113,11 +163,11 @@ class _SheetParser:
 
     def _parse(self, content: bytes) -> tuple[list[pa.RecordBatch], dict]:
         header, rows = read_sheet(content, self.date_columns)
-        places = {name: place for place, name in reversed(header.items())}
+        places = self.find_columns(header, self.columns)
         batches = []
         for some in batched(rows, _BATCH_ROWS):
             numbers, cells = zip(*some)
-            texts = (self._column(cells, places.get(name)) for name in self.columns)
+            texts = (self._column(cells, place) for place in places)
             batches.append(pa.record_batch([numbers, *texts], schema=self.row_schema))
         summary = {"row_count": sum(map(len, batches)), "column_names": list(header.values())}
         return (batches if self.columns else []), summary
@@ -129,20 +179,22 @@ class _SheetParser:
         return pa.array([None if text in self.missing_texts else text for text in texts], "string")
 
 
-def header_names(workbooks: DataFrame) -> list[str]:
-    """Every column name in the readable workbooks, left to right. Reads no data rows."""
+def header_names(file_bytes: Column) -> Column:
+    """A workbook's column names, left to right; null if it cannot be opened. Reads no data rows."""
+
+    def names(content: bytes | None) -> list[str] | None:
+        try:
+            return None if content is None else list(read_sheet(content)[0].values())
+        except MemoryError:
+            raise
+        except Exception:
+            return None
 
     @F.arrow_udf("array<string>")
-    def header(contents: pa.Array) -> pa.Array:
-        names = [
-            [*read_sheet(content)[0].values()] if zipfile.is_zipfile(io.BytesIO(content)) else []
-            for content in contents.to_pylist()
-        ]
-        return pa.array(names, pa.list_(pa.string()))
+    def headers(contents: pa.Array) -> pa.Array:
+        return pa.array([names(content.as_py()) for content in contents], pa.list_(pa.string()))
 
-    names = workbooks.select(F.posexplode(header("file_bytes")).alias("place", "name"))
-    places = dict(names.groupBy("name").min("place").collect())
-    return sorted(sorted(places), key=places.get)
+    return headers(file_bytes)
 
 
 def sheet_rows(scanned: DataFrame) -> DataFrame:
@@ -176,12 +228,15 @@ def write_workbooks(
     sheet: str,
     order_by: Sequence[Column | str] = (),
     max_rows: int = SHEET_DATA_ROWS,
-) -> None:
+) -> dict[str, int]:
     """Replace `folder` with one-sheet workbooks that hold `df`, in order if taken by file name.
 
     Each task packs its rows into as many workbooks as they need. The finished bytes go through
     Spark's text writer, one record per file, so that reruns and retried tasks behave as for any
     other output. The line break that this writer appends becomes the archive's comment.
+
+    Text longer than a spreadsheet's cell is written whole. Such cells are counted by column; the
+    counts are returned, logged, and left in the folder as `OVERLONG_CELLS`.
     """
     header = df.columns
 
@@ -192,11 +247,27 @@ def write_workbooks(
 
     ordered = df.orderBy(*order_by) if order_by else df
     # Columns go by position, because `mapInArrow` trips over names with a dot.
-    packed = ordered.toDF(*map(str, range(len(df.columns)))).mapInArrow(pack, "content binary")
+    cells, lengths = ordered.toDF(*map(str, range(len(header)))), Observation()
+    counted = cells.observe(lengths, *(_overlong_cells(*column) for column in cells.dtypes))
+    packed = counted.mapInArrow(pack, "content binary")
     writer = files.replacing(packed.select(F.col("content").cast("string")), folder)
     writer.options(**_ONE_RECORD_PER_FILE).text(folder, "none", lineSep=_TRAILER.decode())
     _name_workbooks(df.sparkSession, folder, sheet, write_workbook(sheet, header, []))
+    overlong = {header[int(place)]: number for place, number in lengths.get.items() if number}
+    if overlong:
+        log.warning("Cells in %s are too long for a spreadsheet: %s", folder, overlong)
+        report = json.dumps(overlong).encode()
+        files.write_bytes(df.sparkSession, files.join(folder, OVERLONG_CELLS), report)
     files.write_bytes(df.sparkSession, files.join(folder, "_SUCCESS"), b"")
+    return overlong
+
+
+def _overlong_cells(column: str, kind: str) -> Column:
+    """Aggregate: the cells beyond the limit, which spreadsheets count in UTF-16 units."""
+    text = F.col(column) if kind == "string" else F.lit("")
+    units = F.octet_length(F.encode(text, "UTF-16LE")) / 2
+    too_long = (F.octet_length(text) > CELL_CHARACTERS) & (units > CELL_CHARACTERS)
+    return F.count_if(too_long).alias(column)
 
 
 def _sheetfuls(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[list[pa.RecordBatch]]:
