@@ -27,6 +27,8 @@ CASES = {
     jobs.run_gated_job: pricing_sql.GATED_SCORES,
     jobs.run_gated_job_enforced: jobs_sql.ENFORCED_STAGE_STATUS,
     jobs.resume_gated_job: jobs_sql.RESUMED_OUTPUTS,
+    jobs.verify_published_run: jobs_sql.VERIFIED_FIGURES,
+    jobs.merge_from_csv_handoffs: jobs_sql.MERGED_HANDOFFS,
     cleaning.type_erp_rows: cleaning_sql.TYPED_ERP_ROWS,
     cleaning.type_web_rows: cleaning_sql.TYPED_WEB_ROWS,
     cleaning.clean_erp: cleaning_sql.CLEAN_ERP,
@@ -46,6 +48,7 @@ CASES = {
     linking.link_coverage: linking_sql.LINK_COVERAGE,
     linking.unmatched_catalog_entries: linking_sql.UNMATCHED_CATALOG_ENTRIES,
     linking.suggest_orphan_repairs: linking_sql.ORPHAN_REPAIRS,
+    linking.repair_link_table: linking_sql.REPAIRED_LINKS,
     linking.duplicate_listings: linking_sql.DUPLICATE_LISTINGS,
     linking.shifted_links: linking_sql.SHIFTED_LINKS,
     linking.link_identity_groups: linking_sql.LINK_IDENTITY_GROUPS,
@@ -53,6 +56,7 @@ CASES = {
     pricing.premium_products: pricing_sql.PREMIUM_PRODUCTS,
     pricing.revenue_by_product_first_seen: pricing_sql.REVENUE_BY_PRODUCT_FIRST_SEEN,
     pricing.shared_sku_revenue: pricing_sql.SHARED_SKU_REVENUE,
+    pricing.stock_cover: pricing_sql.STOCK_COVER,
     pricing.recoverable_prices: pricing_sql.RECOVERABLE_PRICES,
     pricing.revenue_by_segment_and_stock: pricing_sql.REVENUE_BY_SEGMENT_AND_STOCK,
     pricing.revenue_concentration: pricing_sql.REVENUE_CONCENTRATION,

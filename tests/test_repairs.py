@@ -1,9 +1,11 @@
 """Planted faults are found, and their look-alikes are not. All faults are made up for the tests."""
 
 from tests import samples
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, exported, read_json, rows
 from tests.sql_cases import CASES
+from vinledger.plans import link_repair
 from vinledger.queries import history, linking, pricing
+from vinledger.sources.exports import source_paths
 
 
 def _by_month(folder, source, column, *months):
@@ -67,3 +69,30 @@ def test_a_reformatted_key_is_not_reported_as_a_typo_too(spark, tmp_path):
         ("W3", "W2", "typo", 2),
         ("w1", "W1", "format", 1),
     ]
+
+
+def test_only_clear_repairs_are_made_and_a_second_repair_keeps_every_link(spark, tmp_path):
+    cases = {
+        1: ("alpha", "kept", "alpha", None),
+        2: ("ALPHA", "repaired", "alpha", 4),
+        3: ("alphx", "no_listing", None, None),
+        4: ("brava", "repaired", "bravo", 8),
+        5: ("brava", "repaired", "bravo", None),
+        6: ("delta", "ambiguous", None, None),
+        7: ("Delta1", "repaired", "delta1", 14),
+        8: ("bravo", "no_product", None, None),
+    }
+    sources = samples.catalogue([1, 2, 3, 4, -5, 6, 7]) | {
+        "web": [{"sku": sku} for sku in ("alpha", "bravo", "delta1", "delta2", "Delta12")],
+        "link": [{"product_id": str(n), "id_web": case[0]} for n, case in cases.items()],
+    }
+    folder, out = samples.write_exports(tmp_path / "in", sources), tmp_path / "out"
+    found = rows(linking.repair_link_table(spark, folder, str(out)))
+    assert found == [(n, *case) for n, case in cases.items()]
+    assert list(read_json(exported(out, "summary"))[0].values()) == [1, 5, 2, 28]
+    set_aside = spark.read.parquet(str(exported(out, "set_aside")))
+    assert rows(set_aside, "product_id") == [(3,), (6,), (8,)]
+
+    corrected = source_paths(folder) | {"link": str(exported(out, "links"))}
+    assert rows(link_repair.run_repair(spark, corrected, str(out)), "action") == [("kept",)] * 5
+    assert list(read_json(exported(out, "summary"))[0].values()) == [5, 5, 28, 28]

@@ -13,12 +13,15 @@ from vinledger.operators.quality import GateFailed
 from vinledger.plans import (
     audit,
     catalog,
+    csv_merge,
     first_seen_job,
     gated_job,
     handoffs,
+    link_repair,
     monthly,
     ranked_job,
     uploads,
+    verification,
 )
 from vinledger.schemas import MONTH, SOURCES
 from vinledger.sources.exports import MissingSources
@@ -73,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     def job(name: str, purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose)
         for source in SOURCES:
-            command.add_argument(f"--{source}", required=True, help="Parquet or .xlsx path or glob")
+            command.add_argument(f"--{source}", required=True, help="Parquet, .xlsx or .csv")
         command.add_argument("--output", required=True, help="folder for tables and exports")
         return command
 
@@ -96,6 +99,12 @@ def _parser() -> argparse.ArgumentParser:
         "--month", type=lambda text: datetime.strptime(text, "%Y-%m").date(), help="only YYYY-MM"
     )
 
+    merge = job("merge", "the audited job's checks and merge alone, for clean tables in CSV files")
+    merge.add_argument("--report-only", action="store_true", help="record failed gates and go on")
+    job("repair-links", "mend the link table for the next run")
+    verify = commands.add_parser("verify", help="recount the exports of a finished audited job")
+    verify.add_argument("output", help="the job's output folder")
+
     for name, purpose in _FOLDER_JOBS.items():
         command = commands.add_parser(name, help=purpose)
         command.add_argument("folder")
@@ -129,6 +138,12 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "backfill":
             scored = monthly.backfill(spark, sources, output, args.month)
             return catalog.segment_totals(scored, [MONTH]).orderBy(MONTH, "segment")
+        case "verify":
+            return verification.verify(spark, output)["comparison"]
+        case "merge":
+            return csv_merge.run(spark, sources, output, not args.report_only).groupBy().count()
+        case "repair-links":
+            return link_repair.run_repair(spark, sources, output).groupBy("action").count()
         case "ranked":
             scored = ranked_job.run(spark, sources, output, args.database)["scores"]
         case "first-seen":

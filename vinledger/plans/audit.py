@@ -6,7 +6,7 @@ audited job has just measured them or they were read from the JSON that other ru
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinledger.operators.dedup import dedup_priority
@@ -18,6 +18,11 @@ from vinledger.sources.json_files import numeric_members, write_metrics
 
 RUN_KEYS = ("shop_id", "run_month")
 
+# An audit folder holds these beside the stages' records.
+RUN_REPORTS = ("gates", "stages")
+_RECORD_PATH = "^(.*)/audit/([^/]+)/([^/]+)/[^/]+$"
+_PATH_PARTS = {1: "shop_id", 2: "inputs", 3: "stage_name"}
+
 # The dashboard's lines, each with the audit record and the field that it shows.
 DASHBOARD = {
     "erp_after_dedup": ("erp_metrics", "clean_rows"),
@@ -41,23 +46,49 @@ EXPECTED = {
 }
 
 
-def _members() -> Column:
-    return numeric_members(F.col("json_text"), nested="rows")
+def records_of_runs(spark: SparkSession, audit_dirs: str) -> DataFrame:
+    """The records in the audit folders that match a pattern, shaped like the table of records.
+
+    A job's output folder serves as `shop_id`, and a run belongs to the month of its last record.
+    Of a shop's runs in one month only the last counts.
+    """
+    path = F.col("_metadata.file_path")
+    texts = spark.read.options(**files.EVEN_IF_EDITED).text(
+        audit_dirs, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    )
+    records = texts.select(
+        F.xxhash64(path).alias("record_id"),
+        *(F.regexp_extract(path, _RECORD_PATH, n).alias(name) for n, name in _PATH_PARTS.items()),
+        F.lit(1).alias("attempt"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("json_text"),
+    ).where(~F.col("stage_name").isin(*RUN_REPORTS))
+    ended = F.max("written_at").over(Window.partitionBy("shop_id", "inputs"))
+    dated = records.withColumns({"run_month": F.trunc(ended, "month"), "ended": ended})
+    order = Window.partitionBy(*RUN_KEYS).orderBy(F.desc("ended"), "inputs")
+    latest = dated.withColumn("age", F.rank().over(order)).where(F.col("age") == 1)
+    return latest.drop("inputs", "ended", "age")
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add the `members` of each record; only those without any keep their `json_text`."""
+    members = numeric_members(F.col("json_text"), nested="rows")
+    unparsed = F.when(F.isnull("members"), F.col("json_text"))
+    return records.withColumn("members", members).withColumn("json_text", unparsed)
 
 
-def unreadable_records(records: DataFrame) -> DataFrame:
-    """The records whose `json_text` is not one complete JSON object."""
-    return records.where(_members().isNull())
+def unreadable_records(parsed: DataFrame) -> DataFrame:
+    """Those of `parse_records` whose `json_text` is not one complete JSON object."""
+    return parsed.where(F.isnull("members")).drop("members")
 
 
-def read_figures(records: DataFrame) -> DataFrame:
-    """The figures of each run's stages, from the last readable `attempt` of each.
+def read_figures(parsed: DataFrame) -> DataFrame:
+    """The figures in `parse_records`, from the last readable `attempt` of each run's stages.
 
     A figure is a top-level number, or the `rows` of a top-level object. Every other field, and a
     stage with no field or no readable record, gives a row whose `metric_value` is null, so that
     no run goes missing.
     """
-    parsed = records.withColumn("members", _members())
     order = [F.isnull("members"), F.desc("attempt"), F.desc("record_id")]
     counted = dedup_priority(parsed, [*RUN_KEYS, "stage_name"], order)
     return counted.select("*", F.inline_outer("members")).select(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from itertools import product
 
@@ -9,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions import scores
-from vinledger.functions.casts import to_euro_amount
+from vinledger.functions.casts import to_euro_amount, to_timestamp_lenient
 from vinledger.functions.text import vintage
 from vinledger.operators import segmentation, statistics
 from vinledger.operators.dedup import dedup_priority
-from vinledger.operators.joins import attach_stats
+from vinledger.operators.joins import attach_stats, with_group_totals
 from vinledger.operators.ordering import rank_rows
 from vinledger.operators.rows import union_labelled
 from vinledger.operators.tally import Tally, side_by_side
@@ -48,8 +49,7 @@ def price_statistics_by_preset(raw: Tables) -> DataFrame:
 
     def describe(raw: Tables, preset: Preset) -> DataFrame:
         prices = preset.premium_rule.population(catalog.priced_products(raw, preset), "price")
-        figures = statistics.moments(prices, "price"), statistics.quartiles(prices, "price")
-        return side_by_side(figures)
+        return statistics.describe(prices, "price")
 
     return (
         _for_each_preset(raw, describe)
@@ -83,19 +83,47 @@ def preset_disagreements(raw: Tables) -> DataFrame:
 
 
 def shared_sku_revenue(priced: DataFrame) -> DataFrame:
-    """The skus of several products, each of which is credited with the sku's full sales."""
-    skus = priced.groupBy("sku").agg(
-        F.count("*").alias("products"),
+    """The skus of several products, each of which is credited with the sku's full sales.
+
+    The overstatement leaves one dearest product out. Subtracting it could cancel all the others.
+    """
+    levels = priced.groupBy("sku", "price", "total_sales", "revenue").agg(
+        F.count("*").alias("products"), F.min("product_id").alias("product_id")
+    )
+    dearest = [F.max("price").alias("max_price")]
+    levels = with_group_totals(materialize(levels), ["sku"], dearest, spread_by=["price"])
+    surplus = F.col("products") - (F.col("price") == F.col("max_price")).cast("long")
+    skus = levels.groupBy("sku").agg(
+        F.sum("products").alias("products"),
         F.min("product_id").alias("first_product_id"),
         F.max("total_sales").alias("quantity_sold"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.sum("revenue").alias("reported_revenue"),
-        (F.sum("revenue") - F.max("revenue")).alias("least_overstatement"),
+        F.sum(F.col("revenue") * F.col("products")).alias("reported_revenue"),
+        F.sum(F.when(surplus > 0, F.col("revenue") * surplus)).alias("least_overstatement"),
     )
     return skus.where(F.col("products") > 1)
 
 
+def stock_cover(consolidated: DataFrame, as_of: date, date_formats: Sequence[str]) -> DataFrame:
+    """Each sku's pooled stock, its worth, and the days it lasts at the pace since `listed_on`.
+
+    Negative stock and prices count as 0. Units that add up to more than 64 bits hold are null.
+    """
+    units, price = (F.greatest(name, F.lit(0)) for name in ("stock_quantity", "price"))
+    skus = consolidated.groupBy("sku", "total_sales", "post_date").agg(
+        F.try_sum(units).alias("stock_units"), F.sum(units * price).alias("stock_value")
+    )
+    listed_on = to_timestamp_lenient(F.col("post_date"), date_formats).cast("date")
+    days, sales = F.datediff(F.lit(as_of), "listed_on"), F.col("total_sales")
+    cover = F.col("stock_units").cast("double") * F.col("days_listed") / sales
+    return (
+        skus.select("sku", "stock_units", "stock_value", sales, listed_on.alias("listed_on"))
+        .withColumn("days_listed", F.when(days > 0, days))
+        .withColumn("cover_days", F.when(sales > 0, cover))
+    )
+
+
 def recoverable_prices(raw: Tables) -> DataFrame:
     """The ERP products that are lost only because their price was typed with a comma or a '€'.
 

@@ -1,18 +1,31 @@
 """Help for whoever maintains the link table: typos, double listings, shifted or tangled links."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vinledger.functions.scores import line_revenue
 from vinledger.functions.text import plain_key, title_words
 from vinledger.operators import near_keys
 from vinledger.operators.components import connected_components
 from vinledger.operators.dedup import dedup_priority
-from vinledger.operators.joins import with_group_totals
+from vinledger.operators.joins import lookup_join, with_group_totals
 from vinledger.operators.linking import orphan_keys
 from vinledger.operators.ordering import rank_rows
-from vinledger.operators.rows import union_labelled
-from vinledger.runtime import materialize
+from vinledger.operators.rows import is_non_negative, union_all, union_labelled
+from vinledger.operators.tally import Tally
+from vinledger.plans import catalog
+from vinledger.plans.presets import RANKED
+from vinledger.runtime import Tables, in_parallel, materialize
 from vinledger.schemas import MONTH, POSITION
+from vinledger.sources import files
+from vinledger.sources.exports import SourcePaths, read_sources, with_optional_columns
+from vinledger.sources.json_files import write_metrics
+from vinledger.sources.publishing import publish
+from vinledger.sources.tables import TableStore
+
+KEPT, REPAIRED = "kept", "repaired"
 
 
 def suggest_repairs(links: DataFrame, web: DataFrame) -> DataFrame:
@@ -31,6 +44,78 @@ def suggest_repairs(links: DataFrame, web: DataFrame) -> DataFrame:
     return counted.select("id_web", "sku", "match_kind", "link_rows", "candidates")
 
 
+def repair_links(clean: Tables) -> DataFrame:
+    """Every link's `action`, its `new_id_web` and, if it is repaired, the `recovered_revenue`.
+
+    A link whose product is unknown is 'no_product'. One whose sku is unknown is 'repaired' if it
+    has just one candidate, else 'ambiguous' or 'no_listing'. Its candidates are the skus that it
+    reformats or, if there are none, those that it mistypes and that no 'kept' link names.
+    """
+    status = materialize(catalog.link_status(catalog.link_sources(clean)))
+    no_product, no_sku = F.col("missing_in_erp"), F.col("missing_in_web")
+    broken = status.where(~no_product & no_sku)
+    taken = status.where(~no_product & ~no_sku).select(F.col("id_web").alias("sku")).distinct()
+    listings = clean["web"].select("sku", "total_sales")
+    listings = listings.join(taken.withColumn("taken", F.lit(True)), "sku", "left")
+    pairs = lookup_join(suggest_repairs(broken, listings), listings, ["sku"], spread_by=["id_web"])
+    by_kind = (
+        pairs.where((F.col("match_kind") == "format") | F.isnull("taken"))
+        .groupBy("id_web", (F.col("match_kind") == "typo").alias("is_typo"))
+        .agg(F.count("*").alias("choices"), F.min(F.struct("sku", "total_sales")).alias("choice"))
+    )
+    choices = dedup_priority(by_kind, ["id_web"], ["is_typo"]).select("*", "choice.*")
+    priced = broken.join(clean["erp"].select("product_id", "price"), "product_id")
+    judged = lookup_join(priced, choices, ["id_web"], "left", spread_by=["product_id"])
+
+    repaired = F.col("choices") == 1
+    action = (
+        F.when(no_product, "no_product")
+        .when(~no_sku, KEPT)
+        .when(repaired, REPAIRED)
+        .when(F.col("choices") > 1, "ambiguous")
+        .otherwise("no_listing")
+    )
+    revenue = line_revenue(F.col("price"), F.col("total_sales"))
+    recovered = F.when(repaired & is_non_negative(catalog.REVENUE_FACTORS), revenue)
+    return union_all([status.where(no_product | ~no_sku), judged]).select(
+        "product_id",
+        F.col("id_web").alias("old_id_web"),
+        action.alias("action"),
+        F.when(action == KEPT, F.col("id_web")).when(repaired, F.col("sku")).alias("new_id_web"),
+        recovered.alias("recovered_revenue"),
+    )
+
+
+def run_repair(spark: SparkSession, sources: SourcePaths, output_dir: str) -> DataFrame:
+    """Return `repair_links`, and publish what follows from it under `exports/`.
+
+    That is the corrected table `links`, which every job takes as its link source, the links
+    `set_aside`, and a `summary` of the valid links and the revenue before and after.
+    """
+    clean = catalog.stored_sources(with_optional_columns(read_sources(spark, sources)), RANKED)
+    actions = materialize(repair_links(clean))
+    usable = F.isnotnull("new_id_web")
+    tables = {
+        "links": actions.where(usable).select("product_id", F.col("new_id_web").alias("id_web")),
+        "set_aside": actions.where(~usable).select("product_id", "old_id_web", "action"),
+    }
+    tally, priced = Tally(), catalog.with_revenue(catalog.link_sources(clean).joined(), RANKED)
+    before = tally.total(priced, F.sum("revenue"))
+    summary = tally.select(
+        tally.count(actions, F.col("action") == KEPT).alias("valid_links_before"),
+        tally.count(actions, usable).alias("valid_links_after"),
+        before.alias("revenue_before"),
+        (before + tally.total(actions, F.sum("recovered_revenue"))).alias("revenue_after"),
+    )
+    with publish(spark, output_dir) as exports:
+        in_parallel(
+            spark,
+            partial(TableStore(spark, exports).save, tables),
+            partial(write_metrics, summary, files.join(exports, "summary")),
+        )
+    return actions
+
+
 def duplicate_listings(web: DataFrame) -> DataFrame:
     """The skus whose titles have the same set of words as another's, with their group's totals.
 

@@ -1,4 +1,8 @@
-"""The JSON audit records that many shops' monthly runs have left."""
+"""The JSON audit records that many shops' monthly runs have left.
+
+With `loose_files`, `data_dir` is an output folder of the audited job, or a pattern for many, and
+their paths serve as shop ids.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +15,28 @@ from vinledger.sources.json_files import write_metrics
 from vinledger.sources.tables import TableStore
 
 
-def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.read_figures(table(spark, data_dir, "audit_records"))
+def _records(spark: SparkSession, data_dir: str, loose_files: bool) -> DataFrame:
+    if loose_files:
+        return audit.parse_records(audit.records_of_runs(spark, files.join(data_dir, "audit")))
+    return audit.parse_records(table(spark, data_dir, "audit_records"))
 
 
 def read_audit_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loose_files: bool = False
 ) -> DataFrame:
     """Every figure of each stage's last readable attempt. Unreadable records go to `quarantine`."""
-    records = table(spark, data_dir, "audit_records")
+    records = materialize(_records(spark, data_dir, loose_files))
     unreadable = audit.unreadable_records(records).distinct()
     TableStore(spark, output_folder(spark, output_dir)).save({"quarantine": unreadable})
     return audit.read_figures(records).where(F.isnotnull("metric_value"))
 
 
 def audit_summary_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loose_files: bool = False
 ) -> DataFrame:
     """Each recorded run's dashboard and final summary; the documents are written to `summaries`."""
-    runs = materialize(audit.expected_vs_actual(_figures(spark, data_dir), by=audit.RUN_KEYS))
+    figures = audit.read_figures(_records(spark, data_dir, loose_files))
+    runs = materialize(audit.expected_vs_actual(figures, by=audit.RUN_KEYS))
     folder = files.join(output_folder(spark, output_dir), "summaries")
     write_metrics(runs.select(*audit.RUN_KEYS, *audit.summary_document()), folder)
     document = F.to_json(F.struct(*audit.summary_document()), {"ignoreNullFields": "false"})
@@ -37,11 +44,11 @@ def audit_summary_documents(
     return runs.withColumns({"missing_figures": missing, "summary_json": document})
 
 
-def audit_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_gate_replay(spark: SparkSession, data_dir: str, loose_files: bool = False) -> DataFrame:
     """Whether each recorded run passed its gates, as far as its audit records can tell."""
-    return audit.replay_gates(_figures(spark, data_dir))
+    return audit.replay_gates(audit.read_figures(_records(spark, data_dir, loose_files)))
 
 
-def audit_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_metric_drift(spark: SparkSession, data_dir: str, loose_files: bool = False) -> DataFrame:
     """Every audited figure against the same shop's previous one, in place of a fixed target."""
-    return audit.drift(_figures(spark, data_dir))
+    return audit.drift(audit.read_figures(_records(spark, data_dir, loose_files)))

@@ -1,13 +1,29 @@
 """The whole jobs, from raw sources to stored tables, reports and exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinledger.operators.rows import union_labelled
-from vinledger.plans import catalog, first_seen_job, gated_job, handoffs, ranked_job, uploads
+from vinledger.plans import (
+    catalog,
+    csv_merge,
+    first_seen_job,
+    gated_job,
+    handoffs,
+    ranked_job,
+    uploads,
+    verification,
+)
+from vinledger.queries import cleaning
 from vinledger.queries.inputs import output_folder, table
+from vinledger.runtime import in_parallel
 from vinledger.schemas import SOURCES
+from vinledger.sources import files
+from vinledger.sources.csv_files import write_csv
 from vinledger.sources.exports import source_paths
+from vinledger.sources.json_files import write_reports
 
 _GATED_RESULT = ("price", "total_sales", "revenue", "z_score", "segment")
 
@@ -57,11 +73,37 @@ def resume_gated_job(
             F.lit(name in run.reused).alias("reused"),
         )
         for name, df in run.tables.items()
-        if name not in SOURCES
+        if name not in (*SOURCES, "price_stats")
     }
     return union_labelled(outputs, "output_name")
 
 
+def verify_published_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the audited job, then check its recorded figures against a recount of its exports.
+
+    The job's files go to `run`, and the reports on them to `verification`.
+    """
+    folder = partial(files.join, output_folder(spark, output_dir))
+    gated_job.run(spark, source_paths(data_dir), folder("run"), enforce=False)
+    reports = verification.verify(spark, folder("run"))
+    write_reports(reports, folder("verification"))
+    return reports["comparison"]
+
+
+def merge_from_csv_handoffs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hand the clean tables over as CSV, then check and merge them from those files alone."""
+    folder = output_folder(spark, output_dir)
+    queries = cleaning.clean_erp, cleaning.clean_web_gated, cleaning.clean_links
+    clean = {source: query(spark, data_dir) for source, query in zip(SOURCES, queries)}
+    sources = {source: files.join(folder, "handoffs", source) for source in SOURCES}
+    in_parallel(spark, *(partial(write_csv, clean[name], path) for name, path in sources.items()))
+    return csv_merge.run(spark, sources, folder, enforce=False)
+
+
 def run_ranked_job_from_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

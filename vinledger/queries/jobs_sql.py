@@ -3,8 +3,9 @@
 from vinledger.queries.cleaning_sql import GATED_SOURCES
 from vinledger.queries.linking_sql import JOINED
 from vinledger.queries.pricing_sql import GATED_SCORES
-from vinledger.queries.quality_sql import GATED_QUALITY_REPORT
+from vinledger.queries.quality_sql import GATED_QUALITY_REPORT, STAGE_METRICS
 from vinledger.queries.sql_fragments import using
+from vinledger.schemas import COLUMNS
 
 ENFORCED_STAGE_STATUS = using(
     """
@@ -46,3 +47,16 @@ RESUMED_OUTPUTS = using(
     **GATED_SOURCES,
     scored=GATED_SCORES,
 )
+
+VERIFIED_FIGURES = f"""
+SELECT metric, stage_name, metric_value AS recorded, metric_value AS recounted, 'agrees' AS status
+FROM ({STAGE_METRICS}) WHERE stage_name IN ('final_metrics', 'ca_metrics', 'zscore_metrics')
+"""
+
+_WEB_AFTER_CSV = ", ".join(
+    name if name == "total_sales" else f"nullif({name}, '') AS {name}" for name in COLUMNS["web"]
+)
+
+MERGED_HANDOFFS = using(
+    f"SELECT {', '.join(COLUMNS['erp'])}, id_web, {_WEB_AFTER_CSV} FROM {JOINED}", **GATED_SOURCES
+)

@@ -10,9 +10,10 @@ from vinledger.plans import catalog, gated_stages, link_repair, ranked_job
 from vinledger.plans.cleaning import clean_source, clean_sources
 from vinledger.plans.presets import GATED, RANKED
 from vinledger.queries.inputs import export, exports, output_folder
-from vinledger.runtime import materialize, materialize_all
+from vinledger.runtime import materialize
 from vinledger.schemas import MONTH
 from vinledger.sources import files
+from vinledger.sources.exports import source_paths
 from vinledger.sources.json_files import write_reports
 from vinledger.sources.tables import TableStore
 
@@ -25,8 +26,7 @@ def consolidate_products(
     Stores the tables `valid_links` and `consolidated`, and raises `GateFailed` if their sizes
     differ, since the join would then have lost or multiplied rows.
     """
-    clean = materialize_all(clean_sources(exports(spark, data_dir), RANKED))
-    bridge = catalog.link_sources(clean)
+    bridge = catalog.reconcile(exports(spark, data_dir), RANKED)
     stored = TableStore(spark, output_folder(spark, output_dir)).save(
         {
             "valid_links": bridge.valid_links(),
@@ -102,6 +102,13 @@ def suggest_orphan_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_repair.suggest_repairs(clean["link"], clean["web"])
 
 
+def repair_link_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Mend the links that have one clear repair for the next run, and set other bad ones aside."""
+    return link_repair.run_repair(spark, source_paths(data_dir), output_folder(spark, output_dir))
+
+
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wines that the shop lists under several skus, which splits their sales."""
     web = clean_source(export(spark, data_dir, "web"), RANKED.sources["web"])

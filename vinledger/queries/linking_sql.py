@@ -88,6 +88,33 @@ ORPHAN_REPAIRS = using(
     """,
 )
 
+REPAIRED_LINKS = using(
+    """
+    SELECT product_id, id_web AS old_id_web, action, target AS new_id_web,
+           CASE WHEN action = 'repaired' AND price >= 0 AND total_sales >= 0
+                THEN price * total_sales END AS recovered_revenue
+    FROM judged LEFT JOIN web ON target = sku
+    """,
+    **RANKED_SOURCES,
+    repairs=ORPHAN_REPAIRS,
+    candidates=f"""
+    SELECT id_web, count(*) AS choices, min(sku) AS choice FROM repairs
+    WHERE match_kind = 'format'
+       OR id_web NOT IN (SELECT id_web FROM repairs WHERE match_kind = 'format')
+          AND sku NOT IN (SELECT sku FROM {JOINED})
+    GROUP BY id_web
+    """,
+    judged="""
+    SELECT product_id, id_web, price,
+           CASE WHEN price IS NULL THEN 'no_product'
+                WHEN id_web IN (SELECT sku FROM web) THEN 'kept'
+                WHEN choices = 1 THEN 'repaired'
+                WHEN choices > 1 THEN 'ambiguous' ELSE 'no_listing' END AS action,
+           CASE action WHEN 'kept' THEN id_web WHEN 'repaired' THEN choice END AS target
+    FROM links LEFT JOIN erp USING (product_id) LEFT JOIN candidates USING (id_web)
+    """,
+)
+
 DUPLICATE_LISTINGS = using(
     """
     SELECT sku, min(sku) OVER alike AS group_sku, count(*) OVER alike AS listings,

@@ -1,6 +1,8 @@
 """Revenue, price statistics and segments of the reconciled catalogue."""
 
 import math
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from vinledger.sources.tables import TableStore
 Z_THRESHOLDS = (1.5, 2.0, 2.5, 3.0)
 FENCE_FACTORS = (1.0, 1.5, 3.0)
 QUARTILE_RANK_ERROR = 0.00025
+STOCK_DATE = date(2024, 12, 15)
+LISTING_DATE_FORMATS = ("dd/MM/yyyy HH:mm",)
 
 
 def product_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,6 +63,17 @@ def shared_sku_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.shared_sku_revenue(catalog.with_revenue(consolidated, RANKED))
 
 
+def stock_cover(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = STOCK_DATE,
+    date_formats: Sequence[str] = LISTING_DATE_FORMATS,
+) -> DataFrame:
+    """What each listing's stock is worth, and how many days it lasts at its pace of sales."""
+    consolidated = catalog.reconcile(exports(spark, data_dir), RANKED).joined()
+    return insights.stock_cover(consolidated, as_of, date_formats)
+
+
 def recoverable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that cleaning drops over a price such as '12,50', and the revenue they hide."""
     return insights.recoverable_prices(exports(spark, data_dir))

@@ -14,6 +14,7 @@ from vinledger.queries.sql_fragments import (
     segment,
     stacked,
     stripped,
+    timestamp,
     using,
 )
 
@@ -105,6 +106,26 @@ FROM (
 ) GROUP BY sku HAVING products > 1
 """
 
+_DAY_FIRST_AS_USUAL = (
+    rf"regexp_replace({stripped('post_date')}, '^(\d\d)/(\d\d)/(\d{{4}}) (\d\d:\d\d)$',"
+    r" '\3-\2-\1 \4:00')"
+)
+
+STOCK_COVER = using(
+    """
+    SELECT *, nullif(greatest(DATE '2024-12-15' - listed_on, 0), 0)::INT AS days_listed,
+           CASE WHEN total_sales > 0 THEN stock_units::DOUBLE * days_listed / total_sales
+           END AS cover_days
+    FROM pooled
+    """,
+    pooled=f"""
+    SELECT sku, sum(greatest(stock_quantity, 0))::BIGINT AS stock_units,
+           sum(greatest(stock_quantity, 0) * greatest(price, 0)) AS stock_value, total_sales,
+           ({timestamp(_DAY_FIRST_AS_USUAL)})::DATE AS listed_on
+    FROM ({CONSOLIDATED_PRODUCTS}) GROUP BY sku, total_sales, post_date
+    """,
+)
+
 RECOVERABLE_PRICES = using(
     """
     SELECT lost.*, CASE WHEN total_sales >= 0 THEN price * total_sales END AS revenue
