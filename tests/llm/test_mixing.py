@@ -58,6 +58,12 @@ def test_a_hot_source_is_balanced_over_several_levels_and_reruns_agree(spark, as
     assert rows(mixing.plan_mix(docs.repartition(5), weights, block_documents=16)) == rows(plan)
 
 
+def test_a_flood_of_one_row_is_drawn_row_by_row(spark):
+    docs = corpus.documents(spark, [*[(None, "w", None, "a")] * 90, *[(1, "w", None, "b")] * 90])
+    mixed = mixing.mix_documents(docs, queries.source_weights(docs), block_documents=16)
+    assert rows(mixed.groupBy("source").count()) == [("a", 60), ("b", 120)]
+
+
 def test_documents_are_repeated_whole_and_unweighted_sources_left_out(spark, odd_docs):
     weights = spark.createDataFrame([("web", 1.0), ("absent", 5.0)], "source string, weight double")
     mixed = mixing.mix_documents(odd_docs, weights, budget=10)

@@ -49,16 +49,19 @@ def plan_mix(
         raise ValueError(f"A block must hold at least {4 * _CONSTRAINTS} documents.")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     with workspace(docs.sparkSession) as store:
-        sized = store(docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), size))
-        sources = sized.groupBy("source").agg(
-            F.sum("size").alias("source_size"),
-            F.ceil(F.count("*") / block_documents).alias("blocks"),
+        rows = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), size)
+        # Equal rows are numbered, so that they too are spread over the blocks.
+        counted = store(rows.groupBy(*rows.columns).count())
+        sized = counted.withColumn("twin", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
+        sources = counted.groupBy("source").agg(
+            F.sum(F.col("size") * F.col("count")).alias("source_size"),
+            F.ceil(F.sum("count") / block_documents).alias("blocks"),
         )
         given = weights.groupBy(F.col("source").alias("named")).agg(F.sum("weight").alias("weight"))
         weighed = store(sources.join(given, F.equal_null("source", "named"), "left").drop("named"))
         rated = attach_stats(sized, _with_targets(weighed, budget, max_repeats), ["source"], _ROW)
         rate = F.zeroifnull(F.try_divide("target", "source_size"))
-        units = rated.withColumns({"copies": rate, "lot": F.xxhash64(F.lit(seed), *_ROW)})
+        units = rated.withColumns({"copies": rate, "lot": F.xxhash64(F.lit(seed), *_ROW, "twin")})
         drawn = _draw(units, block_documents // _CONSTRAINTS, store)
         copies = F.col("copies").cast("int")
         return materialize(drawn.select(*_ROW, "size", "source_size", "target", copies))

@@ -51,7 +51,8 @@ def pack_documents(
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, members in groupby(_encoded(batches, vocabulary), itemgetter(0)):
-            sequences = _sequences(((doc_id, ids) for _, doc_id, ids in members), capacity)
+            # Only a flood of equal rows makes a pool so large that it is packed in parts.
+            sequences = _sequences((doc[1:] for doc in members), capacity, 2 * pool_documents)
             for some in batched(_placed(sequences, first_id=pool << 32), 1000):
                 yield pa.RecordBatch.from_pylist(some, _PIECES)
 
@@ -126,8 +127,15 @@ def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
             yield from zip(docs["pool"], docs["doc_id"], encoder.encode(docs["text"]))
 
 
-def _sequences(docs: Iterable[tuple[int, np.ndarray]], capacity: int) -> Iterator[list[dict]]:
+def _sequences(
+    docs: Iterable[tuple[int, np.ndarray]], capacity: int, most_held: int
+) -> Iterator[list[dict]]:
     """Full pieces leave at once as sequences of their own; only the remainders are held."""
+
+    def packed(pieces: list[dict]) -> Iterator[list[dict]]:
+        for places in best_two_fit([piece["length"] for piece in pieces], capacity):
+            yield [pieces[place] for place in places]
+
     remainders = []
     for doc_id, ids in docs:
         for number, start in enumerate(range(0, len(ids), capacity)):
@@ -138,8 +146,10 @@ def _sequences(docs: Iterable[tuple[int, np.ndarray]], capacity: int) -> Iterato
                 yield [piece]
             else:
                 remainders.append(piece)
-    for places in best_two_fit([piece["length"] for piece in remainders], capacity):
-        yield [remainders[place] for place in places]
+        if len(remainders) == most_held:
+            yield from packed(remainders)
+            remainders = []
+    yield from packed(remainders)
 
 
 def _placed(sequences: Iterable[list[dict]], first_id: int) -> Iterator[dict]:
