@@ -107,11 +107,12 @@ REPAIRED_LINKS = using(
     judged="""
     SELECT product_id, id_web, price,
            CASE WHEN price IS NULL THEN 'no_product'
-                WHEN id_web IN (SELECT sku FROM web) THEN 'kept'
+                WHEN sku IS NOT NULL THEN 'kept'
                 WHEN choices = 1 THEN 'repaired'
                 WHEN choices > 1 THEN 'ambiguous' ELSE 'no_listing' END AS action,
            CASE action WHEN 'kept' THEN id_web WHEN 'repaired' THEN choice END AS target
     FROM links LEFT JOIN erp USING (product_id) LEFT JOIN candidates USING (id_web)
+    LEFT JOIN web ON id_web = sku
     """,
 )
 
