@@ -26,7 +26,7 @@ def _expected(spark, records):
     }
     firsts = {line: place for place, line in reversed(lines.items())}
     sets = {place: _shingles(line) for line, place in firsts.items()}
-    distinct = spark.createDataFrame([*firsts], "string").toDF("line")
+    distinct = corpus.documents(spark, enumerate(firsts)).withColumnRenamed("text", "line")
     signed = LineMatching().signatures(distinct, ["line"])
     buckets = {firsts[row.line]: set(row.buckets) for row in signed.collect()}
     roots = corpus.lowest_linked(sets, 75, lambda one, other: buckets[one] & buckets[other])

@@ -43,6 +43,9 @@ _ALPHABET = "".join(_CLASSES)
 _CLASS_OF = ["^", *(characters for characters in _CLASSES for _ in characters)]
 _STATES = len(_CLASS_OF)
 
+# Two or three words. Starting only where a word does keeps the search linear in a long one.
+_PHRASE = "(?<![A-Za-z])[A-Za-z]{2,}+(?: [A-Za-z]++){1,2}"
+
 # Words of which identifiers are commonly made, for corpora that have few of their own.
 _IDENTIFIER_WORDS = """
     abstract access account add address application array authentication background base buffer
@@ -85,7 +88,7 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 2000) -> DataFrame
     one_in = max(math.ceil(docs.count() / sample_documents), 1)
     chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), one_in) == 0).select("text")
     texts = chosen.union(docs.sparkSession.range(1).select(F.lit(_IDENTIFIER_WORDS)))
-    phrase = F.explode(matches(F.col("text"), "[A-Za-z]{2,}(?: [A-Za-z]+){1,2}"))
+    phrase = F.explode(matches(F.col("text"), _PHRASE))
     phrases = texts.select(phrase.alias("phrase")).select(F.lower("phrase").alias("phrase"))
 
     words, number = F.col("phrase"), F.pmod(F.hash("phrase"), 2100).cast("string")
