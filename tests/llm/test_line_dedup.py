@@ -16,8 +16,8 @@ def _shingles(line):
     return {units[n : n + 16] for n in range(0, max(len(units) - 15, 1), 2)}
 
 
-def _expected(spark, records):
-    """The result of comparing every pair of lines that are equal in some band."""
+def _expected(spark, records, banded=True):
+    """The result of comparing every pair of lines or, if `banded`, those equal in some band."""
     lines = {
         (doc_id, number): bare
         for doc_id, text in sorted(records)
@@ -28,7 +28,7 @@ def _expected(spark, records):
     sets = {place: _shingles(line) for line, place in firsts.items()}
     distinct = corpus.documents(spark, enumerate(firsts)).withColumnRenamed("text", "line")
     signed = LineMatching().signatures(distinct, ["line"])
-    buckets = {firsts[row.line]: set(row.buckets) for row in signed.collect()}
+    buckets = {firsts[row.line]: set(row.buckets if banded else [0]) for row in signed.collect()}
     roots = corpus.lowest_linked(sets, 75, lambda one, other: buckets[one] & buckets[other])
     removed = lines.keys() - set(roots.values())
 
@@ -44,6 +44,8 @@ def test_the_supplied_corpus(spark, data_dir, stays_in_the_jvm):
     records = [(doc["doc_id"], doc["text"]) for doc in corpus.supplied(data_dir)]
     found = rows(queries.deduplicated_lines(spark, data_dir))
     assert found == _expected(spark, records)
+    everything = _expected(spark, records, banded=False)
+    assert sum(len(row[2]) for row in found) >= 0.997 * sum(len(row[2]) for row in everything)
 
 
 def test_a_crowd_without_its_original_loses_no_link_to_a_leader(spark, as_if_large, monkeypatch):
@@ -82,6 +84,14 @@ def test_banding_finds_pairs_that_are_just_alike_enough(spark):
     assert met >= 0.99 * 1500
 
 
+def test_long_lines_with_few_distinct_shingles_meet_their_short_forms(spark):
+    sentences = [corpus.prose(n, 20) + ". " for n in range(100)]
+    texts = [text for n, s in enumerate(sentences) for text in (s * 2, "So: " + s * (3 + 5 * n))]
+    lines = corpus.documents(spark, enumerate(texts)).withColumnRenamed("text", "line")
+    found = rows(LineMatching().signatures(lines, ["doc_id"]), "doc_id", "buckets")
+    assert all(set(short[1]) & set(long[1]) for short, long in zip(found[::2], found[1::2]))
+
+
 def test_union_find_on_chains_stars_and_tangles(spark):
     chance = random.Random(3)
     chain = chance.sample(range(-500, 500), 60)

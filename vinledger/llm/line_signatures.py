@@ -11,6 +11,7 @@ from vinledger.llm.columns import let
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 _BITMAP_WORDS = 32
 _CONTENDERS_PER_BIN = 2.5
+_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -68,16 +69,17 @@ class LineMatching:
         """For each `line`, known by `keys`: its `copies`, and its `buckets`, one for each band.
 
         This is one-permutation hashing (Li, Owen and Zhang, 2012). The high bits of a shingle's
-        hash name its bin and the others are its rank there. Only the ranks that are low for the
-        line's length contend for the minima, and a bin without a contender takes the minimum of the
+        hash name its bin and the others are its rank there. Only the ranks that are low for so many
+        shingles contend for the minima, and a bin without a contender takes the minimum of the
         nearest one that has. Shingles stream through generated code, and are never shuffled.
         """
         bin_bits = max(self.bands * self.band_rows - 1, 1).bit_length()
         shingle = F.col("shingle")
         rank = F.shiftrightunsigned(F.shiftleft(shingle, bin_bits), 32)
-        low_for_length = int(_CONTENDERS_PER_BIN * _CHAR_BYTES * 2 ** (bin_bits + 32))
-        contends = (F.col("start") == 1) | (rank * F.length("wide") < low_for_length)
-        contenders = self._shingle_rows(lines, keys).where(contends)
+        expected = int(_CONTENDERS_PER_BIN * 2 ** (bin_bits + 32))
+        contends = (F.col("start") == 1) | (rank * F.col("variety") < expected)
+        sized = lines.withColumn("variety", self._variety(F.col("line")))
+        contenders = self._shingle_rows(sized, [*keys, "variety"]).where(contends)
         bins = range(self.bands * self.band_rows)
         minima = [F.min(shingle.bitwiseXOR((n << 64 - bin_bits) - 2**63)) for n in bins]
         buckets = [F.xxhash64(F.lit(n), *minima[n :: self.bands]) for n in range(self.bands)]
@@ -85,6 +87,14 @@ class LineMatching:
             F.count_if(F.col("start") == 1).alias("copies"), F.array(*buckets).alias("buckets")
         )
 
+    def _variety(self, line: Column) -> Column:
+        """A low guess at the number of distinct shingles, by whether a few occur earlier too."""
+        length = F.length(line)
+        places = [(length * ((n + 0.5) / _PROBES)).cast("int") + 1 for n in range(_PROBES)]
+        firsts = (F.instr(line, F.substring(line, at, F.lit(self.shingle_chars))) for at in places)
+        fresh = sum((first == at).cast("int") for first, at in zip(firsts, places))
+        return F.floor(F.greatest(fresh - 1, F.lit(0)) / (_PROBES - 1) * length)
+
     def _shingle_rows(self, lines: DataFrame, keys: list[str]) -> DataFrame:
         return (
             lines.select(*keys, F.encode("line", _ENCODING).alias("wide"))
