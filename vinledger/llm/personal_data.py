@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.llm.columns import let, matches, total, whole_text
-from vinledger.llm.spans import Pattern, find_spans, placeholder, replace_spans, span
+from vinledger.llm.spans import Pattern, find_spans, placeholder, replace_spans, sort_spans, span
 from vinledger.llm.workspace import workspace
 from vinledger.runtime import Materialize, materialize
 
@@ -87,8 +87,8 @@ class Policy:
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each row's `doc_id`, its sensitive `spans`, and its `text` with them replaced.
 
-    The spans are the entities, by kind and then by start, followed by the terms that are
-    `GENERALIZED` or `REMOVED`. A term that gives away an entity near it is replaced throughout that
+    The spans are the entities and then the terms that are `GENERALIZED` or `REMOVED`, each kind in
+    the order of the text. A term that gives away an entity near it is replaced throughout that
     text; a text that names no entity is left alone. Case is ignored in counting. A null text comes
     back empty. Ids play no part, and repeated rows all count and all get the same result.
     """
@@ -145,7 +145,12 @@ def _telling_terms(texts: DataFrame, policy: Policy, store: Materialize) -> Data
     kind = F.when(F.col("stem_tells"), REMOVED).otherwise(GENERALIZED)
     found = span(F.col("start"), F.col("end"), kind, F.col("value"))
     marked = terms.join(verdicts, ["text_key", "term"])
-    return marked.groupBy("text_key").agg(F.sort_array(F.collect_list(found)).alias("terms"))
+    ordered = sort_spans(F.collect_list(found), _by_kind_and_start)
+    return marked.groupBy("text_key").agg(ordered.alias("terms"))
+
+
+def _by_kind_and_start(term: Column) -> list[Column]:
+    return [(term["kind"] == REMOVED).cast("int"), term["start"]]
 
 
 def _recurring(rows: DataFrame, keys: list[str], name: str, policy: Policy) -> DataFrame:

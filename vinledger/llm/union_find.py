@@ -1,7 +1,7 @@
 """Distributed union-find in DataFrame operations alone.
 
 This is the connect, shortcut and alter loop of Liu and Tarjan, "Simple Concurrent Labeling
-Algorithms for Connected Components" (2019). The number of edges never grows, and that of rounds is
+Algorithms for Connected Components" (2019). The number of edges never grows, and that of passes is
 at most the squared logarithm of a component's size.
 """
 
