@@ -28,9 +28,11 @@ from vinledger.sources.exports import MissingSources
 
 EXIT_MISSING_SOURCES, EXIT_GATE_FAILED = 3, 4
 
-# Recording a call site for every column expression doubles the time that plans take to build.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A job generates several hundred classes, and by default would compile many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression doubles the time that plans take to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -210,7 +210,7 @@ def _with_confidence(candidates: DataFrame, training: Training) -> tuple[DataFra
 def _one_to_one(candidates: DataFrame) -> DataFrame:
     """Each listing goes to the likeliest product that asks; the others then ask for their next.
 
-    A product loses a candidate in every round, so there are no more rounds than it has candidates.
+    A product loses a candidate in every pass, so there are no more passes than it has candidates.
     """
     product, listing = ["scene", "product_id"], ["scene", "sku"]
     asked = dedup_priority(candidates, product, [F.desc("confidence"), "sku"])
