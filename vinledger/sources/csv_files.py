@@ -82,14 +82,17 @@ def read_csv_layouts(spark: SparkSession, path: str, **options) -> list[DataFram
         "_metadata.file_path", "value", F.monotonically_increasing_id().alias("place")
     )
     headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    layouts = sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+    layouts = sorted(header for (header,) in headers.select("header").distinct().collect())
 
-    def read(header: str, addresses: list[str]) -> DataFrame:
-        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address)) for address in addresses]
-        line_end = "\r\n" if header.endswith("\r") else "\n"
-        return read_csv(spark, literal if len(layouts) > 1 else path, lineSep=line_end, **options)
+    def paths_with(header: str) -> list[str]:
+        found = headers.where(F.col("header") == header).select("file_path").collect()
+        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address)) for (address,) in found]
 
-    return [read(*layout) for layout in layouts]
+    def read(header: str) -> DataFrame:
+        paths = paths_with(header) if len(layouts) > 1 else path
+        return read_csv(spark, paths, lineSep="\r\n" if header.endswith("\r") else "\n", **options)
+
+    return list(map(read, layouts))
 
 
 def byte_order_marks(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -80,10 +80,10 @@ class Labelling:
 
     def columns(self, workbooks: DataFrame) -> list[str]:
         """The columns of all readable workbooks, left to right. Reads no data rows."""
-        layouts = workbooks.select(header_names(F.col("file_bytes"))).dropna().distinct().collect()
-        labels = (self._labels(dict(enumerate(names))).items() for (names,) in layouts)
+        labels = F.posexplode(header_names(F.col("file_bytes"), self._labels))
+        places = workbooks.select(labels.alias("place", "label")).groupBy("label").min("place")
         spellings = {}
-        for _, label in sorted(chain.from_iterable(labels)):
+        for label, _ in sorted(places.collect(), key=lambda row: row[::-1]):
             if label in self.preferred or label.lower() not in spellings:
                 spellings[label.lower()] = label
         return list(spellings.values())
@@ -179,12 +179,12 @@ class _SheetParser:
         return pa.array([None if text in self.missing_texts else text for text in texts], "string")
 
 
-def header_names(file_bytes: Column) -> Column:
+def header_names(file_bytes: Column, rename: Callable[[dict], dict] = dict) -> Column:
     """A workbook's column names, left to right; null if it cannot be opened. Reads no data rows."""
 
     def names(content: bytes | None) -> list[str] | None:
         try:
-            return None if content is None else list(read_sheet(content)[0].values())
+            return [name for _, name in sorted(rename(read_sheet(content or b"")[0]).items())]
         except MemoryError:
             raise
         except Exception:
