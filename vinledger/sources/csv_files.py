@@ -1,5 +1,6 @@
 """CSV as spreadsheets and other tools write it: a header, commas, and doubled quotes."""
 
+import csv
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vinledger.sources import files
 
@@ -90,11 +91,20 @@ def read_csv_layouts(spark: SparkSession, path: str, **options) -> list[DataFram
 
     def read(header: str) -> DataFrame:
         paths = paths_with(header) if len(layouts) > 1 else path
-        return read_csv(spark, paths, lineSep="\r\n" if header.endswith("\r") else "\n", **options)
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        return read_csv(spark, paths, _plain_schema(header), lineSep=line_end, **options)
 
     return list(map(read, layouts))
 
 
+def _plain_schema(header: str) -> StructType | None:
+    """Text columns by a header line; None leaves repeated, empty or broken names to Spark."""
+    names = next(csv.reader(header.removeprefix(BYTE_ORDER_MARK).splitlines()), [""])
+    if header.count('"') % 2 or len({name.lower() for name in names if name}) < len(names):
+        return None
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def byte_order_marks(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each `file_path` that `write_csv` has written at `path`, with `file_has_bom`.
 
