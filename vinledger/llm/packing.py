@@ -22,6 +22,8 @@ from vinledger.llm.batches import parts
 from vinledger.llm.columns import whole_text
 from vinledger.llm.tokens import Encoder, Vocabulary
 
+# Each pool has a task of its own, until there are so many that they must share.
+_MOST_TASKS = 200_000
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -59,7 +61,8 @@ def pack_documents(
     pools = max(math.ceil(docs.count() / pool_documents), 1)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     dealt = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), pools))
-    ordered = dealt.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
+    tasks = dealt.repartitionById(min(pools, _MOST_TASKS), F.col("pool").cast("int"))
+    ordered = tasks.sortWithinPartitions("pool", "doc_id", "text")
     return ordered.mapInArrow(pack_pools, from_arrow_schema(_PIECES))
 
 
