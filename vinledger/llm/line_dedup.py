@@ -200,7 +200,7 @@ def _compare_with_leaders(
 def _links_among_followers(
     followers: DataFrame, matching: LineMatching, store: Materialize
 ) -> DataFrame:
-    """The pairs of components that two followers in one bucket link.
+    """The pairs of components that two followers in one bucket link, and some with themselves.
 
     Two sets differ in the same shingles as their differences from a third do. So the followers are
     compared by how they differ from their leader, which is a fraction of their shingles.
@@ -226,5 +226,7 @@ def _links_among_followers(
     common = F.size(F.array_intersect("a.changes", "b.changes"))
     unshared = F.size("a.changes") + F.size("b.changes") - 2 * common
     linked = matching.is_link(F.col("a.size") + F.col("b.size"), unshared)
-    links = _join_blocks(rest.where("stray"), rest, matching, apart, linked, how="inner")
-    return links.select("a.component", "b.component").toDF("one", "other").distinct()
+    # Adaptive execution would split an inner join on both sides, into a square of tiny tasks.
+    links = _join_blocks(rest.where("stray"), rest, matching, apart, linked, how="left")
+    ends = "a.component", F.coalesce("b.component", "a.component")
+    return links.select(*ends).toDF("one", "other").distinct()

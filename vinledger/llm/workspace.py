@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # The JVM does not compile longer methods. Spark then generates several shorter ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A join side whose partitions are all measured to be this small is hashed, which saves a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
