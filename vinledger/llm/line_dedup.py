@@ -145,6 +145,7 @@ def _possible_members(
     mapped = store(mapped.withColumn("like_leader", like_leader).drop("leader_bitmap"))
     unlike = mapped.where(~F.col("like_leader"))
     partnered = _join_blocks(unlike, mapped, matching, F.col("a.id") != F.col("b.id"), how="semi")
+    partnered = partnered.drop("block").distinct()
     kept = union_all([members.where(~F.col("company")), mapped.where("like_leader"), partnered])
     return kept.select("leader", "id", "bands", "bitmap")
 
