@@ -48,15 +48,11 @@ class LineMatching:
 
     def bitmaps(self, lines: DataFrame) -> DataFrame:
         """Each line's `id` and `bitmap`: a bit for every shingle, and their number with repeats."""
-        word = F.pmod(F.shiftright("shingle", 6), _BITMAP_WORDS).alias("word")
-        bits = F.bit_or(F.expr("shiftleft(1L, int(shingle & 63))")).alias("bits")
-        words = self._shingle_rows(lines, ["id"]).groupBy("id", word)
-        filled = (F.max(F.when(F.col("word") == n, F.col("bits"))) for n in range(_BITMAP_WORDS))
-        bitmap = F.struct(
-            F.sum("shingles").alias("shingles"), F.array(*map(F.zeroifnull, filled)).alias("words")
-        )
-        by_line = words.agg(bits, F.count("*").alias("shingles")).groupBy("id")
-        return by_line.agg(bitmap.alias("bitmap"))
+        word = F.shiftright("shingle", 6).bitwiseAND(_BITMAP_WORDS - 1)
+        bits = "bit_or(shiftleft(1L, int(shingle & 63)))"
+        words = _per_bin(bits, _BITMAP_WORDS, if_empty=0).alias("words")
+        by_line = self._shingle_rows(lines, ["id"]).withColumn("bin", word).groupBy("id")
+        return by_line.agg(F.struct(F.count("*").alias("shingles"), words).alias("bitmap"))
 
     def may_link(self, bitmap: Column, other: Column) -> Column:
         """False only for lines that are not alike: a differing bit proves an unshared shingle."""
@@ -80,12 +76,15 @@ class LineMatching:
         contends = (F.col("start") == 1) | (rank * F.col("variety") < expected)
         sized = lines.withColumn("variety", self._variety(F.col("line")))
         contenders = self._shingle_rows(sized, [*keys, "variety"]).where(contends)
+        binned = contenders.withColumn("bin", F.shiftrightunsigned(shingle, 64 - bin_bits))
+        by_line = binned.groupBy(*keys).agg(
+            F.expr("count(*) FILTER (WHERE start = 1)").alias("copies"),
+            _per_bin("min(shingle)", 2**bin_bits).alias("minima"),
+        )
         bins = range(self.bands * self.band_rows)
-        minima = [F.min(shingle.bitwiseXOR((n << 64 - bin_bits) - 2**63)) for n in bins]
+        minima = [_nearest_minimum(F.col("minima"), n, bin_bits) for n in bins]
         buckets = [F.xxhash64(F.lit(n), *minima[n :: self.bands]) for n in range(self.bands)]
-        return contenders.groupBy(*keys).agg(
-            F.count_if(F.col("start") == 1).alias("copies"), F.array(*buckets).alias("buckets")
-        )
+        return by_line.select(*keys, "copies", F.array(*buckets).alias("buckets"))
 
     def _variety(self, line: Column) -> Column:
         """A low guess at the number of distinct shingles, by whether a few occur earlier too."""
@@ -108,3 +107,16 @@ class LineMatching:
 
     def _shingle(self, wide: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(wide, start, F.lit(self.shingle_chars * _CHAR_BYTES)))
+
+
+def _per_bin(aggregate: str, bins: int, if_empty: int | None = None) -> Column:
+    """An array with the aggregate of each `bin`. Thanks to the filters a row updates only one."""
+    filtered = (F.expr(f"{aggregate} FILTER (WHERE bin = {n})") for n in range(bins))
+    return F.array(*(F.coalesce(value, F.lit(if_empty)) for value in filtered))
+
+
+def _nearest_minimum(minima: Column, own: int, bin_bits: int) -> Column:
+    """The minimum of the bin `own`, or else that of the filled bin nearest to it by XOR."""
+    own_first = (own << 64 - bin_bits) - 2**63
+    searched = F.array_min(F.transform(minima, lambda minimum: minimum.bitwiseXOR(own_first)))
+    return F.coalesce(minima[own], minima[own ^ 1], searched.bitwiseXOR(own_first))
