@@ -88,10 +88,15 @@ class LineMatching:
 
     def _variety(self, line: Column) -> Column:
         """A low guess at the number of distinct shingles, by whether a few occur earlier too."""
-        length = F.length(line)
-        places = [(length * ((n + 0.5) / _PROBES)).cast("int") + 1 for n in range(_PROBES)]
-        firsts = (F.instr(line, F.substring(line, at, F.lit(self.shingle_chars))) for at in places)
-        fresh = sum((first == at).cast("int") for first, at in zip(firsts, places))
+        length, size = F.length(line), F.octet_length(line)
+        width = F.ceil(F.try_divide(size, length) * self.shingle_chars).cast("int")
+
+        def part(start: Column, count: Column) -> Column:
+            return F.substring(line.cast("binary"), start, count).cast("string")
+
+        places = ((size * ((n + 0.5) / _PROBES)).cast("int") for n in range(_PROBES))
+        seen = (part(F.lit(1), at + width - 1).contains(part(at + 1, width)) for at in places)
+        fresh = sum((~earlier).cast("int") for earlier in seen)
         return F.floor(F.greatest(fresh - 1, F.lit(0)) / (_PROBES - 1) * length)
 
     def _shingle_rows(self, lines: DataFrame, keys: list[str]) -> DataFrame:
