@@ -136,17 +136,19 @@ def _possible_members(
 
     That spares the exact comparisons among lines that have only a passage in common.
     """
-    crowds = members.where("company")
-    bitmaps = store(matching.bitmaps(firsts.join(_involved(crowds), "id", "left_semi")))
-    blocks = crowds.groupBy("leader").agg(F.ceil(F.count("*") / _BLOCK_LINES).alias("blocks"))
+    bitmaps = store(matching.bitmaps(firsts.join(_involved(members), "id", "left_semi")))
+    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / _BLOCK_LINES).alias("blocks"))
     leaders = store(blocks.join(bitmaps.toDF("leader", "leader_bitmap"), "leader"))
     like_leader = matching.may_link(F.col("bitmap"), F.col("leader_bitmap"))
-    mapped = crowds.join(leaders, "leader").join(bitmaps, "id")
-    mapped = store(mapped.withColumn("like_leader", like_leader).drop("leader_bitmap"))
-    unlike = mapped.where(~F.col("like_leader"))
-    partnered = _join_blocks(unlike, mapped, matching, F.col("a.id") != F.col("b.id"), how="semi")
-    partnered = partnered.drop("block").distinct()
-    kept = union_all([members.where(~F.col("company")), mapped.where("like_leader"), partnered])
+    mapped = members.join(leaders, "leader").join(bitmaps, "id")
+    mapped = mapped.withColumns(
+        {"like_leader": like_leader, "bitmap": F.when(F.col("company"), F.col("bitmap"))}
+    )
+    mapped = store(mapped.drop("leader_bitmap"))
+    crowds = mapped.where("company")
+    unlike = crowds.where(~F.col("like_leader"))
+    partnered = _join_blocks(unlike, crowds, matching, F.col("a.id") != F.col("b.id"), how="semi")
+    kept = union_all([mapped.where("like_leader"), partnered.drop("block").distinct()])
     return kept.select("leader", "id", "bands", "bitmap")
 
 
