@@ -180,24 +180,30 @@ def _join_blocks(
     return left.alias("a").join(right.alias("b"), cheapest_first, how)
 
 
-def _with_sets(pairs: DataFrame, matching: LineMatching) -> DataFrame:
-    return pairs.withColumns(
-        {
-            "own_set": matching.shingle_set(F.col("line")),
-            "leader_set": matching.shingle_set(F.col("leader_line")),
-        }
-    )
-
-
 def _compare_with_leaders(
     members: DataFrame, firsts: DataFrame, matching: LineMatching
 ) -> DataFrame:
+    """Whether each member is `linked` to its leader, with the `size` of its shingle set.
+
+    A member with company also keeps its `changes`: the shingles that only one of the two has.
+    """
+
+    def compare(sets: Column) -> Column:
+        own, leading = sets[0], sets[1]
+        changes = F.concat(F.array_except(own, leading), F.array_except(leading, own))
+        sizes = F.size(own).alias("size"), F.size(leading).alias("leader_size")
+        return F.struct(*sizes, changes.alias("changes"))
+
     texts = firsts.select("id", "line")
     pairs = members.join(texts.toDF("leader", "leader_line"), "leader").join(texts, "id")
-    sizes = F.size("own_set") + F.size("leader_set")
-    unshared = sizes - 2 * F.size(F.array_intersect("own_set", "leader_set"))
-    linked = matching.is_link(sizes, unshared).alias("linked")
-    return _with_sets(pairs, matching).select(*pairs.columns, linked)
+    sets = F.transform(F.array("line", "leader_line"), lambda line: matching.shingle_set(line))
+    compared = pairs.select(*members.columns, F.inline(F.array(let(sets, compare))))
+    return compared.select(
+        *members.columns,
+        "size",
+        matching.is_link(F.col("size") + F.col("leader_size"), F.size("changes")).alias("linked"),
+        F.when(F.isnotnull("bitmap"), F.col("changes")).alias("changes"),
+    )
 
 
 def _links_among_followers(
@@ -216,15 +222,7 @@ def _links_among_followers(
         F.ceil(F.sum("count") / _BLOCK_LINES).alias("blocks"),
     )
     open_lines = followers.join(store(divided.where(F.col("parts") > 1)), "leader")
-    added, lost = F.array_except("own_set", "leader_set"), F.array_except("leader_set", "own_set")
-    rest = store(
-        _with_sets(open_lines, matching).select(
-            *("leader", "id", "bands", "bitmap", "component", "blocks"),
-            (F.col("component") != F.col("largest")).alias("stray"),
-            F.size("own_set").alias("size"),
-            F.concat(added, lost).alias("changes"),
-        )
-    )
+    rest = store(open_lines.withColumn("stray", F.col("component") != F.col("largest")))
     apart = ~F.col("b.stray") | (F.col("a.component") < F.col("b.component"))
     common = F.size(F.array_intersect("a.changes", "b.changes"))
     unshared = F.size("a.changes") + F.size("b.changes") - 2 * common
