@@ -50,9 +50,10 @@ class LineMatching:
         """Each line's `id` and `bitmap`: a bit for every shingle, and their number with repeats."""
         word = F.shiftright("shingle", 6).bitwiseAND(_BITMAP_WORDS - 1)
         bits = "bit_or(shiftleft(1L, int(shingle & 63)))"
-        words = _per_bin(bits, _BITMAP_WORDS, if_empty=0).alias("words")
+        words = F.array(*(F.zeroifnull(_of_bin(bits, n)) for n in range(_BITMAP_WORDS)))
+        bitmap = F.struct(F.count("*").alias("shingles"), words.alias("words"))
         by_line = self._shingle_rows(lines, ["id"]).withColumn("bin", word).groupBy("id")
-        return by_line.agg(F.struct(F.count("*").alias("shingles"), words).alias("bitmap"))
+        return by_line.agg(bitmap.alias("bitmap"))
 
     def may_link(self, bitmap: Column, other: Column) -> Column:
         """False only for lines that are not alike: a differing bit proves an unshared shingle."""
@@ -77,12 +78,15 @@ class LineMatching:
         sized = lines.withColumn("variety", self._variety(F.col("line")))
         contenders = self._shingle_rows(sized, [*keys, "variety"]).where(contends)
         binned = contenders.withColumn("bin", F.shiftrightunsigned(shingle, 64 - bin_bits))
+        names = [f"minimum_{n}" for n in range(2**bin_bits)]
         by_line = binned.groupBy(*keys).agg(
             F.expr("count(*) FILTER (WHERE start = 1)").alias("copies"),
-            _per_bin("min(shingle)", 2**bin_bits).alias("minima"),
+            *(_of_bin("min(shingle)", n).alias(name) for n, name in enumerate(names)),
         )
-        bins = range(self.bands * self.band_rows)
-        minima = [_nearest_minimum(F.col("minima"), n, bin_bits) for n in bins]
+        for distance in (2**bit for bit in range(bin_bits)):
+            filled = {name: F.coalesce(name, names[n ^ distance]) for n, name in enumerate(names)}
+            by_line = by_line.withColumns(filled)
+        minima = names[: self.bands * self.band_rows]
         buckets = [F.xxhash64(F.lit(n), *minima[n :: self.bands]) for n in range(self.bands)]
         return by_line.select(*keys, "copies", F.array(*buckets).alias("buckets"))
 
@@ -114,14 +118,6 @@ class LineMatching:
         return F.xxhash64(F.substring(wide, start, F.lit(self.shingle_chars * _CHAR_BYTES)))
 
 
-def _per_bin(aggregate: str, bins: int, if_empty: int | None = None) -> Column:
-    """An array with the aggregate of each `bin`. Thanks to the filters a row updates only one."""
-    filtered = (F.expr(f"{aggregate} FILTER (WHERE bin = {n})") for n in range(bins))
-    return F.array(*(F.coalesce(value, F.lit(if_empty)) for value in filtered))
-
-
-def _nearest_minimum(minima: Column, own: int, bin_bits: int) -> Column:
-    """The minimum of the bin `own`, or else that of the filled bin nearest to it by XOR."""
-    own_first = (own << 64 - bin_bits) - 2**63
-    searched = F.array_min(F.transform(minima, lambda minimum: minimum.bitwiseXOR(own_first)))
-    return F.coalesce(minima[own], minima[own ^ 1], searched.bitwiseXOR(own_first))
+def _of_bin(aggregate: str, number: int) -> Column:
+    """The aggregate over one `bin`. With a filter, the rows of other bins skip it altogether."""
+    return F.expr(f"{aggregate} FILTER (WHERE bin = {number})")
