@@ -8,6 +8,11 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests import by_hand, samples
 from tests.compare import assert_same_rows, read_json, rows, run_sql
@@ -89,6 +94,15 @@ def test_titles_predict_prices_far_better_than_the_median(spark, data_dir, tmp_p
     assert list(report.values()) == pytest.approx([len(test), error, baseline], rel=1e-3)
 
 
+@pytest.mark.parametrize("estimator", [LogisticRegression, LinearRegression])
+def test_models_predict_in_a_session_that_has_observed_metrics(spark, estimator):
+    points = [(label, Vectors.dense(label)) for label in (0.0, 1.0)] * 5
+    train = spark.createDataFrame(points, ["label", "features"])
+    train.observe(Observation(), F.count("*")).collect()
+    model, _ = Training().fit(estimator(regParam=0.01), train)
+    assert all(round(row.prediction) == row.label for row in model.transform(train).collect())
+
+
 def test_titles_rank_premium_listings_first(spark, data_dir, tmp_path):
     found = learning.predict_premium_listings(spark, data_dir, str(tmp_path)).collect()
     any_premium = "bool_or(segment = 'PREMIUM')"

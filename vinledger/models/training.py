@@ -32,7 +32,10 @@ class Training:
     max_iterations: int = 1000
 
     def fit(self, estimator: Estimator, train: DataFrame) -> tuple[Model, Fit]:
-        """Train a linear or logistic regression."""
+        """Train a linear or logistic regression. The model comes without its training summary."""
         model = estimator.setTol(self.tolerance).setMaxIter(self.max_iterations).fit(train)
         iterations = model.summary.totalIterations
+        # The summary would take the session along to the executors, and a session that has
+        # observed metrics, as workbook exports do, cannot be serialized.
+        model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
         return model, Fit(iterations, iterations < self.max_iterations)
