@@ -45,6 +45,18 @@ def test_crowds_chains_and_the_threshold_lose_no_link(spark, as_if_large, monkey
     assert rows(found) == _expected(records)
 
 
+def test_pairs_just_alike_enough_meet_in_crowds_that_share_their_passage(spark):
+    size, texts = 4000, []
+    for crowd in range(3):
+        passage = corpus.prose(crowd, 64)
+        # The first and the last text of a crowd share 60 of their 80 shingles.
+        for own_words in (10, *[45] * (size - 2), 10):
+            texts.append(f"{passage} {corpus.prose(10 + len(texts), own_words)}")
+    found = near_dedup.near_duplicate_groups(corpus.documents(spark, enumerate(texts)))
+    dropped = rows(found.where("NOT kept"), "doc_id", "component_id")
+    assert dropped == [(first + size - 1, first) for first in range(0, len(texts), size)]
+
+
 def test_null_and_repeated_ids(spark, odd_docs):
     one, other = corpus.prose(1), corpus.prose(2)
     records = [(None, one), (20, one), (21, one), (21, other), (22, other + " more")]

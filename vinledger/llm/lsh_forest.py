@@ -19,6 +19,7 @@ from xxhash import xxh3_128_digest
 
 from vinledger.llm.batches import values
 from vinledger.llm.word_shingles import Likeness
+from vinledger.runtime import Materialize
 
 _DIGIT = np.dtype(">u2")
 _SHINGLES_AT_ONCE = 512
@@ -106,6 +107,17 @@ def candidate_pairs(signed: DataFrame, likeness: Likeness, forest: Forest) -> Da
     return ordered.mapInArrow(pair_neighbours, "one long, other long, margin long").distinct()
 
 
+def crowded_documents(signed: DataFrame, forest: Forest, store: Materialize) -> DataFrame:
+    """Each `doc_id` with a prefix of `min_depth` that more documents share than fit a region.
+
+    Only some of those are its neighbours, so `candidate_pairs` alone can miss its partners.
+    """
+    prefix = F.explode(forest.prefixes(F.col("labels"), forest.min_depth)).alias("prefix")
+    entries = signed.select("doc_id", prefix).withColumn("prefix", F.xxhash64("prefix"))
+    crowded = store(entries.groupBy("prefix").count().where(F.col("count") > forest.region_size))
+    return entries.join(crowded, "prefix", "left_semi").select("doc_id").distinct()
+
+
 def neighbours(labels: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     """The places of neighbours among sorted labels, each a tree's number followed by digits."""
     size = forest.region_size

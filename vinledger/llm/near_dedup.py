@@ -1,7 +1,9 @@
 """Groups documents that are copies or near copies of each other.
 
 1. Documents with equal shingle sets are represented by the first of them.
-2. An LSH forest proposes candidate pairs, and candidates that hang together form a family.
+2. An LSH forest proposes candidate pairs, and candidates that hang together form a family. Where a
+   prefix is too crowded for all its documents to meet, their rarest shingles connect every two that
+   are alike, whatever sorts between them.
 3. Each text travels to its family once, where links are confirmed on the full shingle sets.
 4. A large family is confirmed in blocks, each with a copy of its most central document. Whatever
    connects to that is settled, so a crowd of near copies costs one comparison each. A document
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.llm.batches import rows
-from vinledger.llm.lsh_forest import Forest, candidate_pairs, sign_documents
+from vinledger.llm.lsh_forest import Forest, candidate_pairs, crowded_documents, sign_documents
+from vinledger.llm.rare_shingles import connecting_pairs
 from vinledger.llm.word_shingles import Likeness, SetIndex
 from vinledger.llm.workspace import workspace
 from vinledger.operators.components import connected_components
@@ -50,8 +53,11 @@ def near_duplicate_groups(
         leaders = originals.select("set_key", F.col("doc_id").alias("root"))
         copies = linkable.join(leaders, "set_key").select("doc_id", "root")
 
-        candidates = store(candidate_pairs(originals, likeness, forest))
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+        crowded = store(crowded_documents(originals, forest, store))
+        crowd = texts.join(crowded, "doc_id", "left_semi")
+        in_crowds = connecting_pairs(crowd, likeness, store).withColumn("margin", F.lit(0))
+        candidates = store(candidate_pairs(originals, likeness, forest).unionByName(in_crowds))
         members = store(_place_in_blocks(candidates, originals, store).join(texts, "doc_id"))
         confirmed = store(_confirm_blocks(members, likeness))
         links = copies.union(confirmed.select("doc_id", "root"))
