@@ -1,12 +1,13 @@
 """Personal data against plain regular expressions. All names and numbers are made up."""
 
 import hashlib
+import math
 import random
 import re
 
 from tests.compare import rows
 from tests.llm import corpus
-from vinledger.llm import queries
+from vinledger.llm import personal_data, queries
 from vinledger.llm.personal_data import Policy, sanitize
 
 
@@ -67,11 +68,49 @@ def test_terms_that_give_an_entity_away_are_generalized_or_removed(spark):
     found = rows(sanitize(corpus.documents(spark, enumerate(texts))), "doc_id", "text")
     start, _, end = found[0][1].partition("[email]")
     assert start == "[removed] of Mar* n0 wrote from "
-    assert end.endswith(f"{far[-100:]} [removed]")
+    assert end == "." + " [removed]" * 61
     assert found[5][1] == "Quillon wrote from [email]"
     assert [text for _, text in found[10:]] == texts[10:]
 
 
+def test_a_name_in_the_head_of_a_letter_gives_away_its_signature(spark):
+    body = corpus.prose(0, 200)
+    near = [f"Zyxor z@example.org {body} n{n}" for n in range(3)]
+    far = [f"Zyxor {body} z@example.org", *(f"Quix {body} m{n} q@example.org" for n in range(3))]
+    texts = [*near, *far, *(f"{body} o{n}" for n in range(100))]
+    found = rows(sanitize(corpus.documents(spark, enumerate(texts))), "doc_id", "text")
+    unnamed = (re.sub("Zyxor|Quix", "[removed]", text) for text in texts)
+    assert [text for _, text in found] == [re.sub(r"\w@\S+", "[email]", text) for text in unnamed]
+
+
+def test_overlapping_contact_lists_against_a_count_of_all_pairs(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(personal_data, "_BLOCK_ENTITIES", 3)
+    chance = random.Random(4)
+    contacts = [f"{corpus.prose(n, 3)} _{n}@example.org _{n}@example.com" for n in range(60)]
+    texts = [" ".join(chance.sample(contacts, chance.randint(1, 12))) for _ in range(40)]
+    texts += [*texts[:10], *(corpus.prose(chance.randrange(90), 9) for _ in range(150))]
+    words = [set(re.findall("[a-z0-9]+", text)) for text in texts]
+    forms = [own | {f"{word[:3]}*" for word in own} for own in words]
+    named = [set(re.findall(r"_\S+", text)) for text in texts]
+
+    def tells(form, entity):
+        joint = [text for n, text in enumerate(texts) if entity in named[n] and form in forms[n]]
+        if len(set(joint)) < 3:
+            return False
+        information = math.log(len(texts) / sum(entity in own for own in named))
+        return 1 + math.log(len(joint) / sum(form in own for own in forms)) / information >= 0.9
+
+    def sanitized(word, entities):
+        if word in entities:
+            return "[email]"
+        safe = (f for f in (word, f"{word[:3]}*") if not any(tells(f, e) for e in entities))
+        return next(safe, "[removed]")
+
+    found = rows(sanitize(corpus.documents(spark, enumerate(texts))), "doc_id", "text")
+    expected = (" ".join(sanitized(w, own) for w in t.split()) for t, own in zip(texts, named))
+    assert found == list(enumerate(expected))
+
+
 def test_odd_rows_long_runs_and_long_lists(spark, odd_docs, no_docs):
     contacts = " ".join(f"\N{ZERO WIDTH NO-BREAK SPACE}u{n}@example.org" for n in range(20_000))
     runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "+1" + "(" * 300_000]

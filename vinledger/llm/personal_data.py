@@ -6,8 +6,10 @@ of that as its pointwise mutual information with the entity, by the counts of th
 (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization", 2016).
 A term that discloses too much is cut to its stem, or removed if even the stem does.
 
-Everything is done in DataFrame operations. Terms are paired only with the mentions near them, so
-the work stays linear even in a long list of contacts.
+Everything is done in DataFrame operations. A term occurs with every entity of its document, however
+far apart they stand. Terms too frequent to disclose an entity are never paired with it, and
+entities that the same texts name are paired as one. What is left grows with the product of a text's
+entities and its rare terms, and is spread over blocks.
 """
 
 from collections.abc import Sequence
@@ -24,6 +26,7 @@ from vinledger.runtime import Materialize, materialize
 GENERALIZED, REMOVED = "generalized", "removed"
 
 _TERM = Pattern("term", r"[\p{L}\p{M}\p{N}]+")
+_BLOCK_ENTITIES = 64
 
 
 def _digits(value: Column) -> Column:
@@ -68,15 +71,14 @@ ENTITIES = (
 class Policy:
     """What is protected, and how much a term may tell about it.
 
-    A term occurs with an entity if at most `reach` characters lie between them. It must disclose
-    less than `max_disclosure` of the entity's information, unless fewer than `min_texts` different
-    texts show the two together, which is taken for chance. Its stem has `stem_chars` characters.
+    A term occurs with an entity if one document has both. It must disclose less than
+    `max_disclosure` of the entity's information, unless fewer than `min_texts` different texts show
+    the two together, which is taken for chance. Its stem has `stem_chars` characters.
     """
 
     entities: Sequence[Pattern] = ENTITIES
     max_disclosure: float = 0.9
     min_texts: int = 3
-    reach: int = 200
     stem_chars: int = 3
 
     def stem(self, term: Column) -> Column:
@@ -88,7 +90,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each row's `doc_id`, its sensitive `spans`, and its `text` with them replaced.
 
     The spans are the entities and then the terms that are `GENERALIZED` or `REMOVED`, each kind in
-    the order of the text. A term that gives away an entity near it is replaced throughout that
+    the order of the text. A term that gives away an entity of its text is replaced throughout that
     text; a text that names no entity is left alone. Case is ignored in counting. A null text comes
     back empty. Ids play no part, and repeated rows all count and all get the same result.
     """
@@ -119,25 +121,28 @@ def _telling_terms(texts: DataFrame, policy: Policy, store: Materialize) -> Data
     mentions = naming.select("text_key", "copies", F.inline("mentions")).withColumn(
         "entity", F.xxhash64("kind", F.lower("value"))
     )
-    entities = store(_recurring(mentions, ["entity"], "entity_docs", policy))
-    mentions = mentions.join(entities, "entity", "left_semi")
-    terms = store(_terms_outside_mentions(naming.join(mentions, "text_key", "left_semi")))
-    pairs = store(_pairs_within_reach(terms, mentions, policy.reach))
-    pairs = pairs.withColumn("form", F.explode(F.array("term", policy.stem(F.col("term")))))
-
     documents = texts.count()
-    information = F.log(documents / F.col("entity_docs"))
+    rarity = documents / F.col("entity_docs")
+    # A form in more documents than this discloses too little even if all of the entity's have it.
+    limit = F.ceil(F.col("entity_docs") * rarity ** (1 - policy.max_disclosure))
+    entities = store(_distinct_entities(mentions, policy, store).withColumn("limit", limit))
+    terms = store(_terms_outside_mentions(naming.join(entities, "text_key", "left_semi")))
+    forms = store(_rare_forms(terms, entities, store(_form_counts(texts, policy)), policy, store))
+    pairs = _pairs_in_blocks(forms, entities)
+
+    information = F.log(rarity)
     mutual_information = information + F.log(F.col("joint_docs") / F.col("form_docs"))
     telling = store(
-        _recurring(pairs, ["entity", "form"], "joint_docs", policy)
-        .join(entities, "entity")
-        .join(store(_form_counts(texts, policy)), "form")
+        pairs.groupBy("entity", "entity_docs", "form", "form_docs")
+        .agg(F.sum("copies").alias("joint_docs"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
         .where(F.try_divide(mutual_information, information) >= policy.max_disclosure)
         .select("entity", "form")
     )
     is_term = F.col("form") == F.col("term")
     verdicts = (
         pairs.join(telling, ["entity", "form"])
+        .withColumn("term", F.explode("terms"))
         .groupBy("text_key", "term")
         .agg(F.bool_or(is_term).alias("tells"), F.bool_or(~is_term).alias("stem_tells"))
         .where("tells")
@@ -153,11 +158,22 @@ def _by_kind_and_start(term: Column) -> list[Column]:
     return [(term["kind"] == REMOVED).cast("int"), term["start"]]
 
 
-def _recurring(rows: DataFrame, keys: list[str], name: str, policy: Policy) -> DataFrame:
-    """The keys that enough different texts have, with their number of documents as `name`."""
-    once = rows.select("text_key", "copies", *keys).distinct()
-    counts = once.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-    return counts.where(F.col("texts") >= policy.min_texts).drop("texts")
+def _distinct_entities(mentions: DataFrame, policy: Policy, store: Materialize) -> DataFrame:
+    """Each text's entities that enough different texts name, with their number of `entity_docs`.
+
+    Entities that exactly the same texts name are given away by the same terms, so one stands for
+    all. Their set of texts is known by 128 bits.
+    """
+    named = store(mentions.select("text_key", "copies", "entity").distinct())
+    halves = ["texts_high", "texts_low"]
+    counts = named.groupBy("entity").agg(
+        F.sum("copies").alias("entity_docs"),
+        F.count("*").alias("texts"),
+        *(F.bit_xor(F.xxhash64(F.lit(name), "text_key")).alias(name) for name in halves),
+    )
+    recurring = counts.where(F.col("texts") >= policy.min_texts)
+    firsts = recurring.groupBy("entity_docs", *halves).agg(F.min("entity").alias("entity"))
+    return named.join(store(firsts.drop(*halves)), "entity")
 
 
 def _terms_outside_mentions(naming: DataFrame) -> DataFrame:
@@ -170,21 +186,34 @@ def _terms_outside_mentions(naming: DataFrame) -> DataFrame:
     return terms.drop("kind").withColumn("term", F.lower("value"))
 
 
-def _pairs_within_reach(terms: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Each text's distinct pairs of an entity and a term near it, met on stretches of the text."""
-
-    def stretches(start: Column, end: Column) -> Column:
-        first, last = (F.floor(place / (reach + 1)) for place in (start, end))
-        return F.explode(F.sequence(first, last)).alias("stretch")
+def _rare_forms(
+    terms: DataFrame, entities: DataFrame, counts: DataFrame, policy: Policy, store: Materialize
+) -> DataFrame:
+    """Each text's forms within the `limit` of any of its entities, with the `terms` that have them.
 
-    low, high = F.col("start") - reach, F.col("end") + reach
-    around = mentions.select(
-        "text_key", "entity", low.alias("low"), high.alias("high"), stretches(low, high)
+    `blocks` is the number of blocks that the text's entities take.
+    """
+    layouts = entities.groupBy("text_key").agg(
+        F.max("limit").alias("limit"), F.ceil(F.count("*") / _BLOCK_ENTITIES).alias("blocks")
+    )
+    form = F.explode(F.array("term", policy.stem(F.col("term"))))
+    # With both sides stored, adaptive execution can split the rows of a very common form.
+    limited = store(terms.select("text_key", "term").distinct().join(layouts, "text_key"))
+    counted = limited.withColumn("form", form).join(counts, "form")
+    return (
+        counted.where(F.col("form_docs") <= F.col("limit"))
+        .groupBy("text_key", "blocks", "form", "form_docs")
+        .agg(F.collect_list("term").alias("terms"))
     )
-    placed = terms.select("*", stretches(F.col("start"), F.col("end")))
-    near = (F.col("end") >= F.col("low")) & (F.col("start") <= F.col("high"))
-    met = placed.join(around, ["text_key", "stretch"]).where(near)
-    return met.select("text_key", "copies", "entity", "term").distinct()
+
+
+def _pairs_in_blocks(forms: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each text's pairs of an entity and a form within its `limit`. Forms visit every block."""
+    placed = entities.join(forms.select("text_key", "blocks").distinct(), "text_key")
+    placed = placed.withColumn("block", F.pmod("entity", "blocks"))
+    visiting = forms.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = visiting.join(placed, ["text_key", "blocks", "block"])
+    return met.where(F.col("form_docs") <= F.col("limit"))
 
 
 def _form_counts(texts: DataFrame, policy: Policy) -> DataFrame:
