@@ -1,6 +1,8 @@
 """Line deduplication against a comparison of all pairs, and its union-find."""
 
 import random
+import string
+from collections import Counter
 
 from tests import by_hand
 from tests.compare import rows
@@ -84,6 +86,21 @@ def test_banding_finds_pairs_that_are_just_alike_enough(spark):
     assert met >= 0.99 * 1500
 
 
+def test_banding_finds_short_pairs_that_are_just_alike_enough(spark):
+    chance, pairs, texts = random.Random(5), 3000, []
+    # Shared characters and each line's own ones, which leave exactly 75% of the shingles in common.
+    shapes = [(13, 1, 1), (19, 2, 2), (25, 3, 3), (31, 4, 4), (37, 5, 5), (13, 0, 2), (34, 0, 9)]
+    for shared, one, other in shapes:
+        for _ in range(pairs):
+            start = "".join(chance.choices(string.ascii_lowercase, k=shared))
+            texts += [start + "ABCDEFGHI"[:one], start + "123456789"[:other]]
+    lines = corpus.documents(spark, enumerate(texts)).withColumnRenamed("text", "line")
+    found = rows(LineMatching().signatures(lines, ["doc_id"]), "doc_id", "buckets")
+    apart = (a[0] for a, b in zip(found[::2], found[1::2]) if not set(a[1]) & set(b[1]))
+    missed = Counter(shapes[doc_id // (2 * pairs)] for doc_id in apart)
+    assert max(missed.values(), default=0) <= 0.01 * pairs, missed
+
+
 def test_long_lines_with_few_distinct_shingles_meet_their_short_forms(spark):
     sentences = [corpus.prose(n, 20) + ". " for n in range(100)]
     texts = [text for n, s in enumerate(sentences) for text in (s * 2, "So: " + s * (3 + 5 * n))]

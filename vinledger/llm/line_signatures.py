@@ -1,5 +1,6 @@
 """Character shingles of lines and their MinHash signatures, in built-in functions alone."""
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 _BITMAP_WORDS = 32
 _CONTENDERS_PER_BIN = 2.5
 _PROBES = 4
+_LOW_BITS, _SIGN_BIT = 2**32 - 1, -(2**63)
 
 
 @dataclass(frozen=True)
@@ -67,8 +69,9 @@ class LineMatching:
 
         This is one-permutation hashing (Li, Owen and Zhang, 2012). The high bits of a shingle's
         hash name its bin and the others are its rank there. Only the ranks that are low for so many
-        shingles contend for the minima, and a bin without a contender takes the minimum of the
-        nearest one that has. Shingles stream through generated code, and are never shuffled.
+        shingles contend for the minima. A bin without a contender, as most are in a short line,
+        takes an independent MinHash of all contenders. The rule is the same at every length, so
+        short and long lines meet. Shingles stream through generated code, and are never shuffled.
         """
         bin_bits = max(self.bands * self.band_rows - 1, 1).bit_length()
         shingle = F.col("shingle")
@@ -78,15 +81,11 @@ class LineMatching:
         sized = lines.withColumn("variety", self._variety(F.col("line")))
         contenders = self._shingle_rows(sized, [*keys, "variety"]).where(contends)
         binned = contenders.withColumn("bin", F.shiftrightunsigned(shingle, 64 - bin_bits))
-        names = [f"minimum_{n}" for n in range(2**bin_bits)]
+        minima = [f"minimum_{n}" for n in range(self.bands * self.band_rows)]
         by_line = binned.groupBy(*keys).agg(
             F.expr("count(*) FILTER (WHERE start = 1)").alias("copies"),
-            *(_of_bin("min(shingle)", n).alias(name) for n, name in enumerate(names)),
+            *(F.min(_rank_for_bin(shingle, n)).alias(name) for n, name in enumerate(minima)),
         )
-        for distance in (2**bit for bit in range(bin_bits)):
-            filled = {name: F.coalesce(name, names[n ^ distance]) for n, name in enumerate(names)}
-            by_line = by_line.withColumns(filled)
-        minima = names[: self.bands * self.band_rows]
         buckets = [F.xxhash64(F.lit(n), *minima[n :: self.bands]) for n in range(self.bands)]
         return by_line.select(*keys, "copies", F.array(*buckets).alias("buckets"))
 
@@ -118,6 +117,14 @@ class LineMatching:
         return F.xxhash64(F.substring(wide, start, F.lit(self.shingle_chars * _CHAR_BYTES)))
 
 
+def _rank_for_bin(shingle: Column, number: int) -> Column:
+    """A bin's order of shingles: its own first, then the others in a permutation of its own."""
+    # 32 bits times 31 bits never overflow.
+    factor = int(random.Random(number).random() * 2**31) | 1
+    permuted = (shingle.bitwiseAND(_LOW_BITS) * factor).bitwiseAND(_LOW_BITS)
+    return F.when(F.col("bin") == number, shingle.bitwiseOR(_SIGN_BIT)).otherwise(permuted)
+
+
 def _of_bin(aggregate: str, number: int) -> Column:
     """The aggregate over one `bin`. With a filter, the rows of other bins skip it altogether."""
     return F.expr(f"{aggregate} FILTER (WHERE bin = {number})")
