@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -17,6 +18,7 @@ from vinledger.plans import uploads
 from vinledger.queries import jobs, streams, transfers
 from vinledger.schemas import REQUIRED_COLUMNS, SOURCES
 from vinledger.sources import workbooks
+from vinledger.sources.xlsx_writer import write_workbook
 
 UPLOADS = "file_id long, upload_id long, source_name string, file_bytes binary"
 
@@ -155,6 +157,47 @@ def test_reading_back_a_damaged_export_fails(spark, tmp_path):
         workbooks.read_typed_workbooks(spark, str(tmp_path), spark.range(0).schema).collect()
 
 
+def _wide_rows(count):
+    return pa.record_batch({"text": ["wine " * 100] * count})
+
+
+def _parsed(content):
+    parser = workbooks._SheetParser(["text"], set(), {""}, workbooks.find_exactly)
+    return parser.scan([pa.record_batch({"file_id": [1], "file_bytes": [content]})])
+
+
+def test_writing_holds_only_a_part_of_a_sheet_in_memory():
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(50):
+            held.append(pa.total_allocated_bytes() - before)
+            yield _wide_rows(1000)
+
+    sheets = workbooks._sheetfuls(batches(), workbooks.SHEET_DATA_ROWS)
+    assert len([write_workbook("sheet", ["text"], sheet) for sheet in sheets]) == 1
+    assert len(held) == 50 and max(held) < 5 * _wide_rows(1000).nbytes
+
+
+def test_reading_holds_only_a_part_of_a_sheet_in_memory():
+    part = _wide_rows(10_000)
+    content = write_workbook("sheet", ["text"], [part] * 10)
+    before, numbers = pa.total_allocated_bytes(), []
+    for batch in _parsed(content):
+        assert pa.total_allocated_bytes() - before < 5 * part.nbytes
+        numbers += batch["sheet_row"].to_pylist()
+    assert numbers == [*range(2, 100_002), None]
+    assert batch["_summary"][-1]["row_count"].as_py() == 100_000
+
+
+def test_a_long_sheet_with_a_wrong_checksum_gives_no_rows():
+    content = bytearray(write_workbook("sheet", ["text"], [_wide_rows(25_000)]))
+    # Made-up damage: the sheet's checksum in the archive's directory.
+    content[content.rindex(b"PK\x01\x02") + 16] ^= 1
+    (row,) = pa.Table.from_batches(_parsed(bytes(content))).to_pylist()
+    assert row["sheet_row"] is None and "CRC" in row["_summary"]["problem"]
+
+
 def test_cells_too_long_for_a_spreadsheet_are_reported_and_kept(spark, tmp_path):
     texts = ["é" * 32_767, "a" * 40_000, "\N{WINE GLASS}" * 16_384, None]
     df = spark.createDataFrame(enumerate(texts), "id long, `long.text` string")

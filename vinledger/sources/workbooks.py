@@ -1,16 +1,19 @@
 """Many XLSX workbooks as one table, and one table as many workbooks.
 
-A workbook cannot be split, so the file is the unit of parallelism in both directions. The format's
-own limit of about a million rows per sheet bounds what a task holds at a time.
+A workbook cannot be split, so the file is the unit of parallelism in both directions. A task holds
+workbooks only in compressed form, and their rows a small batch at a time.
 """
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Buffer, Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, chain, count
+from itertools import batched, chain, count, groupby
+from operator import itemgetter
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,6 +39,7 @@ NA_VALUES = ("NA", "N/A", "nan", "NaN", "NULL")
 _SHEET_BYTES = 256 * 2**20
 _CELL_MARKUP_BYTES = 64
 _BATCH_ROWS = 10_000
+_SPOOL_BYTES = 2**20
 _RENAME_THREADS = 16
 _TRAILER = b"\n"
 _DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -135,42 +139,64 @@ class _SheetParser:
     def row_schema(self) -> pa.Schema:
         return pa.schema({"sheet_row": pa.int32(), **dict.fromkeys(self.columns, pa.string())})
 
+    @cached_property
+    def no_row(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{}], self.row_schema)
+
     def scan(self, incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        no_row = pa.RecordBatch.from_pylist([{}], self.row_schema)
         for batch in incoming:
             identity = batch.drop_columns("file_bytes")
             names = [*identity.schema.names, *self.row_schema.names, "_summary"]
             parts, owners, summaries = [], [], []
             for index, content in enumerate(batch["file_bytes"]):
-                rows, summary = self._parse_or_explain(content.as_py())
-                size = sum(map(len, rows))
-                parts += [*rows, no_row]
-                owners += [index] * (size + 1)
-                summaries += [None] * size + [summary]
-                if len(owners) >= _BATCH_ROWS or index == len(batch) - 1:
-                    arrays = identity.take(owners).columns + pa.concat_batches(parts).columns
-                    yield pa.record_batch([*arrays, pa.array(summaries, _SUMMARY)], names)
-                    parts, owners, summaries = [], [], []
-
-    def _parse_or_explain(self, content: bytes) -> tuple[list[pa.RecordBatch], dict]:
-        """Damage shows as almost any error, and as late as the checksum at the file's end."""
-        try:
-            return self._parse(content)
-        except MemoryError:
-            raise
-        except Exception as error:
-            return [], {"problem": f"{type(error).__name__}: {error}"}
-
-    def _parse(self, content: bytes) -> tuple[list[pa.RecordBatch], dict]:
+                for rows, summary in self._rows_then_summary(content.as_buffer() or b""):
+                    parts.append(rows)
+                    owners += [index] * len(rows)
+                    summaries += [summary] * len(rows)
+                    if len(owners) >= _BATCH_ROWS or (summary and index == len(batch) - 1):
+                        arrays = identity.take(owners).columns + pa.concat_batches(parts).columns
+                        yield pa.record_batch([*arrays, pa.array(summaries, _SUMMARY)], names)
+                        parts, owners, summaries = [], [], []
+
+    def _rows_then_summary(self, content: Buffer) -> Iterator[tuple[pa.RecordBatch, dict | None]]:
+        """Damage shows as almost any error, and as late as the checksum at the file's end.
+
+        A damaged file must give no rows, so until then they wait, on disk unless they are few.
+        """
+        with SpooledTemporaryFile(_SPOOL_BYTES) as spool:
+            summary = self._parse_or_explain(content, spool)
+            if "problem" not in summary:
+                spool.seek(0)
+                yield from ((rows, None) for rows in pa.ipc.open_stream(spool))
+        yield self.no_row, summary
+
+    def _parse_or_explain(self, content: Buffer, spool: IO[bytes]) -> dict:
+        """The file's summary. A lack of memory or disk is no fault of the file, and is raised."""
+        summary = {"row_count": 0}
+        batches = self._parse(content, summary)
+        with pa.ipc.new_stream(spool, self.row_schema) as waiting:
+            while True:
+                try:
+                    rows = next(batches, None)
+                except MemoryError:
+                    raise
+                except Exception as error:
+                    return {"problem": f"{type(error).__name__}: {error}"}
+                if rows is None:
+                    return summary
+                if self.columns:
+                    waiting.write_batch(rows)
+
+    def _parse(self, content: Buffer, summary: dict) -> Iterator[pa.RecordBatch]:
+        """The file's rows in batches. Their number and the header go into `summary`."""
         header, rows = read_sheet(content, self.date_columns)
         places = self.find_columns(header, self.columns)
-        batches = []
+        summary["column_names"] = list(header.values())
         for some in batched(rows, _BATCH_ROWS):
             numbers, cells = zip(*some)
+            summary["row_count"] += len(numbers)
             texts = (self._column(cells, place) for place in places)
-            batches.append(pa.record_batch([numbers, *texts], schema=self.row_schema))
-        summary = {"row_count": sum(map(len, batches)), "column_names": list(header.values())}
-        return (batches if self.columns else []), summary
+            yield pa.record_batch([numbers, *texts], schema=self.row_schema)
 
     def _column(self, rows: Sequence[dict[int, str]], place: int | None) -> pa.Array:
         if place is None:
@@ -243,7 +269,8 @@ def write_workbooks(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sheetfuls(batches, min(max_rows, SHEET_DATA_ROWS)):
             content = write_workbook(sheet, header, rows, _TRAILER)
-            yield pa.record_batch({"content": [content.removesuffix(_TRAILER)]})
+            yield _as_record(pa.py_buffer(content)[: -len(_TRAILER)])
+            del content
 
     ordered = df.orderBy(*order_by) if order_by else df
     # Columns go by position, because `mapInArrow` trips over names with a dot.
@@ -270,20 +297,33 @@ def _overlong_cells(column: str, kind: str) -> Column:
     return F.count_if(too_long).alias(column)
 
 
-def _sheetfuls(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[list[pa.RecordBatch]]:
-    """Regroup batches into sheets, each full when it has `max_rows` or its XML grows too large."""
-    sheet, rows, size = [], 0, 0
-    for batch in batches:
-        while len(batch):
-            part, batch = batch[: max_rows - rows], batch[max_rows - rows :]
-            sheet.append(part)
-            rows += len(part)
-            size += part.nbytes + _CELL_MARKUP_BYTES * len(part) * part.num_columns
-            if rows == max_rows or size >= _SHEET_BYTES:
-                yield sheet
-                sheet, rows, size = [], 0, 0
-    if sheet:
-        yield sheet
+def _as_record(content: pa.Buffer) -> pa.RecordBatch:
+    """One row that holds `content` without copying it."""
+    offsets = pa.array([0, content.size], pa.int32()).buffers()[1]
+    column = pa.Array.from_buffers(pa.binary(), 1, [None, offsets, content])
+    return pa.record_batch({"content": column})
+
+
+def _sheetfuls(
+    batches: Iterable[pa.RecordBatch], max_rows: int
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Regroup batches into sheets, each full when it has `max_rows` or its XML grows too large.
+
+    A sheet's batches are fetched as they are asked for, so it must be used up before the next.
+    """
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        sheet, rows, size = 0, 0, 0
+        for batch in batches:
+            while len(batch):
+                part, batch = batch[: max_rows - rows], batch[max_rows - rows :]
+                yield sheet, part
+                rows += len(part)
+                size += part.nbytes + _CELL_MARKUP_BYTES * len(part) * part.num_columns
+                if rows == max_rows or size >= _SHEET_BYTES:
+                    sheet, rows, size = sheet + 1, 0, 0
+
+    return (map(itemgetter(1), parts) for _, parts in groupby(numbered(), itemgetter(0)))
 
 
 def _name_workbooks(spark: SparkSession, folder: str, sheet: str, header_only: bytes) -> None:
