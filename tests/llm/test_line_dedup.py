@@ -4,6 +4,8 @@ import random
 import string
 from collections import Counter
 
+import pytest
+
 from tests import by_hand
 from tests.compare import rows
 from tests.llm import corpus
@@ -74,6 +76,38 @@ def test_odd_rows_and_documents_that_lose_everything(spark, odd_docs):
     assert [row[:2] for row in found if row[0] in changes] == [(n, changes[n][1]) for n in (20, 21)]
 
 
+def test_copies_of_a_line_are_signed_once_and_the_session_is_left_as_it_was(spark, monkeypatch):
+    signed, sign = [], LineMatching.signatures
+
+    def counting(matching, lines, keys):
+        signed.append(lines.count())
+        return sign(matching, lines, keys)
+
+    monkeypatch.setattr(LineMatching, "signatures", counting)
+    own, notice = [corpus.prose(n, 12) for n in range(20)], corpus.prose(99, 12)
+    docs = corpus.documents(spark, [(n, f"{line}\n{notice}") for n, line in enumerate(own)])
+    before = spark.conf.getAll
+    found = rows(line_dedup.dedup_lines(docs))
+    assert found == [(0, f"{own[0]}\n{notice}", []), *((n, own[n], [1]) for n in range(1, 20))]
+    assert signed == [21]
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("share, fullest", [(0.0, 10), (1.0, 1), (0.5, 1000)])
+def test_shared_buckets_do_not_depend_on_the_guess_at_the_fullest(
+    spark, monkeypatch, share, fullest
+):
+    monkeypatch.setattr(line_dedup, "_SAMPLED_SHARE", share)
+    monkeypatch.setattr(line_dedup, "_FULLEST_BUCKETS", fullest)
+    lines = [(n, [-1 if n % 3 else n, 1000 + n // 2, 2000 + n]) for n in range(61)]
+    entries = [(n, band, bucket) for n, buckets in lines for band, bucket in enumerate(buckets)]
+    sizes = Counter(bucket for *_, bucket in entries)
+    with workspace(spark) as store:
+        signatures = spark.createDataFrame(lines, "id long, buckets array<long>")
+        found = rows(line_dedup._shared_entries(signatures, store), "id", "band", "bucket")
+    assert found == [entry for entry in entries if sizes[entry[2]] > 1]
+
+
 def test_banding_finds_pairs_that_are_just_alike_enough(spark):
     matching, lines = LineMatching(), []
     for pair in range(1500):

@@ -11,13 +11,13 @@ Comparisons grow quadratically only in a crowd of lines that share a bucket with
 Even then they are spread over blocks, and only the links are emitted.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinledger.llm.columns import WORD, let
 from vinledger.llm.line_signatures import LineMatching
 from vinledger.llm.union_find import find_roots
-from vinledger.llm.workspace import workspace
+from vinledger.llm.workspace import settings, workspace
 from vinledger.operators.rows import union_all
 from vinledger.runtime import Materialize, materialize
 
@@ -25,6 +25,11 @@ from vinledger.runtime import Materialize, materialize
 _LINE_KEY = ["key_high", "key_low"]
 _PLACE = ["doc_id", "text_key", "line_no"]
 _BLOCK_LINES = 256
+_LONG_LINE_BYTES = 4096
+# The fullest buckets are guessed from a sample. That changes how work is divided, never a result.
+_SAMPLED_SHARE, _FULLEST_BUCKETS = 0.01, 10_000
+# The stored steps hold hashes, ids and distinct lines, for which a dictionary is built in vain.
+_PLAIN_TABLES = {"parquet.enable.dictionary": "false"}
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -45,7 +50,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
 
 def _with_lines_removed(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession) as store, settings(docs.sparkSession, _PLAIN_TABLES):
         removals = materialize(_removals(_lines(docs), matching, store))
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("own_key"))
     same = F.equal_null("doc.doc_id", "doc_id") & (F.col("own_key") == F.col("text_key"))
@@ -80,13 +85,15 @@ def _removals(lines: DataFrame, matching: LineMatching, store: Materialize) -> D
     """The `line_nos` that each document loses."""
     signatures = store(_signatures(lines, matching))
     members = store(_bucket_members(signatures, store))
-    once = signatures.where(F.col("copies") == 1).join(_involved(members), "id", "left_semi")
-    suspects = signatures.where(F.col("copies") > 1).unionByName(once).select("id", *_LINE_KEY)
-    places = store(lines.join(suspects, _LINE_KEY).drop(*_LINE_KEY))
+    marked = signatures.join(_involved(members).withColumn("involved", F.lit(True)), "id", "left")
+    suspects = marked.where((F.col("copies") > 1) | F.col("involved"))
+    needed = F.when(F.col("involved"), F.col("line")).alias("line")
+    places = store(lines.join(suspects, _LINE_KEY).select("id", *_PLACE, needed))
     firsts = store(_first(places, "id", *_PLACE, "line"))
+    texts = firsts.select("id", "line").where(F.isnotnull("line"))
 
-    possible = _possible_members(members, firsts, matching, store)
-    compared = store(_compare_with_leaders(possible, firsts, matching))
+    possible = _possible_members(members, texts, matching, store)
+    compared = store(_compare_with_leaders(possible, texts, matching))
     roots = find_roots(compared.where("linked").select("id", "leader"), store)
     followers = _relabel(compared.withColumn("component", F.col("id")), roots)
     more_roots = find_roots(store(_links_among_followers(followers, matching, store)), store)
@@ -113,13 +120,16 @@ def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Frequent lines get a low `id`: the original leads its variants, and becomes their root."""
     precedence = F.shiftleft(F.floor(F.log2("copies")), 57)
-    signatures = matching.signatures(lines, _LINE_KEY)
+    distinct = lines.groupBy(*_LINE_KEY).agg(
+        F.count("*").alias("copies"), F.first("line").alias("line")
+    )
+    signatures = matching.signatures(distinct, [*_LINE_KEY, "copies"])
     return signatures.withColumn("id", F.monotonically_increasing_id() - precedence)
 
 
 def _bucket_members(signatures: DataFrame, store: Materialize) -> DataFrame:
     """Each `id` that follows a `leader`: in which `bands`, as bits, and whether in `company`."""
-    entries = signatures.select("id", F.posexplode("buckets").alias("band", "bucket"))
+    entries = store(_shared_entries(signatures, store))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     followers = entries.join(store(buckets.where(F.col("size") > 1)), "bucket")
     return (
@@ -129,14 +139,30 @@ def _bucket_members(signatures: DataFrame, store: Materialize) -> DataFrame:
     )
 
 
+def _shared_entries(signatures: DataFrame, store: Materialize) -> DataFrame:
+    """Every `id` in a `bucket` that holds several, with its `band`.
+
+    Nearly all buckets hold one line, and one sort sheds them. The fullest go round that sort, where
+    each would fall to one task.
+    """
+    entry = "id", F.posexplode("buckets").alias("band", "bucket")
+    counts = signatures.sample(_SAMPLED_SHARE, seed=0).select(*entry).groupBy("bucket").count()
+    fullest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(_FULLEST_BUCKETS)
+    entries, fullest = signatures.select(*entry), F.broadcast(store(fullest.select("bucket")))
+    shared = F.count("*").over(Window.partitionBy("bucket")) > 1
+    others = entries.join(fullest, "bucket", "left_anti").withColumn("shared", shared)
+    crowded = entries.join(fullest, "bucket", "left_semi")
+    return crowded.unionByName(others.where("shared").drop("shared"))
+
+
 def _possible_members(
-    members: DataFrame, firsts: DataFrame, matching: LineMatching, store: Materialize
+    members: DataFrame, texts: DataFrame, matching: LineMatching, store: Materialize
 ) -> DataFrame:
     """The members, less those whose `bitmap` proves them unlike every line of their buckets.
 
     That spares the exact comparisons among lines that have only a passage in common.
     """
-    bitmaps = store(matching.bitmaps(firsts.join(_involved(members), "id", "left_semi")))
+    bitmaps = store(matching.bitmaps(texts))
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / _BLOCK_LINES).alias("blocks"))
     leaders = store(blocks.join(bitmaps.toDF("leader", "leader_bitmap"), "leader"))
     like_leader = matching.may_link(F.col("bitmap"), F.col("leader_bitmap"))
@@ -149,7 +175,7 @@ def _possible_members(
     unlike = crowds.where(~F.col("like_leader"))
     partnered = _join_blocks(unlike, crowds, matching, F.col("a.id") != F.col("b.id"), how="semi")
     kept = union_all([mapped.where("like_leader"), partnered.drop("block").distinct()])
-    return kept.select("leader", "id", "bands", "bitmap")
+    return kept.select("leader", "blocks", "id", "bands", "bitmap")
 
 
 def _involved(members: DataFrame) -> DataFrame:
@@ -181,28 +207,35 @@ def _join_blocks(
 
 
 def _compare_with_leaders(
-    members: DataFrame, firsts: DataFrame, matching: LineMatching
+    members: DataFrame, texts: DataFrame, matching: LineMatching
 ) -> DataFrame:
     """Whether each member is `linked` to its leader, with the `size` of its shingle set.
 
     A member with company also keeps its `changes`: the shingles that only one of the two has.
     """
-
-    def compare(sets: Column) -> Column:
-        own, leading = sets[0], sets[1]
-        changes = F.concat(F.array_except(own, leading), F.array_except(leading, own))
-        sizes = F.size(own).alias("size"), F.size(leading).alias("leader_size")
-        return F.struct(*sizes, changes.alias("changes"))
-
-    texts = firsts.select("id", "line")
+    member = ["id", "bands", "bitmap"]
     pairs = members.join(texts.toDF("leader", "leader_line"), "leader").join(texts, "id")
-    sets = F.transform(F.array("line", "leader_line"), lambda line: matching.shingle_set(line))
-    compared = pairs.select(*members.columns, F.inline(F.array(let(sets, compare))))
+    # A leader is shingled once for each block of followers. Long ones are spread over more blocks.
+    blocks = F.col("blocks") * F.ceil(F.octet_length("line") / _LONG_LINE_BYTES)
+    by_block = pairs.groupBy("leader", "leader_line", F.pmod(F.xxhash64("id"), blocks))
+    led = by_block.agg(F.collect_list(F.struct(*member, "line")).alias("followers")).withColumn(
+        "leading", F.array_distinct(matching.shingles(F.col("leader_line")))
+    )
+    shingled = led.select("leader", "leading", F.inline("followers")).withColumn(
+        "own", matching.shingles(F.col("line"))
+    )
+    # Outside of any lambda, set operations run as generated code.
+    compared = shingled.withColumns(
+        {"added": F.array_except("own", "leading"), "lost": F.array_except("leading", "own")}
+    )
+    added, lost, leader_size = map(F.size, ("added", "lost", "leading"))
+    size = leader_size + added - lost
     return compared.select(
-        *members.columns,
-        "size",
-        matching.is_link(F.col("size") + F.col("leader_size"), F.size("changes")).alias("linked"),
-        F.when(F.isnotnull("bitmap"), F.col("changes")).alias("changes"),
+        "leader",
+        *member,
+        size.alias("size"),
+        matching.is_link(size + leader_size, added + lost).alias("linked"),
+        F.when(F.isnotnull("bitmap"), F.concat("added", "lost")).alias("changes"),
     )
 
 

@@ -2,11 +2,13 @@
 
 import random
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.llm.columns import let
+from vinledger.llm.workspace import settings
 
 # In this encoding a shingle is found by its place, without a scan from the start of the line.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
@@ -15,6 +17,9 @@ _CONTENDERS_PER_BIN = 2.5
 _PROBES = 4
 _LOW_BITS, _SIGN_BIT = 2**32 - 1, -(2**63)
 
+# Products planned under this setting are not checked for overflow. Callers take turns to set it.
+_UNCHECKED, _UNCHECKED_LOCK = {"spark.sql.ansi.enabled": "false"}, Lock()
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -35,13 +40,13 @@ class LineMatching:
         if not 1 <= self.bands <= 64:
             raise ValueError("There must be from 1 to 64 bands.")
 
-    def shingle_set(self, line: Column) -> Column:
-        """The 64-bit hashes of a line's distinct shingles."""
+    def shingles(self, line: Column) -> Column:
+        """The 64-bit hashes of a line's shingles, with repeats."""
 
-        def shingles(wide: Column) -> Column:
+        def hashes(wide: Column) -> Column:
             return F.transform(self._starts(wide), lambda start: self._shingle(wide, start))
 
-        return F.array_distinct(let(F.encode(line, _ENCODING), shingles))
+        return let(F.encode(line, _ENCODING), hashes)
 
     def is_link(self, sizes: Column, unshared: Column) -> Column:
         """Whether two sets are alike, from their summed sizes and their symmetric difference."""
@@ -65,7 +70,7 @@ class LineMatching:
         return self.is_link(bitmap["shingles"] + other["shingles"], proven)
 
     def signatures(self, lines: DataFrame, keys: list[str]) -> DataFrame:
-        """For each `line`, known by `keys`: its `copies`, and its `buckets`, one for each band.
+        """For each `line`, known by `keys`: its `buckets`, one for each band.
 
         This is one-permutation hashing (Li, Owen and Zhang, 2012). The high bits of a shingle's
         hash name its bin and the others are its rank there. Only the ranks that are low for so many
@@ -82,12 +87,11 @@ class LineMatching:
         contenders = self._shingle_rows(sized, [*keys, "variety"]).where(contends)
         binned = contenders.withColumn("bin", F.shiftrightunsigned(shingle, 64 - bin_bits))
         minima = [f"minimum_{n}" for n in range(self.bands * self.band_rows)]
-        by_line = binned.groupBy(*keys).agg(
-            F.expr("count(*) FILTER (WHERE start = 1)").alias("copies"),
-            *(F.min(_rank_for_bin(shingle, n)).alias(name) for n, name in enumerate(minima)),
-        )
+        lowest = [F.min(_rank_for_bin(shingle, n)).alias(name) for n, name in enumerate(minima)]
+        with _UNCHECKED_LOCK, settings(lines.sparkSession, _UNCHECKED):
+            by_line = binned.groupBy(*keys).agg(*lowest)
         buckets = [F.xxhash64(F.lit(n), *minima[n :: self.bands]) for n in range(self.bands)]
-        return by_line.select(*keys, "copies", F.array(*buckets).alias("buckets"))
+        return by_line.select(*keys, F.array(*buckets).alias("buckets"))
 
     def _variety(self, line: Column) -> Column:
         """A low guess at the number of distinct shingles, by whether a few occur earlier too."""

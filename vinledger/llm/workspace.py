@@ -1,6 +1,6 @@
 """Room for the intermediate results of an operator that takes many steps."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -23,12 +23,21 @@ def workspace(spark: SparkSession) -> Iterator[Materialize]:
 
     Unlike a cache, such a table survives the loss of executors and cuts the plan short.
     """
-    before = {key: spark.conf.get(key) for key in _SETTINGS}
+    with settings(spark, _SETTINGS), scratch_tables(spark) as store:
+        yield store
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Changes settings of the session until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
-        for key, value in _SETTINGS.items():
+        for key, value in values.items():
             spark.conf.set(key, value)
-        with scratch_tables(spark) as store:
-            yield store
+        yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
